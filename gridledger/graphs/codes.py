@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.operators.enrich import with_franchise, with_franchises
+from gridledger.operators.enrich import team_franchises, with_franchises
 from gridledger.operators.joins import attach
 from gridledger.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ class FranchiseCodes:
 
     @classmethod
     def of(cls, teams: DataFrame, aliases: DataFrame) -> "FranchiseCodes":
-        named = with_franchise(teams, aliases, franchise="name").select("team_id", "name")
+        named = team_franchises(teams, aliases).selectExpr("team_id", "franchise AS name")
         codes = named.groupBy("name").agg(F.expr("min(team_id) AS franchise"))
         return cls(materialize(attach(named, codes, ["name"])))
 

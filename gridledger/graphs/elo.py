@@ -6,9 +6,10 @@ Playing a season adds the row for the franchise's next one. Several seasons are
 query, a stint, before the result is written.
 """
 
+from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import Star
@@ -24,82 +25,95 @@ SCALE = 400
 SEASON_SWING = 320
 FULL_SEASON_GAMES = 16
 
-_SEASONS_PER_STINT = 5
-_AFTER_LAST_SEASON = 2**31 - 1
+# A franchise with more games than this in one season is split over several tasks, called lanes.
+GAMES_PER_LANE = 100_000
 
-# Both sides of a pairing pick up their own rating and then meet in a window of two rows. Joining the
-# ratings a second time instead would double the plan with every season. Rows that are not due pass
-# through unchanged. The join is null-safe for the reason given in `joins.attach`.
-_PLAY_SEASON = f"""
-    SELECT franchise, nvl(next_year, season_year) AS season_year,
-           max(rating) + nvl(sum(weight * (result - 1 / (1 + pow(10, (both - 2 * rating) / {SCALE})))), 0) AS rating
-    FROM (
-        SELECT r.*, next_year, weight, result,
-               sum(rating) OVER (
-                   PARTITION BY r.season_year, least(r.franchise, opponent), greatest(r.franchise, opponent)
-               ) AS both
-        FROM (%(ratings)s) r
-        LEFT JOIN pairings p ON r.franchise <=> p.franchise AND r.season_year <=> p.season_year AND turn = %(turn)d
-    )
-    GROUP BY 1, 2"""
+_SEASONS_PER_STINT = 6
+_AFTER_LAST_SEASON = 2**31 - 1
+_ENTRY = ["franchise", "season_year"]
+_IN_SEASON_ORDER = "OVER (PARTITION BY franchise ORDER BY season_year)"
 
 
-def elo_ratings(star: Star, aliases: DataFrame) -> DataFrame:
+def elo_ratings(star: Star, aliases: DataFrame, games_per_lane: int = GAMES_PER_LANE) -> DataFrame:
     """Every franchise's games and its rating before and after each season year that it played."""
     codes = FranchiseCodes.of(star.teams, aliases)
     sides = contested_sides(codes.encode(with_season(star.games, star.seasons)))
-    in_order = "OVER (PARTITION BY franchise ORDER BY season_year)"
     entries, played = materialize_measured(
-        sides.groupBy("franchise", "season_year")
+        sides.groupBy(*_ENTRY)
         .agg(F.expr("count(*) AS games"))
         .selectExpr(
             "*",
-            f"lag(season_year) {in_order} IS NULL AS debut",
-            f"lead(season_year, 1, {_AFTER_LAST_SEASON}) {in_order} AS next_year",
+            f"int(ceil(games / {games_per_lane})) AS lanes",
+            f"lag(season_year) {_IN_SEASON_ORDER} IS NULL AS debut",
+            f"lead(season_year, 1, {_AFTER_LAST_SEASON}) {_IN_SEASON_ORDER} AS next_year",
         ),
         years="sort_array(collect_set(season_year))",
+        split="max(lanes) > 1",
     )
-    pairings = materialize(_pairings(sides, entries).sortWithinPartitions("stint", "turn"), partition_by="stint")
+    routes = materialize(_routes(sides, entries).withColumn("stint", _stint("year")), partition_by="stint")
 
-    ratings = entries.where("debut").selectExpr("franchise", "season_year", f"{FIRST_RATING}D AS rating")
+    ratings = entries.where("debut").selectExpr(*_ENTRY, f"{FIRST_RATING}D AS rating")
+    settled = []
     for stint, years in groupby(played["years"], lambda year: year // _SEASONS_PER_STINT):
-        due = F.expr(f"floor(season_year / {_SEASONS_PER_STINT}) = {stint}")
-        turns = [year % _SEASONS_PER_STINT for year in years]
-        after = _play_stint(ratings.where(due), pairings.where(f"stint = {stint}"), turns)
-        ratings = ratings.where(~due).union(materialize(after))
-
-    history = ratings.selectExpr("*", f"lead(rating) {in_order} AS rating_after")
-    return codes.with_names(entries.join(history, ["franchise", "season_year"])).selectExpr(
+        query = "SELECT * FROM {ratings}"
+        for year in years:
+            query = _play_season(query, year, played["split"])
+        written = materialize(ratings.sparkSession.sql(query, ratings=ratings, routes=routes.where(f"stint = {stint}")))
+        settled.append(written.where(_stint("season_year") == stint))
+        ratings = written.where(_stint("season_year") > stint)
+
+    history = reduce(DataFrame.union, settled, ratings).selectExpr("*", f"lead(rating) {_IN_SEASON_ORDER} AS rating_after")
+    return codes.with_names(entries.join(history, _ENTRY)).selectExpr(
         "season_year", "name AS franchise", "games", "rating AS rating_before", "rating_after"
     )
 
 
-def _pairings(sides: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per franchise, season and opponent: the mean `result` and the `weight` of those games.
+def _stint(year: str) -> Column:
+    return F.expr(f"floor({year} / {_SEASONS_PER_STINT})")
 
-    A weightless pairing of each franchise with itself keeps its rating before the season on record.
+
+def _routes(sides: DataFrame, entries: DataFrame) -> DataFrame:
+    """Who needs whose rating in a season, and for which of its rows (`for_year`).
+
+    A franchise needs each opponent's, along with the mean `result` and the `weight` of their games.
+    It needs its own in every lane, and once more to keep the rating before the season on record.
     """
-    entry = ["franchise", "season_year"]
-    met = sides.groupBy(*entry, "opponent").agg(
+    met = sides.groupBy(*_ENTRY, "opponent").agg(
         F.expr("count(*) AS meetings"), F.expr("avg(sign(margin) + 1) / 2 AS result")
     )
-    weight = f"{SEASON_SWING} * meetings / greatest({FULL_SEASON_GAMES}, games)"
-    return (
-        met.join(entries, entry)
-        .selectExpr(*entry, "opponent", "next_year", f"{weight} AS weight", "result")
-        .union(entries.selectExpr(*entry, "franchise AS opponent", "season_year AS next_year", "0D", "0D"))
-        .selectExpr(
-            "*",
-            f"floor(season_year / {_SEASONS_PER_STINT}) AS stint",
-            f"pmod(season_year, {_SEASONS_PER_STINT}) AS turn",
-        )
+    from_opponents = met.join(entries, _ENTRY).selectExpr(
+        "season_year AS year",
+        "opponent AS sender",
+        "franchise AS receiver",
+        "next_year AS for_year",
+        "pmod(hash(opponent), lanes) AS lane",
+        f"{SEASON_SWING} * meetings / greatest({FULL_SEASON_GAMES}, games) AS weight",
+        "result",
     )
+    from_itself = entries.selectExpr(
+        "season_year", "franchise", "franchise", "season_year", "explode(sequence(0, lanes - 1))", "0D", "0D"
+    )
+    return from_opponents.union(from_itself)
 
 
-def _play_stint(ratings: DataFrame, pairings: DataFrame, turns: list[int]) -> DataFrame:
-    query = "SELECT * FROM {ratings}"
-    for turn in turns:
-        query = _PLAY_SEASON % {"ratings": query, "turn": turn}
-    return ratings.sparkSession.sql(
-        "WITH pairings AS (SELECT * FROM {pairings}) " + query, ratings=ratings, pairings=pairings
-    )
+def _play_season(ratings: str, year: int, split: bool) -> str:
+    """SQL for the working table after a season. Rows of other seasons pass through unchanged.
+
+    The table before is used only once, or the plan would double with every season. Unless some
+    franchise is `split` into lanes, the window and the grouping share one shuffle. The join is
+    null-safe for the reason given in `joins.attach`.
+    """
+    surprise = f"result - 1 / (1 + pow(10, (rating - own) / {SCALE}))"
+    return f"""
+        SELECT franchise, for_year AS season_year, max(own) + nvl(sum(weight * ({surprise})), 0) AS rating
+        FROM (
+            SELECT *, max(if(weight > 0, NULL, rating)) OVER (PARTITION BY franchise, year{", lane" * split}) AS own
+            FROM (
+                SELECT nvl(receiver, franchise) AS franchise, season_year AS year,
+                       nvl(for_year, season_year) AS for_year, lane, rating, weight, result
+                FROM ({ratings}) LEFT JOIN {{routes}}
+                  ON franchise <=> sender AND season_year <=> year
+                 AND pmod(season_year, {_SEASONS_PER_STINT}) = {year % _SEASONS_PER_STINT}
+            )
+        )
+        GROUP BY franchise, year, for_year"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import Star
-from gridledger.operators.enrich import with_franchise, with_season
+from gridledger.operators.enrich import team_franchises, with_season
 from gridledger.operators.franchises import team_eras
 from gridledger.operators.joins import attach
 from gridledger.operators.sides import game_sides
@@ -30,7 +30,7 @@ def suggest_aliases(star: Star, aliases: DataFrame) -> DataFrame:
     `new_name` is the franchise of the `matched_name`, because aliases are applied only once.
     """
     teams = materialize(
-        with_franchise(star.teams, aliases)
+        team_franchises(star.teams, aliases)
         .join(team_eras(star.games, star.seasons), "team_id", "left")
         .fillna(0, ["games"])
     )

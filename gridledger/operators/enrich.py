@@ -42,25 +42,36 @@ def default_aliases(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(DEFAULT_ALIASES.items()), schemas.TEAM_ALIASES)
 
 
-def with_franchise(
-    rows: DataFrame, aliases: DataFrame, name: str = "team_name", franchise: str = "franchise"
-) -> DataFrame:
-    """Add the franchise of a name: its alias if the whole name is listed, else the name itself.
+def team_franchises(teams: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every team with its `franchise`: its alias if the whole name is listed, else the name itself.
 
-    A name is replaced once. Chains of renames are not followed.
+    A name is replaced once; chains of renames are not followed. Teams meet their aliases in a window
+    because Spark would estimate a join at the product of both sizes, and then shuffle all games to
+    meet a table that it could have broadcast.
     """
-    renames = aliases.selectExpr(f"old_name AS {name}", "new_name")
-    return rows.join(renames, name, "left").selectExpr(*rows.columns, f"nvl(new_name, {name}) AS {franchise}")
+    names = teams.unionByName(aliases.selectExpr("old_name AS team_name", "new_name"), allowMissingColumns=True)
+    franchise = "nvl(max(new_name) OVER (PARTITION BY team_name), team_name) AS franchise"
+    return names.selectExpr("team_id", "team_name", franchise).where("team_id IS NOT NULL")
 
 
-def with_franchises(games: DataFrame, team_franchises: DataFrame) -> DataFrame:
+def with_named_franchises(games: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `home_franchise` and `away_franchise` to games that name their teams. Also works on streams."""
+    for side in SIDES:
+        renames = aliases.selectExpr(f"old_name AS {side}_team", "new_name")
+        games = games.join(renames, f"{side}_team", "left").selectExpr(
+            *games.columns, f"nvl(new_name, {side}_team) AS {side}_franchise"
+        )
+    return games
+
+
+def with_franchises(games: DataFrame, franchises: DataFrame) -> DataFrame:
     """Add `home_franchise` and `away_franchise` from a table of (team_id, franchise)."""
-    return _with_both_sides(games, team_franchises, "franchise", "franchise")
+    return _with_both_sides(games, franchises, "franchise", "franchise")
 
 
 def franchise_games(star: Star, aliases: DataFrame) -> DataFrame:
     """Every game with its place in game order and both franchises: the input of the franchise analytics."""
-    return with_franchises(with_game_order(star.games, star.seasons), with_franchise(star.teams, aliases))
+    return with_franchises(with_game_order(star.games, star.seasons), team_franchises(star.teams, aliases))
 
 
 def _with_both_sides(games: DataFrame, teams: DataFrame, column: str, suffix: str) -> DataFrame:

@@ -18,7 +18,7 @@ from gridledger.domain import (
     Star,
 )
 from gridledger.functions.lines import years_line
-from gridledger.operators.enrich import scored, with_franchise, with_franchises, with_season
+from gridledger.operators.enrich import scored, team_franchises, with_franchises, with_season
 from gridledger.operators.history import first_games
 from gridledger.operators.joins import attach
 from gridledger.operators.sequences import number_rows
@@ -37,7 +37,7 @@ _ROUND_WINS = {
 def directory(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """The franchise menu, in order of first stored id. The shown name is that row's, even if outdated."""
     franchises = (
-        with_franchise(teams, aliases)
+        team_franchises(teams, aliases)
         .groupBy("franchise")
         .agg(
             F.expr("min(team_id) AS first_team_id"),
@@ -55,7 +55,7 @@ def season_totals(star: Star, aliases: DataFrame, franchise: str | None = None)
     `regular_wins` is null for a year without regular-season games. With `franchise`, only that
     franchise's teams are joined to the games.
     """
-    teams = with_franchise(star.teams, aliases)
+    teams = team_franchises(star.teams, aliases)
     if franchise is not None:
         teams = teams.where(F.col("franchise") == franchise)
     sides = game_sides(with_franchises(with_season(star.games, star.seasons), teams))
@@ -140,7 +140,7 @@ def game_log(games: DataFrame) -> DataFrame:
 def scoreline_profile(star: Star, aliases: DataFrame) -> DataFrame:
     """Each franchise's most common result, its variety of results, and its first-ever scorelines."""
     firsts = first_games(star.games, star.seasons).selectExpr("game_id", "true AS first_ever")
-    games = with_franchises(scored(star.games), with_franchise(star.teams, aliases))
+    games = with_franchises(scored(star.games), team_franchises(star.teams, aliases))
     results = (
         game_sides(games.join(firsts, "game_id", "left"))
         .groupBy("franchise", "points_for", "points_against")
@@ -173,7 +173,7 @@ def team_eras(games: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def name_eras(star: Star, aliases: DataFrame) -> DataFrame:
     """How franchises with several stored names did under each of them."""
-    teams = with_franchise(star.teams, aliases)
+    teams = team_franchises(star.teams, aliases)
     renamed = teams.groupBy("franchise").count().where("count > 1")
     return (
         attach(teams, renamed, ["franchise"], "left_semi")

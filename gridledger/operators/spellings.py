@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import match_key
-from gridledger.operators.enrich import with_franchise
+from gridledger.operators.enrich import team_franchises
 from gridledger.operators.joins import attach
 from gridledger.operators.sides import game_sides
 from gridledger.sources.scratch import materialize
@@ -12,7 +12,7 @@ from gridledger.sources.scratch import materialize
 
 def name_variants(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """The teams that share their `match_key` with another, and whether the aliases already unite them."""
-    keyed = materialize(with_franchise(teams, aliases).withColumn("match_key", match_key(F.col("team_name"))))
+    keyed = materialize(team_franchises(teams, aliases).withColumn("match_key", match_key(F.col("team_name"))))
     groups = (
         keyed.where("match_key <> ''")
         .groupBy("match_key")

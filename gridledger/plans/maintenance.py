@@ -1,6 +1,6 @@
-"""Correct and remove stored games. Each job is one commit, so a stop leaves the old tables in force."""
+"""Correct, remove and tidy up stored rows. Each job is one commit, so a stop leaves the old tables in force."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import constraints, corrections
 from gridledger.plans.summaries import updated_counts
@@ -39,3 +39,11 @@ def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
     constraints.verify_store(written, {"games": constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)})
     store.replace(**updated_counts(store, added=written.games, removed=star.games))
     store.commit()
+
+
+def compact_store(spark: SparkSession, store_folder: str) -> None:
+    """Rewrite each table that loads have split into several parts as one part of well-sized files."""
+    store = Store(spark, store_folder)
+    scattered = [table for table in store.tables() if len(store.parts(table)) > 1]
+    store.replace(**{table: store.read(table).hint("rebalance") for table in scattered})
+    store.commit()

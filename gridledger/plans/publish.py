@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.domain import NAMED_GAME_VALUES, Star
 from gridledger.operators.bundles import bundle_of_star
 from gridledger.operators.enrich import enriched_games
-from gridledger.sources.bundles import write_bundles
+from gridledger.sources.bundles import with_default_ids, write_bundles, write_documents
 
 _TABLE = "enriched_games"
 _SCHEMA = (
@@ -33,3 +33,8 @@ def read_published_games(spark: SparkSession, folder: str) -> DataFrame:
 def export_bundle(star: Star, bundle_folder: str) -> None:
     """Overwrite a bundle with everything stored, in the form that `load.load_bundle_folder` accepts."""
     write_bundles(bundle_of_star(star), bundle_folder)
+
+
+def export_document(star: Star, folder: str) -> None:
+    """Write a store that is small enough for one task as a single JSON document in a new folder."""
+    write_documents(with_default_ids(bundle_of_star(star)), folder)

@@ -1,6 +1,6 @@
 """Named queries: every job of the library as a function of `(spark, data_dir)`.
 
-`data_dir` holds the input tables as `<table>.parquet` and is only read. A query whose job writes
+`data_dir` is a folder of tables (see `sources.tables`) and is only read. A query whose job writes
 runs that job in a new folder under `spark.checkpoint.dir`, on a copy of the store where it needs
 one, and returns what was written. The files in `sql/` state the same results independently.
 """

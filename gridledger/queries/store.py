@@ -25,7 +25,7 @@ def load_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.trial_copy(tables)
     write_bundles(tables.bundles(), bundle_folder)
     load.load_bundle_folder(spark, bundle_folder, store.root)
-    appended = enriched_games(store.newest().star()).where("record_id IS NOT NULL")
+    appended = enriched_games(store.newest().star(appended_since=store))
     return appended.select("record_id", "bundle_id", "game_id", *NAMED_GAME_VALUES)
 
 

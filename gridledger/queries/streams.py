@@ -29,7 +29,7 @@ def stream_load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = Store.trial_copy(tables)
     replay(tables.read("bundle_games"), "record_id", lambda stream: ingest.load_records(stream, store.root))
-    appended = enriched_games(store.newest().star()).where("record_id IS NOT NULL")
+    appended = enriched_games(store.newest().star(appended_since=store))
     return appended.select("record_id", "game_id", *NAMED_GAME_VALUES)
 
 

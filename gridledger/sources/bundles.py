@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import schemas
-from gridledger.domain import RECORD_VALUES, Bundles
+from gridledger.domain import RECORD_VALUES, SEASON, Bundles
 from gridledger.session import concurrently
 
 _GAME_FIELDS = [*RECORD_VALUES, "game_date"]
@@ -36,14 +36,21 @@ def write_bundles(bundles: Bundles, folder: str) -> None:
 
 
 def read_bundles(spark: SparkSession, folder: str) -> Bundles:
-    """Read the folder form. An export without ids is bundle 0, with its games numbered as they are read."""
+    """Read the folder form. Ids that an export leaves out are filled in by `with_default_ids`."""
     games = _read_collection(spark, f"{folder}/games", schemas.BUNDLE_GAMES)
+    teams = _read_collection(spark, f"{folder}/teams", schemas.BUNDLE_TEAMS)
     seasons = _read_collection(spark, f"{folder}/seasons", "bundle_id bigint, year string, type string")
-    return Bundles(
-        games=games.withColumn("record_id", F.expr("coalesce(record_id, monotonically_increasing_id())")),
-        teams=_read_collection(spark, f"{folder}/teams", schemas.BUNDLE_TEAMS),
-        seasons=seasons.toDF("bundle_id", "season_year", "season_type"),
-    )
+    return with_default_ids(Bundles(games, teams, seasons.toDF("bundle_id", *SEASON)))
+
+
+def with_default_ids(bundles: Bundles) -> Bundles:
+    """Put rows without a `bundle_id` into bundle 0, and number games without a `record_id` as they come."""
+
+    def filled(rows: DataFrame, name: str, default: str) -> DataFrame:
+        return rows.withColumn(name, F.expr(f"coalesce({name}, {default})" if name in rows.columns else default))
+
+    games = filled(bundles.games, "record_id", "monotonically_increasing_id()")
+    return Bundles(*(filled(rows, "bundle_id", "0L") for rows in (games, bundles.teams, bundles.seasons)))
 
 
 def read_extracted_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,4 +111,4 @@ def read_documents(spark: SparkSession, path: str) -> Bundles:
 
 
 def _read_collection(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path).fillna(0, ["bundle_id"])
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

@@ -32,6 +32,9 @@ class Snapshot:
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.marks: dict[str, int] = manifest.get("marks", {})
 
+    def tables(self) -> list[str]:
+        return list(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 

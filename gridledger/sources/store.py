@@ -32,7 +32,7 @@ class Store(Snapshot):
         """Start a store from existing tables. Their files are shared, not duplicated, and never changed."""
         store = cls(tables.spark, root, version=0)
         for table, schema in _SCHEMAS.items():
-            store.declare(table, schema, tables.path(table))
+            store.declare(table, schema, *tables.paths(table))
         store.commit()
         return store
 
@@ -51,5 +51,7 @@ class Store(Snapshot):
         for table, schema in _SCHEMAS.items():
             self.declare(table, schema)
 
-    def star(self) -> Star:
-        return Star(self.read("games"), self.read("teams"), self.read("seasons"))
+    def star(self, appended_since: "Store | None" = None) -> Star:
+        """The three tables; optionally with only the games appended since an earlier version."""
+        first_part = len(appended_since.parts("games")) if appended_since else 0
+        return Star(self.read("games", first_part), self.read("teams"), self.read("seasons"))

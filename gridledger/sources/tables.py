@@ -1,25 +1,27 @@
-"""Input tables kept as `<folder>/<table>.parquet`, each a Parquet file or a folder of them."""
+"""Input tables kept as `<folder>/<table>.parquet`, each a Parquet file or a folder of them.
 
-from dataclasses import dataclass
+The folder may also be a store. Its games, teams and seasons then come from its newest version.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import schemas
 from gridledger.domain import Bundles, Star
+from gridledger.sources.snapshots import Snapshot
 
 
-@dataclass(frozen=True)
 class Tables:
     """A folder of input tables, read with their declared schemas."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._stored = Snapshot(spark, folder)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def paths(self, table: str) -> list[str]:
+        return self._stored.parts(table) if self._stored.has(table) else [f"{self._stored.root}/{table}.parquet"]
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
+        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(*self.paths(table))
 
     def star(self) -> Star:
         return Star(self.read("games"), self.read("teams"), self.read("seasons"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.domain import SCORELINE
 from gridledger.operators.competition import RECORD_TERMS
-from gridledger.operators.enrich import SIDES, scored, with_franchise
+from gridledger.operators.enrich import scored, with_named_franchises
 from gridledger.operators.polls import (
     POLL_ORDER,
     finals,
@@ -41,9 +41,7 @@ def keep_latest_scores(polls: DataFrame, folder: str) -> DataStreamWriter:
 
 def keep_standings(polls: DataFrame, aliases: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `STANDINGS` from the newest final of every game, taking back what a corrected one had added."""
-    results = finals(polls).where("season_year IS NOT NULL")
-    for side in SIDES:
-        results = with_franchise(results, aliases, f"{side}_team", f"{side}_franchise")
+    results = with_named_franchises(finals(polls).where("season_year IS NOT NULL"), aliases)
     fields = F.struct("season_year", "home_franchise", "away_franchise", *SCORELINE)
     newest = contested(results).groupBy("event_id").agg(F.max_by(fields, F.struct(*POLL_ORDER)).alias("final"))
     return commit_batches(newest.select("event_id", "final.*"), folder, STANDINGS.name, _update_standings)

@@ -1,0 +1,20 @@
+"""Every named query that has a SQL statement returns exactly what the statement does."""
+
+import pytest
+
+from gridledger.queries import catalogue
+from gridledger.queries.sql import FREE_IDS, statements
+from tests.comparing import assert_matches_sql
+
+STATEMENTS = statements()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_league_tables(spark, small_dir, name):
+    assert_matches_sql(catalogue()[name](spark, small_dir), STATEMENTS[name], small_dir, FREE_IDS.get(name, ()))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_unruly_tables_with_the_plans_of_large_ones(spark, configure, unruly_dir, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_matches_sql(catalogue()[name](spark, unruly_dir), STATEMENTS[name], unruly_dir, FREE_IDS.get(name, ()))
