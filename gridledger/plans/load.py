@@ -148,7 +148,5 @@ def _add_games(store: Store, records: DataFrame, **logs: DataFrame) -> None:
 
 
 def _not_logged(bundles: Bundles, store: Store) -> Bundles:
-    if not store.has("load_log"):
-        return bundles
     logged = store.read("load_log").select("bundle_id")
     return Bundles(**{name: rows.join(logged, "bundle_id", "left_anti") for name, rows in vars(bundles).items()})

@@ -14,6 +14,7 @@ _SCHEMAS = {
     "teams": schemas.TEAMS,
     "seasons": schemas.SEASONS,
 }
+_LOAD_LOG = "bundle_id bigint, status string, faults array<string>, games_read bigint, games_skipped bigint"
 
 
 class Store(Snapshot):
@@ -31,6 +32,7 @@ class Store(Snapshot):
     def copy_of(cls, tables: Tables, root: str) -> "Store":
         """Start a store from existing tables. Their files are shared, not duplicated, and never changed."""
         store = cls(tables.spark, root, version=0)
+        store.reset()
         for table, schema in _SCHEMAS.items():
             store.declare(table, schema, *tables.paths(table))
         store.commit()
@@ -46,8 +48,9 @@ class Store(Snapshot):
         return Store(self.spark, self.root)
 
     def reset(self) -> None:
-        """Drop every table, and recreate games, teams and seasons empty. Takes effect on commit."""
+        """Drop every table, and recreate games, teams, seasons and the load log empty. Takes effect on commit."""
         self.clear()
+        self.declare("load_log", _LOAD_LOG)
         for table, schema in _SCHEMAS.items():
             self.declare(table, schema)
 

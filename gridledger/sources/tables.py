@@ -15,10 +15,11 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self._stored = Snapshot(spark, folder)
 
     def paths(self, table: str) -> list[str]:
-        return self._stored.parts(table) if self._stored.has(table) else [f"{self._stored.root}/{table}.parquet"]
+        return self._stored.parts(table) if self._stored.has(table) else [f"{self.folder}/{table}.parquet"]
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(*self.paths(table))
