@@ -42,7 +42,11 @@ _STREAMS: dict[str, tuple[str, Callable[..., DataStreamWriter], str | None]] = {
     "leads": ("score_polls", live.keep_lead_changes, None),
     "sessions": ("score_polls", live.keep_polling_sessions, None),
 }
-_FRANCHISE_VIEWS = {"card": franchises.summary, "seasons": franchises.season_series, "playoffs": franchises.playoff_record}
+_FRANCHISE_VIEWS = {
+    "card": franchises.summary,
+    "seasons": franchises.season_series,
+    "playoffs": franchises.playoff_record,
+}
 
 
 def season_range(text: str) -> range:

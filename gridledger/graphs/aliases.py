@@ -18,7 +18,7 @@ def resolve_chains(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     unsettled_before = None
     while True:
-        ahead = state.rows.selectExpr("team_name AS target", "(target, hops, settled) AS ahead")
+        ahead = state.rows.selectExpr("team_name AS target", "struct(target, hops, settled) AS ahead")
         jumped = state.rows.join(ahead, "target", "left").selectExpr(
             "team_name",
             "nvl(ahead.target, target) AS target",

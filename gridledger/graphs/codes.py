@@ -19,7 +19,7 @@ class FranchiseCodes:
     @classmethod
     def of(cls, teams: DataFrame, aliases: DataFrame) -> "FranchiseCodes":
         named = team_franchises(teams, aliases).selectExpr("team_id", "franchise AS name")
-        codes = named.groupBy("name").agg(F.expr("min(team_id) AS franchise"))
+        codes = named.groupBy("name").agg(F.min("team_id").alias("franchise"))
         return cls(materialize(attach(named, codes, ["name"])))
 
     def encode(self, games: DataFrame) -> DataFrame:

@@ -10,17 +10,18 @@ from gridledger.sources.scratch import LoopState, materialize
 def schedule_components(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Every team with the smallest id and the size of its connected group.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
-    of its neighbourhood with the lowest hash, and links inside a merged node vanish. The graph shrinks
-    by a constant factor per pass whatever its diameter, so even a long path takes few passes.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node points at the member
+    of its neighbourhood with the lowest hash and merges into what that one points at. Links inside a
+    merged node vanish. The graph shrinks by a constant factor per pass whatever its diameter, so even
+    a long path takes few passes.
     """
     links = LoopState(games.selectExpr("home_team_id AS a", "away_team_id AS b"))
-    remaining = links.advance(_distinct_links(links.rows), links="count(*)")["links"]
+    links.advance(_distinct_links(links.rows))
     merges = []
-    while remaining:
-        merges.append(materialize(_merge_targets(links.rows, seed=len(merges))))
-        merged = _follow(_follow(links.rows, "a", merges[-1]), "b", merges[-1])
-        remaining = links.advance(_distinct_links(merged), links="count(*)")["links"]
+    while not links.rows.isEmpty():
+        targets = _merge_targets(links.rows, seed=len(merges))
+        merges.append(materialize(_follow(targets, "target", targets)))
+        links.advance(_distinct_links(_follow(_follow(links.rows, "a", merges[-1]), "b", merges[-1])))
 
     # Composing from the last and smallest merge backwards keeps all but the final joins small.
     roots = teams.selectExpr("team_id", "team_id AS root")
@@ -29,7 +30,7 @@ def schedule_components(games: DataFrame, teams: DataFrame) -> DataFrame:
         for earlier in reversed(merges):
             composed = _follow(earlier, "target", composed)
         roots = materialize(_follow(roots, "root", composed))
-    groups = roots.groupBy("root").agg(F.expr("min(team_id) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = roots.groupBy("root").agg(F.min("team_id").alias("group_id"), F.count("*").alias("group_size"))
     return attach(roots, groups, ["root"]).drop("root")
 
 
@@ -45,5 +46,5 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what they were merged into, if they took part in the merge."""
-    moved = rows.join(merge.selectExpr(f"node AS {column}", "target AS merged"), column, "left")
+    moved = attach(rows, merge.selectExpr(f"node AS {column}", "target AS merged"), [column], "left")
     return moved.withColumn(column, F.coalesce("merged", column)).drop("merged")

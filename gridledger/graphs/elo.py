@@ -40,7 +40,7 @@ def elo_ratings(star: Star, aliases: DataFrame, games_per_lane: int = GAMES_PER_
     sides = contested_sides(codes.encode(with_season(star.games, star.seasons)))
     entries, played = materialize_measured(
         sides.groupBy(*_ENTRY)
-        .agg(F.expr("count(*) AS games"))
+        .agg(F.count("*").alias("games"))
         .selectExpr(
             "*",
             f"int(ceil(games / {games_per_lane})) AS lanes",
@@ -62,7 +62,9 @@ def elo_ratings(star: Star, aliases: DataFrame, games_per_lane: int = GAMES_PER_
         settled.append(written.where(_stint("season_year") == stint))
         ratings = written.where(_stint("season_year") > stint)
 
-    history = reduce(DataFrame.union, settled, ratings).selectExpr("*", f"lead(rating) {_IN_SEASON_ORDER} AS rating_after")
+    history = reduce(DataFrame.union, settled, ratings).selectExpr(
+        "*", f"lead(rating) {_IN_SEASON_ORDER} AS rating_after"
+    )
     return codes.with_names(entries.join(history, _ENTRY)).selectExpr(
         "season_year", "name AS franchise", "games", "rating AS rating_before", "rating_after"
     )
@@ -79,7 +81,7 @@ def _routes(sides: DataFrame, entries: DataFrame) -> DataFrame:
     It needs its own in every lane, and once more to keep the rating before the season on record.
     """
     met = sides.groupBy(*_ENTRY, "opponent").agg(
-        F.expr("count(*) AS meetings"), F.expr("avg(sign(margin) + 1) / 2 AS result")
+        F.count("*").alias("meetings"), F.expr("avg(sign(margin) + 1) / 2 AS result")
     )
     from_opponents = met.join(entries, _ENTRY).selectExpr(
         "season_year AS year",

@@ -32,7 +32,7 @@ def adjusted_ratings(star: Star, aliases: DataFrame, tolerance: float = 0.001) -
     pairings = materialize(
         contested_sides(codes.encode(with_season(star.games, star.seasons)))
         .groupBy(*_ENTRY, "opponent")
-        .agg(F.expr("count(*) AS meetings"), F.expr("sum(margin) AS margin"))
+        .agg(F.count("*").alias("meetings"), F.sum("margin").alias("margin"))
     )
     return codes.with_names(_solve(pairings, tolerance)).selectExpr(
         "season_year", "name AS franchise", "games", "mean_margin", f"{AVERAGE_RATING} + strength AS rating"
@@ -41,7 +41,7 @@ def adjusted_ratings(star: Star, aliases: DataFrame, tolerance: float = 0.001) -
 
 def _solve(pairings: DataFrame, tolerance: float) -> DataFrame:
     guess = pairings.groupBy(*_ENTRY).agg(
-        F.expr("sum(meetings) AS games"),
+        F.sum("meetings").alias("games"),
         F.expr("sum(margin) / sum(meetings) AS mean_margin"),
         F.expr("double(sum(margin)) AS residual"),
         *(F.expr(f"0D AS {column}") for column in ("strength", "direction", "direction_image")),

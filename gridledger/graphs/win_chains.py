@@ -24,12 +24,12 @@ def win_chain_distances(star: Star, aliases: DataFrame) -> DataFrame:
     pairings = materialize(
         contested_sides(codes.encode(with_season(star.games, star.seasons)))
         .groupBy(*_ENTRY, F.expr("if(win = 1, opponent, NULL) AS beaten"))
-        .agg(F.expr("sum(win) AS wins"))
+        .agg(F.sum("win").alias("wins"))
     )
-    entries = codes.with_names(pairings.groupBy(*_ENTRY).agg(F.expr("sum(wins) AS wins")))
+    entries = codes.with_names(pairings.groupBy(*_ENTRY).agg(F.sum("wins").alias("wins")))
     leaders = materialize(
         entries.groupBy("season_year")
-        .agg(F.expr("min((-wins, name, franchise)) AS best"))
+        .agg(F.expr("min(struct(-wins, name, franchise)) AS best"))
         .selectExpr("season_year", "best.franchise", "best.name AS leader")
     )
     wins = pairings.where("beaten IS NOT NULL").selectExpr("season_year", "franchise AS winner", "beaten")
@@ -57,5 +57,5 @@ def _extend(reached: DataFrame, wins: DataFrame, depth: int) -> DataFrame:
         .selectExpr("season_year", "stack(2, franchise, chain_length, beaten, chain_length + 1) AS (franchise, length)")
         .where("franchise IS NOT NULL")
         .groupBy(*_ENTRY)
-        .agg(F.expr("min(length) AS chain_length"))
+        .agg(F.min("length").alias("chain_length"))
     )

@@ -27,7 +27,7 @@ def win_graph_rank(games: DataFrame, teams: DataFrame, aliases: DataFrame, toler
         .groupBy("franchise")
         .agg(F.expr("count_if(won) AS wins"), F.expr("count_if(NOT won) AS losses"))
     )
-    defeats = results.groupBy(F.expr("loser AS franchise"), "winner").count()
+    defeats = results.groupBy(F.col("loser").alias("franchise"), "winner").count()
     # A link to itself, without weight, keeps a winless franchise in the iteration.
     links = materialize(
         defeats.join(records, "franchise")
@@ -46,14 +46,14 @@ def win_graph_rank(games: DataFrame, teams: DataFrame, aliases: DataFrame, toler
             break
     ranked = codes.with_names(records.join(state.rows, "franchise"))
     return ranked.select(
-        F.expr("name AS franchise"), "wins", "losses", (F.col("score") / measured["mean"]).alias("score")
+        F.col("name").alias("franchise"), "wins", "losses", (F.col("score") / measured["mean"]).alias("score")
     )
 
 
 def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
     return (
         attach(links, scores, ["franchise"])
-        .groupBy(F.expr("winner AS franchise"))
+        .groupBy(F.col("winner").alias("franchise"))
         .agg(
             F.expr(f"1 - {DAMPING}D + {DAMPING}D * sum(share * score) AS score"),
             F.expr("max(if(share = 0, score, NULL)) AS previous"),

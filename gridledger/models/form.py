@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.operators.enrich import SIDES
-from gridledger.operators.sides import contested_sides
-from gridledger.sources.scratch import materialize
+from gridledger.domain import Star
+from gridledger.models.pooling import credible_points, franchise_season_sums, with_both_sides
+from gridledger.operators.enrich import SIDES, team_franchises, with_season
 
 TYPICAL_POINTS = 21
-# Scores beyond this are mostly typing errors, and count as this much.
-HIGHEST_CREDIBLE_POINTS = 70
 
 # A season counts this much less with every year that passes, and not at all after a few.
 _YEARLY_DECAY = 0.6
@@ -17,12 +15,6 @@ _YEARS_REMEMBERED = 6
 # Draws the form of a franchise with few games towards average.
 _PRIOR_GAMES = 8
 
-
-def credible_points(score: str) -> str:
-    """SQL for a score held within the range that real games produce."""
-    return f"double(least(greatest({score}, 0), {HIGHEST_CREDIBLE_POINTS}))"
-
-
 # Every measure is 0 for an average side, which is also what an unknown side gets.
 _MEASURES = {
     "winning": "sign(margin)",
@@ -33,25 +25,18 @@ _MEASURES = {
 FORM_FEATURES = [f"{side}_{measure}" for side in SIDES for measure in _MEASURES]
 
 
-def with_form(games: DataFrame) -> DataFrame:
-    """Add `FORM_FEATURES` to rows of `enrich.franchise_games`. They draw on earlier season years only."""
-    seasons = (
-        contested_sides(games)
-        .groupBy("franchise", "season_year")
-        .agg(*(F.expr(f"sum({value}) AS {measure}") for measure, value in _MEASURES.items()))
+def games_with_form(star: Star, aliases: DataFrame) -> DataFrame:
+    """Every game with its season and the `FORM_FEATURES`, which draw on earlier season years only."""
+    games, teams = with_season(star.games, star.seasons), team_franchises(star.teams, aliases)
+    weight = f"pow({_YEARLY_DECAY}D, age)"
+    averages = (
+        F.expr(f"sum({weight} * {measure}) / (sum({weight} * experience) + {_PRIOR_GAMES}) AS {measure}")
+        for measure in _MEASURES
     )
-    weight = f"pow({_YEARLY_DECAY}, age)"
-    form = materialize(
-        seasons.selectExpr("*", f"explode(sequence(1, {_YEARS_REMEMBERED})) AS age")
+    form = (
+        franchise_season_sums(games, teams, _MEASURES)
+        .selectExpr("*", f"explode(sequence(1, {_YEARS_REMEMBERED})) AS age")
         .groupBy("franchise", F.expr("season_year + age AS season_year"))
-        .agg(
-            *(
-                F.expr(f"sum({weight} * {measure}) / (sum({weight} * experience) + {_PRIOR_GAMES}) AS {measure}")
-                for measure in _MEASURES
-            )
-        )
+        .agg(*averages)
     )
-    for side in SIDES:
-        in_role = form.withColumnsRenamed({column: f"{side}_{column}" for column in ("franchise", *_MEASURES)})
-        games = games.join(in_role, [f"{side}_franchise", "season_year"], "left")
-    return games.fillna(0.0, FORM_FEATURES)
+    return with_both_sides(games, teams, form, list(_MEASURES)).fillna(0.0, FORM_FEATURES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import SCORELINE
-from gridledger.models.form import HIGHEST_CREDIBLE_POINTS
+from gridledger.models.pooling import HIGHEST_CREDIBLE_POINTS
 from gridledger.operators.enrich import scored
 from gridledger.operators.joins import attach
 from gridledger.operators.polls import POLL_ORDER, poll_scores
@@ -21,10 +21,10 @@ _LAST_STAGE = 10
 def running_polls(polls: DataFrame) -> DataFrame:
     """The distinct scored polls of games in progress, with their `stage` and, if known, the `final` score."""
     scores = poll_scores(polls).select("event_id", *POLL_ORDER, *SCORELINE, "completed")
-    is_final = "completed AND home_score IS NOT NULL AND away_score IS NOT NULL"
+    is_final = F.expr("completed AND home_score IS NOT NULL AND away_score IS NOT NULL")
     games = scores.groupBy("event_id").agg(
-        F.expr("min(polled_at) AS first_poll"),
-        F.expr(f"max_by((home_score, away_score), (polled_at, poll_id)) FILTER (WHERE {is_final}) AS final"),
+        F.min("polled_at").alias("first_poll"),
+        F.max_by(F.struct(*SCORELINE), F.when(is_final, F.struct(*POLL_ORDER))).alias("final"),
     )
     minutes = "(unix_seconds(polled_at) - unix_seconds(first_poll)) DIV 60"
     return attach(scored(scores).where("completed IS NOT TRUE").distinct(), games, ["event_id"]).selectExpr(
@@ -44,12 +44,8 @@ def learn_remaining_points(running: DataFrame) -> DataFrame:
     The table has one row per stage and credible number of points. One extra observation per stage,
     spread with falling weights, keeps every number possible.
     """
-    observed = (
-        running.selectExpr("stage", "explode(array(final.home_score - 1L * home_score, final.away_score - 1L * away_score))")
-        .toDF("stage", "points")
-        .groupBy("stage", "points")
-        .count()
-    )
+    gains = F.array(*(F.expr(f"bigint(final.{score}) - {score}") for score in SCORELINE))
+    observed = running.select("stage", F.explode(gains).alias("points")).groupBy("stage", "points").count()
     possible = running.sparkSession.range(HIGHEST_CREDIBLE_POINTS + 1).selectExpr(
         f"explode(sequence(0, {_LAST_STAGE})) AS stage", "id AS points"
     )
@@ -72,7 +68,7 @@ def new_scoreline_chance(running: DataFrame, remaining: DataFrame, seen: DataFra
         .selectExpr("*", "home_score + points AS final_home")
         .join(seen.selectExpr("bigint(home_score) AS final_home", "bigint(away_score) AS final_away"), "final_home")
         .groupBy("stage", "home_score", "final_away")
-        .agg(F.expr("sum(chance) AS seen_chance"))
+        .agg(F.sum("chance").alias("seen_chance"))
     )
     chances = (
         situations.join(remaining, "stage")

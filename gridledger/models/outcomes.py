@@ -1,5 +1,6 @@
 """Predict who wins a game and how many points each side scores, from the form of both sides."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,14 +11,21 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import SCORELINE
-from gridledger.models.form import FORM_FEATURES, TYPICAL_POINTS, credible_points, with_form
+from gridledger.domain import SCORELINE, Star
+from gridledger.models.form import FORM_FEATURES, TYPICAL_POINTS, games_with_form
+from gridledger.models.pooling import credible_points
 from gridledger.operators.enrich import SIDES, scored
 from gridledger.sources.scratch import materialize
 
 FIRST_HELD_OUT_SEASON = 2020
 
 _GAME = ["game_id", "season_year", *SCORELINE]
+# Who wins depends only on the differences between the sides, and the fit needs fewer passes over those.
+_EDGES = {
+    "winning_edge": "home_winning - away_winning",
+    "points_edge": "home_offence + home_defence - away_offence - away_defence",
+    "experience_edge": "home_experience - away_experience",
+}
 _REGULARIZATION = 0.001
 _LEAST_CHANCE = 1e-6
 
@@ -30,8 +38,8 @@ class Examples:
     held_out: DataFrame
 
     @classmethod
-    def split(cls, games: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASON) -> "Examples":
-        rows = materialize(with_form(games).select(*_GAME, *FORM_FEATURES))
+    def split(cls, star: Star, aliases: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASON) -> "Examples":
+        rows = materialize(games_with_form(star, aliases).select(*_GAME, *FORM_FEATURES))
         held_out = F.col("season_year") >= first_held_out
         return cls(scored(rows.where(~held_out)), rows.where(held_out))
 
@@ -40,14 +48,14 @@ def fit_home_win(training: DataFrame) -> PipelineModel:
     """Logistic regression on whether the home side scores strictly more."""
     classifier = LogisticRegression(labelCol="home_won", regParam=_REGULARIZATION, tol=1e-4)
     labelled = _with_neutral_games(training).selectExpr("*", "double(home_score > away_score) AS home_won")
-    return Pipeline(stages=[_assembler(), classifier]).fit(labelled)
+    return Pipeline(stages=[_assembler(_EDGES), classifier]).fit(_with_edges(labelled))
 
 
 def predict_home_win(model: PipelineModel, games: DataFrame) -> DataFrame:
     """Each game's `home_win_chance`, strictly between 0 and 1."""
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
-    return model.transform(games).select(*_GAME, bounded.alias("home_win_chance"))
+    return model.transform(_with_edges(games)).select(*_GAME, bounded.alias("home_win_chance"))
 
 
 def home_win_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
@@ -72,7 +80,8 @@ def fit_scores(training: DataFrame) -> PipelineModel:
         for side in SIDES
     ]
     labels = (f"{credible_points(f'{side}_score')} AS {side}_points" for side in SIDES)
-    return Pipeline(stages=[_assembler(), *regressions]).fit(_with_neutral_games(training).selectExpr("*", *labels))
+    labelled = _with_neutral_games(training).selectExpr("*", *labels)
+    return Pipeline(stages=[_assembler(FORM_FEATURES), *regressions]).fit(labelled)
 
 
 def predict_scores(model: PipelineModel, games: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def predict_scores(model: PipelineModel, games: DataFrame) -> DataFrame:
 
 def scores_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the mean absolute error of the predictions, and that of the training games' mean scores."""
-    means = training.selectExpr("(avg(home_score) AS home, avg(away_score) AS away)").scalar()
+    means = training.selectExpr("struct(avg(home_score) AS home, avg(away_score) AS away)").scalar()
     error = "avg(abs(home_score - {}) + abs(away_score - {})) / 2"
     return (
         scored(predictions)
@@ -96,8 +105,12 @@ def scores_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FORM_FEATURES, outputCol="features")
+def _assembler(features: Iterable[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
+def _with_edges(games: DataFrame) -> DataFrame:
+    return games.withColumns({name: F.expr(edge) for name, edge in _EDGES.items()})
 
 
 def _with_neutral_games(training: DataFrame) -> DataFrame:

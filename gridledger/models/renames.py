@@ -11,6 +11,7 @@ from gridledger.domain import Star
 from gridledger.operators.enrich import team_franchises, with_season
 from gridledger.operators.franchises import team_eras
 from gridledger.operators.joins import attach
+from gridledger.operators.sequences import Total, look_back
 from gridledger.operators.sides import game_sides
 from gridledger.operators.spellings import name_variants, one_slip_pairs
 from gridledger.sources.scratch import materialize
@@ -60,28 +61,24 @@ def shared_schedules(last: DataFrame, first: DataFrame) -> DataFrame:
     n - 1, so only those are joined (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). No pair
     that meets the thresholds is missed.
     """
+    owner = ["role", "team_id"]
     both = last.selectExpr("*", "'old' AS role").unionByName(first.selectExpr("*", "'new' AS role"))
-    popularity = both.groupBy("year", "opponent").count()
-    own_list = "PARTITION BY role, team_id"
-    lists = materialize(
-        attach(both, popularity, ["year", "opponent"]).selectExpr(
-            *both.columns,
-            f"count(*) OVER ({own_list}) AS size",
-            f"row_number() OVER ({own_list} ORDER BY count DESC, opponent) AS from_end",
-        )
-    )
+    popularity = both.groupBy("year", "opponent").agg((-F.count("*")).alias("rarity"))
+    ranked = look_back(attach(both, popularity, ["year", "opponent"]), owner, ["rarity", "opponent"], commoner=Total())
+    lists = materialize(attach(ranked, both.groupBy(*owner).agg(F.count("*").alias("size")), owner))
 
     def in_role(rows: DataFrame, role: str) -> DataFrame:
-        return rows.where(f"role = '{role}'").selectExpr(f"team_id AS {role}_id", f"size AS {role}_size", "year", "opponent")
+        columns = (f"team_id AS {role}_id", f"size AS {role}_size", "year", "opponent")
+        return rows.where(F.col("role") == role).selectExpr(*columns)
 
-    rarest = lists.where(f"from_end >= greatest({LEAST_SHARED_OPPONENTS}, {LEAST_OPPONENT_OVERLAP} * size)")
+    rarest = lists.where(f"commoner + 1 >= greatest({LEAST_SHARED_OPPONENTS}, {LEAST_OPPONENT_OVERLAP} * size)")
     candidates = in_role(rarest, "old").join(in_role(rarest, "new"), ["year", "opponent"]).select("old_id", "new_id")
     return (
         candidates.distinct()
         .join(in_role(lists, "old"), "old_id")
         .join(in_role(lists, "new"), ["new_id", "year", "opponent"])
         .groupBy("old_id", "new_id")
-        .agg(F.expr("count(*) AS shared"), F.expr("max(old_size + new_size) - count(*) AS opponents"))
+        .agg(F.count("*").alias("shared"), F.expr("max(old_size + new_size) - count(*) AS opponents"))
         .where(f"shared >= greatest({LEAST_SHARED_OPPONENTS}, {LEAST_OPPONENT_OVERLAP} * opponents)")
     )
 
@@ -89,7 +86,7 @@ def shared_schedules(last: DataFrame, first: DataFrame) -> DataFrame:
 def _misspellings(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     names = teams.select("team_id", "team_name")
     variants = name_variants(names, aliases).select("team_id", "match_key").join(teams, "team_id")
-    usual = variants.groupBy("match_key").agg(F.expr("min_by(team_id, (-games, team_id)) AS new_id"))
+    usual = variants.groupBy("match_key").agg(F.expr("min_by(team_id, struct(-games, team_id)) AS new_id"))
     same_key = _with_teams(attach(variants, usual, ["match_key"]).selectExpr("team_id AS old_id", "new_id"), teams)
     slips = one_slip_pairs(names).selectExpr("stack(2, team_id_a, team_id_b, team_id_b, team_id_a) AS (old_id, new_id)")
     one_letter = _with_teams(slips, teams).where(f"old.games < {_SLIP_GAMES_RATIO} * new.games")

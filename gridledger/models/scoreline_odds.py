@@ -1,47 +1,58 @@
-"""The chance of every scoreline, those that never happened included."""
+"""The chance of every scoreline, those that never happened included.
 
-from pyspark.sql import DataFrame
+Counts are smoothed towards a prior in which both sides score independently, with an allowance for
+how rare ties are. Only the count touches the games; every window here runs over the fixed grid.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridledger.domain import SCORELINE
 from gridledger.operators.scorelines import scoreline_counts
+from gridledger.sources.scratch import materialize_measured
 
 # How many games' worth of weight the prior may be given.
-_PRIOR_WEIGHTS = [4**power for power in range(1, 16)]
-# A score borrows a little from the scores this close to it, which orders the scores never seen.
+_PRIOR_WEIGHTS = [4**power for power in range(1, 21)]
+# A score's count is drawn towards the mean count of the scores this close, by this many games.
 _NEIGHBOURHOOD = 7
-_BORROWED_SHARE = 0.002
+_NEIGHBOURHOOD_GAMES = 0.5
 
 
 def scoreline_odds(games: DataFrame, highest_score: int = 100) -> DataFrame:
     """`past_games` and `chance` for every scoreline up to `highest_score`. Chances are positive and sum to 1.
 
-    Counts are smoothed towards a prior in which both sides score independently, with an allowance for
-    how rare ties are. The prior's weight is the one that best predicts each game from all the others.
-    Only the count touches the games; every window below runs over the fixed grid.
+    The prior gets the weight under which each game is best predicted from all the others.
     """
     grid = games.sparkSession.range(highest_score + 1).selectExpr(
         "int(id) AS home_score", f"explode(sequence(0, {highest_score})) AS away_score"
     )
-    cells = (
-        grid.join(scoreline_counts(games), SCORELINE, "left")
-        .selectExpr(*SCORELINE, "nvl(games, 0) AS past_games")
-        .selectExpr("*", "sum(past_games) OVER () AS total", f"{_frequency('home')} * {_frequency('away')} AS product")
-    )
-    ties_apart = "OVER (PARTITION BY home_score = away_score)"
-    prior = f"product / sum(product) {ties_apart} * (sum(past_games) {ties_apart} + 1) / (total + 2)"
-    held_out_fit = "if(past_games = 0, 0, past_games * ln((past_games - 1 + weight * prior) / (total - 1 + weight)))"
-    return (
-        cells.selectExpr("*", f"{prior} AS prior")
-        .selectExpr("*", f"explode(array({', '.join(map(str, _PRIOR_WEIGHTS))})) AS weight")
-        .selectExpr("*", f"sum({held_out_fit}) OVER (PARTITION BY weight) AS fit")
-        .selectExpr("*", "rank() OVER (ORDER BY fit DESC, weight) AS choice")
-        .where("choice = 1")
-        .selectExpr(*SCORELINE, "past_games", "(past_games + weight * prior) / (total + weight) AS chance")
+    cells = grid.join(scoreline_counts(games), SCORELINE, "left").selectExpr(
+        *SCORELINE, "nvl(games, 0) AS past_games", "sum(nvl(games, 0)) OVER () AS total"
     )
+    fits = ", ".join(_leave_one_out_fit(weight) for weight in _PRIOR_WEIGHTS)
+    cells, measured = materialize_measured(_with_prior(cells), fits=f"array({fits})")
+    _, weight = max(zip(measured["fits"], _PRIOR_WEIGHTS))
+    chance = f"(past_games + {weight} * prior) / (total + {weight})"
+    return cells.selectExpr(*SCORELINE, "past_games", f"{chance} AS chance")
+
+
+def _with_prior(cells: DataFrame) -> DataFrame:
+    """Ties and decided games each get their observed share, spread by the frequencies of the two scores."""
+    same_kind = Window.partitionBy(F.expr("home_score = away_score"))
+    share_of_kind = (F.sum("past_games").over(same_kind) + 1) / (F.col("total") + 2)
+    products = cells.withColumn("product", _frequency("home_score") * _frequency("away_score"))
+    return products.withColumn("prior", share_of_kind * F.col("product") / F.sum("product").over(same_kind))
+
+
+def _frequency(score: str) -> Column:
+    """How often one side made this score. Where games are few, nearby scores fill the gaps."""
+    by_score = Window.orderBy(score)
+    own = F.sum("past_games").over(by_score.rangeBetween(0, 0))
+    nearby = F.sum("past_games").over(by_score.rangeBetween(-_NEIGHBOURHOOD, _NEIGHBOURHOOD))
+    usual = nearby / (2 * _NEIGHBOURHOOD + 1) + 1 / (1 + F.col(score))
+    return usual * (own + _NEIGHBOURHOOD_GAMES) / (usual + _NEIGHBOURHOOD_GAMES)
 
 
-def _frequency(side: str) -> str:
-    own = f"sum(past_games) OVER (ORDER BY {side}_score RANGE CURRENT ROW)"
-    around = f"RANGE BETWEEN {_NEIGHBOURHOOD} PRECEDING AND {_NEIGHBOURHOOD} FOLLOWING"
-    nearby = f"sum(past_games) OVER (ORDER BY {side}_score {around})"
-    return f"({own} + {_BORROWED_SHARE}D * {nearby} + 1 / (1 + {side}_score))"
+def _leave_one_out_fit(weight: int) -> str:
+    chance_from_others = f"(past_games - 1 + {weight} * prior) / (total - 1 + {weight})"
+    return f"sum(if(past_games = 0, 0, past_games * ln({chance_from_others})))"

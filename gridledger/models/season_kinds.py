@@ -21,7 +21,7 @@ def cluster_seasons(games: DataFrame, kinds: int = 5, least_games: int = 8) -> D
     seasons, spread = materialize_measured(
         contested_sides(games)
         .groupBy("franchise", "season_year")
-        .agg(F.expr("count(*) AS games"), *(F.avg(value).alias(name) for name, value in _MEASURES.items()))
+        .agg(F.count("*").alias("games"), *(F.avg(value).alias(name) for name, value in _MEASURES.items()))
         .where(F.col("games") >= least_games)
         .drop("games"),
         **{name: f"stddev_pop({name})" for name in _MEASURES},

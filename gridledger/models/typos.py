@@ -3,51 +3,68 @@
 Each score gets two explanations. If it is right, it should lie near what the two franchises scored
 and conceded in their other games that season, and be a number that football produces. If it is a
 slip, then dropping its last digit or swapping its digits should give such a number. Bayes' rule
-weighs the two.
+weighs the two. Scores are modelled by their square roots, which are about normally distributed.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from itertools import permutations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import SCORELINE
-from gridledger.models.form import credible_points
-from gridledger.operators.enrich import SIDES, scored
+from gridledger.domain import SCORELINE, Star
+from gridledger.models.pooling import credible_points, franchise_season_sums, with_both_sides
+from gridledger.operators.enrich import SIDES, scored, team_franchises, with_season
 from gridledger.operators.scorelines import scoreline_counts
 from gridledger.operators.sequences import number_rows
-from gridledger.operators.sides import game_sides
 from gridledger.sources.scratch import materialize, materialize_measured
 
-# The share of scores assumed to be mistyped, and how such slips divide.
+# The share of scores assumed to be mistyped, and the chance that a slip gives one particular result:
+# half of them add one of ten digits, a quarter swap the digits, the rest give any number below 1000.
 _SLIP_RATE = 0.001
-_EXTRA_DIGIT, _SWAPPED_DIGITS, _ANY_NUMBER = 0.5, 0.25, 0.25
-# The chance of one given number under the last kind of slip.
-_ANY_NUMBER_DENSITY = 0.001
+_EXTRA_DIGIT = 0.5 / 10
+_SWAPPED_DIGITS = 0.25
+_ANY_NUMBER = 0.25 / 1000
+
+# Draws the averages of a franchise with few games towards those of the league.
 _PRIOR_GAMES = 8
+# Added before taking roots, so that a shutout is not an outlier.
+_ROOT_OFFSET = 4
+_LEAST_SPREAD = 1.0
+
+
+@dataclass(frozen=True)
+class _League:
+    """The mean and the standard deviation of all root scores."""
 
+    mean: float
+    spread: float
 
-def rank_typos(games: DataFrame) -> DataFrame:
-    """Rank every scored row of `enrich.franchise_games` by its `typo_chance`, the most suspect first.
+
+def rank_typos(star: Star, aliases: DataFrame) -> DataFrame:
+    """Rank every scored game by its `typo_chance`, the most suspect first.
 
     `suspect_side` has the less credible score. If that is more likely wrong than right and a simple
     slip explains it, `suggested_score` undoes the slip. `only_game` says that no other game has the
     scoreline, so that an error would pose as a first-ever result.
     """
-    games = scored(games)
-    counts = materialize(scoreline_counts(games))
-    judged, spread = _with_expectations(games)
-    for side in SIDES:
-        judged = judged.join(_score_textures(counts).toDF(f"{side}_score", f"{side}_texture"), f"{side}_score")
-        judged = judged.withColumn(f"{side}_verdict", _verdict(side, spread))
+    games, teams = with_season(scored(star.games), star.seasons), team_franchises(star.teams, aliases)
+    scorelines, league = _describe_scorelines(games)
+    terms = {"played": "1", "scored": _root("points_for"), "conceded": _root("points_against")}
+    games = with_both_sides(games, teams, franchise_season_sums(games, teams, terms), ["team_name", *terms])
+    judged = games.join(scorelines, SCORELINE)
+    for side, other in permutations(SIDES):
+        judged = _with_verdict(judged, side, other, league)
     worst = "greatest(home_verdict, away_verdict)"
-    suspects = judged.join(counts, SCORELINE).selectExpr(
+    suspects = judged.selectExpr(
         "game_id",
         "season_year",
-        "home_franchise",
-        "away_franchise",
+        "home_team_name AS home_team",
+        "away_team_name AS away_team",
         *SCORELINE,
         "1 - (1 - home_verdict.chance) * (1 - away_verdict.chance) AS typo_chance",
         f"{worst}.side AS suspect_side",
-        f"if({worst}.chance > 0.5, {worst}.mended, NULL) AS suggested_score",
+        f"if({worst}.chance > 0.5D, {worst}.mended, NULL) AS suggested_score",
         "games = 1 AS only_game",
     )
     ranked = number_rows(suspects.selectExpr("*", "-typo_chance AS trust"), ["trust", "game_id"], "suspicion_rank")
@@ -55,66 +72,64 @@ def rank_typos(games: DataFrame) -> DataFrame:
 
 
 def _root(score: str) -> str:
-    """Scores are modelled by their square roots, which are spread about evenly around their mean."""
-    return f"sqrt({credible_points(score)} + 4)"
-
-
-def _with_expectations(games: DataFrame) -> tuple[DataFrame, float]:
-    """Add each side's expected root score, judged without the game itself, and return the overall spread."""
-    totals, league = materialize_measured(
-        game_sides(games)
-        .groupBy("franchise", "season_year")
-        .agg(
-            F.expr("count(*) AS played"),
-            F.expr(f"sum({_root('points_for')}) AS scored"),
-            F.expr(f"sum({_root('points_against')}) AS conceded"),
-            F.expr(f"sum(pow({_root('points_for')}, 2)) AS squares"),
-        ),
-        mean="round(nvl(sum(scored) / sum(played), 0), 6)",
-        variance="round(nvl(sum(squares) / sum(played) - pow(sum(scored) / sum(played), 2), 0), 6)",
-    )
-    for side in SIDES:
-        in_role = totals.selectExpr(f"franchise AS {side}_franchise", "season_year", f"struct(*) AS {side}_totals")
-        games = games.join(in_role, [f"{side}_franchise", "season_year"])
-
-    def above_average(side: str, total: str, score: str) -> str:
-        others = f"({side}_totals.played - 1)"
-        return f"({side}_totals.{total} - {_root(score)} - {others} * {league['mean']}D) / ({others} + {_PRIOR_GAMES})"
-
-    expected = (
-        f"round({league['mean']}D + {above_average(side, 'scored', f'{side}_score')}"
-        f" + {above_average(other, 'conceded', f'{side}_score')}, 4) AS {side}_expected"
-        for side, other in (SIDES, SIDES[::-1])
-    )
-    return games.selectExpr("*", *expected), max(league["variance"], 1.0) ** 0.5
+    return f"sqrt({credible_points(score)} + {_ROOT_OFFSET})"
 
 
-def _score_textures(counts: DataFrame) -> DataFrame:
-    """How common each score is compared with the scores within a field goal of it."""
+def _describe_scorelines(games: DataFrame) -> tuple[DataFrame, _League]:
+    """Each scoreline's `games` and, per side, the texture of its score.
+
+    A texture says how common a score is compared with those within a field goal of it. It is 0 for
+    the scores that the rules do not produce.
+    """
+
+    def mean_of(power: int) -> str:
+        both = " + ".join(f"pow({_root(score)}, {power})" for score in SCORELINE)
+        return f"nvl(sum(games * ({both})) / sum(2 * games), 0)"
+
+    counts, moments = materialize_measured(scoreline_counts(games), mean=mean_of(1), square=mean_of(2))
     nearby = "sum(uses) OVER (ORDER BY bigint(score) RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
-    return (
+    textures = (
         counts.selectExpr("explode(array(home_score, away_score)) AS score", "games")
         .groupBy("score")
-        .agg(F.expr("sum(games) AS uses"))
-        .selectExpr("score", f"if(score < 0 OR score = 1, 0, uses / (({nearby} - 1) / 7 + 1)) AS texture")
+        .agg(F.sum("games").alias("uses"))
+        .selectExpr("score", f"if(score < 0 OR score = 1, 0, uses / (({nearby} - 1) / 7 + 1))")
+    )
+    described = counts.join(textures.toDF("home_score", "home_texture"), "home_score").join(
+        textures.toDF("away_score", "away_texture"), "away_score"
     )
+    variance = max(moments["square"] - moments["mean"] ** 2, _LEAST_SPREAD**2)
+    return materialize(described), _League(moments["mean"], variance**0.5)
 
 
-def _verdict(side: str, spread: float) -> Column:
-    """A struct of the `chance` that this side's score is mistyped, the `side`, and the `mended` score."""
+def _with_verdict(games: DataFrame, side: str, other: str, league: _League) -> DataFrame:
+    """Add `<side>_verdict`: the `chance` that the side's score is mistyped, the `side`, and the `mended` score."""
     score = f"{side}_score"
 
-    def density(points: str) -> str:
-        root = f"sqrt({points} + 4D)"
-        return f"nvl(exp(-pow(({root} - {side}_expected) / {spread}D, 2) / 2) / (2 * {root} * sqrt(2 * pi()) * {spread}D), 0)"
-
-    shortened = f"if({score} >= 10, int({score} DIV 10), NULL)"
-    swapped = f"if({score} BETWEEN 10 AND 99 AND {score} % 11 <> 0, int(reverse(string({score}))), NULL)"
-    extra_digit = f"{_EXTRA_DIGIT}D * {density(shortened)} / 10"
-    swapped_digits = f"{_SWAPPED_DIGITS}D * {density(swapped)}"
-    any_number = f"{_ANY_NUMBER * _ANY_NUMBER_DENSITY}D"
-    wrong = f"{_SLIP_RATE}D * ({extra_digit} + {swapped_digits} + {any_number})"
-    right = f"{1 - _SLIP_RATE}D * {side}_texture * {density(f'greatest({score}, 0)')}"
-    mended = f"""CASE WHEN greatest({extra_digit}, {swapped_digits}) < {any_number} THEN NULL
-                      WHEN {extra_digit} > {swapped_digits} THEN {shortened} ELSE {swapped} END"""
-    return F.expr(f"({wrong} / ({wrong} + {right}) AS chance, '{side}' AS side, {mended} AS mended)")
+    def above_average(team: str, total: str) -> str:
+        """Judged by the team's other games, so that a wrong score cannot vouch for itself."""
+        others = f"({team}_played - 1)"
+        return f"({team}_{total} - {_root(score)} - {others} * {league.mean}D) / ({others} + {_PRIOR_GAMES})"
+
+    def likelihood(points: str) -> str:
+        root = f"sqrt({points} + {_ROOT_OFFSET}D)"
+        bell = f"exp(-pow(({root} - expected) / {league.spread}D, 2) / 2) / (sqrt(2 * pi()) * {league.spread}D)"
+        return f"nvl({bell} / (2 * {root}), 0)"
+
+    tens, units = f"int({score} DIV 10)", f"{score} % 10"
+    readings = games.selectExpr(
+        "*",
+        f"{league.mean}D + {above_average(side, 'scored')} + {above_average(other, 'conceded')} AS expected",
+        f"if({score} >= 10, {tens}, NULL) AS shortened",
+        f"if({score} BETWEEN 10 AND 99 AND {tens} <> {units}, {units} * 10 + {tens}, NULL) AS swapped",
+    ).selectExpr(
+        "*",
+        f"{side}_texture * {likelihood(f'greatest({score}, 0)')} AS if_right",
+        f"{_EXTRA_DIGIT}D * {likelihood('shortened')} AS if_extra_digit",
+        f"{_SWAPPED_DIGITS}D * {likelihood('swapped')} AS if_swapped",
+    )
+    wrong = f"{_SLIP_RATE}D * (if_extra_digit + if_swapped + {_ANY_NUMBER}D)"
+    chance = f"{wrong} / ({wrong} + {1 - _SLIP_RATE}D * if_right)"
+    mended = f"""CASE WHEN greatest(if_extra_digit, if_swapped) < {_ANY_NUMBER}D THEN NULL
+                      WHEN if_extra_digit > if_swapped THEN shortened ELSE swapped END"""
+    verdict = f"struct({chance} AS chance, '{side}' AS side, {mended} AS mended)"
+    return readings.selectExpr(*games.columns, f"{verdict} AS {side}_verdict")

@@ -34,7 +34,7 @@ def double_loads(games: DataFrame) -> DataFrame:
     """Every game that repeats an earlier one in all but its id, with the id to keep."""
     repeated = (
         games.groupBy(*GAME_VALUES)
-        .agg(F.expr("min(game_id) AS kept_game_id"), F.expr("count(*) AS copies"))
+        .agg(F.min("game_id").alias("kept_game_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     surplus = attach(games, repeated, GAME_VALUES).where("game_id <> kept_game_id")
@@ -48,7 +48,7 @@ def unstored_records(records: DataFrame, star: Star) -> DataFrame:
         .where("NOT bad_score AND NOT bad_week")
         .dropna(subset=[*SEASON, "home_team", "away_team"])
         .groupBy(*_FIXTURE, *SCORELINE)
-        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS copies"))
+        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
     )
     return _unstored(results, star).select("record_id", *_FIXTURE, *SCORELINE, "copies")
 
@@ -59,9 +59,9 @@ def reconcile(records: DataFrame, star: Star) -> DataFrame:
         records.dropna(subset=["home_team", "away_team"])
         .withColumns({score: parse_integer(F.col(score)) for score in SCORELINE})
         .groupBy(*_FIXTURE, *SCORELINE)
-        .agg(F.expr("count(*) AS feed_records"))
+        .agg(F.count("*").alias("feed_records"))
     )
-    fixtures = star.games.groupBy(*_STORED_FIXTURE).agg(F.expr("min(game_id) AS stored_game_id"))
+    fixtures = star.games.groupBy(*_STORED_FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
     return attach(_unstored(results, star), fixtures, _STORED_FIXTURE, "left").selectExpr(
         *_FIXTURE,
         *SCORELINE,

@@ -37,7 +37,7 @@ def bundle_of_star(star: Star) -> Bundles:
         F.expr("string(home_score) AS home_score"),
         F.expr("string(away_score) AS away_score"),
         week_text(F.col("week_number")).alias("week_number"),
-        F.expr("round_name AS round_type"),
+        F.col("round_name").alias("round_type"),
         day_text(F.col("game_date")).alias("game_date"),
     )
     seasons = star.seasons.selectExpr("string(season_year) AS season_year", "season_type")
@@ -101,5 +101,5 @@ def count_violations(bundles: Bundles, games: DataFrame, game_rules: Mapping[str
         broken(games, game_rules, "record_id")
         .unionByName(lists, allowMissingColumns=True)
         .groupBy("bundle_id", "rule")
-        .agg(F.expr("count(*) AS bad_rows"), F.expr("min(record_id) AS first_record_id"))
+        .agg(F.count("*").alias("bad_rows"), F.min("record_id").alias("first_record_id"))
     )

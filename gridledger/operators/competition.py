@@ -47,7 +47,7 @@ def season_standings(games: DataFrame) -> DataFrame:
     )
     rates = records.selectExpr("season_year", "franchise AS opponent", "wins / (wins + losses + ties) AS rate")
     schedules = (
-        sides.join(rates, ["season_year", "opponent"]).groupBy(*entry).agg(F.expr("avg(rate) AS opponent_win_rate"))
+        sides.join(rates, ["season_year", "opponent"]).groupBy(*entry).agg(F.avg("rate").alias("opponent_win_rate"))
     )
     placed = attach(records, _places(records), ["season_year", "wins", "difference"])
     return placed.join(schedules, entry).select(*entry, *RECORD_TERMS, "place", "opponent_win_rate")
@@ -58,15 +58,15 @@ def head_to_head(games: DataFrame) -> DataFrame:
     return (
         contested_sides(games)
         .where("franchise < opponent")
-        .groupBy(F.expr("franchise AS franchise_a"), F.expr("opponent AS franchise_b"))
+        .groupBy(F.col("franchise").alias("franchise_a"), F.col("opponent").alias("franchise_b"))
         .agg(
-            F.expr("count(*) AS games"),
+            F.count("*").alias("games"),
             F.expr("count_if(margin > 0) AS a_wins"),
             F.expr("count_if(margin < 0) AS b_wins"),
             F.expr("count_if(margin = 0) AS ties"),
-            F.expr("sum(points_for) AS a_points"),
-            F.expr("sum(points_against) AS b_points"),
-            F.expr("min(season_year) AS first_season"),
+            F.sum("points_for").alias("a_points"),
+            F.sum("points_against").alias("b_points"),
+            F.min("season_year").alias("first_season"),
             F.max_by("game_id", F.struct(*GAME_ORDER)).alias("last_game_id"),
         )
     )
@@ -118,10 +118,10 @@ def streaks(games: DataFrame) -> DataFrame:
     )
     other_outcomes = "CASE outcome WHEN 'W' THEN played - won WHEN 'L' THEN played - lost ELSE won + lost END"
     runs = counted.groupBy("franchise", "outcome", F.expr(other_outcomes)).agg(
-        F.expr("count(*) AS length"),
-        F.expr("min(played) AS start"),
-        F.expr("min_by(game_id, played) AS first_game_id"),
-        F.expr("max_by(game_id, played) AS last_game_id"),
+        F.count("*").alias("length"),
+        F.min("played").alias("start"),
+        F.min_by("game_id", "played").alias("first_game_id"),
+        F.max_by("game_id", "played").alias("last_game_id"),
     )
     best_run = "min(if(outcome = 'W', (-length, start, first_game_id, last_game_id), NULL))"
     return runs.groupBy("franchise").agg(
@@ -129,8 +129,8 @@ def streaks(games: DataFrame) -> DataFrame:
         F.expr(f"{best_run}.first_game_id AS win_start_game_id"),
         F.expr(f"{best_run}.last_game_id AS win_end_game_id"),
         F.expr("max(if(outcome = 'L', length, 0)) AS longest_losses"),
-        F.expr("max_by(outcome, start) AS current_outcome"),
-        F.expr("max_by(length, start) AS current_length"),
+        F.max_by("outcome", "start").alias("current_outcome"),
+        F.max_by("length", "start").alias("current_length"),
     )
 
 

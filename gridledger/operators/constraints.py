@@ -24,6 +24,12 @@ class Constraints:
     unique: Sequence[Sequence[str]] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
 
+    def rules(self) -> list[tuple[str, str]]:
+        """Every (rule, column_name) under which a row can be reported."""
+        unique = [", ".join(columns) for columns in self.unique]
+        columns = {"not_null": self.not_null, "domain": self.domains, "unique": unique, "reference": self.foreign_keys}
+        return [(rule, name) for rule, names in columns.items() for name in names]
+
 
 PRIMARY_KEYS = {"games": "game_id", "teams": "team_id", "seasons": "season_id"}
 
@@ -77,6 +83,14 @@ def store_violations(star: Star, constraints: Mapping[str, Constraints] = STORE)
     return reduce(DataFrame.union, per_table)
 
 
+def integrity_report(star: Star) -> DataFrame:
+    """Every constraint of the store with the number of `bad_rows` that break it, 0 if it holds."""
+    rules = [f"('{table}', '{rule}', '{column}')" for table in STORE for rule, column in STORE[table].rules()]
+    declared = star.games.sparkSession.sql(f"VALUES {', '.join(rules)}").toDF("table_name", "rule", "column_name")
+    broken = store_violations(star).groupBy(*declared.columns).agg(F.count("*").alias("bad_rows"))
+    return declared.join(broken, declared.columns, "left").fillna(0)
+
+
 def verify_store(star: Star, constraints: Mapping[str, Constraints] = STORE) -> None:
     """Raise IntegrityError, with a few examples, if any row breaks a constraint."""
     examples = store_violations(star, constraints).orderBy("table_name", "row_id").take(5)
@@ -87,5 +101,5 @@ def verify_store(star: Star, constraints: Mapping[str, Constraints] = STORE) ->
 def _violation(rule: str, columns: Sequence[str], broken: Column) -> Column:
     value = ", ', ', ".join(f"string({column})" for column in columns)
     return F.when(
-        broken, F.expr(f"('{rule}' AS rule, '{', '.join(columns)}' AS column_name, concat({value}) AS bad_value)")
+        broken, F.expr(f"struct('{rule}' AS rule, '{', '.join(columns)}' AS column_name, concat({value}) AS bad_value)")
     )

@@ -22,7 +22,7 @@ def game_changes(edits: DataFrame, games: DataFrame) -> DataFrame:
     values = F.struct(*GAME_VALUES)
     latest = edits.groupBy("game_id").agg(F.max_by(values, F.struct("changed_at", "stage_id")).alias("after"))
     # Picking out the edited games first keeps the whole table from being shuffled for a few edits.
-    stored = games.join(edits, "game_id", "left_semi").select("game_id", values.alias("before"))
+    stored = games.join(latest.select("game_id"), "game_id", "left_semi").select("game_id", values.alias("before"))
     return (
         latest.join(stored, "game_id", "left")
         .where("NOT (before <=> after)")
@@ -38,7 +38,7 @@ def apply_changes(games: DataFrame, changes: DataFrame) -> DataFrame:
 
 def cascade_delete(star: Star, removals: DataFrame) -> Star:
     """What is left once the requested teams and seasons, and all games that use them, are gone."""
-    teams, seasons = removals.select("team_id"), removals.select("season_id")
+    teams, seasons = (removals.select(key).dropna().distinct() for key in ("team_id", "season_id"))
     games = star.games.join(seasons, "season_id", "left_anti")
     for column in ("home_team_id", "away_team_id"):
         games = games.join(teams.toDF(column), column, "left_anti")

@@ -1,10 +1,12 @@
 """Join games to their seasons, team names and franchises.
 
-None of these joins carries a broadcast hint. Teams grow with the data, so Spark broadcasts them only
-while they are measurably small, and otherwise shuffles and splits the games of a hot team.
+Seasons have at most two rows per year and are always broadcast. Teams grow with the data and get no
+such hint: Spark broadcasts them while they are measurably small, and otherwise shuffles and splits
+the games of a hot team.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.domain import DEFAULT_ALIASES, Star
@@ -20,7 +22,7 @@ def scored(games: DataFrame) -> DataFrame:
 
 def with_season(games: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add `season_year` and `season_type`, unless the games already carry their season."""
-    return games if "season_year" in games.columns else games.join(seasons, "season_id", "left")
+    return games if "season_year" in games.columns else games.join(F.broadcast(seasons), "season_id", "left")
 
 
 def with_game_order(games: DataFrame, seasons: DataFrame) -> DataFrame:

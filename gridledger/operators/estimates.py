@@ -24,7 +24,7 @@ def distinct_scorelines_and_matchups(games: DataFrame, seasons: DataFrame) -> Da
         with_season(games, seasons)
         .groupBy("season_year")
         .agg(
-            F.expr("count(*) AS games"),
+            F.count("*").alias("games"),
             F.expr(f"hll_sketch_agg({scoreline}, {_SKETCH_BITS}) AS scorelines"),
             F.expr(f"hll_sketch_agg(xxhash64(home_team_id, away_team_id), {_SKETCH_BITS}) AS matchups"),
         )
@@ -34,7 +34,7 @@ def distinct_scorelines_and_matchups(games: DataFrame, seasons: DataFrame) -> Da
         .selectExpr("*", "stack(3, 'season', season_year, 'decade', decade, 'all', 0) AS (grain, from_year)")
         .groupBy("grain", "from_year")
         .agg(
-            F.expr("sum(games) AS games"),
+            F.sum("games").alias("games"),
             F.expr("hll_sketch_estimate(hll_union_agg(scorelines)) AS scorelines"),
             F.expr("hll_sketch_estimate(hll_union_agg(matchups)) AS matchups"),
         )
@@ -51,7 +51,7 @@ def score_quantiles(games: DataFrame, seasons: DataFrame) -> DataFrame:
         with_season(scored(games), seasons)
         .groupBy(decade().alias("decade"), "round_name")
         .agg(
-            F.expr("count(*) AS games"),
+            F.count("*").alias("games"),
             F.expr(f"{quantiles('bigint(home_score) + away_score')} AS points"),
             F.expr(f"{quantiles('abs(bigint(home_score) - away_score)')} AS margin"),
         )
@@ -69,7 +69,7 @@ def popular_lookups(lookups: DataFrame, one_in: int = 500) -> DataFrame:
     distinct = distinct_lookups(lookups)
     return (
         distinct.groupBy(*SCORELINE)
-        .agg(F.expr("count(*) AS lookups"))
+        .agg(F.count("*").alias("lookups"))
         .withColumn("total_lookups", distinct.selectExpr("count(*)").scalar())
         .where(f"lookups * {one_in} >= total_lookups")
     )

@@ -64,7 +64,7 @@ def teams_and_seasons(records: DataFrame) -> DataFrame:
                     'teams', nullif(away_team, home_team),
                     'seasons', concat(season_year, ' ', season_type)) AS (collection, entry)"""
     )
-    return entries.where("entry IS NOT NULL").groupBy("collection", "entry").agg(F.expr("count(*) AS records"))
+    return entries.where("entry IS NOT NULL").groupBy("collection", "entry").agg(F.count("*").alias("records"))
 
 
 def label_conflicts(feed: DataFrame, years: Collection[int] = EXTRACTED_SEASONS) -> DataFrame:
@@ -78,6 +78,6 @@ def label_conflicts(feed: DataFrame, years: Collection[int] = EXTRACTED_SEASONS)
             F.expr(f"if(reason IS NULL, round_type, '{_DROPPED}') AS extract_round"),
             F.coalesce(by_week, F.lit(_DROPPED)).alias("report_bucket"),
         )
-        .agg(F.expr("count(*) AS events"))
+        .agg(F.count("*").alias("events"))
         .where("extract_round <> report_bucket")
     )

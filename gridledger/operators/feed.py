@@ -60,9 +60,9 @@ def flatten_feed(scoreboards: DataFrame) -> DataFrame:
         "fetched_at",
         "http_status",
         "state",
-        F.expr("event.id AS event_key"),
+        F.col("event.id").alias("event_key"),
         parse_integer(F.col("event.season.year")).alias("season_year"),
-        F.expr("event.season.slug AS season_type"),
+        F.col("event.season.slug").alias("season_type"),
         parse_integer(F.col("event.week.number")).alias("week_number"),
         F.expr(f"{home}.team.displayName AS home_team"),
         F.expr(f"{away}.team.displayName AS away_team"),
@@ -136,8 +136,8 @@ def latest_events(scoreboards: DataFrame) -> DataFrame:
         .groupBy("event_key")
         .agg(
             F.max_by(F.struct(*fields), F.struct("fetched_at", "payload_id", "event_index")).alias("newest"),
-            F.expr("count(*) AS versions"),
-            F.expr("min((home_score, away_score)) <> max((home_score, away_score)) AS score_revised"),
+            F.count("*").alias("versions"),
+            F.expr("min(struct(home_score, away_score)) <> max(struct(home_score, away_score)) AS score_revised"),
         )
         .select("event_key", "newest.*", "versions", "score_revised")
     )

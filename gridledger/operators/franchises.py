@@ -40,8 +40,8 @@ def directory(teams: DataFrame, aliases: DataFrame) -> DataFrame:
         team_franchises(teams, aliases)
         .groupBy("franchise")
         .agg(
-            F.expr("min(team_id) AS first_team_id"),
-            F.expr("sort_array(collect_list((team_id, team_name))).team_name AS stored_names"),
+            F.min("team_id").alias("first_team_id"),
+            F.expr("sort_array(collect_list(struct(team_id, team_name))).team_name AS stored_names"),
         )
     )
     return number_rows(franchises, ["first_team_id"], "menu_no").selectExpr(
@@ -63,8 +63,8 @@ def season_totals(star: Star, aliases: DataFrame, franchise: str | None = None)
         sides.where("franchise IS NOT NULL")
         .groupBy(*FRANCHISE_SEASON)
         .agg(
-            F.expr("count(*) AS games"),
-            F.expr("sum(win) AS wins"),
+            F.count("*").alias("games"),
+            F.sum("win").alias("wins"),
             F.expr(f"sum(if(round_name = '{REGULAR_ROUND}', win, NULL)) AS regular_wins"),
             F.expr(f"count_if(round_name = '{SUPER_BOWL}') AS super_bowls"),
             F.count_if(F.col("round_name").isin(*PLAYOFF_ROUNDS)).alias("playoff_games"),
@@ -75,18 +75,18 @@ def season_totals(star: Star, aliases: DataFrame, franchise: str | None = None)
 
 def summary(star: Star, aliases: DataFrame, franchise: str | None = None) -> DataFrame:
     """The card of every franchise that has played, or of one. The earliest of equal seasons is the best."""
-    best_first = "if(regular_wins IS NULL, NULL, (-regular_wins, season_year))"
+    best_first = "if(regular_wins IS NULL, NULL, struct(-regular_wins, season_year))"
     return (
         season_totals(star, aliases, franchise)
         .groupBy("franchise")
         .agg(
-            F.expr("sum(games) AS games_played"),
-            F.expr("sum(wins) AS total_wins"),
+            F.sum("games").alias("games_played"),
+            F.sum("wins").alias("total_wins"),
             F.expr(f"min_by(season_year, {best_first}) AS best_season"),
-            F.expr("max(regular_wins) AS best_season_wins"),
-            F.expr("sum(super_bowls) AS super_bowl_appearances"),
+            F.max("regular_wins").alias("best_season_wins"),
+            F.sum("super_bowls").alias("super_bowl_appearances"),
             years_line("super_bowls").alias("appearance_years"),
-            F.expr("sum(super_bowl_wins) AS super_bowl_wins"),
+            F.sum("super_bowl_wins").alias("super_bowl_wins"),
             years_line("super_bowl_wins").alias("win_years"),
         )
     )
@@ -108,11 +108,11 @@ def playoff_record(star: Star, aliases: DataFrame, franchise: str | None = None)
         .selectExpr("*", f"season_no - max(if(playoff_games > 0, season_no, 0)) {in_order} AS drought")
     )
     return seasons.groupBy("franchise").agg(
-        F.expr("sum(playoff_games) AS playoff_games"),
+        F.sum("playoff_games").alias("playoff_games"),
         F.expr(f"sum({' + '.join(_ROUND_WINS)}) AS playoff_wins"),
         *(F.sum(wins).alias(wins) for wins in _ROUND_WINS),
         F.expr("max(if(playoff_games > 0, season_year, NULL)) AS last_playoff_year"),
-        F.expr("max(drought) AS longest_drought"),
+        F.max("drought").alias("longest_drought"),
     )
 
 
@@ -122,7 +122,7 @@ def game_log(games: DataFrame) -> DataFrame:
     The rate is aggregated and joined back, because a window would put a franchise's season in one task.
     """
     sides = game_sides(games)
-    rates = sides.groupBy(*FRANCHISE_SEASON).agg(F.expr("avg(win) AS win_percentage"))
+    rates = sides.groupBy(*FRANCHISE_SEASON).agg(F.avg("win").alias("win_percentage"))
     return attach(sides, rates, FRANCHISE_SEASON, "left").select(
         "franchise",
         "game_id",
@@ -144,16 +144,16 @@ def scoreline_profile(star: Star, aliases: DataFrame) -> DataFrame:
     results = (
         game_sides(games.join(firsts, "game_id", "left"))
         .groupBy("franchise", "points_for", "points_against")
-        .agg(F.expr("count(*) AS games"), F.expr("count(first_ever) AS first_ever_games"))
+        .agg(F.count("*").alias("games"), F.count("first_ever").alias("first_ever_games"))
     )
-    usual = "min((-games, points_for, points_against))"
+    usual = "min(struct(-games, points_for, points_against))"
     return results.groupBy("franchise").agg(
-        F.expr("sum(games) AS games"),
-        F.expr("count(*) AS distinct_results"),
+        F.sum("games").alias("games"),
+        F.count("*").alias("distinct_results"),
         F.expr(f"{usual}.points_for AS usual_for"),
         F.expr(f"{usual}.points_against AS usual_against"),
-        F.expr("max(games) AS usual_games"),
-        F.expr("sum(first_ever_games) AS first_ever_games"),
+        F.max("games").alias("usual_games"),
+        F.sum("first_ever_games").alias("first_ever_games"),
     )
 
 
@@ -163,10 +163,10 @@ def team_eras(games: DataFrame, seasons: DataFrame) -> DataFrame:
         game_sides(with_season(games, seasons), "team_id")
         .groupBy("team_id")
         .agg(
-            F.expr("min(season_year) AS first_season"),
-            F.expr("max(season_year) AS last_season"),
-            F.expr("count(*) AS games"),
-            F.expr("sum(win) AS wins"),
+            F.min("season_year").alias("first_season"),
+            F.max("season_year").alias("last_season"),
+            F.count("*").alias("games"),
+            F.sum("win").alias("wins"),
         )
     )
 

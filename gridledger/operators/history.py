@@ -21,17 +21,17 @@ def scoreline_history(games: DataFrame, seasons: DataFrame) -> DataFrame:
     yearly = (
         _weekly_scorelines(games, seasons)
         .groupBy(*SCORELINE, "season_year")
-        .agg(F.expr("sum(games) AS games"), F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+        .agg(F.sum("games").alias("games"), F.min("first").alias("first"), F.max("last").alias("last"))
         .selectExpr("*", f"season_year - lag(season_year) {_OVER_SCORELINE_YEARS} AS gap")
     )
     return yearly.groupBy(*SCORELINE).agg(
-        F.expr("sum(games) AS games"),
+        F.sum("games").alias("games"),
         F.expr("min(first).game_id AS first_game_id"),
-        F.expr("min(season_year) AS first_season"),
+        F.min("season_year").alias("first_season"),
         F.expr("max(last).game_id AS last_game_id"),
-        F.expr("max(season_year) AS last_season"),
+        F.max("season_year").alias("last_season"),
         F.expr("int(count(*)) AS seasons_seen"),
-        F.expr("max(gap) AS longest_gap"),
+        F.max("gap").alias("longest_gap"),
     )
 
 
@@ -63,12 +63,12 @@ def new_scorelines_per_season(games: DataFrame, seasons: DataFrame) -> DataFrame
     yearly = (
         with_season(scored(games), seasons)
         .groupBy(*SCORELINE, "season_year")
-        .agg(F.expr("count(*) AS games"))
+        .agg(F.count("*").alias("games"))
         .selectExpr("*", f"lag(season_year) {_OVER_SCORELINE_YEARS} IS NULL AS is_new")
         .groupBy("season_year")
         .agg(
-            F.expr("sum(games) AS games"),
-            F.expr("count(*) AS scorelines"),
+            F.sum("games").alias("games"),
+            F.count("*").alias("scorelines"),
             F.expr("count_if(is_new) AS new_scorelines"),
         )
     )
@@ -89,11 +89,11 @@ def scoring_trends(games: DataFrame, seasons: DataFrame) -> DataFrame:
         scored(games)
         .groupBy("season_id", "round_name")
         .agg(
-            F.expr("count(*) AS games"),
+            F.count("*").alias("games"),
             F.expr("count_if(home_score > away_score) AS home_wins"),
             F.expr("count_if(home_score < away_score) AS away_wins"),
-            F.expr("sum(home_score) AS home_points"),
-            F.expr("sum(away_score) AS away_points"),
+            F.sum("home_score").alias("home_points"),
+            F.sum("away_score").alias("away_points"),
         )
     )
     measures = ("games", "home_wins", "away_wins", "home_points", "away_points")
@@ -119,7 +119,7 @@ def _weekly_scorelines(games: DataFrame, seasons: DataFrame) -> DataFrame:
     weekly = (
         scored(games)
         .groupBy(*SCORELINE, "season_id", "week_number")
-        .agg(F.expr("count(*) AS games"), F.expr("min(game_id) AS first_id"), F.expr("max(game_id) AS last_id"))
+        .agg(F.count("*").alias("games"), F.min("game_id").alias("first_id"), F.max("game_id").alias("last_id"))
     )
     return with_game_order(weekly, seasons).selectExpr(
         *SCORELINE,

@@ -53,7 +53,7 @@ def bundle_outcomes(bundles: Bundles, judged: DataFrame) -> DataFrame:
     return mentions.groupBy("bundle_id").agg(
         F.expr(f"if(count(rule) = 0, '{COMMITTED}', '{ROLLED_BACK}') AS status"),
         F.expr("sort_array(collect_set(rule)) AS faults"),
-        F.expr("count(skipped) AS games_read"),
+        F.count("skipped").alias("games_read"),
         F.expr("if(count(rule) = 0, count_if(skipped), 0) AS games_skipped"),
     )
 
@@ -88,7 +88,7 @@ def new_seasons(offered: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def with_stored_ids(records: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     """Add the `season_id`, `home_team_id` and `away_team_id` that the store has for parsed records."""
-    resolved = records.join(star.seasons, SEASON, how)
+    resolved = records.join(F.broadcast(star.seasons), SEASON, how)
     for side in SIDES:
         ids = star.teams.selectExpr(f"team_name AS {side}_team", f"team_id AS {side}_team_id")
         resolved = resolved.join(ids, f"{side}_team", how)

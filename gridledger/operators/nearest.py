@@ -34,7 +34,7 @@ def nearest_seen_scorelines(lookups: DataFrame, games: DataFrame) -> DataFrame:
     requests = (
         distinct_lookups(lookups)
         .groupBy(*SCORELINE)
-        .agg(F.expr("count(*) AS lookups"))
+        .agg(F.count("*").alias("lookups"))
         .join(seen, SCORELINE, "left_anti")
     )
     probes = _onto_band_middles(requests, box)
@@ -43,7 +43,7 @@ def nearest_seen_scorelines(lookups: DataFrame, games: DataFrame) -> DataFrame:
     return (
         candidates.selectExpr(*SCORELINE, "lookups", "explode(array(from_below, from_above)) AS seen")
         .groupBy(*SCORELINE, "lookups")
-        .agg(F.expr(f"min(({distance} AS distance, seen)) FILTER (WHERE seen IS NOT NULL) AS best"))
+        .agg(F.expr(f"min(struct({distance} AS distance, seen)) FILTER (WHERE seen IS NOT NULL) AS best"))
         .selectExpr(
             *SCORELINE,
             "lookups",
@@ -79,15 +79,16 @@ def _best_along_middles(seen: DataFrame, probes: DataFrame) -> DataFrame:
 
     A line has one stop per away score, however many scorelines and requests share it.
     """
-    offers = seen.selectExpr(*_STOP, "(to_middle, (-games AS rarity, home_score, away_score) AS seen) AS offer")
+    preference = "struct(-games AS rarity, home_score, away_score)"
+    offers = seen.selectExpr(*_STOP, f"struct(to_middle, {preference} AS seen) AS offer")
     stops = (
         offers.unionByName(probes.select(*_STOP), allowMissingColumns=True)
         .groupBy(*_STOP)
-        .agg(F.expr("min(offer) AS offer"))
+        .agg(F.min("offer").alias("offer"))
     )
 
     def sweep(cost: str, direction: str) -> str:
-        best = f"min(if(offer IS NULL, NULL, ({cost} AS cost, offer.seen AS seen)))"
+        best = f"min(if(offer IS NULL, NULL, struct({cost} AS cost, offer.seen AS seen)))"
         return f"({best} OVER ({_ALONG_MIDDLE} {direction} ROWS UNBOUNDED PRECEDING)).seen"
 
     return stops.selectExpr(

@@ -42,7 +42,7 @@ def lead_changes(scores: DataFrame) -> DataFrame:
         last_lead=Latest("nullif(lead, 0)"),
     )
     return compared.groupBy("event_id").agg(
-        F.expr("count(*) AS polls"),
+        F.count("*").alias("polls"),
         F.expr("count_if(home_score <> last_home_score OR away_score <> last_away_score) AS score_changes"),
         F.expr("count_if(sign(lead) = -sign(last_lead)) AS lead_changes"),
         F.expr("greatest(max(lead), 0) AS biggest_home_lead"),
@@ -59,9 +59,9 @@ def polling_stretches(polls: DataFrame) -> DataFrame:
         .dropDuplicates(["poll_id"])
         .groupBy("event_id", F.expr(f"{period} AS period"))
         .agg(
-            F.expr("min(polled_at) AS first_poll"),
-            F.expr("max(polled_at) AS last_poll"),
-            F.expr("count(*) AS polls"),
+            F.min("polled_at").alias("first_poll"),
+            F.max("polled_at").alias("last_poll"),
+            F.count("*").alias("polls"),
             F.expr(f"count_if({late}) AS late_polls"),
         )
     )
@@ -76,10 +76,10 @@ def polling_sessions(stretches: DataFrame) -> DataFrame:
         .selectExpr("*", f"count_if(after_break) {in_order} AS session")
         .groupBy("event_id", "session")
         .agg(
-            F.expr("min(first_poll) AS session_start"),
-            F.expr("max(last_poll) AS session_end"),
-            F.expr("sum(polls) AS polls"),
-            F.expr("sum(late_polls) AS late_polls"),
+            F.min("first_poll").alias("session_start"),
+            F.max("last_poll").alias("session_end"),
+            F.sum("polls").alias("polls"),
+            F.sum("late_polls").alias("late_polls"),
         )
         .drop("session")
     )

@@ -18,6 +18,7 @@ from gridledger.functions.seasons import matchday
 from gridledger.operators.extract import season_events
 from gridledger.operators.feed import FEED_ORDER, landed_seasons
 from gridledger.operators.sequences import Total, look_back
+from gridledger.session import shuffle_partitions
 
 LINES_PER_PAGE = 100_000
 
@@ -62,13 +63,13 @@ def report_pages(
     counted = look_back(lines, ["season_year"], ["matchday", *FEED_ORDER], lines_before=Total("int(line IS NOT NULL)"))
     buckets = (
         counted.selectExpr("*", f"lines_before DIV {lines_per_page} AS page")
-        .repartition("season_year", "page")
+        .repartition(shuffle_partitions(feed.sparkSession), "season_year", "page")
         .groupBy("season_year", "page", "section", "matchday", "bucket")
         .agg(_lines_in_feed_order().alias("lines"))
     )
 
     def section_map(title: str) -> Column:
-        entries = f"collect_list((matchday, (bucket, lines) AS entry)) FILTER (WHERE section = '{title}')"
+        entries = f"collect_list(struct(matchday, struct(bucket, lines) AS entry)) FILTER (WHERE section = '{title}')"
         return F.expr(f"map_from_entries(sort_array({entries}).entry)").alias(title)
 
     return buckets.groupBy("season_year", "page").agg(section_map(REGULAR_SECTION), section_map(PLAYOFF_SECTION))
@@ -91,7 +92,7 @@ def numbered_lines(pages: DataFrame) -> DataFrame:
             *piece,
             f"sum(size) OVER ({bucket} ORDER BY page) - size AS lines_before",
             f"sum(size) OVER ({bucket}) = 0 AS is_empty",
-            f"min((page, place)) OVER ({bucket}) AS start",
+            f"min(struct(page, place)) OVER ({bucket}) AS start",
         )
         .selectExpr("*", "dense_rank() OVER (PARTITION BY season_year, section ORDER BY start) AS bucket_no")
     )
@@ -122,9 +123,9 @@ def playoff_results(feed: DataFrame, years: Collection[int] = EXTRACTED_SEASONS)
     A row holds a whole round. Where rounds outgrow a row, use `report_pages` with `era_aware`.
     """
     playoffs = filed_lines(feed, years, era_aware=True).where(F.col("season_type") == POST_SEASON)
-    rounds = playoffs.groupBy("season_year", F.expr("week_number AS round_no"), F.expr("bucket AS round_name"))
-    return rounds.agg(_lines_in_feed_order().alias("results"))
+    rounds = playoffs.withColumnsRenamed({"week_number": "round_no", "bucket": "round_name"})
+    return rounds.groupBy("season_year", "round_no", "round_name").agg(_lines_in_feed_order().alias("results"))
 
 
 def _lines_in_feed_order() -> Column:
-    return F.expr(f"sort_array(collect_list(({', '.join(FEED_ORDER)}, line)) FILTER (WHERE line IS NOT NULL)).line")
+    return F.sort_array(F.collect_list(F.when(F.isnotnull("line"), F.struct(*FEED_ORDER, "line"))))["line"]

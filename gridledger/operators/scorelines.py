@@ -14,7 +14,7 @@ from gridledger.operators.joins import attach
 
 def scoreline_counts(games: DataFrame) -> DataFrame:
     """The number of `games` per scoreline."""
-    return scored(games).groupBy(*SCORELINE).agg(F.expr("count(*) AS games"))
+    return scored(games).groupBy(*SCORELINE).agg(F.count("*").alias("games"))
 
 
 def seen_scorelines(games: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ def top_scorelines_by_decade_and_round(games: DataFrame, seasons: DataFrame, cou
     counts = (
         with_season(scored(games), seasons)
         .groupBy(decade().alias("decade"), "round_name", *SCORELINE)
-        .agg(F.expr("count(*) AS games"))
+        .agg(F.count("*").alias("games"))
     )
-    totals = counts.groupBy(*period).agg(F.expr("sum(games) AS period_games"))
+    totals = counts.groupBy(*period).agg(F.sum("games").alias("period_games"))
     place = F.row_number().over(Window.partitionBy(*period).orderBy(F.desc("games"), *SCORELINE))
     top = counts.withColumn("place", place).where(F.col("place") <= count)
     return top.join(totals, period).selectExpr(*period, "place", *SCORELINE, "games", "games / period_games AS share")
@@ -79,7 +79,7 @@ def recent_matches(lookups: DataFrame, star: Star, count: int = 10) -> DataFrame
         .where(F.col("place") <= count)
     )
     return with_team_names(latest.join(asked, SCORELINE), star.teams).select(
-        *SCORELINE, "place", "game_id", F.expr("games AS total_matches"), dated_result_line().alias("line")
+        *SCORELINE, "place", "game_id", F.col("games").alias("total_matches"), dated_result_line().alias("line")
     )
 
 
@@ -90,10 +90,10 @@ def winner_loser_grid(games: DataFrame, seasons: DataFrame, highest_score: int =
         with_season(scored(games), seasons)
         .groupBy(F.greatest(*SCORELINE).alias("high_score"), F.least(*SCORELINE).alias("low_score"))
         .agg(
-            F.expr("count(*) AS games"),
+            F.count("*").alias("games"),
             F.expr("count_if(home_score > away_score) AS home_wins"),
-            F.expr("min(season_year) AS first_season"),
-            F.expr("max(season_year) AS last_season"),
+            F.min("season_year").alias("first_season"),
+            F.max("season_year").alias("last_season"),
         )
     )
     chart = games.sparkSession.range(highest_score + 1).selectExpr(
@@ -107,7 +107,7 @@ def adjust_counts(counts: DataFrame, added: DataFrame | None, removed: DataFrame
     for games, sign in ((added, 1), (removed, -1)):
         if games is not None:
             counts = counts.unionByName(scored(games).selectExpr(*SCORELINE, f"bigint({sign}) AS games"))
-    return counts.groupBy(*SCORELINE).agg(F.expr("sum(games) AS games")).where("games > 0")
+    return counts.groupBy(*SCORELINE).agg(F.sum("games").alias("games")).where("games > 0")
 
 
 def count_movements(before: DataFrame, after: DataFrame) -> DataFrame:

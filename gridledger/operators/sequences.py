@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import attach
+from gridledger.session import shuffle_partitions
 from gridledger.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place within its partition in the low 33 bits.
@@ -86,7 +87,7 @@ class Recent:
         return self._lagged(self.value, window)
 
     def summary(self) -> str:
-        last_rows = f"collect_list(if(_rows_after < {self.count}, (_rows_after, {self.value} AS value), NULL))"
+        last_rows = f"collect_list(if(_rows_after < {self.count}, struct(_rows_after, {self.value} AS value), NULL))"
         return f"sort_array({last_rows}).value"
 
     def across_slices(self, summary: str, window: str) -> str:
@@ -122,7 +123,8 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **valu
         )
         .where("_slice_before IS NOT NULL")
     )
-    near = slices.selectExpr(
+    # Hashing would put several slices in one task by chance. This keeps them apart and already in order.
+    near = slices.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
         "*", *(f"{value.within_slice(within)} AS _near_{name}" for name, value in values.items())
     )
     return attach(near, F.broadcast(carried), group, "left").selectExpr(
@@ -151,7 +153,7 @@ def assign_ids(rows: DataFrame, name: str, order: Sequence[str], above: DataFram
 
 def split_by_range(rows: DataFrame, column: str, parts: int, name: str) -> DataFrame:
     """Add a number from 0 to `parts` - 1 that cuts the range of an id column into equal stretches."""
-    bounds = rows.selectExpr(f"(double(min({column})) AS low, double(max({column})) AS high)").scalar()
+    bounds = rows.selectExpr(f"struct(double(min({column})) AS low, double(max({column})) AS high)").scalar()
     share = (F.col(column) - bounds["low"]) / (bounds["high"] - bounds["low"] + 1)
     return rows.withColumn(name, F.least((share * parts).cast("int"), F.lit(parts - 1)))
 

@@ -17,8 +17,8 @@ def name_variants(teams: DataFrame, aliases: DataFrame) -> DataFrame:
         keyed.where("match_key <> ''")
         .groupBy("match_key")
         .agg(
-            F.expr("min(team_id) AS group_team_id"),
-            F.expr("count(*) AS group_size"),
+            F.min("team_id").alias("group_team_id"),
+            F.count("*").alias("group_size"),
             F.expr("min(franchise) <> max(franchise) AS needs_alias"),
         )
         .where("group_size > 1")
@@ -36,7 +36,7 @@ def one_slip_pairs(teams: DataFrame) -> DataFrame:
     true pair, hash collisions aside, so the work grows with the answer and not with any block size.
     """
     lowered = teams.selectExpr("team_id", "team_name", "lower(team_name) AS text")
-    texts = materialize(lowered.groupBy("text").agg(F.expr("min(team_id) AS text_id")))
+    texts = materialize(lowered.groupBy("text").agg(F.min("team_id").alias("text_id")))
 
     def surroundings(width: int, text_id: str) -> DataFrame:
         starts = texts.where(f"length(text) >= {width}").selectExpr(
@@ -52,7 +52,7 @@ def one_slip_pairs(teams: DataFrame) -> DataFrame:
     pairs = replaced.union(deleted).drop("around").distinct()
     for side in "ab":
         members = lowered.join(texts, "text").selectExpr(
-            f"text_id AS text_id_{side}", f"text AS text_{side}", f"(team_id, team_name) AS {side}"
+            f"text_id AS text_id_{side}", f"text AS text_{side}", f"struct(team_id, team_name) AS {side}"
         )
         pairs = pairs.join(members, f"text_id_{side}")
     return pairs.where("levenshtein(text_a, text_b, 1) = 1").selectExpr(

@@ -70,7 +70,10 @@ def load_bundles(bundles: Bundles, store_folder: str) -> None:
 
 @scratch_scope()
 def resume_load(bundles: Bundles, store_folder: str, waves: int = 1) -> None:
-    """Load the bundles that `load_log` does not list yet. Safe to run again after a stop at any point."""
+    """Load the bundles that `load_log` does not list yet. Safe to run again after a stop at any point.
+
+    A rolled-back bundle counts as finished, so send its correction under a new id.
+    """
     for _ in load_in_waves(bundles, store_folder, waves):
         pass
 
@@ -104,7 +107,7 @@ def load_in_waves(bundles: Bundles, store_folder: str, waves: int) -> Iterator[s
 def load_report(spark: SparkSession, store_folder: str) -> DataFrame:
     """The store's `load_log`, with the number of each bundle's games that the store holds now."""
     store = Store(spark, store_folder)
-    stored = store.read("games").groupBy("bundle_id").agg(F.expr("count(*) AS games_loaded"))
+    stored = store.read("games").groupBy("bundle_id").agg(F.count("*").alias("games_loaded"))
     return store.read("load_log").join(stored, "bundle_id", "left").fillna(0, ["games_loaded"])
 
 

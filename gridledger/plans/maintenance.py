@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import constraints, corrections
-from gridledger.plans.summaries import updated_counts
+from gridledger.operators.scorelines import scoreline_counts
+from gridledger.plans.summaries import SCORELINE_COUNTS, updated_counts
 from gridledger.sources.scratch import materialize, scratch_scope
 from gridledger.sources.store import Store
 
@@ -32,12 +33,12 @@ def merge_staged_games(staged: DataFrame, store_folder: str) -> None:
 def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
     """Delete the requested teams and seasons with all their games, and verify that no game is orphaned."""
     store = Store(removals.sparkSession, store_folder)
-    star = store.star()
-    kept = corrections.cascade_delete(star, removals)
+    kept = corrections.cascade_delete(store.star(), removals)
     store.replace(games=kept.games, teams=kept.teams, seasons=kept.seasons)
     written = store.star()
     constraints.verify_store(written, {"games": constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)})
-    store.replace(**updated_counts(store, added=written.games, removed=star.games))
+    if store.has(SCORELINE_COUNTS):
+        store.replace(**{SCORELINE_COUNTS: scoreline_counts(written.games)})
     store.commit()
 
 

@@ -37,4 +37,4 @@ def export_bundle(star: Star, bundle_folder: str) -> None:
 
 def export_document(star: Star, folder: str) -> None:
     """Write a store that is small enough for one task as a single JSON document in a new folder."""
-    write_documents(with_default_ids(bundle_of_star(star)), folder)
+    write_documents(with_default_ids(bundle_of_star(star), bundle_id=None), folder)

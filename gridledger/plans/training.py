@@ -1,6 +1,6 @@
 """Fit a model, save it under `<folder>/model`, and report on the held-out seasons in `<folder>/report`.
 
-Both jobs take rows of `enrich.franchise_games` and return the predictions for the held-out seasons.
+Both jobs return the predictions for the held-out seasons.
 The folder must not hold a model yet, so that one in use is never replaced.
 """
 
@@ -9,22 +9,27 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from gridledger.domain import Star
 from gridledger.models import outcomes
 from gridledger.session import concurrently
 
 
-def train_home_win(games: DataFrame, folder: str, first_held_out: int = outcomes.FIRST_HELD_OUT_SEASON) -> DataFrame:
+def train_home_win(
+    star: Star, aliases: DataFrame, folder: str, first_held_out: int = outcomes.FIRST_HELD_OUT_SEASON
+) -> DataFrame:
     """Learn the chance that the home side wins."""
-    examples = outcomes.Examples.split(games, first_held_out)
+    examples = outcomes.Examples.split(star, aliases, first_held_out)
     model = outcomes.fit_home_win(examples.training)
     predictions = outcomes.predict_home_win(model, examples.held_out)
     _save(model, outcomes.home_win_report(predictions, examples.training), folder)
     return predictions.select("game_id", "season_year", "home_win_chance")
 
 
-def train_scores(games: DataFrame, folder: str, first_held_out: int = outcomes.FIRST_HELD_OUT_SEASON) -> DataFrame:
+def train_scores(
+    star: Star, aliases: DataFrame, folder: str, first_held_out: int = outcomes.FIRST_HELD_OUT_SEASON
+) -> DataFrame:
     """Learn the points that each side will score."""
-    examples = outcomes.Examples.split(games, first_held_out)
+    examples = outcomes.Examples.split(star, aliases, first_held_out)
     model = outcomes.fit_scores(examples.training)
     predictions = outcomes.predict_scores(model, examples.held_out)
     _save(model, outcomes.scores_report(predictions, examples.training), folder)

@@ -39,6 +39,11 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.coverage(_scoreboards(spark, data_dir))
 
 
+def rejected_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that failed or brought an unreadable body, and so should be repeated."""
+    return feed.rejected_documents(feed.parse_documents(_scoreboards(spark, data_dir)))
+
+
 def feed_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that the extract discards, and why."""
     return extract.dropped_events(_parsed_feed(spark, data_dir))

@@ -16,12 +16,14 @@ from gridledger.sources.tables import Tables
 
 def predict_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the home side wins each recent game, learned from the seasons before 2020."""
-    return training.train_home_win(_games(spark, data_dir), new_folder(spark, "home-win-model"))
+    tables = Tables(spark, data_dir)
+    return training.train_home_win(tables.star(), tables.read("team_aliases"), new_folder(spark, "home-win-model"))
 
 
 def predict_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points expected of each side of each recent game, learned from the seasons before 2020."""
-    return training.train_scores(_games(spark, data_dir), new_folder(spark, "scores-model"))
+    tables = Tables(spark, data_dir)
+    return training.train_scores(tables.star(), tables.read("team_aliases"), new_folder(spark, "scores-model"))
 
 
 def forecast_scoreline_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,8 @@ def forecast_scoreline_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_franchise_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Franchise seasons grouped into five kinds by winning, scoring and conceding."""
-    return cluster_seasons(_games(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return cluster_seasons(franchise_games(tables.star(), tables.read("team_aliases")))
 
 
 def live_new_scoreline_chance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +44,5 @@ def live_new_scoreline_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     running = materialize(live_odds.running_polls(tables.read("score_polls")))
     remaining = live_odds.learn_remaining_points(running)
-    return live_odds.new_scoreline_chance(running, remaining, seen_scorelines(tables.read("games"))).drop("stage", "final")
-
-
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return franchise_games(tables.star(), tables.read("team_aliases"))
+    chances = live_odds.new_scoreline_chance(running, remaining, seen_scorelines(tables.read("games")))
+    return chances.drop("stage", "final")

@@ -45,6 +45,11 @@ def game_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.violations(tables.read("staged_games"), "stage_id", constraints.GAMES, tables.star())
 
 
+def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint on games, teams and seasons, with the number of stored rows that break it."""
+    return constraints.integrity_report(Tables(spark, data_dir).star())
+
+
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's results that the store lacks or holds with another score."""
     tables = Tables(spark, data_dir)
@@ -65,7 +70,7 @@ def stored_game_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_implausible_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored results ranked by the chance that they are typing errors, with likely corrections."""
     tables = Tables(spark, data_dir)
-    return rank_typos(franchise_games(tables.star(), tables.read("team_aliases")))
+    return rank_typos(tables.star(), tables.read("team_aliases"))
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

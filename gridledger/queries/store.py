@@ -35,7 +35,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.trial_copy(tables)
     list(islice(load.load_in_waves(tables.bundles(), store.root, waves=2), 3))
     load.resume_load(tables.bundles(), store.root)
-    return load.load_report(spark, store.root).select("bundle_id", "status", "games_read", "games_loaded", "games_skipped")
+    report = load.load_report(spark, store.root)
+    return report.select("bundle_id", "status", "games_read", "games_loaded", "games_skipped")
 
 
 def rebuild_store_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.remove_teams_and_seasons(tables.read("removals"), store.root)
     left = store.newest()
     games, teams, seasons = (
-        left.read(table).selectExpr(f"'{table}' AS table_name", f"{key} AS row_id") for table, key in PRIMARY_KEYS.items()
+        left.read(table).selectExpr(f"'{table}' AS table_name", f"{key} AS row_id")
+        for table, key in PRIMARY_KEYS.items()
     )
     return games.union(teams).union(seasons)
 

@@ -5,6 +5,8 @@ document form is one indented JSON file per bundle, for exchange with tools that
 file. Such a file cannot be split, so a bundle in that form has to fit in one task.
 """
 
+import hashlib
+import posixpath
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.domain import RECORD_VALUES, SEASON, Bundles
-from gridledger.session import concurrently
+from gridledger.session import concurrently, shuffle_partitions
 
 _GAME_FIELDS = [*RECORD_VALUES, "game_date"]
 # Documents from other tools may use these shorter keys.
@@ -36,21 +38,24 @@ def write_bundles(bundles: Bundles, folder: str) -> None:
 
 
 def read_bundles(spark: SparkSession, folder: str) -> Bundles:
-    """Read the folder form. Ids that an export leaves out are filled in by `with_default_ids`."""
+    """Read the folder form. An export without a `bundle_id` gets one from its file names, which are unique."""
     games = _read_collection(spark, f"{folder}/games", schemas.BUNDLE_GAMES)
     teams = _read_collection(spark, f"{folder}/teams", schemas.BUNDLE_TEAMS)
     seasons = _read_collection(spark, f"{folder}/seasons", "bundle_id bigint, year string, type string")
-    return with_default_ids(Bundles(games, teams, seasons.toDF("bundle_id", *SEASON)))
+    file_names = " ".join(sorted(posixpath.basename(path) for path in games.inputFiles()))
+    bundle_id = int.from_bytes(hashlib.sha256(file_names.encode()).digest()[:7])
+    return with_default_ids(Bundles(games, teams, seasons.toDF("bundle_id", *SEASON)), bundle_id)
 
 
-def with_default_ids(bundles: Bundles) -> Bundles:
-    """Put rows without a `bundle_id` into bundle 0, and number games without a `record_id` as they come."""
+def with_default_ids(bundles: Bundles, bundle_id: int | None) -> Bundles:
+    """Give rows without a `bundle_id` this one, and number games without a `record_id` as they come."""
 
-    def filled(rows: DataFrame, name: str, default: str) -> DataFrame:
-        return rows.withColumn(name, F.expr(f"coalesce({name}, {default})" if name in rows.columns else default))
+    def filled(rows: DataFrame, name: str, default: Column) -> DataFrame:
+        return rows.withColumn(name, F.coalesce(name, default) if name in rows.columns else default)
 
-    games = filled(bundles.games, "record_id", "monotonically_increasing_id()")
-    return Bundles(*(filled(rows, "bundle_id", "0L") for rows in (games, bundles.teams, bundles.seasons)))
+    games = filled(bundles.games, "record_id", F.monotonically_increasing_id())
+    default_id = F.lit(bundle_id).cast("bigint")
+    return Bundles(*(filled(rows, "bundle_id", default_id) for rows in (games, bundles.teams, bundles.seasons)))
 
 
 def read_extracted_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,17 +65,19 @@ def read_extracted_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_documents(bundles: Bundles, folder: str) -> None:
     """Write the document form into a new folder. Plain week numbers are written as JSON numbers."""
-    games = bundles.games.select("bundle_id", F.struct("record_id", F.struct(*_GAME_FIELDS).alias("game")).alias("game"))
+    numbered_game = F.struct("record_id", F.struct(*_GAME_FIELDS).alias("fields"))
+    games = bundles.games.select("bundle_id", numbered_game.alias("game"))
     teams = bundles.teams.selectExpr("bundle_id", "struct(team_name) AS team")
-    seasons = bundles.seasons.selectExpr("bundle_id", "(season_year AS year, season_type AS type) AS season")
+    seasons = bundles.seasons.selectExpr("bundle_id", "struct(season_year AS year, season_type AS type) AS season")
     documents = (
         games.unionByName(teams, allowMissingColumns=True)
         .unionByName(seasons, allowMissingColumns=True)
+        .repartition(shuffle_partitions(games.sparkSession), "bundle_id")
         .groupBy("bundle_id")
         .agg(
             F.expr("sort_array(collect_list(team)).team_name AS teams"),
             F.expr("sort_array(collect_list(season)) AS seasons"),
-            F.expr("sort_array(collect_list(game)).game AS games"),
+            F.expr("sort_array(collect_list(game)).fields AS games"),
         )
     )
 
@@ -85,23 +92,27 @@ def write_documents(bundles: Bundles, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, path: str) -> Bundles:
-    """Read one bundle document, or a folder of them. One without a `bundle_id` gets a hash of its path.
+    """Read one bundle document, or a folder of them. One without a `bundle_id` is identified by its file.
 
     A game's `record_id` is its place in its document. Games also carry the lengths of the document's
     other two lists as `listed_teams` and `listed_seasons`.
     """
+    file_id = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     documents = (
         spark.read.schema(_DOCUMENT)
         .options(multiLine=True, mode="FAILFAST", encoding="UTF-8")
         .json(path)
-        .withColumn("bundle_id", F.expr("nvl(bundle_id, xxhash64(_metadata.file_path))"))
+        .withColumn("bundle_id", F.coalesce("bundle_id", file_id))
     )
     fields = (
         f"nvl(game.{name}, game.{_SHORT_KEYS[name]}) AS {name}" if name in _SHORT_KEYS else f"game.{name}"
         for name in _GAME_FIELDS
     )
     games = documents.selectExpr(
-        "bundle_id", "games", "nvl(array_size(teams), 0) AS listed_teams", "nvl(array_size(seasons), 0) AS listed_seasons"
+        "bundle_id",
+        "games",
+        "nvl(array_size(teams), 0) AS listed_teams",
+        "nvl(array_size(seasons), 0) AS listed_seasons",
     ).selectExpr("*", "posexplode(games) AS (place, game)")
     return Bundles(
         games=games.selectExpr("bigint(place) AS record_id", "bundle_id", *fields, "listed_teams", "listed_seasons"),

@@ -24,7 +24,7 @@ def _one_of(values: Sequence[str]) -> str:
 
 # Parents come first. Columns are in the order of `schemas`, with the primary key leading.
 _COLUMNS = {
-    "seasons": {"season_id": "BIGINT NOT NULL", "year": "INTEGER NOT NULL", "type": "{text} NOT NULL"},
+    "seasons": {"season_id": "BIGINT NOT NULL", "year": "INTEGER NOT NULL", "type": "VARCHAR(32) NOT NULL"},
     "teams": {"team_id": "BIGINT NOT NULL", "name": "{text} NOT NULL"},
     "games": {
         "game_id": "BIGINT NOT NULL",
@@ -35,7 +35,7 @@ _COLUMNS = {
         "away_score": "INTEGER",
         "date": "{instant}",
         "week": "INTEGER",
-        "round": "{text} NOT NULL",
+        "round": "VARCHAR(32) NOT NULL",
     },
 }
 _CONSTRAINTS = {

@@ -81,6 +81,8 @@ class LoopState:
 
 
 def _measure(rows: DataFrame, measures: dict[str, str]) -> dict[str, Any]:
+    if not measures:
+        return {}
     (row,) = rows.selectExpr(*measures.values()).collect()
     return dict(zip(measures, row))
 

@@ -11,9 +11,14 @@ from gridledger.sources.files import Location, TemporaryFolder
 from gridledger.sources.scratch import shared_folder
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Stream the Parquet files that land anywhere below `folder`."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 2**34) -> DataFrame:
+    """Stream the Parquet files that land anywhere below `folder`.
+
+    A backlog is worked off in batches of about `batch_bytes`. Stateful steps cannot split a hot key,
+    so this is what bounds the rows that one of their tasks receives.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(folder)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -34,7 +34,7 @@ def keep_latest_scores(polls: DataFrame, folder: str) -> DataStreamWriter:
         poll_scores(polls)
         .dropDuplicates(["poll_id"])
         .groupBy("event_id")
-        .agg(F.max_by(fields, F.struct(*POLL_ORDER)).alias("newest"), F.expr("count(*) AS polls"))
+        .agg(F.max_by(fields, F.struct(*POLL_ORDER)).alias("newest"), F.count("*").alias("polls"))
     )
     return LATEST_SCORES.writer(latest.select("event_id", "newest.*", "polls"), folder)
 
@@ -49,8 +49,8 @@ def keep_standings(polls: DataFrame, aliases: DataFrame, folder: str) -> DataStr
 
 def keep_lead_changes(polls: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `LEAD_CHANGES`. A late poll can fall anywhere in a game, so the games it touches are recomputed."""
-    scores = scored(poll_scores(polls)).select("event_id", *POLL_ORDER, *SCORELINE)
-    return LEAD_CHANGES.rollup_writer(scores, ["poll_id"], lambda rows: lead_changes(rows.distinct()), folder)
+    scores = scored(poll_scores(polls)).select("event_id", *POLL_ORDER, *SCORELINE).dropDuplicates(["poll_id"])
+    return LEAD_CHANGES.rollup_writer(scores, ["poll_id"], lead_changes, folder)
 
 
 def keep_polling_sessions(polls: DataFrame, folder: str) -> DataStreamWriter:

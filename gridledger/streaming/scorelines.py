@@ -20,7 +20,7 @@ TRAFFIC = LiveTable("lookup_traffic", ["hour_start"])
 
 def count_scorelines(games: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `COUNTS`: every scoreline with its number of games and the highest game id among them."""
-    counts = scored(games).groupBy(*SCORELINE).agg(F.expr("count(*) AS games"), F.expr("max(game_id) AS last_game_id"))
+    counts = scored(games).groupBy(*SCORELINE).agg(F.count("*").alias("games"), F.max("game_id").alias("last_game_id"))
     return COUNTS.writer(counts, folder)
 
 
@@ -39,7 +39,7 @@ def alert_new_scorelines(polls: DataFrame, seen: DataFrame, folder: str) -> Data
     def alerts(rows: DataFrame) -> DataFrame:
         fields = ("poll_id", "event_id", "polled_at", "home_team", "away_team")
         earliest = (F.expr(f"min(earliest).{field} AS {field}") for field in fields)
-        return rows.groupBy(*SCORELINE).agg(*earliest, F.expr("count(*) AS events"))
+        return rows.groupBy(*SCORELINE).agg(*earliest, F.count("*").alias("events"))
 
     return ALERTS.rollup_writer(games, ["event_id"], alerts, folder)
 
@@ -47,13 +47,13 @@ def alert_new_scorelines(polls: DataFrame, seen: DataFrame, folder: str) -> Data
 def count_lookup_traffic(lookups: DataFrame, seen: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `TRAFFIC`: per UTC hour the lookups, their different scorelines, and how many never happened."""
     hour = F.expr("timestamp_seconds(unix_seconds(asked_at) - pmod(unix_seconds(asked_at), 3600)) AS hour_start")
-    asked = lookups.dropDuplicates(["lookup_id"]).groupBy(hour, *SCORELINE).agg(F.expr("count(*) AS lookups"))
+    asked = lookups.dropDuplicates(["lookup_id"]).groupBy(hour, *SCORELINE).agg(F.count("*").alias("lookups"))
 
     def hours(rows: DataFrame) -> DataFrame:
         answered = rows.join(seen.selectExpr(*SCORELINE, "true AS happened"), SCORELINE, "left")
         return answered.groupBy("hour_start").agg(
-            F.expr("sum(lookups) AS lookups"),
-            F.expr("count(*) AS scorelines"),
+            F.sum("lookups").alias("lookups"),
+            F.count("*").alias("scorelines"),
             F.expr("sum(if(happened, 0, lookups)) AS never_happened"),
         )
 

@@ -16,7 +16,9 @@ from gridledger.sources.tables import Tables
 from tests.rows import REGULAR, game, record, seasons, teams, values
 
 
-@pytest.mark.parametrize("export, read", [(publish.export_bundle, read_bundles), (publish.export_document, read_documents)])
+@pytest.mark.parametrize(
+    "export, read", [(publish.export_bundle, read_bundles), (publish.export_document, read_documents)]
+)
 def test_an_export_loads_into_an_equal_store(spark, unruly_dir, tmp_path, export, read):
     original = Tables(spark, unruly_dir).star()
     export(original, f"{tmp_path}/bundle")
@@ -28,6 +30,15 @@ def test_an_export_loads_into_an_equal_store(spark, unruly_dir, tmp_path, export
     assert values(restored.seasons.drop("season_id")) == values(original.seasons.drop("season_id"))
 
 
+def test_a_resumable_load_tells_a_new_export_from_one_it_has_seen(spark, make_tables, tmp_path):
+    for score in (3, 7):
+        star = make_tables(games=[game(1, score=(score, 0))], teams=teams("Auks", "Bees"), seasons=seasons(2020)).star()
+        publish.export_bundle(star, f"{tmp_path}/bundle")
+        for _ in range(2):
+            load.resume_load(read_bundles(spark, f"{tmp_path}/bundle"), f"{tmp_path}/store")
+    assert values(Store(spark, f"{tmp_path}/store").read("games"), "home_score") == [3, 7]
+
+
 def test_documents_keep_the_lists_of_their_bundles(spark, unruly_dir, tmp_path):
     bundles = Tables(spark, unruly_dir).bundles()
     write_documents(bundles, f"{tmp_path}/documents")

@@ -1,6 +1,6 @@
 import pytest
 
-from gridledger.operators.constraints import IntegrityError, store_violations, verify_store
+from gridledger.operators.constraints import IntegrityError, integrity_report, store_violations, verify_store
 from gridledger.operators.scorelines import scoreline_counts
 from gridledger.plans import load, maintenance, summaries
 from gridledger.plans.rebuild import reset_store
@@ -36,7 +36,8 @@ def test_merging_twice_changes_nothing_more(tables, store):
     once = store.newest()
     assert values(once.read("games"), "game_id", "home_score") == [(1, 20), (2, 6), (3, 20), (4, 20)]
     assert values(once.read("game_changes"), "game_id", "outcome") == [(2, "updated"), (4, "inserted")]
-    assert values(once.read("quarantined_edits"), "stage_id", "violations") == [(3, [("reference", "home_team_id", "99")])]
+    quarantined = values(once.read("quarantined_edits"), "stage_id", "violations")
+    assert quarantined == [(3, [("reference", "home_team_id", "99")])]
     maintenance.merge_staged_games(tables.read("staged_games"), store.root)
     assert store.newest().parts("games") == once.parts("games")
 
@@ -100,5 +101,12 @@ def test_every_kind_of_violation_is_found(make_tables):
         ("teams", 3, "not_null", "team_name", None),
         ("teams", 4, "not_null", "team_name", None),
     ]
+    assert values(integrity_report(star).where("bad_rows > 0")) == [
+        ("games", "domain", "round_name", 1),
+        ("games", "reference", "away_team_id", 1),
+        ("seasons", "domain", "season_type", 1),
+        ("teams", "not_null", "team_name", 2),
+        ("teams", "unique", "team_name", 2),
+    ]
     with pytest.raises(IntegrityError, match="Playoffs"):
         verify_store(star)

@@ -1,6 +1,7 @@
 """The models, judged on data that they have not seen."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from gridledger.domain import SCORELINE
 from gridledger.models import live_odds, outcomes
-from gridledger.models.form import FORM_FEATURES, with_form
+from gridledger.models.form import FORM_FEATURES, games_with_form
 from gridledger.models.renames import suggest_aliases
 from gridledger.models.typos import rank_typos
-from gridledger.operators.enrich import franchise_games, scored
+from gridledger.operators.enrich import scored, with_season
 from gridledger.operators.scorelines import seen_scorelines
 from gridledger.plans import training
 from gridledger.queries import forecasts
@@ -27,9 +28,14 @@ def tables(spark, medium_dir):
     return Tables(spark, medium_dir)
 
 
+@pytest.fixture
+def league(tables):
+    return tables.star(), tables.read("team_aliases")
+
+
 @pytest.fixture
 def games(tables):
-    return franchise_games(tables.star(), tables.read("team_aliases"))
+    return with_season(tables.read("games"), tables.read("seasons"))
 
 
 @pytest.fixture
@@ -45,8 +51,8 @@ def share_ranked_above(higher: pd.Series, lower: pd.Series) -> float:
     return np.searchsorted(np.sort(lower), higher).mean() / len(lower)
 
 
-def test_home_win_beats_the_base_rate(games, results, tmp_path):
-    predictions = training.train_home_win(games, str(tmp_path)).toPandas()
+def test_home_win_beats_the_base_rate(league, games, results, tmp_path):
+    predictions = training.train_home_win(*league, str(tmp_path)).toPandas()
     assert sorted(predictions.game_id) == values(games.where("season_year >= 2020"), "game_id")
     results["won"] = results.home_score > results.away_score
     later = results.merge(predictions)
@@ -56,22 +62,27 @@ def test_home_win_beats_the_base_rate(games, results, tmp_path):
 
     loss, baseline = log_loss(later.home_win_chance), log_loss(results[results.season_year < 2020].won.mean())
     assert loss <= 0.98 * baseline
-    assert saved_report(tmp_path) == pytest.approx({"games": len(later), "log_loss": loss, "baseline_log_loss": baseline})
-    reloaded = outcomes.predict_home_win(PipelineModel.load(f"{tmp_path}/model"), outcomes.Examples.split(games).held_out)
+    report = {"games": len(later), "log_loss": loss, "baseline_log_loss": baseline}
+    assert saved_report(tmp_path) == pytest.approx(report)
+    saved_model = PipelineModel.load(f"{tmp_path}/model")
+    reloaded = outcomes.predict_home_win(saved_model, outcomes.Examples.split(*league).held_out)
     assert values(reloaded, "home_win_chance") == pytest.approx(sorted(predictions.home_win_chance))
 
 
-def test_expected_scores_beat_the_mean(games, results, tmp_path):
-    later = results.merge(training.train_scores(games, str(tmp_path)).toPandas())
+def test_expected_scores_beat_the_mean(league, results, tmp_path):
+    later = results.merge(training.train_scores(*league, str(tmp_path)).toPandas())
     error = np.abs(later[SCORELINE].values - later[["expected_home", "expected_away"]].values).mean()
     baseline = np.abs(later[SCORELINE] - results[results.season_year < 2020][SCORELINE].mean()).values.mean()
     assert error <= 0.98 * baseline
     assert list(saved_report(tmp_path).values()) == pytest.approx([len(later), error, baseline])
 
 
-def test_form_ignores_the_own_season_and_later_ones(games):
+def test_form_ignores_the_own_season_and_later_ones(league, games):
+    star, listed = league
+
     def form_in_2021(rows):
-        return np.array(values(with_form(rows).where("season_year = 2021"), "game_id", *FORM_FEATURES))
+        form = games_with_form(replace(star, games=rows), listed)
+        return np.array(values(form.where("season_year = 2021"), "game_id", *FORM_FEATURES))
 
     rewritten = games.withColumn("home_score", F.expr("if(season_year >= 2021, NULL, home_score)"))
     np.testing.assert_allclose(form_in_2021(rewritten), form_in_2021(games), atol=1e-12)
@@ -111,11 +122,13 @@ def test_season_kinds_are_tight(spark, medium_dir):
     assert (within.values**2).sum() <= 0.38 * (standard.values**2).sum()
 
 
-def test_planted_typing_errors_are_found_and_mended(games):
+def test_planted_typing_errors_are_found_and_mended(league, games):
+    star, listed = league
     # Slips made up for the test: a 1 typed after the home score.
     planted = dict(values(scored(games).where("home_score IN (17, 24, 31)"), "game_id", "home_score")[::100])
     mistyped = F.when(F.col("game_id").isin(*planted), F.expr("home_score * 10 + 1")).otherwise(F.col("home_score"))
-    ranked = rank_typos(games.withColumn("home_score", mistyped)).toPandas().sort_values("suspicion_rank")
+    star = replace(star, games=games.withColumn("home_score", mistyped))
+    ranked = rank_typos(star, listed).toPandas().sort_values("suspicion_rank")
     assert list(ranked.suspicion_rank) == list(range(1, scored(games).count() + 1))
     assert ranked.typo_chance.is_monotonic_decreasing
     suspects = ranked[ranked.typo_chance > 0.5]

@@ -56,7 +56,7 @@ def test_nearest_scorelines(spark, make_tables, games, spread):
     asked = list(product([*range(spread + 4), 2**31 - 1], repeat=2))
     tables = make_tables(
         games=[game(number, score=score) for number, score in enumerate(seen.elements())],
-        score_lookups=[{"lookup_id": n, "home_score": home, "away_score": away} for n, (home, away) in enumerate(asked)],
+        score_lookups=[{"lookup_id": n, "home_score": h, "away_score": a} for n, (h, a) in enumerate(asked)],
     )
     expected = []
     for home, away in sorted(set(asked) - set(seen)):

@@ -13,10 +13,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_look_back_equals_a_plain_loop(spark, size, keys):
     dice = random.Random(size)
-    rows = [
-        (step, dice.choice(["hot", "hot", "hot", "a", "z", None]), dice.randint(-9, 9), dice.choice([step] + [None] * 9))
-        for step in range(size)
-    ]
+    names = ["hot", "hot", "hot", "a", "z", None]
+    rows = [(step, dice.choice(names), dice.randint(-9, 9), dice.choice([step] + [None] * 9)) for step in range(size)]
     earlier, expected = defaultdict(list), []
     for row in rows:
         before = earlier[row[1] if keys else "all"]

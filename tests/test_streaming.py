@@ -85,7 +85,8 @@ def test_a_corrected_final_is_taken_back(deliver, make_tables):
     aliases = make_tables().read("team_aliases")
 
     def standings_after(*polls):
-        return values(live.STANDINGS.read(deliver(live.keep_standings, "score_polls", polls, aliases)).drop("season_year"))
+        snapshot = deliver(live.keep_standings, "score_polls", polls, aliases)
+        return values(live.STANDINGS.read(snapshot).drop("season_year"))
 
     assert standings_after(poll(1, 0, (7, 3), completed=True)) == [("Auks", 1, 0, 0, 7, 3), ("Bees", 0, 1, 0, 3, 7)]
     renamed = poll(2, 5, (3, 3), away="Crows", completed=True)
