@@ -1,6 +1,5 @@
 """Queries that load, change, publish and export the store."""
 
-import uuid
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,11 @@ from gridledger.operators.enrich import enriched_games
 from gridledger.plans import load, maintenance, publish, sync
 from gridledger.plans.rebuild import rebuild_store
 from gridledger.sources.bundles import read_bundles, read_documents, write_bundles, write_documents
-from gridledger.sources.database import Database
-from gridledger.sources.scratch import new_folder, runs_on_one_machine
+from gridledger.sources.database import trial_database
+from gridledger.sources.scratch import new_folder
 from gridledger.sources.store import Store
 from gridledger.sources.tables import Tables
 
-TRIAL_DATABASE_SETTING = "spark.gridledger.trialDatabaseUrl"
-
 
 def load_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bundles from JSON files, each all or nothing, and return the games that were appended."""
@@ -109,19 +106,12 @@ def publish_enriched_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_store_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Push the store to an empty database in one transaction, pull it back in parallel, and return its games.
-
-    A local session uses an embedded database, which only its own process can see. On a cluster, put
-    the JDBC URL of an empty database in the setting named by `TRIAL_DATABASE_SETTING`.
-    """
-    url = spark.conf.get(TRIAL_DATABASE_SETTING, None)
-    if url is None and not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {TRIAL_DATABASE_SETTING} to an empty database that every executor can reach")
-    database = Database(spark, url or f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true")
+    """Push the store to an empty database in one transaction, pull it back in parallel, and return its games."""
     folder = new_folder(spark, "store")
-    database.create_tables()
-    sync.push_to_database(Tables(spark, data_dir).star(), database)
-    sync.pull_from_database(database, folder)
+    with trial_database(spark) as database:
+        database.create_tables()
+        sync.push_to_database(Tables(spark, data_dir).star(), database)
+        sync.pull_from_database(database, folder)
     return enriched_games(Store(spark, folder).star()).select("game_id", *NAMED_GAME_VALUES)
 
 

@@ -6,16 +6,21 @@ the database enforces the constraints. The SQL is written for PostgreSQL and Apa
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridledger import schemas
 from gridledger.domain import ROUNDS, SEASON_TYPES, Star
 from gridledger.session import concurrently
+from gridledger.sources.scratch import runs_on_one_machine
+
+TRIAL_DATABASE_SETTING = "spark.gridledger.trialDatabaseUrl"
 
 
 def _one_of(values: Sequence[str]) -> str:
@@ -131,5 +136,28 @@ class Database:
             connection.close()
 
 
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty database to try a sync on: the one named by `TRIAL_DATABASE_SETTING`, if that is set.
+
+    Otherwise a local session gets one in memory that only its own process sees, dropped afterwards.
+    """
+    if url := spark.conf.get(TRIAL_DATABASE_SETTING, None):
+        yield Database(spark, url)
+        return
+    if not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {TRIAL_DATABASE_SETTING} to an empty database that every executor can reach")
+    java, url = spark._jvm.java, f"jdbc:derby:memory:trial_{uuid.uuid4().hex}"
+    # Derby would otherwise leave a log file in the working directory.
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield Database(spark, url)
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
 def _column_list(table: str) -> str:
     return ", ".join(f'"{column}"' for column in _COLUMNS[table])

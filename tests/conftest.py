@@ -13,15 +13,13 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    logs = tmp_path_factory.mktemp("logs")
+def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, and not by whole hours, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={logs}/derby.log",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,9 +1,9 @@
 import json
-import uuid
 
 import pytest
 
 from gridledger.cli import main
+from gridledger.sources.database import trial_database
 from gridledger.sources.snapshots import Snapshot
 from gridledger.streaming.scorelines import ALERTS
 from tests.rows import POST, at, event, game, poll, seasons, teams, values
@@ -49,20 +49,17 @@ def test_maintaining_and_moving_a_store(spark, run, make_tables, tmp_path):
         staged_games=[game(1, score=(9, 6), stage_id=1, changed_at=at())],
         removals=[{"removal_id": 1, "team_id": 3}],
     )
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
-    for line in [
-        f"adopt {tables.folder} @first",
-        f"merge {tables.folder}/staged_games.parquet @first",
-        f"remove {tables.folder}/removals.parquet @first",
-        "compact @first",
-        f"push @first {url} --create",
-        f"pull {url} @second",
-        "export @second @document --document",
-        "load @document @third --document",
-        "publish @third @published",
-        "find @third 9 6 --output @found",
-    ]:
-        run(line)
+    run(f"adopt {tables.folder} @first")
+    run(f"merge {tables.folder}/staged_games.parquet @first")
+    run(f"remove {tables.folder}/removals.parquet @first")
+    run("compact @first")
+    with trial_database(spark) as database:
+        run(f"push @first {database.url} --create")
+        run(f"pull {database.url} @second")
+    run("export @second @document --document")
+    run("load @document @third --document")
+    run("publish @third @published")
+    run("find @third 9 6 --output @found")
     assert values(spark.read.parquet(f"{tmp_path}/found"), "line") == ["2020: Auks 9 - 6 Bees"]
     assert spark.read.parquet(f"{tmp_path}/published/enriched_games").count() == 1
 

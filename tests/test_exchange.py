@@ -1,7 +1,7 @@
 """Getting the stored games out and back in: bundles, the published table and a database."""
 
 import json
-import uuid
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,7 +10,7 @@ from gridledger.domain import NAMED_GAME_VALUES
 from gridledger.operators.enrich import enriched_games
 from gridledger.plans import load, publish, sync
 from gridledger.sources.bundles import read_bundles, read_documents, write_documents
-from gridledger.sources.database import Database
+from gridledger.sources.database import trial_database
 from gridledger.sources.store import Store
 from gridledger.sources.tables import Tables
 from tests.rows import REGULAR, game, record, seasons, teams, values
@@ -83,10 +83,9 @@ def test_publishing_replaces_the_table_and_one_season_reads_alone(spark, make_ta
 
 @pytest.fixture
 def database(spark):
-    """An embedded database inside the Spark process."""
-    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
-    database.create_tables()
-    return database
+    with trial_database(spark) as database:
+        database.create_tables()
+        yield replace(database, connections=3)
 
 
 def test_pushes_add_only_what_is_missing(make_tables, database):
