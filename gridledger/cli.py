@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger import schemas
-from gridledger.domain import EXTRACTED_SEASONS, REPORTED_SEASONS, Star
+from gridledger.domain import EXTRACTED_SEASONS, REPORTED_SEASONS, Bundles, Star
 from gridledger.operators import franchises, scorelines
 from gridledger.operators.constraints import verify_store
 from gridledger.operators.enrich import default_aliases
@@ -140,7 +140,7 @@ def _adopt(spark: SparkSession, options: Options) -> None:
 @_command("load", "bundle", "store", "--document", "--waves", *_RESULT)
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Load bundles into the store and show the outcome of each, failures first."""
-    bundles = (read_documents if options.document else read_bundles)(spark, options.bundle)
+    bundles = _bundles(spark, options)
     if options.waves:
         load.resume_load(bundles, options.store, options.waves)
     else:
@@ -148,6 +148,13 @@ def _load(spark: SparkSession, options: Options) -> DataFrame:
     return load.load_report(spark, options.store).orderBy("status", "bundle_id", ascending=[False, True])
 
 
+@_command("load-records", "bundle", "store", "--document", *_RESULT)
+def _load_records(spark: SparkSession, options: Options) -> DataFrame:
+    """Load a bundle's games one by one, and show how many records the quarantine holds for each reason."""
+    load.load_records(_bundles(spark, options).games, options.store)
+    return Store(spark, options.store).read("quarantined_records").groupBy("reason").count()
+
+
 @_command("rebuild", "landing", "bundle", "store", "--seasons")
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Reset the store and refill it from the feed."""
@@ -255,6 +262,10 @@ def _star(spark: SparkSession, options: Options) -> Star:
     return Tables(spark, options.tables).star()
 
 
+def _bundles(spark: SparkSession, options: Options) -> Bundles:
+    return (read_documents if options.document else read_bundles)(spark, options.bundle)
+
+
 def _aliases(spark: SparkSession, options: Options) -> DataFrame:
     if options.aliases:
         return spark.read.schema(schemas.TEAM_ALIASES).parquet(options.aliases)

@@ -9,10 +9,12 @@ from gridledger.functions.parsing import parse_integer
 from gridledger.operators.bundles import parse_records
 from gridledger.operators.joins import attach
 from gridledger.operators.loading import with_stored_ids
+from gridledger.sources.scratch import materialize
 
 # A fixture is a game without its result, as records name it and as the store keys it.
 _FIXTURE = [*SEASON, "week_number", "home_team", "away_team"]
 _STORED_FIXTURE = ["season_id", "week_number", "home_team_id", "away_team_id"]
+_STORED_RESULT = [*_STORED_FIXTURE, *SCORELINE]
 
 _FINDINGS = {
     "missing_score": "home_score IS NULL OR away_score IS NULL",
@@ -50,7 +52,8 @@ def unstored_records(records: DataFrame, star: Star) -> DataFrame:
         .groupBy(*_FIXTURE, *SCORELINE)
         .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
     )
-    return _unstored(results, star).select("record_id", *_FIXTURE, *SCORELINE, "copies")
+    resolved, stored = _with_stored_results(results, star)
+    return attach(resolved, stored, _STORED_RESULT, "left_anti").select("record_id", *_FIXTURE, *SCORELINE, "copies")
 
 
 def reconcile(records: DataFrame, star: Star) -> DataFrame:
@@ -61,8 +64,10 @@ def reconcile(records: DataFrame, star: Star) -> DataFrame:
         .groupBy(*_FIXTURE, *SCORELINE)
         .agg(F.count("*").alias("feed_records"))
     )
-    fixtures = star.games.groupBy(*_STORED_FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
-    return attach(_unstored(results, star), fixtures, _STORED_FIXTURE, "left").selectExpr(
+    resolved, stored = _with_stored_results(results, star)
+    fixtures = stored.groupBy(*_STORED_FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
+    unstored = attach(resolved, stored, _STORED_RESULT, "left_anti")
+    return attach(unstored, fixtures, _STORED_FIXTURE, "left").selectExpr(
         *_FIXTURE,
         *SCORELINE,
         "if(stored_game_id IS NULL, 'absent', 'score_differs') AS finding",
@@ -71,11 +76,12 @@ def reconcile(records: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def _unstored(results: DataFrame, star: Star) -> DataFrame:
-    """Compare by ids, so that the smaller side is resolved and the games need no joins.
+def _with_stored_results(results: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
+    """The results with the store's ids, and every distinct result that the store has for their fixtures.
 
+    Comparing by ids spares the games their joins to teams and seasons, and they are read only once.
     An unknown name or season gives a null id, which no stored game has.
     """
-    signature = [*_STORED_FIXTURE, *SCORELINE]
-    stored = star.games.select(*signature).distinct()
-    return attach(with_stored_ids(results, star, "left"), stored, signature, "left_anti")
+    resolved = materialize(with_stored_ids(results, star, "left"))
+    games = attach(star.games, resolved.select(*_STORED_FIXTURE).distinct(), _STORED_FIXTURE, "left_semi")
+    return resolved, materialize(games.groupBy(*_STORED_RESULT).agg(F.min("game_id").alias("game_id")))

@@ -111,6 +111,13 @@ def load_report(spark: SparkSession, store_folder: str) -> DataFrame:
     return store.read("load_log").join(stored, "bundle_id", "left").fillna(0, ["games_loaded"])
 
 
+def load_records(records: DataFrame, store_folder: str) -> None:
+    """Run `add_records` and commit: the lenient alternative to loading whole bundles."""
+    store = Store.open_or_create(records.sparkSession, store_folder)
+    add_records(store, records)
+    store.commit()
+
+
 @scratch_scope()
 def add_records(store: Store, records: DataFrame) -> None:
     """Add game records one by one, with any teams and seasons they need. The caller commits.

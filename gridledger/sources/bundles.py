@@ -64,7 +64,7 @@ def read_extracted_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_documents(bundles: Bundles, folder: str) -> None:
-    """Write the document form into a new folder. Plain week numbers are written as JSON numbers."""
+    """Write the document form into a new folder."""
     numbered_game = F.struct("record_id", F.struct(*_GAME_FIELDS).alias("fields"))
     games = bundles.games.select("bundle_id", numbered_game.alias("game"))
     teams = bundles.teams.selectExpr("bundle_id", "struct(team_name) AS team")
@@ -80,15 +80,8 @@ def write_documents(bundles: Bundles, folder: str) -> None:
             F.expr("sort_array(collect_list(game)).fields AS games"),
         )
     )
-
-    def with_bare_week(game: Column) -> Column:
-        week = game["week_number"]
-        bare = F.when(week.rlike(r"\A[1-9][0-9]?\z"), week.cast("int").cast("variant"))
-        return game.withField("week_number", bare.otherwise(week.cast("variant")))
-
-    documents.withColumn("games", F.transform("games", with_bare_week)).write.options(
-        pretty=True, maxRecordsPerFile=1
-    ).json(folder)
+    documents = documents.withColumn("games", F.transform("games", _game_object))
+    documents.write.options(pretty=True, maxRecordsPerFile=1).json(folder)
 
 
 def read_documents(spark: SparkSession, path: str) -> Bundles:
@@ -121,5 +114,15 @@ def read_documents(spark: SparkSession, path: str) -> Bundles:
     )
 
 
+def _game_object(game: Column) -> Column:
+    """A game as its document shows it: a plain week as a JSON number, and no key for a missing date."""
+    fields = {name: game[name].cast("variant") for name in _GAME_FIELDS}
+    week = game["week_number"]
+    bare_week = F.when(week.rlike(r"\A[1-9][0-9]?\z"), week.cast("int").cast("variant"))
+    fields["week_number"] = bare_week.otherwise(fields["week_number"])
+    complete = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+    return F.map_filter(complete, lambda name, value: (name != "game_date") | value.isNotNull())
+
+
 def _read_collection(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

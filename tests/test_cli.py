@@ -36,6 +36,8 @@ def test_from_saved_documents_to_answers(run, tmp_path):
     assert run("screen @bundle @store").count("true") == 2
     run("rebuild @landing @bundle @store")
     assert "31 - 17: 1 occurrences" in run("query top_scorelines @store")
+    run("load-records @bundle @store")
+    assert run("find @store 31 17").count("2022: Auks 31 - 17 Bees") == 2
     run("report @landing @reports --seasons 2022 --era-aware --since 2000-01-01")
     (report,) = tmp_path.glob("reports/*/*.json")
     assert json.loads(report.read_text())["Playoffs"]["Super Bowl"] == ["Auks 31 - 17 Bees"]

@@ -48,12 +48,17 @@ def test_documents_keep_the_lists_of_their_bundles(spark, unruly_dir, tmp_path):
 
 
 def test_document_layout(make_tables, tmp_path):
-    games = [record(2, week_number="01"), record(1, week_number="12", game_date="2020-1-5"), record(3, bundle_id=2)]
+    games = [
+        record(2, week_number="01", home_score=None),
+        record(1, week_number="12", game_date="2020-1-5"),
+        record(3, bundle_id=2),
+    ]
     write_documents(make_tables(bundle_games=games).bundles(), f"{tmp_path}/documents")
     texts = sorted(file.read_text() for file in tmp_path.glob("documents/*.json") if file.stat().st_size)
     first, _ = (json.loads(text) for text in texts)
     assert texts[0].count("\n") > 10
     assert [(game["week_number"], "game_date" in game) for game in first["games"]] == [(12, True), ("01", False)]
+    assert first["games"][1]["home_score"] is None
 
 
 def test_a_document_with_short_keys_and_no_id_loads(spark, tmp_path):
