@@ -1,6 +1,7 @@
 """Compare team names regardless of how they were typed."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +10,8 @@ def match_key(name: Column) -> Column:
     """A name's letters and digits in lower case, without accents, punctuation or spacing."""
 
     # Spark has no Unicode normalization of its own.
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFKD")
+    @F.arrow_udf("string")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFKD")
 
     return F.regexp_replace(F.lower(decompose(name)), r"[^\p{L}\p{Nd}]", "")

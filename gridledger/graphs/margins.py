@@ -1,17 +1,23 @@
 """Season ratings from point margins, corrected for the strength of the opponents.
 
 The strengths x solve (games + prior) * x(f) - sum of x(opponent) = sum of margins, a sparse
-symmetric system. It is solved for all seasons at once by preconditioned conjugate gradients in the
-form of Chronopoulos and Gear (1989), which needs one pass over the pairings per step. Plain
-averaging would all but stall where two franchises have met very often; this does not.
+symmetric system. All seasons are solved side by side with preconditioned conjugate gradients in the
+form of Chronopoulos and Gear (1989), which needs one pass per step over the pairings of the seasons
+still open. Plain averaging would all but stall where two franchises have met very often.
 """
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridledger.domain import Star
+from gridledger.functions.seasons import year_in
 from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.enrich import with_season
+from gridledger.operators.joins import attach
 from gridledger.operators.sides import contested_sides
 from gridledger.sources.scratch import LoopState, materialize
 
@@ -39,51 +45,79 @@ def adjusted_ratings(star: Star, aliases: DataFrame, tolerance: float = 0.001) -
     )
 
 
+@dataclass
+class _Search:
+    """The scalars of one season's iteration."""
+
+    step: float = 0.0
+    momentum: float = 0.0
+    norm: float = 0.0
+
+    def update(self, norm: float, curvature: float) -> None:
+        if self.step:
+            self.momentum = norm / self.norm
+            curvature -= self.momentum * norm / self.step
+        self.step, self.norm = norm / curvature, norm
+
+
 def _solve(pairings: DataFrame, tolerance: float) -> DataFrame:
-    guess = pairings.groupBy(*_ENTRY).agg(
-        F.sum("meetings").alias("games"),
-        F.expr("sum(margin) / sum(meetings) AS mean_margin"),
-        F.expr("double(sum(margin)) AS residual"),
-        *(F.expr(f"0D AS {column}") for column in ("strength", "direction", "direction_image")),
-    )
-    state = LoopState(guess)
-    norm_before = step = None
-    while True:
-        # Each row of the system outweighs its opponents by the prior, which turns residuals into an error bound.
-        measured = state.advance(
-            _with_residual_image(guess, pairings),
-            error=f"nvl(max(abs(residual)) / {PRIOR_GAMES}, 0)",
-            smallest_rating=f"nvl(min(abs({AVERAGE_RATING} + strength)), 0)",
-            norm=f"sum(residual * {_SCALED_RESIDUAL})",
-            curvature=f"sum(residual_image * {_SCALED_RESIDUAL})",
+    state = LoopState(
+        pairings.groupBy(*_ENTRY).agg(
+            F.sum("meetings").alias("games"),
+            F.expr("sum(margin) / sum(meetings) AS mean_margin"),
+            F.expr("double(sum(margin)) AS residual"),
+            *(F.lit(0.0).alias(column) for column in ("strength", "direction", "direction_image")),
         )
-        error, norm = measured["error"], measured["norm"]
-        if error <= max(tolerance * (measured["smallest_rating"] - error), _NEGLIGIBLE_ERROR):
-            return state.rows
-        momentum = norm / norm_before if step else 0.0
-        step = norm / (measured["curvature"] - (momentum * norm / step if step else 0.0))
-        norm_before = norm
-        guess = _move(state.rows, step, momentum)
+    )
+    state.advance(_with_residual_image(state.rows, pairings))
+    searches: dict[int, _Search] = defaultdict(_Search)
+    while unsolved := _unsolved_seasons(state.rows, tolerance):
+        for year, norm, curvature in unsolved:
+            searches[year].update(norm, curvature)
+        active = {season.season_year: searches[season.season_year] for season in unsolved}
+        state.advance(_with_residual_image(_move(state.rows, active), pairings.where(year_in("season_year", active))))
+    return state.rows
+
+
+def _unsolved_seasons(state: DataFrame, tolerance: float) -> list[Row]:
+    """One (season_year, norm, curvature) for each season whose ratings are not yet certain to be close enough.
+
+    Each row of the system outweighs its opponents by the prior, which turns residuals into an error bound.
+    """
+    seasons = state.groupBy("season_year").agg(
+        F.expr(f"max(abs(residual)) / {PRIOR_GAMES} AS error"),
+        F.expr(f"min(abs({AVERAGE_RATING} + strength)) AS smallest_rating"),
+        F.expr(f"sum(residual * {_SCALED_RESIDUAL}) AS norm"),
+        F.expr(f"sum(residual_image * {_SCALED_RESIDUAL}) AS curvature"),
+    )
+    too_far = f"error > greatest({tolerance}D * (smallest_rating - error), {_NEGLIGIBLE_ERROR}D)"
+    return seasons.where(too_far).select("season_year", "norm", "curvature").collect()
 
 
 def _with_residual_image(guess: DataFrame, pairings: DataFrame) -> DataFrame:
-    """Add the system's matrix applied to the scaled residual."""
+    """Add the system's matrix applied to the scaled residual, for the seasons in `pairings`."""
     opponents = guess.selectExpr("season_year", "franchise AS opponent", f"{_SCALED_RESIDUAL} AS scaled")
     pull = (
-        pairings.join(opponents, ["season_year", "opponent"])
+        attach(pairings, opponents, ["season_year", "opponent"])
         .groupBy(*_ENTRY)
         .agg(F.expr("sum(meetings * scaled) AS pull"))
     )
-    return guess.join(pull, _ENTRY).selectExpr(*guess.columns, "residual - pull AS residual_image")
+    return guess.join(pull, _ENTRY, "left").selectExpr(*guess.columns, "residual - pull AS residual_image")
+
+
+def _move(state: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
+    """Take one step in each of these seasons. The others stand still."""
 
+    def per_season(scalar: str) -> str:
+        entries = ", ".join(f"{year}, {getattr(search, scalar)}D" for year, search in searches.items())
+        return f"nvl(map({entries})[season_year], 0D) AS {scalar}"
 
-def _move(state: DataFrame, step: float, momentum: float) -> DataFrame:
-    direction = f"({_SCALED_RESIDUAL} + {momentum!r}D * direction)"
-    direction_image = f"(residual_image + {momentum!r}D * direction_image)"
-    return state.selectExpr(
+    direction = f"({_SCALED_RESIDUAL} + momentum * direction)"
+    direction_image = "(nvl(residual_image, 0D) + momentum * direction_image)"
+    return state.selectExpr("*", per_season("step"), per_season("momentum")).selectExpr(
         *_KEPT,
-        f"strength + {step!r}D * {direction} AS strength",
-        f"residual - {step!r}D * {direction_image} AS residual",
+        f"strength + step * {direction} AS strength",
+        f"residual - step * {direction_image} AS residual",
         f"{direction} AS direction",
         f"{direction_image} AS direction_image",
     )

@@ -4,26 +4,32 @@ A misspelling is a name that is all but equal to one with more games. A rename i
 playing just before another starts, where the newcomer meets largely the same opponents.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import Star
+from gridledger.functions.names import match_key
 from gridledger.operators.enrich import team_franchises, with_season
 from gridledger.operators.franchises import team_eras
 from gridledger.operators.joins import attach
 from gridledger.operators.sequences import Total, look_back
 from gridledger.operators.sides import game_sides
-from gridledger.operators.spellings import name_variants, one_slip_pairs
+from gridledger.operators.spellings import one_slip_pairs
 from gridledger.sources.scratch import materialize
 
 # A rename needs this many opponents in common, and this share of all opponents that either name met.
 LEAST_SHARED_OPPONENTS = 3
 LEAST_OPPONENT_OVERLAP = 0.3
 
-_SAME_KEY_CONFIDENCE = 0.99
-# One letter apart, two names may well be two clubs, unless one of them has far fewer games.
+# One letter apart, two names may well be two clubs, unless one has less than this share of the other's games.
 _SLIP_GAMES_RATIO = 0.5
 
+# What each kind of evidence adds to a proposal's confidence, at most. It orders proposals and is not a chance.
+_SAME_KEY_WEIGHT = 0.99
+_ONE_LETTER_WEIGHT = 0.95
+_SHARED_OPPONENTS_WEIGHT = 0.6
+_SHARED_WORD_WEIGHT = 0.35
+
 
 def suggest_aliases(star: Star, aliases: DataFrame) -> DataFrame:
     """The best proposal for each unlisted name that has one, with its `kind`, `confidence` and `evidence`.
@@ -35,7 +41,7 @@ def suggest_aliases(star: Star, aliases: DataFrame) -> DataFrame:
         .join(team_eras(star.games, star.seasons), "team_id", "left")
         .fillna(0, ["games"])
     )
-    proposals = _misspellings(teams, aliases).unionByName(_renames(teams, star))
+    proposals = _same_key(teams).union(_one_letter_apart(teams)).union(_renames(teams, star))
     return (
         proposals.where("old.franchise <> new.franchise AND old.team_name <> new.franchise")
         .selectExpr(
@@ -72,9 +78,14 @@ def shared_schedules(last: DataFrame, first: DataFrame) -> DataFrame:
         return rows.where(F.col("role") == role).selectExpr(*columns)
 
     rarest = lists.where(f"commoner + 1 >= greatest({LEAST_SHARED_OPPONENTS}, {LEAST_OPPONENT_OVERLAP} * size)")
-    candidates = in_role(rarest, "old").join(in_role(rarest, "new"), ["year", "opponent"]).select("old_id", "new_id")
+    candidates = (
+        in_role(rarest, "old")
+        .join(in_role(rarest, "new"), ["year", "opponent"])
+        .where(f"least(old_size, new_size) >= {LEAST_OPPONENT_OVERLAP} * greatest(old_size, new_size)")
+    )
     return (
-        candidates.distinct()
+        candidates.select("old_id", "new_id")
+        .distinct()
         .join(in_role(lists, "old"), "old_id")
         .join(in_role(lists, "new"), ["new_id", "year", "opponent"])
         .groupBy("old_id", "new_id")
@@ -83,23 +94,27 @@ def shared_schedules(last: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def _misspellings(teams: DataFrame, aliases: DataFrame) -> DataFrame:
-    names = teams.select("team_id", "team_name")
-    variants = name_variants(names, aliases).select("team_id", "match_key").join(teams, "team_id")
-    usual = variants.groupBy("match_key").agg(F.expr("min_by(team_id, struct(-games, team_id)) AS new_id"))
-    same_key = _with_teams(attach(variants, usual, ["match_key"]).selectExpr("team_id AS old_id", "new_id"), teams)
-    slips = one_slip_pairs(names).selectExpr("stack(2, team_id_a, team_id_b, team_id_b, team_id_a) AS (old_id, new_id)")
-    one_letter = _with_teams(slips, teams).where(f"old.games < {_SLIP_GAMES_RATIO} * new.games")
-    usage = "concat('; ', old.games, ' games against ', new.games)"
-    return _proposals(
-        same_key, "misspelling", f"{_SAME_KEY_CONFIDENCE}D", f"concat('same letters and digits', {usage})"
-    ).union(
-        _proposals(one_letter, "misspelling", "0.95D - old.games / new.games", f"concat('one letter apart', {usage})")
-    )
+def _same_key(teams: DataFrame) -> DataFrame:
+    """Every spelling is proposed for the most used one with its match key, so large groups form no pairs."""
+    keyed = materialize(teams.select("team_id", "games", match_key(F.col("team_name")).alias("key"))).where("key <> ''")
+    most_used = keyed.groupBy("key").agg(F.expr("min_by(team_id, struct(-games, team_id)) AS new_id"))
+    pairs = _with_teams(attach(keyed, most_used, ["key"]).selectExpr("team_id AS old_id", "new_id"), teams)
+    return _proposals(pairs, "misspelling", F.lit(_SAME_KEY_WEIGHT), _with_usage("same letters and digits"))
+
+
+def _one_letter_apart(teams: DataFrame) -> DataFrame:
+    both_ways = "stack(2, team_id_a, team_id_b, team_id_b, team_id_a) AS (old_id, new_id)"
+    games_ratio = F.try_divide("old.games", "new.games")
+    pairs = _with_teams(one_slip_pairs(teams).selectExpr(both_ways), teams).where(games_ratio < _SLIP_GAMES_RATIO)
+    return _proposals(pairs, "misspelling", _ONE_LETTER_WEIGHT - games_ratio, _with_usage("one letter apart"))
+
+
+def _with_usage(likeness: str) -> Column:
+    return F.format_string(f"{likeness}; %d games against %d", "old.games", "new.games")
 
 
 def _renames(teams: DataFrame, star: Star) -> DataFrame:
-    """Names that are each other's best successor and predecessor, by opponents and by words in common."""
+    """The best predecessor of every name that has one, by opponents and by words in common."""
     met = game_sides(with_season(star.games, star.seasons), "team_id").select("team_id", "season_year", "opponent")
     opponents = teams.selectExpr("team_id AS opponent", "franchise")
     edges = materialize(
@@ -111,12 +126,12 @@ def _renames(teams: DataFrame, star: Star) -> DataFrame:
     )
     last = edges.where("season_year = last_season").selectExpr("team_id", "season_year + 1 AS year", "opponent")
     first = edges.where("season_year = first_season").selectExpr("team_id", "season_year AS year", "opponent")
-    common_word = "arrays_overlap(split(lower(old.team_name), ' '), split(lower(new.team_name), ' '))"
+    shared_word = F.arrays_overlap(*(F.split(F.lower(f"{role}.team_name"), " ") for role in ("old", "new")))
     proposals = _proposals(
         _with_teams(shared_schedules(last, first), teams),
         "rename",
-        f"0.6D * shared / opponents + if({common_word}, 0.35D, 0)",
-        "concat('replaced in ', new.first_season, '; ', shared, ' of ', opponents, ' opponents shared')",
+        _SHARED_OPPONENTS_WEIGHT * F.col("shared") / F.col("opponents") + _SHARED_WORD_WEIGHT * shared_word.cast("int"),
+        F.format_string("replaced in %d; %d of %d opponents shared", "new.first_season", "shared", "opponents"),
     )
     return (
         proposals.selectExpr("*", "rank() OVER (PARTITION BY new.team_id ORDER BY confidence DESC) AS choice")
@@ -131,5 +146,6 @@ def _with_teams(pairs: DataFrame, teams: DataFrame) -> DataFrame:
     return pairs
 
 
-def _proposals(pairs: DataFrame, kind: str, confidence: str, evidence: str) -> DataFrame:
-    return pairs.selectExpr("old", "new", f"'{kind}' AS kind", f"{confidence} AS confidence", f"{evidence} AS evidence")
+def _proposals(pairs: DataFrame, kind: str, confidence: Column, evidence: Column) -> DataFrame:
+    details = {"kind": F.lit(kind), "confidence": confidence, "evidence": evidence}
+    return pairs.withColumns(details).select("old", "new", *details)

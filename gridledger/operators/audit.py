@@ -14,7 +14,7 @@ from gridledger.sources.scratch import materialize
 # A fixture is a game without its result, as records name it and as the store keys it.
 _FIXTURE = [*SEASON, "week_number", "home_team", "away_team"]
 _STORED_FIXTURE = ["season_id", "week_number", "home_team_id", "away_team_id"]
-_STORED_RESULT = [*_STORED_FIXTURE, *SCORELINE]
+_RESULT = [*_FIXTURE, *SCORELINE]
 
 _FINDINGS = {
     "missing_score": "home_score IS NULL OR away_score IS NULL",
@@ -49,11 +49,11 @@ def unstored_records(records: DataFrame, star: Star) -> DataFrame:
         parse_records(records)
         .where("NOT bad_score AND NOT bad_week")
         .dropna(subset=[*SEASON, "home_team", "away_team"])
-        .groupBy(*_FIXTURE, *SCORELINE)
+        .groupBy(*_RESULT)
         .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
     )
-    resolved, stored = _with_stored_results(results, star)
-    return attach(resolved, stored, _STORED_RESULT, "left_anti").select("record_id", *_FIXTURE, *SCORELINE, "copies")
+    unstored = attach(results, _stored_results(results, star), _RESULT, "left_anti")
+    return unstored.select("record_id", *_RESULT, "copies")
 
 
 def reconcile(records: DataFrame, star: Star) -> DataFrame:
@@ -61,27 +61,20 @@ def reconcile(records: DataFrame, star: Star) -> DataFrame:
     results = (
         records.dropna(subset=["home_team", "away_team"])
         .withColumns({score: parse_integer(F.col(score)) for score in SCORELINE})
-        .groupBy(*_FIXTURE, *SCORELINE)
+        .groupBy(*_RESULT)
         .agg(F.count("*").alias("feed_records"))
     )
-    resolved, stored = _with_stored_results(results, star)
-    fixtures = stored.groupBy(*_STORED_FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
-    unstored = attach(resolved, stored, _STORED_RESULT, "left_anti")
-    return attach(unstored, fixtures, _STORED_FIXTURE, "left").selectExpr(
-        *_FIXTURE,
-        *SCORELINE,
-        "if(stored_game_id IS NULL, 'absent', 'score_differs') AS finding",
-        "stored_game_id",
-        "feed_records",
+    stored = materialize(_stored_results(results, star))
+    fixtures = stored.groupBy(*_FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
+    return attach(attach(results, stored, _RESULT, "left_anti"), fixtures, _FIXTURE, "left").selectExpr(
+        *_RESULT, "if(stored_game_id IS NULL, 'absent', 'score_differs') AS finding", "stored_game_id", "feed_records"
     )
 
 
-def _with_stored_results(results: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
-    """The results with the store's ids, and every distinct result that the store has for their fixtures.
+def _stored_results(results: DataFrame, star: Star) -> DataFrame:
+    """Every distinct result that the store has for the fixtures of `results`, with its first `game_id`.
 
-    Comparing by ids spares the games their joins to teams and seasons, and they are read only once.
-    An unknown name or season gives a null id, which no stored game has.
+    The fixtures are translated to ids rather than the games to names, so the games take part in one join.
     """
-    resolved = materialize(with_stored_ids(results, star, "left"))
-    games = attach(star.games, resolved.select(*_STORED_FIXTURE).distinct(), _STORED_FIXTURE, "left_semi")
-    return resolved, materialize(games.groupBy(*_STORED_RESULT).agg(F.min("game_id").alias("game_id")))
+    fixtures = materialize(with_stored_ids(results.select(*_FIXTURE).distinct(), star.teams, star.seasons))
+    return attach(star.games, fixtures, _STORED_FIXTURE).groupBy(*_RESULT).agg(F.min("game_id").alias("game_id"))

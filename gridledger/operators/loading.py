@@ -86,18 +86,23 @@ def new_seasons(offered: DataFrame, seasons: DataFrame) -> DataFrame:
     return _absent_with_ids(offered, seasons, SEASON, "season_id")
 
 
-def with_stored_ids(records: DataFrame, star: Star, how: str = "inner") -> DataFrame:
-    """Add the `season_id`, `home_team_id` and `away_team_id` that the store has for parsed records."""
-    resolved = records.join(F.broadcast(star.seasons), SEASON, how)
+def with_stored_ids(records: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The parsed records whose season and teams are stored, with `season_id`, `home_team_id` and `away_team_id`."""
+    resolved = records.join(F.broadcast(seasons), SEASON)
     for side in SIDES:
-        ids = star.teams.selectExpr(f"team_name AS {side}_team", f"team_id AS {side}_team_id")
-        resolved = resolved.join(ids, f"{side}_team", how)
+        ids = teams.selectExpr(f"team_name AS {side}_team", f"team_id AS {side}_team_id")
+        resolved = attach(resolved, ids, [f"{side}_team"])
     return resolved
 
 
 def new_games(records: DataFrame, star: Star) -> DataFrame:
-    """Rows for the games table, numbered in load order. The records' teams and seasons must be stored."""
-    resolved = with_stored_ids(records, star).select(*GAME_VALUES, *LOAD_ORDER)
+    """Rows for the games table, numbered in load order. The records' teams and seasons must be stored.
+
+    Should adopted tables hold a name or season twice, its lowest id is used, so no record loads twice.
+    """
+    teams = star.teams.groupBy("team_name").agg(F.min("team_id").alias("team_id"))
+    seasons = star.seasons.groupBy(*SEASON).agg(F.min("season_id").alias("season_id"))
+    resolved = with_stored_ids(records, teams, seasons).select(*GAME_VALUES, *LOAD_ORDER)
     return assign_ids(resolved, "game_id", LOAD_ORDER, above=star.games).select("game_id", *resolved.columns)
 
 
@@ -107,12 +112,9 @@ def _absent_with_ids(offered: DataFrame, stored: DataFrame, keys: list[str], id_
 
 
 def _flag_missing(games: DataFrame, flag: str, keys: list[str], stored: DataFrame, listed: DataFrame) -> DataFrame:
-    in_store = stored.selectExpr(*keys, "true AS _stored")
+    in_store = stored.selectExpr(*keys, "true AS _stored").dropna()
     # Most listed values are stored already. Without them the lists are usually small enough to broadcast.
-    only_listed = listed.select("bundle_id", *keys).dropna().join(in_store, keys, "left_anti").distinct()
-    games = attach(games, only_listed.selectExpr("*", "true AS _listed"), ["bundle_id", *keys], "left")
-    return (
-        games.join(in_store, keys, "left")
-        .withColumn(flag, F.expr("_stored IS NULL AND _listed IS NULL"))
-        .drop("_stored", "_listed")
-    )
+    only_listed = listed.selectExpr("bundle_id", *keys, "true AS _listed").dropna().join(stored, keys, "left_anti")
+    games = attach(games, in_store.distinct(), keys, "left")
+    games = attach(games, only_listed.distinct(), ["bundle_id", *keys], "left")
+    return games.withColumn(flag, F.expr("_stored IS NULL AND _listed IS NULL")).drop("_stored", "_listed")

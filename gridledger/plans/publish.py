@@ -31,7 +31,10 @@ def read_published_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_bundle(star: Star, bundle_folder: str) -> None:
-    """Overwrite a bundle with everything stored, in the form that `load.load_bundle_folder` accepts."""
+    """Overwrite a bundle with everything stored, in the form that `load.load_bundle_folder` accepts.
+
+    A bundle has no ids and no times of day, so loading it gives the games new ids, in no fixed order.
+    """
     write_bundles(bundle_of_star(star), bundle_folder)
 
 

@@ -117,6 +117,6 @@ def sync_store_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_former_ids(former: Store, table: str, natural_key: list[str]) -> DataFrame:
     key = PRIMARY_KEYS[table]
-    before = former.read(table).withColumnRenamed(key, f"stored_{key}")
-    both = former.newest().read(table).join(before, natural_key, "left")
+    before = former.read(table).selectExpr("*", f"{key} AS stored_{key}")
+    both = former.newest().read(table).join(before, [key, *natural_key], "left")
     return both.selectExpr(*natural_key, key, f"stored_{key}", f"stored_{key} IS NULL AS is_new")

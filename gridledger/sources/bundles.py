@@ -38,7 +38,7 @@ def write_bundles(bundles: Bundles, folder: str) -> None:
 
 
 def read_bundles(spark: SparkSession, folder: str) -> Bundles:
-    """Read the folder form. An export without a `bundle_id` gets one from its file names, which are unique."""
+    """Read the folder form. An export without a `bundle_id` gets one from the unique names Spark gave its files."""
     games = _read_collection(spark, f"{folder}/games", schemas.BUNDLE_GAMES)
     teams = _read_collection(spark, f"{folder}/teams", schemas.BUNDLE_TEAMS)
     seasons = _read_collection(spark, f"{folder}/seasons", "bundle_id bigint, year string, type string")

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from gridledger import schemas
 from gridledger.domain import ROUNDS, SEASON_TYPES, Star
 from gridledger.session import concurrently
-from gridledger.sources.scratch import runs_on_one_machine
 
 TRIAL_DATABASE_SETTING = "spark.gridledger.trialDatabaseUrl"
 
@@ -145,7 +144,7 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     if url := spark.conf.get(TRIAL_DATABASE_SETTING, None):
         yield Database(spark, url)
         return
-    if not runs_on_one_machine(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {TRIAL_DATABASE_SETTING} to an empty database that every executor can reach")
     java, url = spark._jvm.java, f"jdbc:derby:memory:trial_{uuid.uuid4().hex}"
     # Derby would otherwise leave a log file in the working directory.

@@ -7,9 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridledger.operators.sequences import split_by_range
+from gridledger.session import at_most_partitions
 from gridledger.sources.files import Location, TemporaryFolder
 from gridledger.sources.scratch import shared_folder
 
+_BYTES_PER_STATE_PARTITION = 2**20
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 2**34) -> DataFrame:
     """Stream the Parquet files that land anywhere below `folder`.
@@ -29,7 +32,8 @@ def drain(writer: DataStreamWriter) -> None:
 def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
     """Feed a table to a job in several deliveries, in the order of the id column `arrival`.
 
-    The job is stopped after each delivery and restarted from its checkpoint for the next.
+    The job is stopped after each delivery and restarted from its checkpoint for the next. Every state
+    partition writes files in every batch and Spark never merges them, so a small table gets few.
     """
     spark = rows.sparkSession
     work = TemporaryFolder(spark, shared_folder(spark))
@@ -37,12 +41,14 @@ def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], DataStreamW
     try:
         split_by_range(rows, arrival, deliveries, "delivery").write.parquet(waiting, partitionBy="delivery")
         Location(spark, inbox).make_folder()
+        partitions = max(spark.sparkContext.defaultParallelism, work.size() // _BYTES_PER_STATE_PARTITION)
         for number in range(deliveries):
             delivery = Location(spark, f"{waiting}/delivery={number}")
             if delivery.exists():
                 delivery.move_to(Location(spark, f"{inbox}/{number}"))
             else:
                 rows.where("false").write.parquet(f"{inbox}/{number}")
-            drain(job(read_inbox(spark, inbox, rows.schema)))
+            with at_most_partitions(spark, partitions):
+                drain(job(read_inbox(spark, inbox, rows.schema)))
     finally:
         work.remove()

@@ -32,7 +32,10 @@ def commit_batches(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot = open_snapshot(spark, folder)
-        if batch_id <= snapshot.marks.get(name, -1):
+        last_applied = snapshot.marks.get(name, -1)
+        if batch_id < last_applied:
+            raise RuntimeError(f"the checkpoint is at batch {batch_id}, but {folder} already has batch {last_applied}")
+        if batch_id == last_applied:
             # Stateful operators still have to run, or their state would miss this batch.
             batch.write.format("noop").mode("append").save()
             return

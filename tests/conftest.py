@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -20,8 +21,15 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC, and not by whole hours, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, so start-up cost matters more than peak speed.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+            + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+        ),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

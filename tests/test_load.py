@@ -5,7 +5,10 @@ import pytest
 from gridledger.operators.constraints import verify_store
 from gridledger.operators.enrich import enriched_games
 from gridledger.plans import load
+from gridledger.queries import catalogue
+from gridledger.queries.sql import FREE_IDS, statements
 from gridledger.sources.store import Store
+from tests.comparing import assert_matches_sql
 from tests.rows import POST, REGULAR, game, record, seasons, teams, values
 
 
@@ -87,6 +90,17 @@ def test_resuming_a_finished_load_commits_nothing(tables, store):
     assert store.newest().version == finished
 
 
+@pytest.mark.parametrize("name", ["load_bundles", "skipped_bundle_games", "new_games_in_bundles"])
+def test_a_name_or_season_stored_twice_multiplies_nothing(spark, make_tables, name):
+    folder = make_tables(
+        games=[game(1, home=3, season_id=7)],
+        teams=teams("Auks", "Bees", "Auks"),
+        seasons=[*seasons(2020), {"season_id": 7, "season_year": 2020, "season_type": REGULAR}],
+        bundle_games=[record(1), record(2, home_score="3"), record(3, away="Newts")],
+    ).folder
+    assert_matches_sql(catalogue()[name](spark, folder), statements()[name], folder, FREE_IDS.get(name, ()))
+
+
 def test_quarantined_records_keep_their_text(tables, store):
     load.add_records(store, tables.read("bundle_games"))
     assert values(store.read("quarantined_records"), "record_id", "reason", "home_score") == [

@@ -67,6 +67,14 @@ def test_a_repeated_batch_is_loaded_once(spark, deliver, out, monkeypatch, commi
     assert values(store.read("quarantined_records"), "record_id", "reason") == [(3, "bad_type")]
 
 
+def test_a_checkpoint_that_is_behind_its_output_stops_the_job(spark, deliver, out):
+    ahead = Snapshot(spark, out)
+    ahead.marks[scorelines.COUNTS.name] = 5
+    ahead.commit()
+    with pytest.raises(Exception, match="already has batch 5"):
+        deliver(scorelines.count_scorelines, "games", [game(1)])
+
+
 def test_extract_sets_bad_responses_aside(spark, deliver, out):
     deliver(ingest.extract_records, "scoreboards", [response(1, 2031, event(2030)), response(2, 2020, body=None)])
     deliver(ingest.extract_records, "scoreboards", [response(3, 2020, event(2020), http_status=500)])
