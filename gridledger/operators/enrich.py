@@ -8,7 +8,6 @@ the games of a hot team.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger import schemas
 from gridledger.domain import DEFAULT_ALIASES, Star
 from gridledger.functions.seasons import matchday
 
@@ -41,7 +40,9 @@ def enriched_games(star: Star) -> DataFrame:
 
 
 def default_aliases(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(DEFAULT_ALIASES.items()), schemas.TEAM_ALIASES)
+    """`DEFAULT_ALIASES` as a table. Built from literals, so that Spark knows how small it is."""
+    renames = F.map_from_arrays(F.lit(list(DEFAULT_ALIASES)), F.lit(list(DEFAULT_ALIASES.values())))
+    return spark.range(1).select(F.explode(renames).alias("old_name", "new_name"))
 
 
 def team_franchises(teams: DataFrame, aliases: DataFrame) -> DataFrame:

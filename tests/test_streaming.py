@@ -1,4 +1,4 @@
-"""Streams with hand-cut batches. `test_queries_against_sql` replays whole tables through the same jobs."""
+"""Streams with hand-cut batches. `test_named_queries` replays whole tables through the same jobs."""
 
 import pytest
 
