@@ -13,7 +13,6 @@ from gridledger import schemas
 from gridledger.domain import EXTRACTED_SEASONS, REPORTED_SEASONS, Bundles, Star
 from gridledger.operators import franchises, scorelines
 from gridledger.operators.constraints import verify_store
-from gridledger.operators.enrich import default_aliases
 from gridledger.plans import extract, load, maintenance, publish, rebuild, reports, summaries, sync
 from gridledger.queries import catalogue
 from gridledger.session import build_session
@@ -22,7 +21,7 @@ from gridledger.sources.database import Database
 from gridledger.sources.landing import read_landing
 from gridledger.sources.scratch import materialize
 from gridledger.sources.store import Store
-from gridledger.sources.tables import Tables
+from gridledger.sources.tables import Tables, default_aliases
 from gridledger.streaming import ingest, live
 from gridledger.streaming import scorelines as live_scorelines
 from gridledger.streaming.inbox import drain, read_inbox
@@ -57,6 +56,12 @@ def season_range(text: str) -> range:
     return years
 
 
+def score(text: str) -> int:
+    if int(text) < 0:
+        raise ValueError(text)
+    return int(text)
+
+
 def instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -73,8 +78,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "staged": {"help": "Parquet table of staged games"},
     "removals": {"help": "Parquet table of removal requests"},
     "url": {"help": "JDBC URL; GRIDLEDGER_DB_USER and GRIDLEDGER_DB_PASSWORD hold the login"},
-    "home_score": {"type": int},
-    "away_score": {"type": int},
+    "home_score": {"type": score},
+    "away_score": {"type": score},
     "query": {"choices": sorted(catalogue()), "metavar": "query", "help": "one of: %(choices)s"},
     "job": {"choices": list(_STREAMS)},
     "--seasons": {"type": season_range, "metavar": "FIRST[-LAST]"},
@@ -83,7 +88,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--document": {"action": "store_true", "help": "use the form with one JSON document per bundle"},
     "--waves": {"type": int, "help": "load resumably in this many waves, passing over bundles already loaded"},
     "--create": {"action": "store_true", "help": "create the tables first"},
-    "--aliases": {"help": "Parquet table of (old_name, new_name); by default a few well-known renames"},
+    "--aliases": {"help": "Parquet table of (old_name, new_name); by default the tables' own or the built-in one"},
     "--name": {"help": "only this franchise"},
     "--view": {"choices": list(_FRANCHISE_VIEWS), "default": "card"},
     "--history": {"help": "store or tables with the games played so far"},
@@ -269,7 +274,7 @@ def _bundles(spark: SparkSession, options: Options) -> Bundles:
 def _aliases(spark: SparkSession, options: Options) -> DataFrame:
     if options.aliases:
         return spark.read.schema(schemas.TEAM_ALIASES).parquet(options.aliases)
-    return default_aliases(spark)
+    return Tables(spark, options.tables).aliases() if "tables" in options else default_aliases(spark)
 
 
 def _history(spark: SparkSession, options: Options) -> DataFrame:

@@ -52,11 +52,11 @@ def rank_typos(star: Star, aliases: DataFrame) -> DataFrame:
     scorelines, league = _describe_scorelines(games)
     terms = {"played": "1", "scored": _root("points_for"), "conceded": _root("points_against")}
     games = with_both_sides(games, teams, franchise_season_sums(games, teams, terms), ["team_name", *terms])
-    judged = games.join(scorelines, SCORELINE)
+    checked = games.join(scorelines, SCORELINE)
     for side, other in permutations(SIDES):
-        judged = _with_verdict(judged, side, other, league)
+        checked = _with_verdict(checked, side, other, league)
     worst = "greatest(home_verdict, away_verdict)"
-    suspects = judged.selectExpr(
+    suspects = checked.selectExpr(
         "game_id",
         "season_year",
         "home_team_name AS home_team",
@@ -106,7 +106,7 @@ def _with_verdict(games: DataFrame, side: str, other: str, league: _League) -> D
     score = f"{side}_score"
 
     def above_average(team: str, total: str) -> str:
-        """Judged by the team's other games, so that a wrong score cannot vouch for itself."""
+        """Estimated from the team's other games, so that a wrong score cannot vouch for itself."""
         others = f"({team}_played - 1)"
         return f"({team}_{total} - {_root(score)} - {others} * {league.mean}D) / ({others} + {_PRIOR_GAMES})"
 

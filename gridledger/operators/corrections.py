@@ -9,7 +9,7 @@ from gridledger.domain import GAME_VALUES, Star
 from gridledger.operators import constraints
 
 
-def judge_staged(staged: DataFrame, star: Star) -> DataFrame:
+def check_staged(staged: DataFrame, star: Star) -> DataFrame:
     """Staged games with their `violations`. Several edits of one game are not a violation here."""
     return constraints.with_violations(staged, replace(constraints.GAMES, unique=()), star)
 

@@ -14,7 +14,7 @@ from gridledger.operators.feed import FEED_ORDER, landed_seasons
 _DROPPED = "dropped"
 
 
-def judge_events(feed: DataFrame, years: Collection[int] | None) -> DataFrame:
+def classify_events(feed: DataFrame, years: Collection[int] | None) -> DataFrame:
     """Add each event's `round_type`, and the first `reason` why it is not a game record, if any.
 
     A season counts only if it is among `years` and its own calendar year has landed. A stream cannot
@@ -38,17 +38,17 @@ def judge_events(feed: DataFrame, years: Collection[int] | None) -> DataFrame:
 
 def season_events(feed: DataFrame, years: Collection[int]) -> DataFrame:
     """The regular-season and post-season events of `years`: the game records and the Pro Bowls."""
-    return judge_events(feed, years).where("nvl(reason, 'pro_bowl') = 'pro_bowl'")
+    return classify_events(feed, years).where("nvl(reason, 'pro_bowl') = 'pro_bowl'")
 
 
 def game_records(feed: DataFrame, years: Collection[int] = EXTRACTED_SEASONS) -> DataFrame:
     """One flat record per kept event, repeats included. Names and scores stay as the feed wrote them."""
-    return judge_events(feed, years).where("reason IS NULL").select(*FEED_ORDER, *RECORD_VALUES)
+    return classify_events(feed, years).where("reason IS NULL").select(*FEED_ORDER, *RECORD_VALUES)
 
 
 def dropped_events(feed: DataFrame, years: Collection[int] = EXTRACTED_SEASONS) -> DataFrame:
     """Every event that `game_records` leaves out, with the reason."""
-    dropped = judge_events(feed, years).where("event_index IS NOT NULL AND reason IS NOT NULL")
+    dropped = classify_events(feed, years).where("event_index IS NOT NULL AND reason IS NOT NULL")
     return dropped.select("payload_id", "event_index", "season_year", "reason")
 
 

@@ -18,7 +18,7 @@ LOAD_ORDER = ["bundle_id", "record_id"]
 _MISSING = ["season_missing", "home_missing", "away_missing"]
 
 
-def judge_bundle_games(bundles: Bundles, star: Star) -> DataFrame:
+def check_bundle_games(bundles: Bundles, star: Star) -> DataFrame:
     """Parsed games with flags for the season and teams that do not resolve, and `skipped` if any is set.
 
     A value resolves if the store has it or the game's own bundle lists it. Nulls never do.
@@ -32,20 +32,20 @@ def judge_bundle_games(bundles: Bundles, star: Star) -> DataFrame:
     return games.selectExpr("*", f"{' OR '.join(_MISSING)} AS skipped")
 
 
-def skipped_games(judged: DataFrame) -> DataFrame:
-    """Those of `judge_bundle_games` that a load passes over, and what each of them lacks."""
-    return judged.where("skipped").select("record_id", "bundle_id", *_MISSING)
+def skipped_games(checked: DataFrame) -> DataFrame:
+    """Those of `check_bundle_games` that a load passes over, and what each of them lacks."""
+    return checked.where("skipped").select("record_id", "bundle_id", *_MISSING)
 
 
-def bundle_outcomes(bundles: Bundles, judged: DataFrame) -> DataFrame:
+def bundle_outcomes(bundles: Bundles, checked: DataFrame) -> DataFrame:
     """Each bundle's `status`, the `faults` that roll it back, and its games read and skipped.
 
     A skipped game is never stored, so only its year, which is needed to look it up, has to be sound.
     """
     rules = {rule: F.expr(rule if rule == "bad_year" else f"{rule} AND NOT skipped") for rule in RECORD_RULES}
-    mentions = judged.select("bundle_id", "skipped")
+    mentions = checked.select("bundle_id", "skipped")
     for rows in (
-        count_violations(bundles, judged, rules).select("bundle_id", "rule"),
+        count_violations(bundles, checked, rules).select("bundle_id", "rule"),
         bundles.teams.select("bundle_id"),
         bundles.seasons.select("bundle_id"),
     ):
@@ -58,7 +58,7 @@ def bundle_outcomes(bundles: Bundles, judged: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame) -> DataFrame:
     """Parse records that stand alone, without bundle lists, and add the `reason` if one cannot be stored.
 
     A record that has a reason also keeps its original text in `record`.
@@ -72,8 +72,8 @@ def judge_records(records: DataFrame) -> DataFrame:
         "null_name": F.expr("home_team IS NULL OR away_team IS NULL"),
         **{rule: F.col(rule) for rule in RECORD_RULES if rule != "bad_year"},
     }
-    judged = parse_records(prepared).withColumn("reason", first_label(reasons))
-    return judged.withColumn("record", F.expr("if(reason IS NULL, NULL, record)")).drop(*RECORD_RULES)
+    checked = parse_records(prepared).withColumn("reason", first_label(reasons))
+    return checked.withColumn("record", F.expr("if(reason IS NULL, NULL, record)")).drop(*RECORD_RULES)
 
 
 def new_teams(offered: DataFrame, teams: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from gridledger.sources.bundles import read_bundles
 from gridledger.sources.scratch import materialize, materialize_measured, scratch_scope
 from gridledger.sources.store import Store
 
-# The version of the store that an unfinished load judges its bundles against.
+# The version of the store that an unfinished load checks its bundles against.
 _BASELINE_MARK = "load_baseline"
 
 
 @dataclass(frozen=True)
-class _JudgedBundles:
+class _CheckedBundles:
     """Bundles whose fate is settled, ready to be written."""
 
     bundles: Bundles
@@ -30,8 +30,8 @@ class _JudgedBundles:
     outcomes: DataFrame
 
     @classmethod
-    def against(cls, bundles: Bundles, star: Star) -> "_JudgedBundles":
-        games = materialize(loading.judge_bundle_games(bundles, star))
+    def against(cls, bundles: Bundles, star: Star) -> "_CheckedBundles":
+        games = materialize(loading.check_bundle_games(bundles, star))
         return cls(bundles, games, materialize(loading.bundle_outcomes(bundles, games)))
 
     def add_dimensions(self, store: Store) -> None:
@@ -62,9 +62,9 @@ def load_bundles(bundles: Bundles, store_folder: str) -> None:
     not resolve to `skipped_games`. Games have no natural key, so loading a bundle again repeats them.
     """
     store = Store.open_or_create(bundles.games.sparkSession, store_folder)
-    judged = _JudgedBundles.against(bundles, store.star())
-    judged.add_dimensions(store)
-    judged.add_games(store)
+    checked = _CheckedBundles.against(bundles, store.star())
+    checked.add_dimensions(store)
+    checked.add_games(store)
     store.commit()
 
 
@@ -83,17 +83,17 @@ def load_in_waves(bundles: Bundles, store_folder: str, waves: int) -> Iterator[s
 
     Bundles are split into `waves` by id, so that a stop costs at most one wave's work. A wave commits
     its teams and seasons first, which is harmless to repeat, and then its games together with its
-    entries in `load_log`. All runs judge against the store as it was before the first of them, so
+    entries in `load_log`. All runs check against the store as it was before the first of them, so
     that a name added by one bundle never rescues a game of another.
     """
     store = Store.open_or_create(bundles.games.sparkSession, store_folder)
     baseline = Store(store.spark, store_folder, store.marks.setdefault(_BASELINE_MARK, store.version))
-    judged = _JudgedBundles.against(_not_logged(bundles, store), baseline.star())
+    checked = _CheckedBundles.against(_not_logged(bundles, store), baseline.star())
     scheduled, found = materialize_measured(
-        split_by_range(judged.outcomes, "bundle_id", waves, "wave"), waves="sort_array(collect_set(wave))"
+        split_by_range(checked.outcomes, "bundle_id", waves, "wave"), waves="sort_array(collect_set(wave))"
     )
     for number in found["waves"]:
-        wave = replace(judged, outcomes=scheduled.where(F.col("wave") == number).drop("wave"))
+        wave = replace(checked, outcomes=scheduled.where(F.col("wave") == number).drop("wave"))
         wave.add_dimensions(store)
         store.commit()
         yield f"teams and seasons of wave {number}"
@@ -124,12 +124,12 @@ def add_records(store: Store, records: DataFrame) -> None:
 
     A record that cannot be stored goes to `quarantined_records` with its reason.
     """
-    judged = materialize(loading.judge_records(records))
-    accepted = judged.where("reason IS NULL")
+    checked = materialize(loading.check_records(records))
+    accepted = checked.where("reason IS NULL")
     store.append(
         teams=loading.new_teams(team_names(accepted), store.read("teams")),
         seasons=loading.new_seasons(accepted, store.read("seasons")),
-        quarantined_records=judged.where("reason IS NOT NULL").select(*loading.LOAD_ORDER, "reason", "record.*"),
+        quarantined_records=checked.where("reason IS NOT NULL").select(*loading.LOAD_ORDER, "reason", "record.*"),
     )
     _add_games(store, accepted)
 
@@ -137,18 +137,18 @@ def add_records(store: Store, records: DataFrame) -> None:
 def upsert_teams(listed: DataFrame, store_folder: str) -> None:
     """Add the listed names that the store lacks. This run's null names go to `rejected_teams`."""
     store = Store.open_or_create(listed.sparkSession, store_folder)
-    judged = listed.withColumn("reason", first_label(team_list_rules()))
-    store.append(teams=loading.new_teams(judged.where("reason IS NULL"), store.read("teams")))
-    store.replace(rejected_teams=judged.where("reason IS NOT NULL"))
+    checked = listed.withColumn("reason", first_label(team_list_rules()))
+    store.append(teams=loading.new_teams(checked.where("reason IS NULL"), store.read("teams")))
+    store.replace(rejected_teams=checked.where("reason IS NOT NULL"))
     store.commit()
 
 
 def upsert_seasons(listed: DataFrame, store_folder: str) -> None:
     """Add the listed seasons that the store lacks. This run's malformed rows go to `rejected_seasons`."""
     store = Store.open_or_create(listed.sparkSession, store_folder)
-    judged = listed.withColumn("reason", first_label(season_list_rules()))
-    store.append(seasons=loading.new_seasons(parse_seasons(judged.where("reason IS NULL")), store.read("seasons")))
-    store.replace(rejected_seasons=judged.where("reason IS NOT NULL"))
+    checked = listed.withColumn("reason", first_label(season_list_rules()))
+    store.append(seasons=loading.new_seasons(parse_seasons(checked.where("reason IS NULL")), store.read("seasons")))
+    store.replace(rejected_seasons=checked.where("reason IS NOT NULL"))
     store.commit()
 
 

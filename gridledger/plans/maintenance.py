@@ -18,10 +18,10 @@ def merge_staged_games(staged: DataFrame, store_folder: str) -> None:
     """
     store = Store(staged.sparkSession, store_folder)
     star = store.star()
-    judged = materialize(corrections.judge_staged(staged, star))
+    checked = materialize(corrections.check_staged(staged, star))
     store.replace(
-        game_changes=corrections.game_changes(judged.where("size(violations) = 0"), star.games),
-        quarantined_edits=judged.where("size(violations) > 0"),
+        game_changes=corrections.game_changes(checked.where("size(violations) = 0"), star.games),
+        quarantined_edits=checked.where("size(violations) > 0"),
     )
     changes = store.read("game_changes")
     if not changes.isEmpty():

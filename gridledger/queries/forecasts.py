@@ -17,13 +17,13 @@ from gridledger.sources.tables import Tables
 def predict_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the home side wins each recent game, learned from the seasons before 2020."""
     tables = Tables(spark, data_dir)
-    return training.train_home_win(tables.star(), tables.read("team_aliases"), new_folder(spark, "home-win-model"))
+    return training.train_home_win(tables.star(), tables.aliases(), new_folder(spark, "home-win-model"))
 
 
 def predict_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points expected of each side of each recent game, learned from the seasons before 2020."""
     tables = Tables(spark, data_dir)
-    return training.train_scores(tables.star(), tables.read("team_aliases"), new_folder(spark, "scores-model"))
+    return training.train_scores(tables.star(), tables.aliases(), new_folder(spark, "scores-model"))
 
 
 def forecast_scoreline_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def forecast_scoreline_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_franchise_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Franchise seasons grouped into five kinds by winning, scoring and conceding."""
     tables = Tables(spark, data_dir)
-    return cluster_seasons(franchise_games(tables.star(), tables.read("team_aliases")))
+    return cluster_seasons(franchise_games(tables.star(), tables.aliases()))
 
 
 def live_new_scoreline_chance(spark: SparkSession, data_dir: str) -> DataFrame:

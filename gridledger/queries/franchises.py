@@ -71,7 +71,7 @@ def super_bowl_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _star_and_aliases(spark: SparkSession, data_dir: str) -> tuple[Star, DataFrame]:
     tables = Tables(spark, data_dir)
-    return tables.star(), tables.read("team_aliases")
+    return tables.star(), tables.aliases()
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def bundle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_bundle_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundle games that a load would pass over because a team or season does not resolve."""
     tables = Tables(spark, data_dir)
-    return loading.skipped_games(loading.judge_bundle_games(tables.bundles(), tables.star()))
+    return loading.skipped_games(loading.check_bundle_games(tables.bundles(), tables.star()))
 
 
 def new_games_in_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +64,19 @@ def double_loaded_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_game_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored games that pass the constraints but distort scoreline or franchise figures."""
     tables = Tables(spark, data_dir)
-    return audit.game_findings(franchise_games(tables.star(), tables.read("team_aliases")))
+    return audit.game_findings(franchise_games(tables.star(), tables.aliases()))
 
 
 def flag_implausible_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored results ranked by the chance that they are typing errors, with likely corrections."""
     tables = Tables(spark, data_dir)
-    return rank_typos(tables.star(), tables.read("team_aliases"))
+    return rank_typos(tables.star(), tables.aliases())
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team names that differ only in case, punctuation, spacing or accents."""
     tables = Tables(spark, data_dir)
-    return spellings.name_variants(tables.read("teams"), tables.read("team_aliases"))
+    return spellings.name_variants(tables.read("teams"), tables.aliases())
 
 
 def near_duplicate_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,10 @@ def near_duplicate_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current name after any number of renames, and the loops in the alias list."""
     tables = Tables(spark, data_dir)
-    return resolve_chains(tables.read("teams"), tables.read("team_aliases"))
+    return resolve_chains(tables.read("teams"), tables.aliases())
 
 
 def suggest_missing_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames and misspellings that the alias list lacks, with the evidence for each."""
     tables = Tables(spark, data_dir)
-    return suggest_aliases(tables.star(), tables.read("team_aliases"))
+    return suggest_aliases(tables.star(), tables.aliases())

@@ -15,22 +15,22 @@ def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """An all-time ranking of franchises in which beating strong opponents counts for more."""
     tables = Tables(spark, data_dir)
-    return win_rank.win_graph_rank(tables.read("games"), tables.read("teams"), tables.read("team_aliases"))
+    return win_rank.win_graph_rank(tables.read("games"), tables.read("teams"), tables.aliases())
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every franchise's season rated by its point margins, corrected for its opponents."""
     tables = Tables(spark, data_dir)
-    return margins.adjusted_ratings(tables.star(), tables.read("team_aliases"))
+    return margins.adjusted_ratings(tables.star(), tables.aliases())
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every franchise's Elo rating through history, updated once per season."""
     tables = Tables(spark, data_dir)
-    return elo.elo_ratings(tables.star(), tables.read("team_aliases"))
+    return elo.elo_ratings(tables.star(), tables.aliases())
 
 
 def win_chain_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of wins from each season's top franchise to every other."""
     tables = Tables(spark, data_dir)
-    return win_chains.win_chain_distances(tables.star(), tables.read("team_aliases"))
+    return win_chains.win_chain_distances(tables.star(), tables.aliases())

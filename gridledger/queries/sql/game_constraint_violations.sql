@@ -3,7 +3,7 @@ WITH cells AS (
            unnest([game_id::TEXT, season_id::TEXT, home_team_id::TEXT, away_team_id::TEXT, round_name]) AS bad_value
     FROM staged_games
 ),
-judged AS (
+checked AS (
     SELECT stage_id,
            CASE WHEN bad_value IS NULL THEN 'not_null'
                 WHEN column_name = 'game_id' AND count(*) OVER (PARTITION BY column_name, bad_value) > 1 THEN 'unique'
@@ -16,4 +16,4 @@ judged AS (
            column_name, bad_value
     FROM cells
 )
-SELECT * FROM judged WHERE rule IS NOT NULL
+SELECT * FROM checked WHERE rule IS NOT NULL

@@ -1,4 +1,4 @@
-WITH $judged_bundles,
+WITH $checked_bundles,
 bundles AS (SELECT bundle_id FROM bundle_games UNION SELECT bundle_id FROM bundle_teams
             UNION SELECT bundle_id FROM bundle_seasons),
 outcomes AS (

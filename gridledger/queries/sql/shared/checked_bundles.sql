@@ -1,5 +1,5 @@
 $typed_bundles,
-judged_games AS (
+checked_games AS (
     SELECT *,
            NOT EXISTS (FROM seasons s WHERE s.season_year = g.year AND s.season_type = g.season_type)
            AND NOT EXISTS (FROM typed_seasons s WHERE s.bundle_id = g.bundle_id AND s.year = g.year
@@ -10,7 +10,7 @@ judged_games AS (
            AND NOT EXISTS (FROM bundle_teams t WHERE t.bundle_id = g.bundle_id AND team_name = away_team) AS away_missing
     FROM typed_games g
 ),
-resolved_games AS (SELECT * FROM judged_games WHERE NOT (season_missing OR home_missing OR away_missing)),
+resolved_games AS (SELECT * FROM checked_games WHERE NOT (season_missing OR home_missing OR away_missing)),
 failed_bundles AS (
     SELECT bundle_id FROM bundle_teams WHERE team_name IS NULL
     UNION SELECT bundle_id FROM typed_seasons WHERE year IS NULL OR bad_type

@@ -52,7 +52,7 @@ def stream_new_scoreline_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every franchise's record from live finals, with corrected results taken back."""
-    aliases = Tables(spark, data_dir).read("team_aliases")
+    aliases = Tables(spark, data_dir).aliases()
     return _final_table(live.STANDINGS, _polls(spark, data_dir), "poll_id", live.keep_standings, aliases)
 
 

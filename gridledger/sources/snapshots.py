@@ -17,6 +17,11 @@ from gridledger.session import concurrently
 from gridledger.sources.files import Location
 
 
+def read_parts(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:
+    """Read Parquet locations as one table, which is empty if there are none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
+
 class Snapshot:
     """One version of the tables under `root`, the newest by default, plus changes not yet committed.
 
@@ -48,7 +53,7 @@ class Snapshot:
         if not self.has(table):
             raise LookupError(f"{self.root} has no table named {table}")
         schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.parts(table)[first_part:])
+        return read_parts(self.spark, schema, self.parts(table)[first_part:])
 
     def declare(self, table: str, schema: str, *paths: str) -> None:
         """Define a table as the given Parquet locations, which are read in place, or as empty."""

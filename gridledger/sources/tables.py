@@ -4,10 +4,18 @@ The folder may also be a store. Its games, teams and seasons then come from its
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger import schemas
-from gridledger.domain import Bundles, Star
-from gridledger.sources.snapshots import Snapshot
+from gridledger.domain import DEFAULT_ALIASES, Bundles, Star
+from gridledger.sources.files import Location
+from gridledger.sources.snapshots import Snapshot, read_parts
+
+
+def default_aliases(spark: SparkSession) -> DataFrame:
+    """`DEFAULT_ALIASES` as a table. Built from literals, so that Spark knows how small it is."""
+    renames = F.map_from_arrays(F.lit(list(DEFAULT_ALIASES)), F.lit(list(DEFAULT_ALIASES.values())))
+    return spark.range(1).select(F.explode(renames).alias("old_name", "new_name"))
 
 
 class Tables:
@@ -22,10 +30,15 @@ class Tables:
         return self._stored.parts(table) if self._stored.has(table) else [f"{self.folder}/{table}.parquet"]
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(*self.paths(table))
+        return read_parts(self.spark, schemas.BY_TABLE[table], self.paths(table))
 
     def star(self) -> Star:
         return Star(self.read("games"), self.read("teams"), self.read("seasons"))
 
+    def aliases(self) -> DataFrame:
+        """The folder's own `team_aliases`, or the default ones if it has none."""
+        present = all(Location(self.spark, path).exists() for path in self.paths("team_aliases"))
+        return self.read("team_aliases") if present else default_aliases(self.spark)
+
     def bundles(self) -> Bundles:
         return Bundles(self.read("bundle_games"), self.read("bundle_teams"), self.read("bundle_seasons"))

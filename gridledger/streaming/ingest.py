@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.domain import RECORD_VALUES
-from gridledger.operators.extract import judge_events
+from gridledger.operators.extract import classify_events
 from gridledger.operators.feed import FEED_ORDER, flatten_feed, rejected_documents
 from gridledger.plans.load import add_records
 from gridledger.sources.store import Store
@@ -23,7 +23,7 @@ def extract_records(scoreboards: DataFrame, folder: str) -> DataStreamWriter:
     Failed and unreadable responses are set aside under their own `state`. Sharing one file sink lets
     both come from a single parse and a single commit.
     """
-    kept = judge_events(flatten_feed(scoreboards), years=None).where("reason IS NULL OR state <> 'usable'")
+    kept = classify_events(flatten_feed(scoreboards), years=None).where("reason IS NULL OR state <> 'usable'")
     return (
         kept.select(*FEED_ORDER, "http_status", "state", *RECORD_VALUES)
         .hint("rebalance", "season_year")

@@ -32,6 +32,7 @@ def test_from_saved_documents_to_answers(run, tmp_path):
     run("verify @store")
     assert "2022: San Diego Chargers 20 - 17 Bees" in run("find @store 20 17")
     assert "|Los Angeles Chargers|1 " in run("franchise @store --name", "Los Angeles Chargers")
+    assert "|Los Angeles Chargers|" in run("query franchise_season_series @store")
     run("summarize @store")
     assert run("screen @bundle @store").count("true") == 2
     run("rebuild @landing @bundle @store")
@@ -43,6 +44,12 @@ def test_from_saved_documents_to_answers(run, tmp_path):
     assert json.loads(report.read_text())["Playoffs"]["Super Bowl"] == ["Auks 31 - 17 Bees"]
 
 
+@pytest.mark.parametrize("line", ["find @store 3 -1", "extract @in @out --seasons 2024-2020", "query none @store"])
+def test_bad_arguments_are_refused(run, line):
+    with pytest.raises(SystemExit):
+        run(line)
+
+
 def test_maintaining_and_moving_a_store(spark, run, make_tables, tmp_path):
     tables = make_tables(
         games=[game(1), game(2, away=3)],

@@ -1,4 +1,4 @@
-"""The models, judged on data that they have not seen."""
+"""The models, measured on data that they have not seen."""
 
 import json
 from dataclasses import replace

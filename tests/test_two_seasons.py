@@ -9,14 +9,13 @@ from pathlib import Path
 import pytest
 
 from gridledger.operators import franchises, scorelines
-from gridledger.operators.enrich import default_aliases
 from gridledger.operators.extract import game_records
 from gridledger.operators.feed import flatten_feed
 from gridledger.plans import load, maintenance
 from gridledger.plans.rebuild import rebuild_store
 from gridledger.plans.reports import write_season_reports
 from gridledger.sources.store import Store
-from gridledger.sources.tables import Tables
+from gridledger.sources.tables import Tables, default_aliases
 from tests.rows import POST, REGULAR, event, response, values, write_tables
 
 YEARS = [2008, 2009]
