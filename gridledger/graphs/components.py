@@ -1,4 +1,4 @@
-"""Groups of teams that are connected by games."""
+"""Connected components, and with them the groups of teams that are connected by games."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,30 +8,36 @@ from gridledger.sources.scratch import LoopState, materialize
 
 
 def schedule_components(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every team with the smallest id and the size of its connected group.
+    """Every team with the smallest id and the size of its connected group."""
+    links = games.selectExpr("home_team_id AS a", "away_team_id AS b")
+    roots = materialize(with_roots(teams.select("team_id"), "team_id", links))
+    groups = roots.groupBy("root").agg(F.min("team_id").alias("group_id"), F.count("*").alias("group_size"))
+    return attach(roots, groups, ["root"]).drop("root")
+
+
+def with_roots(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add `root`: one node that stands for all nodes connected to `node` by the undirected `links` (a, b).
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node points at the member
     of its neighbourhood with the lowest hash and merges into what that one points at. Links inside a
     merged node vanish. The graph shrinks by a constant factor per pass whatever its diameter, so even
     a long path takes few passes.
     """
-    links = LoopState(games.selectExpr("home_team_id AS a", "away_team_id AS b"))
-    links.advance(_distinct_links(links.rows))
+    remaining = LoopState(links)
     merges = []
-    while not links.rows.isEmpty():
-        targets = _merge_targets(links.rows, seed=len(merges))
+    while remaining.advance(_distinct_links(links), links="count(*)")["links"]:
+        targets = _merge_targets(remaining.rows, seed=len(merges))
         merges.append(materialize(_follow(targets, "target", targets)))
-        links.advance(_distinct_links(_follow(_follow(links.rows, "a", merges[-1]), "b", merges[-1])))
+        links = _follow(_follow(remaining.rows, "a", merges[-1]), "b", merges[-1])
 
+    rows = rows.withColumn("root", F.col(node))
+    if not merges:
+        return rows
     # Composing from the last and smallest merge backwards keeps all but the final joins small.
-    roots = teams.selectExpr("team_id", "team_id AS root")
-    if merges:
-        composed = merges.pop()
-        for earlier in reversed(merges):
-            composed = _follow(earlier, "target", composed)
-        roots = materialize(_follow(roots, "root", composed))
-    groups = roots.groupBy("root").agg(F.min("team_id").alias("group_id"), F.count("*").alias("group_size"))
-    return attach(roots, groups, ["root"]).drop("root")
+    composed = merges.pop()
+    for earlier in reversed(merges):
+        composed = _follow(earlier, "target", composed)
+    return _follow(rows, "root", composed)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
