@@ -2,8 +2,8 @@
 
 A sentence is toxic with a logistic chance that depends on its cues: words and word stems. A document is
 toxic if any sentence is (noisy-or), so one insult is not diluted by a long text, and the fitted model
-can point at the sentences to blame although none was ever labelled. The small chance that a sentence has
-without any cue absorbs unexplained labels in the fit. Scores leave it out, or length alone would convict.
+can point at the sentences to blame although none was ever labelled. Scores leave out the small chance that
+a sentence has without any cue, or length alone would convict.
 
 Only the text enters a score, and all of it does. A null or wordless text scores 0. Every row, repeated
 or not and whatever its other columns hold, is scored by itself.
@@ -27,7 +27,9 @@ _STEM_LENGTHS = range(3, 8)
 # A cue must be in this many toxic documents, and this many times as frequent among them as among clean ones.
 _MIN_SUPPORT, _MIN_LIFT = 2, 3
 _FILTER_BITS = 20
-_PRIOR_BIAS, _BIAS_PENALTY, _CUE_PENALTY = -8.0, 0.5, 0.3
+_PRIOR_BIAS, _BIAS_PENALTY, _CUE_PENALTY = -8.0, 0.5, 20.0
+# The chance that a document is labelled toxic although no sentence of it is.
+_LABEL_NOISE = 0.03
 _STEPS, _STEP_SIZE = 600, 0.2
 
 
@@ -98,8 +100,8 @@ def fit_toxicity(
     labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     with scratch_scope():
         examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        cues = _select_cues(examples, max_cues)
-        weights, bias = _fit_noisy_or(_bags(examples, cues, max_cue_hits), len(cues.hashes))
+        cues, evidence = _select_cues(examples, max_cues)
+        weights, bias = _fit_noisy_or(_bags(examples, cues, max_cue_hits), _CUE_PENALTY / evidence**2)
     return ToxicityModel(_Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)
 
 
@@ -141,8 +143,8 @@ def _assess(text: Column, model: ToxicityModel, sentence_threshold: float) -> Co
     return toxicity(text)
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> _Cues:
-    """The words and stems whose presence says most for a toxic label."""
+def _select_cues(examples: DataFrame, max_cues: int) -> tuple[_Cues, np.ndarray]:
+    """The words and stems whose presence says most for a toxic label, and how much evidence there is for each."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
@@ -161,10 +163,13 @@ def _select_cues(examples: DataFrame, max_cues: int) -> _Cues:
         counts.groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= _MIN_SUPPORT) & (lift >= _MIN_LIFT))
-        .orderBy((F.col("toxic") * F.log(lift)).desc(), "feature")
+        .withColumn("evidence", F.col("toxic") * F.log(lift))
+        .orderBy(F.desc("evidence"), "feature")
         .limit(max_cues)
+        .toArrow()
+        .sort_by("feature")
     )
-    return _Cues(np.array(sorted(row.feature for row in best.collect()), np.int64))
+    return _Cues(best["feature"].to_numpy()), best["evidence"].to_numpy()
 
 
 def _bags(examples: DataFrame, cues: _Cues, max_cue_hits: int) -> pa.Table:
@@ -187,9 +192,9 @@ def _bags(examples: DataFrame, cues: _Cues, max_cue_hits: int) -> pa.Table:
     return counted.where(f"hits_so_far <= {max_cue_hits} AND bag.sentences > 0").select("toxic", "bag.*").toArrow()
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and the bias that best explain the labels, by Adam with an L1 penalty."""
-    toxic = bags["toxic"].to_numpy()
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative cue weights and the bias that best explain the labels, by Adam with an L1 penalty per cue."""
+    toxic, cue_count = bags["toxic"].to_numpy(), len(penalties)
     if not toxic.any():
         return np.zeros(cue_count), -np.inf
     hit_bag = pc.list_parent_indices(bags["hit_cue"]).to_numpy()
@@ -204,11 +209,11 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         hazard = np.logaddexp(0, parameters[-1] + np.bincount(hit_sentence, parameters[hit_cue], len(bag_of)))
-        total = np.bincount(bag_of, copies * hazard)
+        total = np.bincount(bag_of, copies * hazard) + _LABEL_NOISE
         by_hazard = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
         by_logit = -np.expm1(-hazard) * copies * by_hazard[bag_of]
         by_bias = by_logit.sum() + _BIAS_PENALTY * (parameters[-1] - _PRIOR_BIAS)
-        gradient = np.append(np.bincount(hit_cue, by_logit[hit_sentence], cue_count) + _CUE_PENALTY, by_bias)
+        gradient = np.append(np.bincount(hit_cue, by_logit[hit_sentence], cue_count) + penalties, by_bias)
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
