@@ -27,7 +27,7 @@ UNKNOWN = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][\w.-]+|\.(txt|md|rst|lesser))?\z"
 _RESERVATION = "all rights reserved"
 # A text has a notice if it holds one of the first words. The notice is then its sentences with any of them all.
-_NOTICE_WORDS = ("licen", _RESERVATION, "warrant", "permission", "public domain", "gpl", "cc by")
+_NOTICE_WORDS = ("licen", _RESERVATION, "warrant", "permission", "public domain", "unencumbered", "gpl", "cc by")
 _LEGAL_WORDS = (*_NOTICE_WORDS, "software", "distribut", "condition", "commons", "implied", "endorse", "any purpose")
 # Words that say nothing about which licence is meant.
 _FILLERS = r"\b(a|an|the|this|is|are|work|file|code|project|content|licensed|released|available|under)\b"
