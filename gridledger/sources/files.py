@@ -24,6 +24,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def matches(self) -> list[str]:
+        """The paths that this one stands for as a glob pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -6,15 +6,18 @@ also gives Spark the true size of the result, so later joins broadcast it only i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import Any
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.sources.files import TemporaryFolder
 
+P = ParamSpec("P")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -25,10 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder when all of Spark is one process. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="gridledger-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -49,9 +57,21 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once, now, and return a scan of the written result."""
-    return _write(rows, partition_by)[0]
+def leaving_only_the_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job write its result, and remove all tables that it materialized on the way there."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope():
+            return callers_scope.run(materialize, job(*arguments, **options))
+
+    return run
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, now, and return a scan of the written result, in the session `reader` if given."""
+    return _write(rows, partition_by, reader)[0]
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -83,11 +103,13 @@ def _measure(rows: DataFrame, measures: dict[str, str]) -> dict[str, Any]:
     return dict(zip(measures, row))
 
 
-def _write(rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, TemporaryFolder]:
+def _write(
+    rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+) -> tuple[DataFrame, TemporaryFolder]:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     rows.write.parquet(folder.path, partitionBy=partition_by)
     folder.remove_on_exit()
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
+    return (reader or spark).read.schema(rows.schema).parquet(folder.path), folder

@@ -2,6 +2,6 @@
 
 Each job takes a streaming DataFrame and an output folder, and returns a writer that lacks only its
 trigger. No job sets a watermark: polls and corrections come days late, and results must not depend
-on arrival order or on where batches are cut. State therefore grows with the keys seen, so run the
-jobs on the RocksDB state store, as `session.build_session` does.
+on arrival order or on where batches are cut. State therefore grows with the keys seen, so the jobs
+keep it on disk, in RocksDB, unless the session names another store.
 """
