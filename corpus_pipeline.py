@@ -13,7 +13,7 @@ from gridledger.llm import contamination, packing, secrets, simhash, toxicity
 from gridledger.llm.frames import read_table, spare_name
 from gridledger.llm.queries import toxicity_model
 from gridledger.llm.tokens import Vocabulary
-from gridledger.sources.scratch import LoopState
+from gridledger.sources.scratch import leaving_only_the_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    corpus = LoopState(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        corpus.advance(stage(spark, corpus.rows, sf_dir))
-    return corpus.rows
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, read again, and removed once the next is written.
+    """
+
+    @leaving_only_the_result
+    def after(count: int) -> DataFrame:
+        docs = after(count - 1) if count > 1 else read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return stage(spark, docs, sf_dir)
+
+    return after(len(STAGES))
