@@ -6,11 +6,11 @@ that holds a large share of all games. Here rows are cut into slices of similar
 slice carries the running values across each cut.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import attach
@@ -106,7 +106,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **valu
 
     `order` must be unique within a key. Without `keys`, values run over the whole table.
     """
-    slices = _cut_into_slices(rows, [*keys, *order])
+    slices = _cut_into_slices(rows, [*keys, *order], F.desc, "_rows_after")
     group = [*keys, "_slice"]
     by_key = f"PARTITION BY {', '.join(keys)} " if keys else ""
     across = f"{by_key}ORDER BY _slice"
@@ -135,35 +135,31 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **valu
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, by the unique `order`."""
-    slices = _cut_into_slices(rows, order)
-    slice_ends = slices.groupBy("_slice").count().selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) AS _end")
-    return slices.join(F.broadcast(slice_ends), "_slice").selectExpr(*rows.columns, f"_end - _rows_after AS {name}")
+    slices = _cut_into_slices(rows, order, F.asc, "_rows_before")
+    sizes = slices.groupBy("_slice").count()
+    starts = sizes.selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) - count AS _start")
+    return slices.join(F.broadcast(starts), "_slice").selectExpr(*rows.columns, f"_start + _rows_before + 1 AS {name}")
 
 
 def assign_ids(rows: DataFrame, name: str, order: Sequence[str], above: DataFrame | None = None) -> DataFrame:
-    """Add positive ids that rise with the unique `order` and exceed column `name` of `above`.
-
-    Ids jump from one partition to the next, which spares a counting pass. They are fixed only once
-    the result is written, so write it before using them twice.
-    """
+    """Add positive ids in the unique `order`, which continue from column `name` of `above` without gaps."""
     highest = F.lit(0) if above is None else above.selectExpr(f"greatest(max({name}), 0)").scalar()
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumn(name, highest + F.expr("monotonically_increasing_id() + 1"))
+    return number_rows(rows, order, name).withColumn(name, F.col(name) + highest)
 
 
 def split_by_range(rows: DataFrame, column: str, parts: int, name: str) -> DataFrame:
     """Add a number from 0 to `parts` - 1 that cuts the range of an id column into equal stretches."""
     bounds = rows.selectExpr(f"struct(double(min({column})) AS low, double(max({column})) AS high)").scalar()
-    share = (F.col(column) - bounds["low"]) / (bounds["high"] - bounds["low"] + 1)
+    share = (F.col(column).cast("double") - bounds["low"]) / (bounds["high"] - bounds["low"] + 1)
     return rows.withColumn(name, F.least((share * parts).cast("int"), F.lit(parts - 1)))
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `_slice`, one per shuffle partition, and `_rows_after`, the number of later rows in the slice.
+def _cut_into_slices(
+    rows: DataFrame, order: Sequence[str], direction: Callable[[str], Column], place: str
+) -> DataFrame:
+    """Add `_slice`, one per shuffle partition, and each row's `place` from 0 when its slice is sorted in `direction`.
 
     The cuts come from a sample, so the result is written to make every reader see the same ones.
     """
-    backwards = rows.repartitionByRange(*order).sortWithinPartitions(*(F.desc(column) for column in order))
-    return materialize(
-        backwards.selectExpr("*", "spark_partition_id() AS _slice", f"{_PLACE_IN_PARTITION} AS _rows_after")
-    )
+    slices = rows.repartitionByRange(*order).sortWithinPartitions(*map(direction, order))
+    return materialize(slices.selectExpr("*", "spark_partition_id() AS _slice", f"{_PLACE_IN_PARTITION} AS {place}"))

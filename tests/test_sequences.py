@@ -33,12 +33,10 @@ def test_numbers_have_no_gaps(spark):
 
 
 @pytest.mark.parametrize("stored, floor", [([], 0), ([-5], 0), ([3, 70], 70)])
-def test_ids_rise_above_the_stored_ones(spark, stored, floor):
+def test_ids_continue_from_the_stored_ones_without_gaps(spark, stored, floor):
     above = spark.createDataFrame([(number,) for number in stored], "number bigint")
     numbered = assign_ids(spark.range(300).selectExpr("-id AS key"), "number", ["key"], above)
-    ids = [number for _, number in values(numbered)]
-    assert ids == sorted(set(ids))
-    assert (len(ids), ids[0]) == (300, floor + 1)
+    assert [number for _, number in values(numbered)] == list(range(floor + 1, floor + 301))
 
 
 def test_split_by_range_covers_the_widest_ids(spark):
