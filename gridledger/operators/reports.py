@@ -1,13 +1,8 @@
-"""Season reports: result lines in feed order, filed by regular-season week and by playoff round.
-
-A report is a document with two sections, each an ordered map from bucket to lines. A document is
-assembled in one task, so it holds at most `LINES_PER_PAGE` lines. A larger season continues on
-further pages of the same shape, and nothing is left out.
-"""
+"""Season reports: result lines in feed order, filed by regular-season week and by playoff round."""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import EXTRACTED_SEASONS, PLAYOFF_SECTION, POST_SEASON, POST_SEASON_ROUNDS, REGULAR_SECTION
@@ -17,10 +12,6 @@ from gridledger.functions.rounds import post_season_round, post_season_round_no
 from gridledger.functions.seasons import matchday
 from gridledger.operators.extract import season_events
 from gridledger.operators.feed import FEED_ORDER, landed_seasons
-from gridledger.operators.sequences import Total, look_back
-from gridledger.session import shuffle_partitions
-
-LINES_PER_PAGE = 100_000
 
 
 def filed_lines(feed: DataFrame, years: Collection[int], *, era_aware: bool) -> DataFrame:
@@ -52,80 +43,20 @@ def filed_lines(feed: DataFrame, years: Collection[int], *, era_aware: bool) ->
     )
 
 
-def report_pages(
-    feed: DataFrame, years: Collection[int], *, era_aware: bool = False, lines_per_page: int = LINES_PER_PAGE
-) -> DataFrame:
-    """The reports of those of `years` that have landed: one row per season and page, from page 0.
-
-    By default week 4 is filed as the Super Bowl and week 5 as the Pro Bowl in every era.
-    """
-    lines = filed_lines(feed, years, era_aware=era_aware).drop("season_type", "week_number")
-    counted = look_back(lines, ["season_year"], ["matchday", *FEED_ORDER], lines_before=Total("int(line IS NOT NULL)"))
-    buckets = (
-        counted.selectExpr("*", f"lines_before DIV {lines_per_page} AS page")
-        .repartition(shuffle_partitions(feed.sparkSession), "season_year", "page")
-        .groupBy("season_year", "page", "section", "matchday", "bucket")
-        .agg(_lines_in_feed_order().alias("lines"))
-    )
-
-    def section_map(title: str) -> Column:
-        entries = f"collect_list(struct(matchday, struct(bucket, lines) AS entry)) FILTER (WHERE section = '{title}')"
-        return F.expr(f"map_from_entries(sort_array({entries}).entry)").alias(title)
-
-    return buckets.groupBy("season_year", "page").agg(section_map(REGULAR_SECTION), section_map(PLAYOFF_SECTION))
-
-
-def numbered_lines(pages: DataFrame) -> DataFrame:
-    """Take reports apart into one row per line. An empty bucket gives one row with `line_no` 0."""
-    pieces = pages.selectExpr(
-        "season_year",
-        "page",
-        f"""stack(2, '{REGULAR_SECTION}', `{REGULAR_SECTION}`,
-                     '{PLAYOFF_SECTION}', `{PLAYOFF_SECTION}`) AS (section, buckets)""",
-    ).selectExpr("season_year", "page", "section", "posexplode(buckets) AS (place, bucket, lines)")
-    piece = ["season_year", "page", "section", "bucket"]
-    bucket = "PARTITION BY season_year, section, bucket"
-    # The windows see only the size of each piece; the lines themselves stay spread over the pages.
-    numbers = (
-        pieces.selectExpr(*piece, "place", "size(lines) AS size")
-        .selectExpr(
-            *piece,
-            f"sum(size) OVER ({bucket} ORDER BY page) - size AS lines_before",
-            f"sum(size) OVER ({bucket}) = 0 AS is_empty",
-            f"min(struct(page, place)) OVER ({bucket}) AS start",
-        )
-        .selectExpr("*", "dense_rank() OVER (PARTITION BY season_year, section ORDER BY start) AS bucket_no")
-    )
-    return (
-        pieces.join(numbers, piece)
-        .selectExpr("*", "posexplode_outer(lines) AS (index, line)")
-        .where("line IS NOT NULL OR is_empty")
-        .selectExpr(
-            "season_year", "section", "bucket", "bucket_no", "nvl(lines_before + index + 1, 0) AS line_no", "line"
-        )
-    )
-
-
-def line_counts(pages: DataFrame) -> DataFrame:
+def line_counts(lines: DataFrame) -> DataFrame:
     """The number of lines in each section of each season's report."""
-
-    def lines_in(title: str) -> Column:
-        return F.expr(f"sum(size(flatten(map_values(`{title}`))))")
-
-    return pages.groupBy("season_year").agg(
-        lines_in(REGULAR_SECTION).alias("regular_lines"), lines_in(PLAYOFF_SECTION).alias("playoff_lines")
+    return lines.groupBy("season_year").agg(
+        F.expr(f"count(line) FILTER (WHERE section = '{REGULAR_SECTION}') AS regular_lines"),
+        F.expr(f"count(line) FILTER (WHERE section = '{PLAYOFF_SECTION}') AS playoff_lines"),
     )
 
 
 def playoff_results(feed: DataFrame, years: Collection[int] = EXTRACTED_SEASONS) -> DataFrame:
     """Five rows per season with the lines of each playoff round, the bowls in the right weeks for the era.
 
-    A row holds a whole round. Where rounds outgrow a row, use `report_pages` with `era_aware`.
+    A row holds a whole round. Where rounds outgrow a row, write season reports with `era_aware`.
     """
     playoffs = filed_lines(feed, years, era_aware=True).where(F.col("season_type") == POST_SEASON)
     rounds = playoffs.withColumnsRenamed({"week_number": "round_no", "bucket": "round_name"})
-    return rounds.groupBy("season_year", "round_no", "round_name").agg(_lines_in_feed_order().alias("results"))
-
-
-def _lines_in_feed_order() -> Column:
-    return F.sort_array(F.collect_list(F.when(F.isnotnull("line"), F.struct(*FEED_ORDER, "line"))))["line"]
+    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("line"), F.struct(*FEED_ORDER, "line"))))
+    return rounds.groupBy("season_year", "round_no", "round_name").agg(in_order["line"].alias("results"))

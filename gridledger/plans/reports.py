@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridledger.domain import EXTRACTED_SEASONS, REPORTED_SEASONS
 from gridledger.operators.feed import calendar_years, landed_seasons, parse_documents, parsed_feed
-from gridledger.operators.reports import report_pages
+from gridledger.operators.reports import filed_lines
 from gridledger.sources.reports import write_reports
 from gridledger.sources.scratch import scratch_scope
 
@@ -17,8 +17,11 @@ from gridledger.sources.scratch import scratch_scope
 def write_season_reports(
     scoreboards: DataFrame, report_folder: str, years: Collection[int] = REPORTED_SEASONS, *, era_aware: bool = False
 ) -> None:
-    """Overwrite the report of each of `years`. A season whose own calendar year has not landed gets none."""
-    write_reports(report_pages(parsed_feed(scoreboards, years), years, era_aware=era_aware), report_folder)
+    """Overwrite the report of each of `years`. A season whose own calendar year has not landed gets none.
+
+    Without `era_aware`, week 4 is filed as the Super Bowl and week 5 as the Pro Bowl in every season.
+    """
+    write_reports(filed_lines(parsed_feed(scoreboards, years), years, era_aware=era_aware), report_folder)
 
 
 def refresh_season_reports(

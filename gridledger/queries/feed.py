@@ -69,7 +69,7 @@ def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "report")
     land_scoreboards(feed.responses_for(_scoreboards(spark, data_dir), REPORTED_SEASONS), f"{folder}/landing")
     report_jobs.write_season_reports(read_landing(spark, f"{folder}/landing"), f"{folder}/reports", REPORTED_SEASONS)
-    return reports.numbered_lines(read_reports(spark, f"{folder}/reports"))
+    return read_reports(spark, f"{folder}/reports")
 
 
 def refresh_season_reports(spark: SparkSession, data_dir: str, since: datetime = LAST_REPORT_RUN) -> DataFrame:

@@ -2,19 +2,22 @@
 
 The folder form has JSON Lines under `games/`, `teams/` and `seasons/`, and can be any size. The
 document form is one indented JSON file per bundle, for exchange with tools that expect a single
-file. Such a file cannot be split, so a bundle in that form has to fit in one task.
+file. It is written as a stream. Other tools lay JSON out as they like, so a document cannot be split
+for reading and has to fit in one task there.
 """
 
 import hashlib
 import posixpath
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.domain import RECORD_VALUES, SEASON, Bundles
-from gridledger.session import concurrently, shuffle_partitions
+from gridledger.session import concurrently
+from gridledger.sources.json_documents import document_writer, json_text
+from gridledger.sources.scratch import scratch_scope
 
 _GAME_FIELDS = [*RECORD_VALUES, "game_date"]
 # Documents from other tools may use these shorter keys.
@@ -63,25 +66,24 @@ def read_extracted_games(spark: SparkSession, folder: str) -> DataFrame:
     return _read_collection(spark, f"{folder}/games", f"{schemas.BUNDLE_GAMES}, payload_id bigint, event_index int")
 
 
+@scratch_scope()
 def write_documents(bundles: Bundles, folder: str) -> None:
-    """Write the document form into a new folder."""
-    numbered_game = F.struct("record_id", F.struct(*_GAME_FIELDS).alias("fields"))
-    games = bundles.games.select("bundle_id", numbered_game.alias("game"))
-    teams = bundles.teams.selectExpr("bundle_id", "struct(team_name) AS team")
-    seasons = bundles.seasons.selectExpr("bundle_id", "struct(season_year AS year, season_type AS type) AS season")
-    documents = (
-        games.unionByName(teams, allowMissingColumns=True)
-        .unionByName(seasons, allowMissingColumns=True)
-        .repartition(shuffle_partitions(games.sparkSession), "bundle_id")
-        .groupBy("bundle_id")
-        .agg(
-            F.expr("sort_array(collect_list(team)).team_name AS teams"),
-            F.expr("sort_array(collect_list(season)) AS seasons"),
-            F.expr("sort_array(collect_list(game)).fields AS games"),
-        )
+    """Write the document form into a new folder, each bundle under `document=<bundle_id>/`."""
+    season = F.expr("struct(season_year AS year, season_type AS type)")
+    lists = [
+        (bundles.teams, F.lit(0), json_text(F.col("team_name"))),
+        (bundles.seasons, F.lit(0), json_text(season)),
+        (bundles.games, F.col("record_id"), _game_object()),
+    ]
+    entries = (
+        rows.select("bundle_id", F.lit(number), place, F.concat(F.lit("    "), text))
+        for number, (rows, place, text) in enumerate(lists)
     )
-    documents = documents.withColumn("games", F.transform("games", _game_object))
-    documents.write.options(pretty=True, maxRecordsPerFile=1).json(folder)
+    items = reduce(DataFrame.union, entries).toDF("document", "array_no", "place", "json")
+    frames = r"""stack(3, 0, '{\n  "bundle_id": ' || nvl(string(document), 'null') || ',\n  "teams": [', '  ],',
+                          1, '  "seasons": [', '  ],',
+                          2, '  "games": [', '  ]\n}') AS (array_no, opening, closing)"""
+    document_writer(items.select("document").distinct().selectExpr("*", frames), items, "document").text(folder)
 
 
 def read_documents(spark: SparkSession, path: str) -> Bundles:
@@ -93,7 +95,7 @@ def read_documents(spark: SparkSession, path: str) -> Bundles:
     file_id = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     documents = (
         spark.read.schema(_DOCUMENT)
-        .options(multiLine=True, mode="FAILFAST", encoding="UTF-8")
+        .options(multiLine=True, mode="FAILFAST", encoding="UTF-8", recursiveFileLookup=True)
         .json(path)
         .withColumn("bundle_id", F.coalesce("bundle_id", file_id))
     )
@@ -114,14 +116,14 @@ def read_documents(spark: SparkSession, path: str) -> Bundles:
     )
 
 
-def _game_object(game: Column) -> Column:
+def _game_object() -> Column:
     """A game as its document shows it: a plain week as a JSON number, and no key for a missing date."""
-    fields = {name: game[name].cast("variant") for name in _GAME_FIELDS}
-    week = game["week_number"]
-    bare_week = F.when(week.rlike(r"\A[1-9][0-9]?\z"), week.cast("int").cast("variant"))
-    fields["week_number"] = bare_week.otherwise(fields["week_number"])
-    complete = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
-    return F.map_filter(complete, lambda name, value: (name != "game_date") | value.isNotNull())
+    values = {name: json_text(F.col(name)) for name in _GAME_FIELDS}
+    week = F.col("week_number")
+    values["week_number"] = F.when(week.rlike(r"\A[1-9][0-9]?\z"), week).otherwise(values["week_number"])
+    values["game_date"] = F.when(F.isnotnull("game_date"), values["game_date"])
+    members = (F.concat(F.lit(f'"{name}": '), value) for name, value in values.items())
+    return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
 
 
 def _read_collection(spark: SparkSession, path: str, schema: str) -> DataFrame:

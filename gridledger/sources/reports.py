@@ -1,23 +1,76 @@
-"""Season reports as JSON: a folder per season, and in it one document per page."""
+"""Season reports as JSON: a folder per season, and in it `report.json` with two sections.
 
-from pyspark.sql import DataFrame, SparkSession
+A section maps buckets to their lines. Every heading and every result has a line of the file to itself,
+so a report of any size is written as a stream and read back in parallel.
+"""
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.domain import PLAYOFF_SECTION, REGULAR_SECTION
+from gridledger.operators.feed import FEED_ORDER
+from gridledger.operators.joins import attach
+from gridledger.operators.sequences import Total, look_back
+from gridledger.sources.files import Location
+from gridledger.sources.json_documents import document_writer, json_text
+from gridledger.sources.scratch import materialize
 
-_SECTION = "map<string, array<string>>"
-_PAGE = f"page bigint, `{REGULAR_SECTION}` {_SECTION}, `{PLAYOFF_SECTION}` {_SECTION}, season_year int"
+_SECTION_INDENT, _BUCKET_INDENT, _LINE_INDENT = (" " * width for width in (2, 4, 6))
 
 
-def write_reports(pages: DataFrame, folder: str) -> None:
-    """Overwrite the reports of the seasons in `pages`, leaving the files of other seasons untouched.
+def write_reports(lines: DataFrame, folder: str) -> None:
+    """Overwrite the reports of the seasons in `reports.filed_lines`, leaving those of other seasons untouched."""
+    in_order = Window.partitionBy("season_year").orderBy("array_no")
+    section, previous, following = F.col("section"), F.lag("section").over(in_order), F.lead("section").over(in_order)
+    starts_playoffs = (section == PLAYOFF_SECTION) & ~previous.eqNullSafe(section)
+    opening = F.concat_ws(
+        "\n",
+        F.when(previous.isNull(), f'{{\n{_SECTION_INDENT}"{REGULAR_SECTION}": {{'),
+        F.when(starts_playoffs, f'{_SECTION_INDENT}}},\n{_SECTION_INDENT}"{PLAYOFF_SECTION}": {{'),
+        F.format_string(f'{_BUCKET_INDENT}"%s": [', "bucket"),
+    )
+    ending = F.when(following.isNull(), f"\n{_SECTION_INDENT}}}\n}}").when(following == section, ",")
+    closing = F.concat_ws("", F.lit(f"{_BUCKET_INDENT}]"), ending)
 
-    A first page carries no number, so a report of one page consists of just its two sections.
-    """
-    pages.withColumn("page", F.expr("nullif(page, 0)")).write.options(
-        partitionOverwriteMode="dynamic", maxRecordsPerFile=1
-    ).partitionBy("season_year").json(folder, mode="overwrite")
+    lines = lines.withColumnRenamed("matchday", "array_no")
+    buckets = lines.select("season_year", "array_no", "section", "bucket").distinct()
+    items = lines.where("line IS NOT NULL").withColumns(
+        {"place": F.struct(*FEED_ORDER), "json": F.concat(F.lit(_LINE_INDENT), json_text(F.col("line")))}
+    )
+    writer = document_writer(buckets.withColumns({"opening": opening, "closing": closing}), items, "season_year")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    spark = lines.sparkSession
+    for written in Location(spark, f"{folder}/season_year=*/part-*.txt").matches():
+        Location(spark, written).move_to(Location(spark, f"{posixpath.dirname(written)}/report.json"))
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_PAGE).option("mode", "FAILFAST").json(folder).fillna(0, ["page"])
+    """One numbered row per line of the reports that `write_reports` wrote. An empty bucket has a `line_no` 0."""
+    starts_section, starts_bucket, is_line = (
+        f"startswith(value, '{indent}\"')" for indent in (_SECTION_INDENT, _BUCKET_INDENT, _LINE_INDENT)
+    )
+    text = spark.read.schema("value string, season_year int").text(folder)
+    placed = text.selectExpr("*", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
+    counts = {"section_no": starts_section, "buckets_before": starts_bucket, "lines_before": is_line}
+    totals = {name: Total(f"int({counted})") for name, counted in counts.items()}
+    rows = materialize(look_back(placed, ["season_year"], ["block", "place"], **totals))
+
+    buckets = rows.where(starts_bucket).selectExpr(
+        "season_year",
+        "buckets_before + 1 AS buckets_before",
+        f"if(section_no = 1, '{REGULAR_SECTION}', '{PLAYOFF_SECTION}') AS section",
+        """split_part(value, '"', 2) AS bucket""",
+        "row_number() OVER (PARTITION BY season_year, section_no ORDER BY buckets_before) AS bucket_no",
+        "lines_before AS lines_before_bucket",
+    )
+    lines, bucket = rows.where(is_line), ["season_year", "buckets_before"]
+    heading = ["season_year", "section", "bucket", "bucket_no"]
+    filled = attach(lines, buckets, bucket).selectExpr(
+        *heading,
+        "lines_before - lines_before_bucket + 1 AS line_no",
+        "from_json('[' || trim(TRAILING ',' FROM value) || ']', 'array<string>')[0] AS line",
+    )
+    empty = buckets.join(lines.select(*bucket).distinct(), bucket, "left_anti")
+    return filled.union(empty.selectExpr(*heading, "0", "NULL"))

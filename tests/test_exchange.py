@@ -16,13 +16,10 @@ from gridledger.sources.tables import Tables
 from tests.rows import REGULAR, game, record, seasons, teams, values
 
 
-@pytest.mark.parametrize(
-    "export, read", [(publish.export_bundle, read_bundles), (publish.export_document, read_documents)]
-)
-def test_an_export_loads_into_an_equal_store(spark, unruly_dir, tmp_path, export, read):
+def test_an_export_loads_into_an_equal_store(spark, unruly_dir, tmp_path):
     original = Tables(spark, unruly_dir).star()
-    export(original, f"{tmp_path}/bundle")
-    load.load_bundles(read(spark, f"{tmp_path}/bundle"), f"{tmp_path}/store")
+    publish.export_bundle(original, f"{tmp_path}/bundle")
+    load.load_bundles(read_bundles(spark, f"{tmp_path}/bundle"), f"{tmp_path}/store")
     restored = Store(spark, f"{tmp_path}/store").star()
     undated = [column for column in NAMED_GAME_VALUES if column != "game_date"]
     assert values(enriched_games(restored), *undated) == values(enriched_games(original), *undated)
@@ -54,7 +51,7 @@ def test_document_layout(make_tables, tmp_path):
         record(3, bundle_id=2),
     ]
     write_documents(make_tables(bundle_games=games).bundles(), f"{tmp_path}/documents")
-    texts = sorted(file.read_text() for file in tmp_path.glob("documents/*.json") if file.stat().st_size)
+    texts = sorted(file.read_text() for file in tmp_path.glob("documents/*/part-*"))
     first, _ = (json.loads(text) for text in texts)
     assert texts[0].count("\n") > 10
     assert [(game["week_number"], "game_date" in game) for game in first["games"]] == [(12, True), ("01", False)]
