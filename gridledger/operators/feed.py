@@ -26,20 +26,28 @@ _EVENT = """struct<
         competitors: array<struct<team: struct<displayName: string>, score: string>>,
         notes: array<struct<type: string, headline: string>>>>>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# Passes over strings, punctuation and plain integers, then takes a number that stands where a value may.
+_NEXT_UNUSUAL_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?:0|-?[1-9][0-9]*+)(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
 def parse_documents(scoreboards: DataFrame) -> DataFrame:
     """Replace each response's `body` by its `state` (failed, unreadable or usable) and its `events`.
 
     Spark stops reading at the end of the first JSON value. The body is therefore parsed inside an
-    envelope, whose closing mark is reached only if nothing trails the document.
+    envelope, whose closing seal is reached only if nothing trails the document. The seal is the body's
+    digest, so no body can forge it. Bare numbers that Spark would respell, such as 24.50, are quoted first.
     """
-    envelope = F.expr("""if(http_status = 200, concat('{"values":[', body, '],"closed":true}'), NULL)""")
-    schema = f"values array<struct<events: array<{_EVENT}>>>, closed boolean, error string"
-    usable = "closed AND error IS NULL AND size(values) = 1 AND values[0] IS NOT NULL"
+    body = F.regexp_replace("body", _NEXT_UNUSUAL_NUMBER, '$1"$2"')
+    sealed = F.concat(F.lit('{"values":['), body, F.lit('],"seal":"'), F.md5("body"), F.lit('"}'))
+    schema = f"values array<struct<events: array<{_EVENT}>>>, seal string, error string"
+    envelope = F.from_json(F.when(F.col("http_status") == 200, sealed), schema, _STRICT_JSON)
+    usable = "seal = digest AND error IS NULL AND size(values) = 1 AND values[0] IS NOT NULL"
     response = ["payload_id", "calendar_year", "fetched_at", "http_status"]
     # Behind a generator, the parse cannot be copied into every filter that uses its result.
-    parsed = scoreboards.select(*response, F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+    parsed = scoreboards.withColumn("digest", F.md5("body")).select(*response, "digest", F.inline(F.array(envelope)))
     return parsed.selectExpr(
         *response,
         f"CASE WHEN http_status <> 200 THEN 'failed' WHEN {usable} THEN 'usable' ELSE 'unreadable' END AS state",
