@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import attach
-from gridledger.sources.scratch import LoopState, materialize
+from gridledger.sources.scratch import LoopState, leaving_only_the_result, materialize
 
 
+@leaving_only_the_result
 def schedule_components(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Every team with the smallest id and the size of its connected group."""
     links = games.selectExpr("home_team_id AS a", "away_team_id AS b")

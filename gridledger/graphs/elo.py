@@ -1,22 +1,21 @@
 """Elo ratings, updated once per season.
 
-Seasons depend on each other, so they run in sequence, each spread over the cluster. The working
-table holds (franchise, season_year, rating): the rating that a franchise takes into a season.
-Playing a season adds the row for the franchise's next one. Several seasons are chained into one
-query, a stint, before the result is written.
+Seasons depend on each other, so they run in sequence, each spread over the cluster. Several seasons are
+chained into one query, a stint, before the result is written. Only the franchises that play in a stint
+take part in it. Its working table has a row for each, which gains a column `rating_<n>` with every season.
 """
 
-from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import Star
 from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.enrich import with_season
+from gridledger.operators.joins import attach
 from gridledger.operators.sides import contested_sides
-from gridledger.sources.scratch import materialize, materialize_measured
+from gridledger.sources.scratch import leaving_only_the_result, materialize, materialize_measured
 
 FIRST_RATING = 1500
 # The rating difference at which the stronger side is expected to win ten times as often.
@@ -25,97 +24,91 @@ SCALE = 400
 SEASON_SWING = 320
 FULL_SEASON_GAMES = 16
 
-# A franchise with more games than this in one season is split over several tasks, called lanes.
-GAMES_PER_LANE = 100_000
+# A franchise with more opponents than this in one season is split over several tasks, called lanes.
+OPPONENTS_PER_LANE = 100_000
 
 _SEASONS_PER_STINT = 6
-_AFTER_LAST_SEASON = 2**31 - 1
 _ENTRY = ["franchise", "season_year"]
-_IN_SEASON_ORDER = "OVER (PARTITION BY franchise ORDER BY season_year)"
+_IN_STINT_ORDER = "OVER (PARTITION BY franchise ORDER BY stint)"
 
 
-def elo_ratings(star: Star, aliases: DataFrame, games_per_lane: int = GAMES_PER_LANE) -> DataFrame:
+@leaving_only_the_result
+def elo_ratings(star: Star, aliases: DataFrame, opponents_per_lane: int = OPPONENTS_PER_LANE) -> DataFrame:
     """Every franchise's games and its rating before and after each season year that it played."""
     codes = FranchiseCodes.of(star.teams, aliases)
-    sides = contested_sides(codes.encode(with_season(star.games, star.seasons)))
-    entries, played = materialize_measured(
-        sides.groupBy(*_ENTRY)
-        .agg(F.count("*").alias("games"))
-        .selectExpr(
-            "*",
-            f"int(ceil(games / {games_per_lane})) AS lanes",
-            f"lag(season_year) {_IN_SEASON_ORDER} IS NULL AS debut",
-            f"lead(season_year, 1, {_AFTER_LAST_SEASON}) {_IN_SEASON_ORDER} AS next_year",
-        ),
+    pairings, played = materialize_measured(
+        contested_sides(codes.encode(with_season(star.games, star.seasons)))
+        .groupBy(*_ENTRY, "opponent")
+        .agg(F.count("*").alias("meetings"), F.expr("avg(sign(margin) + 1) / 2 AS result"))
+        .withColumn("stint", F.expr(_stint("season_year"))),
         years="sort_array(collect_set(season_year))",
-        split="max(lanes) > 1",
     )
-    routes = materialize(_routes(sides, entries).withColumn("stint", _stint("year")), partition_by="stint")
+    entries = materialize(
+        pairings.groupBy(*_ENTRY, "stint").agg(F.sum("meetings").alias("games"), F.count("*").alias("opponents"))
+    )
+    members = materialize(
+        entries.groupBy("franchise", "stint")
+        .agg(F.expr(f"int(ceil(max(opponents) / {opponents_per_lane})) AS lanes"))
+        .selectExpr("*", f"lag(stint) {_IN_STINT_ORDER} IS NULL AS debut", f"lead(stint) {_IN_STINT_ORDER} AS due")
+    )
+    routes = materialize(_routes(pairings, entries, members, played["years"]), partition_by="season_year")
 
-    ratings = entries.where("debut").selectExpr(*_ENTRY, f"{FIRST_RATING}D AS rating")
-    settled = []
+    waiting = members.where("debut").selectExpr("franchise", "stint AS due", f"{FIRST_RATING}D AS rating_0")
+    history = entries.limit(0).selectExpr(*_ENTRY, "0D AS rating_before", "0D AS rating_after")
     for stint, years in groupby(played["years"], lambda year: year // _SEASONS_PER_STINT):
-        query = "SELECT * FROM {ratings}"
-        for year in years:
-            query = _play_season(query, year, played["split"])
-        written = materialize(ratings.sparkSession.sql(query, ratings=ratings, routes=routes.where(f"stint = {stint}")))
-        settled.append(written.where(_stint("season_year") == stint))
-        ratings = written.where(_stint("season_year") > stint)
-
-    history = reduce(DataFrame.union, settled, ratings).selectExpr(
-        "*", f"lead(rating) {_IN_SEASON_ORDER} AS rating_after"
-    )
+        query, seasons = "SELECT * FROM {ratings}", []
+        for number, year in enumerate(years):
+            query = _play_season(query, number, year)
+            seasons.append(f"{year}, rating_{number}, rating_{number + 1}")
+        written = materialize(routes.sparkSession.sql(query, ratings=waiting.where(f"due = {stint}"), routes=routes))
+        history = history.union(written.selectExpr("franchise", f"stack({len(seasons)}, {', '.join(seasons)})"))
+        waiting = waiting.union(written.select("franchise", "due", f"rating_{len(seasons)}"))
+
     return codes.with_names(entries.join(history, _ENTRY)).selectExpr(
-        "season_year", "name AS franchise", "games", "rating AS rating_before", "rating_after"
+        "season_year", "name AS franchise", "games", "rating_before", "rating_after"
     )
 
 
-def _stint(year: str) -> Column:
-    return F.expr(f"floor({year} / {_SEASONS_PER_STINT})")
+def _stint(year: str) -> str:
+    return f"floor({year} / {_SEASONS_PER_STINT})"
 
 
-def _routes(sides: DataFrame, entries: DataFrame) -> DataFrame:
-    """Who needs whose rating in a season, and for which of its rows (`for_year`).
+def _routes(pairings: DataFrame, entries: DataFrame, members: DataFrame, years: list[int]) -> DataFrame:
+    """Who needs whose rating in each season.
 
-    A franchise needs each opponent's, along with the mean `result` and the `weight` of their games.
-    It needs its own in every lane, and once more to keep the rating before the season on record.
+    A franchise needs each opponent's, along with the mean `result` and the `weight` of their games. It needs
+    its own, which has no weight, in every lane and in every season of its stints, whether it plays or not.
     """
-    met = sides.groupBy(*_ENTRY, "opponent").agg(
-        F.count("*").alias("meetings"), F.expr("avg(sign(margin) + 1) / 2 AS result")
-    )
-    from_opponents = met.join(entries, _ENTRY).selectExpr(
-        "season_year AS year",
+    from_opponents = attach(pairings, entries.join(members, ["franchise", "stint"]), [*_ENTRY, "stint"]).selectExpr(
+        "season_year",
         "opponent AS sender",
         "franchise AS receiver",
-        "next_year AS for_year",
+        "due AS receiver_due",
         "pmod(hash(opponent), lanes) AS lane",
         f"{SEASON_SWING} * meetings / greatest({FULL_SEASON_GAMES}, games) AS weight",
         "result",
     )
-    from_itself = entries.selectExpr(
-        "season_year", "franchise", "franchise", "season_year", "explode(sequence(0, lanes - 1))", "0D", "0D"
+    lanes = members.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    from_itself = lanes.withColumn("years", F.lit(years).cast("array<int>")).selectExpr(
+        f"explode(filter(years, year -> {_stint('year')} = stint))", "franchise", "franchise", "due", "lane", "0D", "0D"
     )
-    return from_opponents.union(from_itself)
+    return from_opponents.union(from_itself).hint("rebalance", "season_year")
 
 
-def _play_season(ratings: str, year: int, split: bool) -> str:
-    """SQL for the working table after a season. Rows of other seasons pass through unchanged.
+def _play_season(ratings: str, number: int, year: int) -> str:
+    """SQL for the working table after the season with this `number` in its stint.
 
-    The table before is used only once, or the plan would double with every season. Unless some
-    franchise is `split` into lanes, the window and the grouping share one shuffle. The join is
-    null-safe for the reason given in `joins.attach`.
+    The table before is used only once, or the plan would double with every season. The join is inner and
+    null-safe, so that Spark can split the routes of a hot sender; see `joins.attach`.
     """
-    surprise = f"result - 1 / (1 + pow(10, (rating - own) / {SCALE}))"
+    rating = f"rating_{number}"
+    carried = ", ".join(f"max(if(weight = 0, rating_{each}, NULL)) AS rating_{each}" for each in range(number + 1))
+    surprise = f"result - 1 / (1 + pow(10, ({rating} - own) / {SCALE}))"
     return f"""
-        SELECT franchise, for_year AS season_year, max(own) + nvl(sum(weight * ({surprise})), 0) AS rating
+        SELECT receiver AS franchise, receiver_due AS due, {carried},
+               max(own) + sum(weight * ({surprise})) AS rating_{number + 1}
         FROM (
-            SELECT *, max(if(weight > 0, NULL, rating)) OVER (PARTITION BY franchise, year{", lane" * split}) AS own
-            FROM (
-                SELECT nvl(receiver, franchise) AS franchise, season_year AS year,
-                       nvl(for_year, season_year) AS for_year, lane, rating, weight, result
-                FROM ({ratings}) LEFT JOIN {{routes}}
-                  ON franchise <=> sender AND season_year <=> year
-                 AND pmod(season_year, {_SEASONS_PER_STINT}) = {year % _SEASONS_PER_STINT}
-            )
+            SELECT *, max(if(weight = 0, {rating}, NULL)) OVER (PARTITION BY receiver, lane) AS own
+            FROM ({ratings}) JOIN {{routes}} ON franchise <=> sender AND season_year = {year}
         )
-        GROUP BY franchise, year, for_year"""
+        GROUP BY receiver, receiver_due"""

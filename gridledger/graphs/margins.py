@@ -19,7 +19,7 @@ from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.enrich import with_season
 from gridledger.operators.joins import attach
 from gridledger.operators.sides import contested_sides
-from gridledger.sources.scratch import LoopState, materialize
+from gridledger.sources.scratch import LoopState, leaving_only_the_result, materialize
 
 AVERAGE_RATING = 100
 # Every franchise also counts as having played this many level games against an average side.
@@ -32,6 +32,7 @@ _SCALED_RESIDUAL = f"residual / (games + {PRIOR_GAMES})"
 _NEGLIGIBLE_ERROR = 1e-9
 
 
+@leaving_only_the_result
 def adjusted_ratings(star: Star, aliases: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Every franchise's games, mean margin and `rating` per season, within a share `tolerance` of exact."""
     codes = FranchiseCodes.of(star.teams, aliases)

@@ -8,12 +8,13 @@ from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.enrich import with_season
 from gridledger.operators.joins import attach
 from gridledger.operators.sides import contested_sides
-from gridledger.sources.scratch import LoopState, materialize
+from gridledger.sources.scratch import LoopState, leaving_only_the_result, materialize
 
 _ENTRY = ["season_year", "franchise"]
 _STEPS_PER_WRITE = 5
 
 
+@leaving_only_the_result
 def win_chain_distances(star: Star, aliases: DataFrame) -> DataFrame:
     """Per season and franchise, the fewest wins in a chain from the `leader` to it; null if there is none.
 
@@ -32,14 +33,19 @@ def win_chain_distances(star: Star, aliases: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-wins, name, franchise)) AS best"))
         .selectExpr("season_year", "best.franchise", "best.name AS leader")
     )
-    wins = pairings.where("beaten IS NOT NULL").selectExpr("season_year", "franchise AS winner", "beaten")
+    # A link of no steps to itself carries a franchise along, so that the search needs only inner joins.
+    links = materialize(
+        pairings.where("beaten IS NOT NULL")
+        .selectExpr(*_ENTRY, "1 AS steps", "beaten AS target")
+        .union(entries.selectExpr(*_ENTRY, "0", "franchise"))
+    )
 
     state = LoopState(leaders.selectExpr(*_ENTRY, "0 AS chain_length"))
     depth = deepest = 0
     while deepest == depth:
         reached = state.rows
         for _ in range(_STEPS_PER_WRITE):
-            reached = _extend(reached, wins, depth)
+            reached = _extend(reached, links, depth)
             depth += 1
         deepest = state.advance(reached, deepest="max(chain_length)")["deepest"]
     return (
@@ -49,13 +55,11 @@ def win_chain_distances(star: Star, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _extend(reached: DataFrame, wins: DataFrame, depth: int) -> DataFrame:
-    """Add whoever lost to a franchise at the end of a chain of `depth` wins."""
-    frontier = reached.selectExpr("*", f"if(chain_length = {depth}, franchise, NULL) AS winner")
+def _extend(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add whoever lost to a franchise at the end of a chain of `depth` wins. Spark can split a hot winner's links."""
+    moves = reached.selectExpr("*", f"explode(if(chain_length = {depth}, array(0, 1), array(0))) AS steps")
     return (
-        attach(frontier, wins, ["season_year", "winner"], "left")
-        .selectExpr("season_year", "stack(2, franchise, chain_length, beaten, chain_length + 1) AS (franchise, length)")
-        .where("franchise IS NOT NULL")
-        .groupBy(*_ENTRY)
-        .agg(F.min("length").alias("chain_length"))
+        attach(moves, links, [*_ENTRY, "steps"])
+        .groupBy("season_year", F.col("target").alias("franchise"))
+        .agg(F.expr("min(chain_length + steps) AS chain_length"))
     )

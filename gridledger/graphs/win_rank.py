@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.competition import decided
 from gridledger.operators.joins import attach
-from gridledger.sources.scratch import LoopState, materialize
+from gridledger.sources.scratch import LoopState, leaving_only_the_result, materialize
 
 DAMPING = 0.85
 
 _STEPS_PER_WRITE = 8
 
 
+@leaving_only_the_result
 def win_graph_rank(games: DataFrame, teams: DataFrame, aliases: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Every franchise's wins, losses and `score`. Scores average 1, and each is within `tolerance` of exact.
 
@@ -21,13 +22,12 @@ def win_graph_rank(games: DataFrame, teams: DataFrame, aliases: DataFrame, toler
     a step, each is within a share e of its limit, and rescaling makes that at most 2e / (1 - e).
     """
     codes = FranchiseCodes.of(teams, aliases)
-    results = decided(codes.encode(games))
+    defeats = materialize(decided(codes.encode(games)).groupBy(F.col("loser").alias("franchise"), "winner").count())
     records = materialize(
-        results.selectExpr("stack(2, winner, true, loser, false) AS (franchise, won)")
+        defeats.selectExpr("stack(2, winner, count, 0L, franchise, 0L, count) AS (franchise, wins, losses)")
         .groupBy("franchise")
-        .agg(F.expr("count_if(won) AS wins"), F.expr("count_if(NOT won) AS losses"))
+        .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     )
-    defeats = results.groupBy(F.col("loser").alias("franchise"), "winner").count()
     # A link to itself, without weight, keeps a winless franchise in the iteration.
     links = materialize(
         defeats.join(records, "franchise")

@@ -39,15 +39,21 @@ def decided(games: DataFrame) -> DataFrame:
 def season_standings(games: DataFrame) -> DataFrame:
     """Each regular season's table: record, points, place, and the mean win rate of the opponents met."""
     entry = ["season_year", "franchise"]
-    sides = contested_sides(games.where(F.col("round_name") == REGULAR_ROUND))
+    pairings = materialize(
+        contested_sides(games.where(F.col("round_name") == REGULAR_ROUND))
+        .groupBy(*entry, "opponent")
+        .agg(F.count("*").alias("games"), *(F.expr(f"sum({term}) AS {name}") for name, term in RECORD_TERMS.items()))
+    )
     records = materialize(
-        sides.groupBy(*entry)
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in RECORD_TERMS.items()))
+        pairings.groupBy(*entry)
+        .agg(*(F.sum(name).alias(name) for name in RECORD_TERMS))
         .selectExpr("*", "points_for - points_against AS difference")
     )
     rates = records.selectExpr("season_year", "franchise AS opponent", "wins / (wins + losses + ties) AS rate")
     schedules = (
-        sides.join(rates, ["season_year", "opponent"]).groupBy(*entry).agg(F.avg("rate").alias("opponent_win_rate"))
+        pairings.join(rates, ["season_year", "opponent"])
+        .groupBy(*entry)
+        .agg(F.expr("sum(games * rate) / sum(games) AS opponent_win_rate"))
     )
     placed = attach(records, _places(records), ["season_year", "wins", "difference"])
     return placed.join(schedules, entry).select(*entry, *RECORD_TERMS, "place", "opponent_win_rate")

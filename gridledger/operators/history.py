@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridledger.domain import SCORELINE
 from gridledger.functions.seasons import GAME_ORDER
 from gridledger.operators.enrich import scored, with_game_order, with_season
+from gridledger.operators.joins import attach
 from gridledger.operators.sequences import Latest, Total, look_back
 
 _OVER_SCORELINE_YEARS = "OVER (PARTITION BY home_score, away_score ORDER BY season_year)"
@@ -46,15 +47,14 @@ def game_novelty(games: DataFrame, seasons: DataFrame) -> DataFrame:
         previous_game_id=Latest("game_id"),
         previous_year=Latest("season_year"),
     )
-    counted = look_back(repeats, [], GAME_ORDER, earlier_firsts=Total("int(earlier_games = 0)"))
-    return counted.selectExpr(
+    return attach(repeats, _firsts_by_week(games, seasons), ["season_year", "matchday"]).selectExpr(
         "game_id",
         *SCORELINE,
         "earlier_games + 1 AS occurrence_no",
         "earlier_games = 0 AS is_first",
         "previous_game_id",
         "season_year - previous_year AS years_since",
-        "earlier_firsts + int(earlier_games = 0) AS scorelines_so_far",
+        "earlier_firsts + size(filter(first_ids, id -> id <= game_id)) AS scorelines_so_far",
     )
 
 
@@ -111,6 +111,18 @@ def scoring_trends(games: DataFrame, seasons: DataFrame) -> DataFrame:
     )
 
 
+def _firsts_by_week(games: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per week with scored games: the ids of its first-ever results, and how many the weeks before it had."""
+    is_first = "first = min(first) OVER (PARTITION BY home_score, away_score)"
+    return (
+        _weekly_scorelines(games, seasons)
+        .selectExpr("season_year", "first.matchday", f"if({is_first}, first.game_id, NULL) AS first_id")
+        .groupBy("season_year", "matchday")
+        .agg(F.collect_list("first_id").alias("first_ids"), F.count("first_id").alias("firsts"))
+        .selectExpr("*", "sum(firsts) OVER (ORDER BY season_year, matchday) - firsts AS earlier_firsts")
+    )
+
+
 def _weekly_scorelines(games: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per scoreline and week: its `games`, and the `first` and `last` of them as sortable structs.
 

@@ -12,8 +12,11 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step relies on the join's partitioning. A plain join next to an aggregation on the same key
     fails that test and leaves all rows of a hot key to one task. A null-safe join is partitioned by
-    derived expressions that no aggregation shares, so it always qualifies. A side that proves small
-    is still broadcast.
+    derived expressions that no aggregation shares, so it passes. A side that proves small is still
+    broadcast.
+
+    An inner join can be split on either side. Left, semi and anti joins can be split only on the side
+    of `rows`, so for those `table` must not have a hot key itself.
     """
     hidden = {key: f"_attached_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in hidden.items()))

@@ -46,7 +46,7 @@ def test_elo_equals_a_plain_loop(spark, data_dir):
 
 def test_elo_is_the_same_with_busy_franchises_split(spark, unruly_dir):
     tables = Tables(spark, unruly_dir)
-    assert values(elo_ratings(tables.star(), tables.read("team_aliases"), games_per_lane=3)) == plain_elo(tables)
+    assert values(elo_ratings(tables.star(), tables.read("team_aliases"), opponents_per_lane=2)) == plain_elo(tables)
 
 
 def test_win_rank_solves_its_equations(spark, data_dir):
