@@ -1,42 +1,66 @@
 """What was known about both sides of a game before its season began."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import Star
-from gridledger.models.pooling import credible_points, franchise_season_sums, with_both_sides
+from gridledger.models.pooling import franchise_season_sums, with_both_sides
 from gridledger.operators.enrich import SIDES, team_franchises, with_season
 
 TYPICAL_POINTS = 21
 
-# A season counts this much less with every year that passes, and not at all after a few.
+# A season counts this much less with every year that passes.
 _YEARLY_DECAY = 0.6
-_YEARS_REMEMBERED = 6
 # Draws the form of a franchise with few games towards average.
 _PRIOR_GAMES = 8
+# Within about this many points of a typical score, tempering changes little.
+_USUAL_SPREAD = 30
+
+
+def tempered(score: str) -> str:
+    """SQL for how far a score is above typical. It grows ever more slowly, so a mistyped 470 cannot dominate."""
+    return f"{_USUAL_SPREAD} * asinh((double({score}) - {TYPICAL_POINTS}) / {_USUAL_SPREAD})"
+
+
+def untempered(value: str) -> str:
+    """SQL for the score that `tempered` turns into `value`."""
+    return f"{TYPICAL_POINTS} + {_USUAL_SPREAD} * sinh({value} / {_USUAL_SPREAD})"
+
 
 # Every measure is 0 for an average side, which is also what an unknown side gets.
 _MEASURES = {
     "winning": "sign(margin)",
-    "offence": f"{credible_points('points_for')} - {TYPICAL_POINTS}",
-    "defence": f"{TYPICAL_POINTS} - {credible_points('points_against')}",
+    "offence": tempered("points_for"),
+    "defence": f"-{tempered('points_against')}",
     "experience": "1D",
 }
 FORM_FEATURES = [f"{side}_{measure}" for side in SIDES for measure in _MEASURES]
 
 
 def games_with_form(star: Star, aliases: DataFrame) -> DataFrame:
-    """Every game with its season and the `FORM_FEATURES`, which draw on earlier season years only."""
+    """Every game with its season and the `FORM_FEATURES`, which draw on all earlier season years and on no other."""
     games, teams = with_season(star.games, star.seasons), team_franchises(star.teams, aliases)
-    weight = f"pow({_YEARLY_DECAY}D, age)"
-    averages = (
-        F.expr(f"sum({weight} * {measure}) / (sum({weight} * experience) + {_PRIOR_GAMES}) AS {measure}")
-        for measure in _MEASURES
-    )
-    form = (
-        franchise_season_sums(games, teams, _MEASURES)
-        .selectExpr("*", f"explode(sequence(1, {_YEARS_REMEMBERED})) AS age")
-        .groupBy("franchise", F.expr("season_year + age AS season_year"))
-        .agg(*averages)
-    )
+    terms = {name: f"if(margin IS NULL, 0D, {term})" for name, term in _MEASURES.items()}
+    sums = franchise_season_sums(games, teams, terms)
+    averages = (f"{measure} / (experience + {_PRIOR_GAMES}) AS {measure}" for measure in _MEASURES)
+    form = _decayed_totals(sums).selectExpr("franchise", "season_year", *averages)
     return with_both_sides(games, teams, form, list(_MEASURES)).fillna(0.0, FORM_FEATURES)
+
+
+def _decayed_totals(sums: DataFrame) -> DataFrame:
+    """Per franchise season, the decayed running sum of each measure over the seasons before it.
+
+    A franchise has at most one row per year, so its history is folded within one short array.
+    """
+
+    def advance(totals: Column, step: Column) -> Column:
+        before = F.element_at(totals, -1)
+        decay = F.pow(_YEARLY_DECAY, step.next_year.cast("long") - before.season_year)
+        decayed = (((before[name] + step.sums[name]) * decay).alias(name) for name in _MEASURES)
+        return F.array_append(totals, F.struct(step.next_year.alias("season_year"), *decayed))
+
+    history = F.sort_array(F.collect_list(F.struct("season_year", *_MEASURES))).alias("history")
+    steps = F.expr("transform(history, (sums, at) -> struct(sums, get(history, at + 1).season_year AS next_year))")
+    debut = F.struct(F.expr("history[0].season_year AS season_year"), *(F.lit(0.0).alias(name) for name in _MEASURES))
+    totals = F.inline(F.aggregate(steps, F.array(debut), advance))
+    return sums.groupBy("franchise").agg(history).select("franchise", totals).where("season_year IS NOT NULL")

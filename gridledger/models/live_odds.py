@@ -1,80 +1,123 @@
 """The chance that a game in progress ends with a scoreline that has never happened.
 
-Polls carry no game clock, so the time since a game's first poll stands in for it. Finished games
-show how many more points a side goes on to score from each stage. Both sides are taken to add
-theirs independently, which lets the sum over all final scores be taken one side at a time.
+Finished games show how many more points a side goes on to score from each stage. The model is renewed
+every week from what had arrived by then, so an estimate never draws on its own game's final or on any
+later game. Both sides are taken to add their points independently, which lets the sum over all final
+scores be taken one side at a time.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import SCORELINE
-from gridledger.models.pooling import HIGHEST_CREDIBLE_POINTS
 from gridledger.operators.enrich import scored
 from gridledger.operators.joins import attach
 from gridledger.operators.polls import POLL_ORDER, poll_scores
+from gridledger.session import shuffle_partitions
 
-_STAGE_MINUTES = 15
-_LAST_STAGE = 10
+_QUARTER_SECONDS = 900
+_OVERTIME = 5
+# A stage is five minutes of play. Where a poll shows no clock, a quarter of an hour counts as that much.
+_STAGE_SECONDS, _STAGE_WALL_MINUTES, _REGULATION_STAGES = 300, 15, 12
+_WEEK_SECONDS = 7 * 86_400
+_MODEL = ["week", "stage"]
 
 
-def running_polls(polls: DataFrame) -> DataFrame:
-    """The distinct scored polls of games in progress, with their `stage` and, if known, the `final` score."""
-    scores = poll_scores(polls).select("event_id", *POLL_ORDER, *SCORELINE, "completed")
+def running_polls(polls: DataFrame, clocks: DataFrame) -> DataFrame:
+    """The distinct scored polls of games in progress, with their `week` and `stage`.
+
+    `final` is the first final score that arrived for the game, and `usable_from` the first week in which
+    both it and the poll were known.
+    """
+    scores = poll_scores(polls).select("event_id", *POLL_ORDER, "arrived_at", *SCORELINE, "completed")
     is_final = F.expr("completed AND home_score IS NOT NULL AND away_score IS NOT NULL")
+    known_at = F.greatest("polled_at", "arrived_at")
     games = scores.groupBy("event_id").agg(
         F.min("polled_at").alias("first_poll"),
-        F.max_by(F.struct(*SCORELINE), F.when(is_final, F.struct(*POLL_ORDER))).alias("final"),
+        F.min_by(F.struct(*SCORELINE), F.when(is_final, F.struct(known_at, "poll_id"))).alias("final"),
+        F.min(F.when(is_final, known_at)).alias("final_at"),
     )
+    running = scored(scores).where("completed IS NOT TRUE").distinct().join(clocks, "poll_id", "left")
     minutes = "(unix_seconds(polled_at) - unix_seconds(first_poll)) DIV 60"
-    return attach(scored(scores).where("completed IS NOT TRUE").distinct(), games, ["event_id"]).selectExpr(
+    has_clock = f"quarter_no BETWEEN 1 AND {_OVERTIME} AND seconds_left BETWEEN 0 AND {_QUARTER_SECONDS}"
+    by_clock = f"(quarter_no * {_QUARTER_SECONDS} - seconds_left) DIV {_STAGE_SECONDS}"
+    return attach(running, games, ["event_id"]).selectExpr(
         "poll_id",
         "event_id",
         "polled_at",
         *SCORELINE,
         f"{minutes} AS minutes_played",
-        f"int(least({minutes} DIV {_STAGE_MINUTES}, {_LAST_STAGE})) AS stage",
+        f"{_week('polled_at')} AS week",
+        f"if({has_clock}, {by_clock}, {minutes} DIV {_STAGE_WALL_MINUTES}) AS stage",
         "final",
+        f"{_week('greatest(polled_at, arrived_at, final_at)')} + 1 AS usable_from",
     )
 
 
-def learn_remaining_points(running: DataFrame) -> DataFrame:
-    """Per stage, the `chance` that a side adds each number of `points` before the end.
+def learn_remaining_points(running: DataFrame, history: DataFrame) -> DataFrame:
+    """Per week and stage of `running`, the `chance` that a side adds each number of `points` before the end.
 
-    The table has one row per stage and credible number of points. One extra observation per stage,
-    spread with falling weights, keeps every number possible.
+    Every gain that was known by that week counts. So that a stage has an estimate from the first week on,
+    the stored scoreline counts in `history`, scaled to the time left, count as one more observation.
     """
+    models = running.select(*_MODEL).distinct()
     gains = F.array(*(F.expr(f"bigint(final.{score}) - {score}") for score in SCORELINE))
-    observed = running.select("stage", F.explode(gains).alias("points")).groupBy("stage", "points").count()
-    possible = running.sparkSession.range(HIGHEST_CREDIBLE_POINTS + 1).selectExpr(
-        f"explode(sequence(0, {_LAST_STAGE})) AS stage", "id AS points"
+    observed = (
+        running.where("final IS NOT NULL")
+        .select("stage", "usable_from", F.explode(gains).alias("points"))
+        .groupBy("stage", "usable_from", "points")
+        .count()
+        .join(models, "stage")
+        .where("usable_from <= week")
+        .selectExpr(*_MODEL, "points", "double(count) AS weight")
+    )
+    time_left = f"greatest(1 - stage / {_REGULATION_STAGES}, 0)"
+    prior = models.select(*_MODEL, F.inline_outer(_score_shares(history).scalar())).selectExpr(
+        *_MODEL, f"bigint(round(nvl(score, 0) * {time_left}))", "nvl(share, 1)"
     )
     return (
-        possible.join(observed, ["stage", "points"], "left")
-        .selectExpr("stage", "points", "nvl(count, 0) + 0.1D * pow(0.9D, points) AS weight")
-        .selectExpr("stage", "points", "weight / sum(weight) OVER (PARTITION BY stage) AS chance")
+        observed.union(prior)
+        .groupBy(*_MODEL, "points")
+        .agg(F.sum("weight").alias("weight"))
+        .selectExpr(*_MODEL, "points", "weight / sum(weight) OVER (PARTITION BY week, stage) AS chance")
     )
 
 
 def new_scoreline_chance(running: DataFrame, remaining: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add `new_scoreline_chance` to `running_polls`. It is worked out once per distinct stage and score."""
-    remaining = F.broadcast(remaining)
-    situations = running.select("stage", *SCORELINE).distinct()
-    # Per stage and home score: the chance that home ends on a score already seen with each away score.
+    """Add `new_scoreline_chance` to `running_polls`. It is worked out once per distinct week, stage and score."""
+    # Each situation fans out into many rows, so they are spread by number and not by their small size.
+    spread = running.select(*_MODEL, *SCORELINE).distinct()
+    situations = spread.repartition(shuffle_partitions(running.sparkSession), *_MODEL, "home_score")
+    # Per model and home score: the chance that home ends on a score already seen with each away score.
     seen_with_away = (
-        situations.select("stage", "home_score")
+        situations.select(*_MODEL, "home_score")
         .distinct()
-        .join(remaining, "stage")
+        .join(remaining, _MODEL)
         .selectExpr("*", "home_score + points AS final_home")
         .join(seen.selectExpr("bigint(home_score) AS final_home", "bigint(away_score) AS final_away"), "final_home")
-        .groupBy("stage", "home_score", "final_away")
+        .groupBy(*_MODEL, "home_score", "final_away")
         .agg(F.sum("chance").alias("seen_chance"))
     )
     chances = (
-        situations.join(remaining, "stage")
+        situations.join(remaining, _MODEL)
         .selectExpr("*", "away_score + points AS final_away")
-        .join(seen_with_away, ["stage", "home_score", "final_away"], "left")
-        .groupBy("stage", *SCORELINE)
+        .join(seen_with_away, [*_MODEL, "home_score", "final_away"], "left")
+        .groupBy(*_MODEL, *SCORELINE)
         .agg(F.expr("greatest(round(sum(chance * (1 - nvl(seen_chance, 0))), 9), 0D) AS new_scoreline_chance"))
     )
-    return attach(running, chances, ["stage", *SCORELINE])
+    return attach(running, chances, [*_MODEL, *SCORELINE])
+
+
+def _week(instant: str) -> str:
+    return f"floor(unix_seconds({instant}) / {_WEEK_SECONDS})"
+
+
+def _score_shares(history: DataFrame) -> DataFrame:
+    """One row that lists every score that a side has had, with its share of all."""
+    return (
+        history.selectExpr("explode(array(home_score, away_score)) AS score", "games")
+        .groupBy("score")
+        .agg(F.sum("games").alias("uses"))
+        .selectExpr("struct(score, uses / sum(uses) OVER () AS share) AS entry")
+        .agg(F.collect_list("entry"))
+    )

@@ -1,6 +1,6 @@
 """Predict who wins a game and how many points each side scores, from the form of both sides."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import SCORELINE, Star
-from gridledger.models.form import FORM_FEATURES, TYPICAL_POINTS, games_with_form
-from gridledger.models.pooling import credible_points
+from gridledger.models.form import FORM_FEATURES, TYPICAL_POINTS, games_with_form, tempered, untempered
 from gridledger.operators.enrich import SIDES, scored
 from gridledger.sources.scratch import materialize
 
@@ -21,11 +20,12 @@ FIRST_HELD_OUT_SEASON = 2020
 
 _GAME = ["game_id", "season_year", *SCORELINE]
 # Who wins depends only on the differences between the sides, and the fit needs fewer passes over those.
-_EDGES = {
+WIN_FEATURES = {
     "winning_edge": "home_winning - away_winning",
     "points_edge": "home_offence + home_defence - away_offence - away_defence",
     "experience_edge": "home_experience - away_experience",
 }
+SCORE_FEATURES = {feature: feature for feature in FORM_FEATURES}
 _REGULARIZATION = 0.001
 _LEAST_CHANCE = 1e-6
 
@@ -38,8 +38,12 @@ class Examples:
     held_out: DataFrame
 
     @classmethod
-    def split(cls, star: Star, aliases: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASON) -> "Examples":
-        rows = materialize(games_with_form(star, aliases).select(*_GAME, *FORM_FEATURES))
+    def split(
+        cls, star: Star, aliases: DataFrame, features: Mapping[str, str], first_held_out: int = FIRST_HELD_OUT_SEASON
+    ) -> "Examples":
+        """Write only the named `features`, each a SQL expression over the form of both sides."""
+        columns = (f"{value} AS {name}" for name, value in features.items())
+        rows = materialize(games_with_form(star, aliases).selectExpr(*_GAME, *columns))
         held_out = F.col("season_year") >= first_held_out
         return cls(scored(rows.where(~held_out)), rows.where(held_out))
 
@@ -47,15 +51,16 @@ class Examples:
 def fit_home_win(training: DataFrame) -> PipelineModel:
     """Logistic regression on whether the home side scores strictly more."""
     classifier = LogisticRegression(labelCol="home_won", regParam=_REGULARIZATION, tol=1e-4)
-    labelled = _with_neutral_games(training).selectExpr("*", "double(home_score > away_score) AS home_won")
-    return Pipeline(stages=[_assembler(_EDGES), classifier]).fit(_with_edges(labelled))
+    games = _with_neutral_games(training, WIN_FEATURES)
+    labelled = games.selectExpr("*", "double(home_score > away_score) AS home_won")
+    return Pipeline(stages=[_assembler(WIN_FEATURES), classifier]).fit(labelled)
 
 
 def predict_home_win(model: PipelineModel, games: DataFrame) -> DataFrame:
     """Each game's `home_win_chance`, strictly between 0 and 1."""
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
-    return model.transform(_with_edges(games)).select(*_GAME, bounded.alias("home_win_chance"))
+    return model.transform(games).select(*_GAME, bounded.alias("home_win_chance"))
 
 
 def home_win_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
@@ -74,19 +79,19 @@ def home_win_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def fit_scores(training: DataFrame) -> PipelineModel:
-    """One linear regression for the points of each side."""
+    """One linear regression for the tempered points of each side."""
     regressions = [
         LinearRegression(labelCol=f"{side}_points", predictionCol=f"{side}_estimate", regParam=_REGULARIZATION)
         for side in SIDES
     ]
-    labels = (f"{credible_points(f'{side}_score')} AS {side}_points" for side in SIDES)
-    labelled = _with_neutral_games(training).selectExpr("*", *labels)
-    return Pipeline(stages=[_assembler(FORM_FEATURES), *regressions]).fit(labelled)
+    labels = (f"{tempered(f'{side}_score')} AS {side}_points" for side in SIDES)
+    labelled = _with_neutral_games(training, SCORE_FEATURES).selectExpr("*", *labels)
+    return Pipeline(stages=[_assembler(SCORE_FEATURES), *regressions]).fit(labelled)
 
 
 def predict_scores(model: PipelineModel, games: DataFrame) -> DataFrame:
     """Each game's `expected_home` and `expected_away`, never below 0."""
-    expected = (f"greatest({side}_estimate, 0D) AS expected_{side}" for side in SIDES)
+    expected = (f"greatest({untempered(f'{side}_estimate')}, 0D) AS expected_{side}" for side in SIDES)
     return model.transform(games).selectExpr(*_GAME, *expected)
 
 
@@ -109,15 +114,11 @@ def _assembler(features: Iterable[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def _with_edges(games: DataFrame) -> DataFrame:
-    return games.withColumns({name: F.expr(edge) for name, edge in _EDGES.items()})
-
-
-def _with_neutral_games(training: DataFrame) -> DataFrame:
+def _with_neutral_games(training: DataFrame, features: Iterable[str]) -> DataFrame:
     """Add a prior of one narrow win and one narrow loss between average sides, so that any history fits."""
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr(
         f"int({TYPICAL_POINTS} + id) AS home_score",
         f"int({TYPICAL_POINTS} + 1 - id) AS away_score",
-        *(f"0D AS {feature}" for feature in FORM_FEATURES),
+        *(f"0D AS {feature}" for feature in features),
     )
     return training.select(*prior.columns).union(prior)

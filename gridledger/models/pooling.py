@@ -9,23 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.operators.enrich import SIDES, scored
+from gridledger.operators.enrich import SIDES
 from gridledger.operators.sides import game_sides
 from gridledger.sources.scratch import materialize
 
-# Scores beyond this are mostly typing errors, and count as this much.
-HIGHEST_CREDIBLE_POINTS = 70
-
-
-def credible_points(score: str) -> str:
-    """SQL for a score held within the range that real games produce."""
-    return f"double(least(greatest({score}, 0), {HIGHEST_CREDIBLE_POINTS}))"
-
 
 def franchise_season_sums(games: DataFrame, teams: DataFrame, terms: Mapping[str, str]) -> DataFrame:
-    """Sum SQL `terms` over the sides of scored games, per franchise of `teams` and season year."""
+    """Sum SQL `terms` over the sides of `games`, per franchise of `teams` and season year."""
     return (
-        game_sides(scored(games), "team_id")
+        game_sides(games, "team_id")
         .groupBy("team_id", "season_year")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
         .join(teams, "team_id")

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.domain import SCORELINE, Star
-from gridledger.models.pooling import credible_points, franchise_season_sums, with_both_sides
+from gridledger.models.pooling import franchise_season_sums, with_both_sides
 from gridledger.operators.enrich import SIDES, scored, team_franchises, with_season
 from gridledger.operators.scorelines import scoreline_counts
 from gridledger.operators.sequences import number_rows
-from gridledger.sources.scratch import materialize, materialize_measured
+from gridledger.sources.scratch import materialize
 
 # The share of scores assumed to be mistyped, and the chance that a slip gives one particular result:
 # half of them add one of ten digits, a quarter swap the digits, the rest give any number below 1000.
@@ -25,32 +25,40 @@ _SLIP_RATE = 0.001
 _EXTRA_DIGIT = 0.5 / 10
 _SWAPPED_DIGITS = 0.25
 _ANY_NUMBER = 0.25 / 1000
+# Swapped digits often give a score that can happen, so a correction is offered well below even odds.
+_WORTH_A_LOOK = 20 * _SLIP_RATE
 
 # Draws the averages of a franchise with few games towards those of the league.
 _PRIOR_GAMES = 8
 # Added before taking roots, so that a shutout is not an outlier.
 _ROOT_OFFSET = 4
 _LEAST_SPREAD = 1.0
+_OUTLIER_SPREADS = 4
 
 
 @dataclass(frozen=True)
 class _League:
-    """The mean and the standard deviation of all root scores."""
+    """The centre and the spread of all root scores, taken from quantiles so that no slip can move them far."""
 
-    mean: float
+    centre: float
     spread: float
 
+    def excess(self, score: str) -> str:
+        """SQL for how far a score's root lies above the centre, flattening out smoothly for outliers."""
+        reach = f"{_OUTLIER_SPREADS * self.spread}D"
+        return f"{reach} * tanh(({_root(score)} - {self.centre}D) / {reach})"
+
 
 def rank_typos(star: Star, aliases: DataFrame) -> DataFrame:
     """Rank every scored game by its `typo_chance`, the most suspect first.
 
-    `suspect_side` has the less credible score. If that is more likely wrong than right and a simple
+    `suspect_side` has the less credible score. If that is far more suspect than most and a simple
     slip explains it, `suggested_score` undoes the slip. `only_game` says that no other game has the
     scoreline, so that an error would pose as a first-ever result.
     """
     games, teams = with_season(scored(star.games), star.seasons), team_franchises(star.teams, aliases)
     scorelines, league = _describe_scorelines(games)
-    terms = {"played": "1", "scored": _root("points_for"), "conceded": _root("points_against")}
+    terms = {"played": "1", "scored": league.excess("points_for"), "conceded": league.excess("points_against")}
     games = with_both_sides(games, teams, franchise_season_sums(games, teams, terms), ["team_name", *terms])
     checked = games.join(scorelines, SCORELINE)
     for side, other in permutations(SIDES):
@@ -64,7 +72,7 @@ def rank_typos(star: Star, aliases: DataFrame) -> DataFrame:
         *SCORELINE,
         "1 - (1 - home_verdict.chance) * (1 - away_verdict.chance) AS typo_chance",
         f"{worst}.side AS suspect_side",
-        f"if({worst}.chance > 0.5D, {worst}.mended, NULL) AS suggested_score",
+        f"if({worst}.chance > {_WORTH_A_LOOK}D, {worst}.mended, NULL) AS suggested_score",
         "games = 1 AS only_game",
     )
     ranked = number_rows(suspects.selectExpr("*", "-typo_chance AS trust"), ["trust", "game_id"], "suspicion_rank")
@@ -72,7 +80,7 @@ def rank_typos(star: Star, aliases: DataFrame) -> DataFrame:
 
 
 def _root(score: str) -> str:
-    return f"sqrt({credible_points(score)} + {_ROOT_OFFSET})"
+    return f"sqrt(greatest({score}, 0) + {_ROOT_OFFSET}D)"
 
 
 def _describe_scorelines(games: DataFrame) -> tuple[DataFrame, _League]:
@@ -81,24 +89,21 @@ def _describe_scorelines(games: DataFrame) -> tuple[DataFrame, _League]:
     A texture says how common a score is compared with those within a field goal of it. It is 0 for
     the scores that the rules do not produce.
     """
-
-    def mean_of(power: int) -> str:
-        both = " + ".join(f"pow({_root(score)}, {power})" for score in SCORELINE)
-        return f"nvl(sum(games * ({both})) / sum(2 * games), 0)"
-
-    counts, moments = materialize_measured(scoreline_counts(games), mean=mean_of(1), square=mean_of(2))
+    counts = materialize(scoreline_counts(games))
+    scores = counts.selectExpr("explode(array(home_score, away_score)) AS score", "games")
+    # A normal distribution has these quantiles one standard deviation apart.
+    (quantiles,) = scores.selectExpr(f"percentile({_root('score')}, array(0.16, 0.5, 0.84), games)").first()
+    low, centre, high = quantiles or (0, 0, 0)
     nearby = "sum(uses) OVER (ORDER BY bigint(score) RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
     textures = (
-        counts.selectExpr("explode(array(home_score, away_score)) AS score", "games")
-        .groupBy("score")
+        scores.groupBy("score")
         .agg(F.sum("games").alias("uses"))
         .selectExpr("score", f"if(score < 0 OR score = 1, 0, uses / (({nearby} - 1) / 7 + 1))")
     )
     described = counts.join(textures.toDF("home_score", "home_texture"), "home_score").join(
         textures.toDF("away_score", "away_texture"), "away_score"
     )
-    variance = max(moments["square"] - moments["mean"] ** 2, _LEAST_SPREAD**2)
-    return materialize(described), _League(moments["mean"], variance**0.5)
+    return materialize(described), _League(centre, max((high - low) / 2, _LEAST_SPREAD))
 
 
 def _with_verdict(games: DataFrame, side: str, other: str, league: _League) -> DataFrame:
@@ -107,8 +112,7 @@ def _with_verdict(games: DataFrame, side: str, other: str, league: _League) -> D
 
     def above_average(team: str, total: str) -> str:
         """Estimated from the team's other games, so that a wrong score cannot vouch for itself."""
-        others = f"({team}_played - 1)"
-        return f"({team}_{total} - {_root(score)} - {others} * {league.mean}D) / ({others} + {_PRIOR_GAMES})"
+        return f"({team}_{total} - {league.excess(score)}) / ({team}_played - 1 + {_PRIOR_GAMES})"
 
     def likelihood(points: str) -> str:
         root = f"sqrt({points} + {_ROOT_OFFSET}D)"
@@ -118,7 +122,7 @@ def _with_verdict(games: DataFrame, side: str, other: str, league: _League) -> D
     tens, units = f"int({score} DIV 10)", f"{score} % 10"
     readings = games.selectExpr(
         "*",
-        f"{league.mean}D + {above_average(side, 'scored')} + {above_average(other, 'conceded')} AS expected",
+        f"{league.centre}D + {above_average(side, 'scored')} + {above_average(other, 'conceded')} AS expected",
         f"if({score} >= 10, {tens}, NULL) AS shortened",
         f"if({score} BETWEEN 10 AND 99 AND {tens} <> {units}, {units} * 10 + {tens}, NULL) AS swapped",
     ).selectExpr(

@@ -18,7 +18,7 @@ def train_home_win(
     star: Star, aliases: DataFrame, folder: str, first_held_out: int = outcomes.FIRST_HELD_OUT_SEASON
 ) -> DataFrame:
     """Learn the chance that the home side wins."""
-    examples = outcomes.Examples.split(star, aliases, first_held_out)
+    examples = outcomes.Examples.split(star, aliases, outcomes.WIN_FEATURES, first_held_out)
     model = outcomes.fit_home_win(examples.training)
     predictions = outcomes.predict_home_win(model, examples.held_out)
     _save(model, outcomes.home_win_report(predictions, examples.training), folder)
@@ -29,7 +29,7 @@ def train_scores(
     star: Star, aliases: DataFrame, folder: str, first_held_out: int = outcomes.FIRST_HELD_OUT_SEASON
 ) -> DataFrame:
     """Learn the points that each side will score."""
-    examples = outcomes.Examples.split(star, aliases, first_held_out)
+    examples = outcomes.Examples.split(star, aliases, outcomes.SCORE_FEATURES, first_held_out)
     model = outcomes.fit_scores(examples.training)
     predictions = outcomes.predict_scores(model, examples.held_out)
     _save(model, outcomes.scores_report(predictions, examples.training), folder)

@@ -8,7 +8,7 @@ from gridledger.models.outcomes import FIRST_HELD_OUT_SEASON
 from gridledger.models.scoreline_odds import scoreline_odds
 from gridledger.models.season_kinds import cluster_seasons
 from gridledger.operators.enrich import franchise_games, with_season
-from gridledger.operators.scorelines import seen_scorelines
+from gridledger.operators.scorelines import scoreline_counts
 from gridledger.plans import training
 from gridledger.sources.scratch import materialize, new_folder
 from gridledger.sources.tables import Tables
@@ -42,7 +42,7 @@ def cluster_franchise_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_new_scoreline_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll of a running game, the chance that the game ends with a never-seen scoreline."""
     tables = Tables(spark, data_dir)
-    running = materialize(live_odds.running_polls(tables.read("score_polls")))
-    remaining = live_odds.learn_remaining_points(running)
-    chances = live_odds.new_scoreline_chance(running, remaining, seen_scorelines(tables.read("games")))
-    return chances.drop("stage", "final")
+    running = materialize(live_odds.running_polls(tables.read("score_polls"), tables.read("poll_clocks")))
+    history = materialize(scoreline_counts(tables.read("games")))
+    remaining = materialize(live_odds.learn_remaining_points(running, history))
+    return live_odds.new_scoreline_chance(running, remaining, history).drop("week", "stage", "final", "usable_from")

@@ -27,6 +27,7 @@ SCORE_POLLS = (
     "competitors array<struct<team_name: string, score: string>>, completed boolean"
 )
 SCORE_LOOKUPS = "lookup_id bigint, asked_at timestamp, home_score int, away_score int"
+POLL_CLOCKS = "poll_id bigint, quarter_no int, seconds_left int"
 
 BY_TABLE = {
     "games": GAMES,
@@ -41,4 +42,8 @@ BY_TABLE = {
     "removals": REMOVALS,
     "score_polls": SCORE_POLLS,
     "score_lookups": SCORE_LOOKUPS,
+    "poll_clocks": POLL_CLOCKS,
+    "dump_games": f"row_id bigint, {GAMES}",
+    "dump_teams": f"row_id bigint, {TEAMS}",
+    "dump_seasons": f"row_id bigint, {SEASONS}",
 }

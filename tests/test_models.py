@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from difflib import SequenceMatcher
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +17,12 @@ from gridledger.models.form import FORM_FEATURES, games_with_form
 from gridledger.models.renames import suggest_aliases
 from gridledger.models.typos import rank_typos
 from gridledger.operators.enrich import scored, with_season
-from gridledger.operators.scorelines import seen_scorelines
+from gridledger.operators.scorelines import scoreline_counts
 from gridledger.plans import training
 from gridledger.queries import forecasts
+from gridledger.sources.scratch import materialize
 from gridledger.sources.tables import Tables
-from tests.rows import aliases, game, seasons, teams, values
+from tests.rows import aliases, game, poll, seasons, teams, values
 
 
 @pytest.fixture
@@ -65,7 +67,7 @@ def test_home_win_beats_the_base_rate(league, games, results, tmp_path):
     report = {"games": len(later), "log_loss": loss, "baseline_log_loss": baseline}
     assert saved_report(tmp_path) == pytest.approx(report)
     saved_model = PipelineModel.load(f"{tmp_path}/model")
-    reloaded = outcomes.predict_home_win(saved_model, outcomes.Examples.split(*league).held_out)
+    reloaded = outcomes.predict_home_win(saved_model, outcomes.Examples.split(*league, outcomes.WIN_FEATURES).held_out)
     assert values(reloaded, "home_win_chance") == pytest.approx(sorted(predictions.home_win_chance))
 
 
@@ -88,6 +90,17 @@ def test_form_ignores_the_own_season_and_later_ones(league, games):
     np.testing.assert_allclose(form_in_2021(rewritten), form_in_2021(games), atol=1e-12)
 
 
+def test_form_counts_every_earlier_season_and_any_score(make_tables):
+    def form_in_2020(points):
+        played = [game(1, score=(points, 0), year=2013), game(2, score=(0, 3), year=2019), game(3, score=(None, 0))]
+        tables = make_tables(games=played, teams=teams("Auks", "Bees"), seasons=seasons(2013, 2019, 2020))
+        return games_with_form(tables.star(), tables.aliases()).where("game_id = 3").first()
+
+    high, higher = form_in_2020(70), form_in_2020(90)
+    assert high.home_winning == pytest.approx((0.6**7 - 0.6) / (0.6**7 + 0.6 + 8))
+    assert higher.home_offence > high.home_offence
+
+
 @pytest.mark.parametrize("history", [[], [game(number, year=2019) for number in range(30)]])
 def test_predictions_stay_in_range_with_little_to_learn_from(spark, make_tables, history):
     unseen = game(99, home=3, away=4, score=(None, None))
@@ -136,33 +149,73 @@ def test_planted_typing_errors_are_found_and_mended(league, games):
     assert not (suspects.home_score.between(0, 60) & suspects.away_score.between(0, 60)).any()
 
 
-def test_live_chance_is_exact_for_its_model_and_foresees_other_games(tables):
-    running = live_odds.running_polls(tables.read("score_polls")).where("final IS NOT NULL")
-    learning = F.xxhash64("event_id") < 0
-    remaining = live_odds.learn_remaining_points(running.where(learning))
-    seen = seen_scorelines(tables.read("games"))
-    chances = live_odds.new_scoreline_chance(running.where(~learning), remaining, seen).collect()
-
-    happened, model = set(values(seen)), values(remaining)
-    for poll in chances[::50]:
-        gains = [(points, chance) for stage, points, chance in model if stage == poll.stage]
-        finals = ((poll.home_score + home, poll.away_score + away, p * q) for home, p in gains for away, q in gains)
+def test_swapped_digits_rank_high_and_are_swapped_back(league, games):
+    star, listed = league
+    # Slips made up for the test: the two digits of the home score typed in the wrong order.
+    planted = dict(values(scored(games).where("home_score IN (16, 17, 27, 28, 38)"), "game_id", "home_score")[::200])
+    swapped = F.when(F.col("game_id").isin(*planted), F.expr("int(reverse(string(home_score)))"))
+    star = replace(star, games=games.withColumn("home_score", swapped.otherwise(F.col("home_score"))))
+    ranked = rank_typos(star, listed).toPandas()
+    slips = ranked[ranked.game_id.isin(planted)]
+    assert (slips.suspicion_rank <= 0.02 * len(ranked)).mean() >= 0.9
+    assert (slips.suggested_score == slips.game_id.map(planted)).mean() >= 0.7
+
+
+def test_live_chance_is_exact_for_its_model_and_foresees_the_finals(tables):
+    running = materialize(live_odds.running_polls(tables.read("score_polls"), tables.read("poll_clocks")))
+    history = materialize(scoreline_counts(tables.read("games")))
+    remaining = materialize(live_odds.learn_remaining_points(running, history))
+    chances = live_odds.new_scoreline_chance(running, remaining, history).where("final IS NOT NULL").collect()
+
+    happened, model = set(values(history, *SCORELINE)), values(remaining)
+    for each in chances[::100]:
+        gains = [row[2:] for row in model if row[:2] == (each.week, each.stage)]
+        finals = ((each.home_score + home, each.away_score + away, p * q) for home, p in gains for away, q in gains)
         direct = sum(chance for home, away, chance in finals if (home, away) not in happened)
-        assert poll.new_scoreline_chance == pytest.approx(direct, abs=1e-8)
+        assert each.new_scoreline_chance == pytest.approx(direct, abs=1e-8)
 
-    chance = pd.Series([poll.new_scoreline_chance for poll in chances])
-    was_new = pd.Series([tuple(poll.final) not in happened for poll in chances])
+    chance = pd.Series([each.new_scoreline_chance for each in chances])
+    was_new = pd.Series([tuple(each.final) not in happened for each in chances])
     assert share_ranked_above(chance[was_new], chance[~was_new]) > 0.7
     assert ((chance - was_new) ** 2).mean() < was_new.var(ddof=0)
 
 
+def test_live_chances_learn_from_earlier_games_only_and_from_any_gain(spark, make_tables):
+    def chances(*finals):
+        """Games a week apart, each polled at 0-0 at its start and ten hours in, then at its final."""
+        polls = [
+            poll(3 * number + step, number * 7 * 24 * 60 + minute, score, number, completed=step == 2)
+            for number, final in enumerate(finals)
+            for step, (minute, score) in enumerate([(0, (0, 0)), (600, (0, 0)), (610, final)])
+        ]
+        tables = make_tables(games=[game(1, score=(0, 0))], score_polls=polls)
+        found = forecasts.live_new_scoreline_chance(spark, tables.folder).where("minutes_played = 600")
+        return [chance for _, chance in values(found, "event_id", "new_scoreline_chance")]
+
+    assert chances((0, 0), (0, 0), (0, 0)) == [0, 0, 0]
+    # Three gains of 0, counting the prior, against two of 90.
+    assert chances((0, 0), (90, 90), (3, 3)) == [0, 0, pytest.approx(1 - (3 / 5) ** 2)]
+
+
 def test_withheld_aliases_are_suggested(tables):
     listed = tables.read("team_aliases")
     stored = set(values(tables.read("teams"), "team_name"))
     withheld = {old: new for old, new in values(listed) if old != new and {old, new} <= stored}
     suggested = dict(values(suggest_aliases(tables.star(), listed.limit(0)), "old_name", "new_name"))
     assert len(withheld.items() & suggested.items()) >= 0.7 * len(withheld)
-    assert len(suggested) <= 2 * len(withheld)
+
+    def later_names(name: str) -> set[str]:
+        names = [name]
+        while (name := withheld.get(name, name)) not in names:
+            names.append(name)
+        return set(names)
+
+    # The list lacks most misspellings, so names that are all but equal count as one club too.
+    def one_club(old: str, new: str) -> bool:
+        alike = SequenceMatcher(None, old.lower(), new.lower()).ratio() > 0.9
+        return alike or bool(later_names(old) & later_names(new))
+
+    assert sum(one_club(*names) for names in suggested.items()) >= 0.75 * len(suggested)
 
 
 def test_suggestions_respect_the_alias_list(make_tables):
