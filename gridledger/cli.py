@@ -13,7 +13,7 @@ from gridledger import schemas
 from gridledger.domain import EXTRACTED_SEASONS, REPORTED_SEASONS, Bundles, Star
 from gridledger.operators import franchises, scorelines
 from gridledger.operators.constraints import verify_store
-from gridledger.plans import extract, load, maintenance, publish, rebuild, reports, summaries, sync
+from gridledger.plans import extract, load, maintenance, publish, rebuild, reports, restore, summaries, sync, update
 from gridledger.queries import catalogue
 from gridledger.session import build_session
 from gridledger.sources.bundles import read_bundles, read_documents
@@ -33,6 +33,7 @@ Handler = Callable[[SparkSession, Options], DataFrame | None]
 _STREAMS: dict[str, tuple[str, Callable[..., DataStreamWriter], str | None]] = {
     "extract": ("scoreboards", ingest.extract_records, None),
     "load": ("bundle_games", ingest.load_records, None),
+    "finals": ("score_polls", ingest.load_finals, None),
     "counts": ("games", live_scorelines.count_scorelines, None),
     "alerts": ("score_polls", live_scorelines.alert_new_scorelines, "history"),
     "traffic": ("score_lookups", live_scorelines.count_lookup_traffic, "history"),
@@ -45,6 +46,7 @@ _FRANCHISE_VIEWS = {
     "card": franchises.summary,
     "seasons": franchises.season_series,
     "playoffs": franchises.playoff_record,
+    "games": franchises.games_of,
 }
 
 
@@ -71,6 +73,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "documents": {"help": "folder of saved scoreboard documents, under calendar_year=<year>/"},
     "landing": {"help": "landing area of feed responses"},
     "bundle": {"help": "bundle folder"},
+    "dump": {"help": "folder of dump_games, dump_teams and dump_seasons as <table>.parquet"},
     "store": {"help": "store folder"},
     "tables": {"help": "store folder, or folder of <table>.parquet"},
     "folder": {"help": "output folder"},
@@ -85,10 +88,10 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--seasons": {"type": season_range, "metavar": "FIRST[-LAST]"},
     "--since": {"type": instant, "help": "rewrite only what fetches from this time on (UTC) can affect"},
     "--era-aware": {"action": "store_true", "help": "file weeks 4 and 5 by the order of the bowls in that era"},
-    "--document": {"action": "store_true", "help": "use the form with one JSON document per bundle"},
+    "--document": {"action": "store_true", "help": "read the form with one JSON document per bundle"},
     "--waves": {"type": int, "help": "load resumably in this many waves, passing over bundles already loaded"},
     "--create": {"action": "store_true", "help": "create the tables first"},
-    "--aliases": {"help": "Parquet table of (old_name, new_name); by default the tables' own or the built-in one"},
+    "--aliases": {"help": "Parquet table of (old_name, new_name); by default the tables' own"},
     "--name": {"help": "only this franchise"},
     "--view": {"choices": list(_FRANCHISE_VIEWS), "default": "card"},
     "--history": {"help": "store or tables with the games played so far"},
@@ -167,6 +170,30 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
     rebuild.rebuild_store(scoreboards, options.bundle, options.store, options.seasons or EXTRACTED_SEASONS)
 
 
+@_command("update", "landing", "store", "--seasons")
+def _update(spark: SparkSession, options: Options) -> None:
+    """Add the feed's missing games to the store and correct revised scores."""
+    update.update_store(spark, options.landing, options.store, options.seasons or EXTRACTED_SEASONS)
+
+
+@_command("restore", "dump", "store")
+def _restore(spark: SparkSession, options: Options) -> None:
+    """Restore the store from an unchecked backup, setting aside the rows that break a constraint."""
+    restore.restore_store(spark, options.dump, options.store)
+
+
+@_command("consolidate", "store")
+def _consolidate(spark: SparkSession, options: Options) -> None:
+    """Merge teams stored under several spellings, and remove double-loaded games."""
+    maintenance.consolidate_store(spark, options.store)
+
+
+@_command("init-aliases", "tables")
+def _init_aliases(spark: SparkSession, options: Options) -> None:
+    """Start an alias list beside the tables, with a few well-known renames."""
+    default_aliases(spark).coalesce(1).write.parquet(f"{options.tables}/team_aliases.parquet")
+
+
 @_command("merge", "staged", "store")
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge corrections and late games into the store."""
@@ -211,10 +238,10 @@ def _publish(spark: SparkSession, options: Options) -> None:
     publish.publish_games(_star(spark, options), options.folder)
 
 
-@_command("export", "tables", "bundle", "--document")
+@_command("export", "tables", "bundle")
 def _export(spark: SparkSession, options: Options) -> None:
     """Export the store as a bundle."""
-    (publish.export_document if options.document else publish.export_bundle)(_star(spark, options), options.bundle)
+    publish.export_bundle(_star(spark, options), options.bundle)
 
 
 @_command("pull", "url", "store")
@@ -240,7 +267,9 @@ def _find(spark: SparkSession, options: Options) -> DataFrame:
 
 @_command("franchise", "tables", "--name", "--view", "--aliases", *_RESULT)
 def _franchise(spark: SparkSession, options: Options) -> DataFrame:
-    """Show the card, the seasons or the playoff record of one franchise or of all."""
+    """Show the card, the seasons or the playoff record of one franchise or of all, or the games of one."""
+    if options.view == "games" and options.name is None:
+        raise SystemExit("the games view needs --name")
     view = _FRANCHISE_VIEWS[options.view](_star(spark, options), _aliases(spark, options), options.name)
     return view.orderBy(*view.columns[:2])
 
@@ -274,7 +303,9 @@ def _bundles(spark: SparkSession, options: Options) -> Bundles:
 def _aliases(spark: SparkSession, options: Options) -> DataFrame:
     if options.aliases:
         return spark.read.schema(schemas.TEAM_ALIASES).parquet(options.aliases)
-    return Tables(spark, options.tables).aliases() if "tables" in options else default_aliases(spark)
+    if "tables" not in options:
+        raise SystemExit(f"the {options.job} job needs --aliases")
+    return Tables(spark, options.tables).aliases()
 
 
 def _history(spark: SparkSession, options: Options) -> DataFrame:

@@ -62,6 +62,9 @@ GAME_VALUES = [
     "week_number",
     "round_name",
 ]
+# A fixture is a game without its result, as records name it and as the store keys it.
+FIXTURE = [*SEASON, "week_number", "home_team", "away_team"]
+STORED_FIXTURE = ["season_id", "week_number", "home_team_id", "away_team_id"]
 RECORD_VALUES = [*SEASON, "home_team", "away_team", *SCORELINE, "week_number", "round_type"]
 NAMED_GAME_VALUES = [*SEASON, "home_team", "away_team", *SCORELINE, "game_date", "week_number", "round_name"]
 

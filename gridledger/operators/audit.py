@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import GAME_VALUES, POST_SEASON, REGULAR_ROUND, REGULAR_SEASON, SCORELINE, SEASON, Star
+from gridledger.domain import (
+    FIXTURE,
+    GAME_VALUES,
+    POST_SEASON,
+    REGULAR_ROUND,
+    REGULAR_SEASON,
+    SCORELINE,
+    SEASON,
+    STORED_FIXTURE,
+    Star,
+)
 from gridledger.functions.labels import all_labels
 from gridledger.functions.parsing import parse_integer
 from gridledger.operators.bundles import parse_records
@@ -11,10 +21,7 @@ from gridledger.operators.joins import attach
 from gridledger.operators.loading import with_stored_ids
 from gridledger.sources.scratch import materialize
 
-# A fixture is a game without its result, as records name it and as the store keys it.
-_FIXTURE = [*SEASON, "week_number", "home_team", "away_team"]
-_STORED_FIXTURE = ["season_id", "week_number", "home_team_id", "away_team_id"]
-_RESULT = [*_FIXTURE, *SCORELINE]
+_RESULT = [*FIXTURE, *SCORELINE]
 
 _FINDINGS = {
     "missing_score": "home_score IS NULL OR away_score IS NULL",
@@ -65,8 +72,8 @@ def reconcile(records: DataFrame, star: Star) -> DataFrame:
         .agg(F.count("*").alias("feed_records"))
     )
     stored = materialize(_stored_results(results, star))
-    fixtures = stored.groupBy(*_FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
-    return attach(attach(results, stored, _RESULT, "left_anti"), fixtures, _FIXTURE, "left").selectExpr(
+    fixtures = stored.groupBy(*FIXTURE).agg(F.min("game_id").alias("stored_game_id"))
+    return attach(attach(results, stored, _RESULT, "left_anti"), fixtures, FIXTURE, "left").selectExpr(
         *_RESULT, "if(stored_game_id IS NULL, 'absent', 'score_differs') AS finding", "stored_game_id", "feed_records"
     )
 
@@ -76,5 +83,5 @@ def _stored_results(results: DataFrame, star: Star) -> DataFrame:
 
     The fixtures are translated to ids rather than the games to names, so the games take part in one join.
     """
-    fixtures = materialize(with_stored_ids(results.select(*_FIXTURE).distinct(), star.teams, star.seasons))
-    return attach(star.games, fixtures, _STORED_FIXTURE).groupBy(*_RESULT).agg(F.min("game_id").alias("game_id"))
+    fixtures = materialize(with_stored_ids(results.select(*FIXTURE).distinct(), star.teams, star.seasons))
+    return attach(star.games, fixtures, STORED_FIXTURE).groupBy(*_RESULT).agg(F.min("game_id").alias("game_id"))

@@ -1,7 +1,7 @@
 """The constraints of the store. Parquet enforces none, so jobs check them before they commit."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gridledger.domain import ROUNDS, SEASON, SEASON_TYPES, Star
 from gridledger.operators.joins import attach
+from gridledger.sources.scratch import materialize
+
+KEPT = "kept"
 
 
 class IntegrityError(Exception):
@@ -67,6 +70,22 @@ def with_violations(rows: DataFrame, constraints: Constraints, star: Star) -> Da
     return checked.select(*rows.columns, F.array_compact(F.array(*found)).alias("violations"))
 
 
+def with_outcome(rows: DataFrame, order: str, constraints: Constraints, star: Star) -> DataFrame:
+    """Add each row's `outcome`: the first rule that it breaks, or `KEPT`.
+
+    Uniqueness is tested last, among the rows that break no other rule, and spares the first of them by `order`.
+    """
+    checked = with_violations(rows, replace(constraints, unique=()), star)
+    checked = materialize(checked.select(*rows.columns, F.get("violations", 0)["rule"].alias("outcome")))
+    judged, sound = checked, checked.where("outcome IS NULL")
+    for columns in constraints.unique:
+        firsts = sound.groupBy(*columns).agg(F.min(order).alias("_first"), F.count("*").alias("_rows"))
+        judged = attach(judged, firsts.where("_rows > 1"), columns, "left").selectExpr(
+            *rows.columns, f"nvl(outcome, if({order} > _first, 'unique', NULL)) AS outcome"
+        )
+    return judged.fillna(KEPT, ["outcome"])
+
+
 def violations(rows: DataFrame, key: str, constraints: Constraints, star: Star) -> DataFrame:
     """One row per row of `rows`, named by column `key`, broken rule and column."""
     return with_violations(rows, constraints, star).select(key, F.inline("violations"))

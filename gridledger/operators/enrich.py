@@ -52,7 +52,7 @@ def team_franchises(teams: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def with_named_franchises(games: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add `home_franchise` and `away_franchise` to games that name their teams. Also works on streams."""
+    """Add `home_franchise` and `away_franchise` to games that name their teams."""
     for side in SIDES:
         renames = aliases.selectExpr(f"old_name AS {side}_team", "new_name")
         games = games.join(renames, f"{side}_team", "left").selectExpr(

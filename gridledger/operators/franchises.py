@@ -5,6 +5,8 @@ Arguments named `games` are rows of `enrich.franchise_games`. Anything that need
 seasons in order works on one row per season, so a franchise with very many games stays spread out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from gridledger.domain import (
     DIVISIONAL_ROUND,
     PLAYOFF_ROUNDS,
     REGULAR_ROUND,
+    SCORELINE,
     SUPER_BOWL,
     WILD_CARD_ROUND,
     Star,
@@ -49,16 +52,35 @@ def directory(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def featured(teams: DataFrame, aliases: DataFrame) -> list[str]:
+    """The franchise that heads the menu and the one with most stored names; one name if they are the same."""
+    named = team_franchises(teams, aliases).groupBy("franchise")
+    choices = named.agg(F.min("team_id").alias("first_id"), F.count("*").alias("names")).selectExpr(
+        "min_by(franchise, first_id)", "min_by(franchise, struct(-names, first_id))"
+    )
+    return [name for name in dict.fromkeys(choices.first()) if name is not None]
+
+
+def games_of(star: Star, aliases: DataFrame, *chosen: str) -> DataFrame:
+    """The games of each `chosen` franchise, under any of its names, with both sides' franchises and a win flag."""
+    teams = team_franchises(star.teams, aliases)
+    games = with_franchises(with_season(_played_by(star.games, teams, chosen), star.seasons), teams)
+    own_sides = game_sides(games).where(F.col("franchise").isin(*chosen))
+    return own_sides.select(
+        "franchise", "game_id", "season_year", "round_name", "home_franchise", "away_franchise", *SCORELINE, "win"
+    )
+
+
 def season_totals(star: Star, aliases: DataFrame, franchise: str | None = None) -> DataFrame:
     """Games and wins per franchise and season year, overall and by round.
 
-    `regular_wins` is null for a year without regular-season games. With `franchise`, only that
-    franchise's teams are joined to the games.
+    `regular_wins` is null for a year without regular-season games. With `franchise`, the games are
+    cut to its own before anything else is done with them.
     """
-    teams = team_franchises(star.teams, aliases)
+    games, teams = star.games, team_franchises(star.teams, aliases)
     if franchise is not None:
-        teams = teams.where(F.col("franchise") == franchise)
-    sides = game_sides(with_franchises(with_season(star.games, star.seasons), teams))
+        games, teams = _played_by(games, teams, [franchise]), teams.where(F.col("franchise") == franchise)
+    sides = game_sides(with_franchises(with_season(games, star.seasons), teams))
     return (
         sides.where("franchise IS NOT NULL")
         .groupBy(*FRANCHISE_SEASON)
@@ -181,3 +203,9 @@ def name_eras(star: Star, aliases: DataFrame) -> DataFrame:
         .selectExpr("*", "wins / games AS win_rate")
         .fillna(0, ["games", "wins"])
     )
+
+
+def _played_by(games: DataFrame, teams: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """The games that have a team of one of the `chosen` franchises on either side."""
+    team_ids = teams.where(F.col("franchise").isin(*chosen)).select("team_id")
+    return games.where(F.col("home_team_id").isin(team_ids) | F.col("away_team_id").isin(team_ids))

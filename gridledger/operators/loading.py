@@ -21,14 +21,15 @@ _MISSING = ["season_missing", "home_missing", "away_missing"]
 def check_bundle_games(bundles: Bundles, star: Star) -> DataFrame:
     """Parsed games with flags for the season and teams that do not resolve, and `skipped` if any is set.
 
-    A value resolves if the store has it or the game's own bundle lists it. Nulls never do.
+    A value resolves if the store has it, in which case its id is added, or if the game's own bundle lists it.
+    Nulls never do.
     """
     games = _flag_missing(
-        parse_records(bundles.games), "season_missing", SEASON, star.seasons, parse_seasons(bundles.seasons)
+        parse_records(bundles.games), "season_missing", _season_ids(star), parse_seasons(bundles.seasons)
     )
     for side in SIDES:
-        stored, listed = (teams.withColumnRenamed("team_name", f"{side}_team") for teams in (star.teams, bundles.teams))
-        games = _flag_missing(games, f"{side}_missing", [f"{side}_team"], stored, listed)
+        listed = bundles.teams.withColumnRenamed("team_name", f"{side}_team")
+        games = _flag_missing(games, f"{side}_missing", _team_ids(star, side), listed)
     return games.selectExpr("*", f"{' OR '.join(_MISSING)} AS skipped")
 
 
@@ -95,15 +96,30 @@ def with_stored_ids(records: DataFrame, teams: DataFrame, seasons: DataFrame) ->
     return resolved
 
 
+def with_missing_ids(records: DataFrame, star: Star) -> DataFrame:
+    """Give parsed records those of their season and team ids that they do not carry yet, from `star`."""
+    for ids in (_season_ids(star), *(_team_ids(star, side) for side in SIDES)):
+        *keys, name = ids.columns
+        carried = [name] if name in records.columns else []
+        found = attach(records, ids.withColumnRenamed(name, "_found"), keys, "left")
+        records = found.withColumn(name, F.coalesce(*carried, "_found")).drop("_found")
+    return records
+
+
 def new_games(records: DataFrame, star: Star) -> DataFrame:
-    """Rows for the games table, numbered in load order. The records' teams and seasons must be stored.
+    """Rows for the games table. Records that carry no `game_id` are numbered in load order."""
+    if "game_id" not in records.columns:
+        records = assign_ids(records, "game_id", LOAD_ORDER, above=star.games)
+    return with_missing_ids(records, star).select("game_id", *GAME_VALUES, *LOAD_ORDER)
 
-    Should adopted tables hold a name or season twice, its lowest id is used, so no record loads twice.
-    """
-    teams = star.teams.groupBy("team_name").agg(F.min("team_id").alias("team_id"))
-    seasons = star.seasons.groupBy(*SEASON).agg(F.min("season_id").alias("season_id"))
-    resolved = with_stored_ids(records, teams, seasons).select(*GAME_VALUES, *LOAD_ORDER)
-    return assign_ids(resolved, "game_id", LOAD_ORDER, above=star.games).select("game_id", *resolved.columns)
+
+def _team_ids(star: Star, side: str) -> DataFrame:
+    """Should adopted tables hold a name twice, its lowest id is used, so that no record loads twice."""
+    return star.teams.groupBy(F.col("team_name").alias(f"{side}_team")).agg(F.min("team_id").alias(f"{side}_team_id"))
+
+
+def _season_ids(star: Star) -> DataFrame:
+    return F.broadcast(star.seasons.groupBy(*SEASON).agg(F.min("season_id").alias("season_id")))
 
 
 def _absent_with_ids(offered: DataFrame, stored: DataFrame, keys: list[str], id_column: str) -> DataFrame:
@@ -111,10 +127,10 @@ def _absent_with_ids(offered: DataFrame, stored: DataFrame, keys: list[str], id_
     return assign_ids(absent, id_column, keys, above=stored).select(id_column, *keys)
 
 
-def _flag_missing(games: DataFrame, flag: str, keys: list[str], stored: DataFrame, listed: DataFrame) -> DataFrame:
-    in_store = stored.selectExpr(*keys, "true AS _stored").dropna()
+def _flag_missing(games: DataFrame, flag: str, stored_ids: DataFrame, listed: DataFrame) -> DataFrame:
+    *keys, id_column = stored_ids.columns
     # Most listed values are stored already. Without them the lists are usually small enough to broadcast.
-    only_listed = listed.selectExpr("bundle_id", *keys, "true AS _listed").dropna().join(stored, keys, "left_anti")
-    games = attach(games, in_store.distinct(), keys, "left")
+    only_listed = listed.selectExpr("bundle_id", *keys, "true AS _listed").dropna().join(stored_ids, keys, "left_anti")
+    games = attach(games, stored_ids.dropna(), keys, "left")
     games = attach(games, only_listed.distinct(), ["bundle_id", *keys], "left")
-    return games.withColumn(flag, F.expr("_stored IS NULL AND _listed IS NULL")).drop("_stored", "_listed")
+    return games.withColumn(flag, F.isnull(id_column) & F.isnull("_listed")).drop("_listed")

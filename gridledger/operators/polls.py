@@ -1,10 +1,11 @@
-"""Polls of the live scoreboard. `poll_scores` and `finals` also work on streams."""
+"""Polls of the live scoreboard. `poll_scores`, `finals` and `storable_finals` also work on streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import SEASON_TYPES
-from gridledger.functions.parsing import parse_integer
+from gridledger.domain import NAMED_GAME_VALUES, PRO_BOWL, SEASON_TYPES, UNKNOWN_DATE
+from gridledger.functions.parsing import parse_day, parse_integer
+from gridledger.functions.rounds import event_round
 from gridledger.operators.enrich import SIDES, scored
 from gridledger.operators.sequences import Latest, look_back
 
@@ -30,6 +31,25 @@ def finals(polls: DataFrame) -> DataFrame:
     return scored(poll_scores(polls.where(F.col("completed") & F.col("season_type").isin(*SEASON_TYPES))))
 
 
+def storable_finals(polls: DataFrame) -> DataFrame:
+    """Those `finals` that name their season and teams and are no Pro Bowl, as parsed game records."""
+    named = finals(polls).dropna(subset=["season_year", "home_team", "away_team"])
+    records = named.withColumn("headline_round", F.lit(None)).withColumns(
+        {"round_name": event_round(), "game_date": parse_day(F.lit(UNKNOWN_DATE))}
+    )
+    return records.where(F.col("round_name") != PRO_BOWL).select("event_id", *POLL_ORDER, *NAMED_GAME_VALUES)
+
+
+def superseding(polls: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The newest of each game's `polls`, unless `known`, which has a row per game, has one as new."""
+    newest_poll = F.max_by(F.struct(*polls.columns), F.struct(*POLL_ORDER))
+    newest = polls.groupBy("event_id").agg(newest_poll.alias("poll")).select("poll.*")
+    if known is None:
+        return newest
+    compared = newest.join(known.select("event_id", F.struct(*POLL_ORDER).alias("known")), "event_id", "left")
+    return compared.where(F.isnull("known") | (F.struct(*POLL_ORDER) > F.col("known"))).drop("known")
+
+
 def lead_changes(scores: DataFrame) -> DataFrame:
     """How the score and the lead moved in each game, from all its distinct, fully scored polls."""
     leads = scores.selectExpr("*", "bigint(home_score) - away_score AS lead")

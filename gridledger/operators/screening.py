@@ -5,6 +5,8 @@ the filter is an aggregation and probing it is a join. It takes under two bytes
 misses a stored game, and wrongly recognises about three in a thousand others.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,21 @@ from gridledger.operators.enrich import enriched_games, scored
 _IDENTITY = [*SEASON, "home_team", "away_team", *SCORELINE]
 _WORDS = range(8)
 _GAMES_PER_BLOCK = 40
+# At this load, one other game in a hundred is wrongly recognised.
+_MOST_GAMES_PER_BLOCK = 50
 
 
 def summarize_games(star: Star) -> DataFrame:
     """The filter for the fully scored games. Every row repeats the number of `blocks`."""
-    blocks = F.lit(star.games.count() // _GAMES_PER_BLOCK + 1).cast("bigint")
-    words = (F.expr(f"bit_or({_bit(word)}) AS word_{word}") for word in _WORDS)
-    return _hashed(scored(enriched_games(star)), blocks).groupBy("block").agg(blocks.alias("blocks"), *words)
+    return _merged(_bits_of(star, star.games.count() // _GAMES_PER_BLOCK + 1))
+
+
+def extend_summary(summary: DataFrame, star: Star, added: DataFrame) -> DataFrame:
+    """The filter once the `added` games are in `star`. One that would get too full is built anew."""
+    blocks = summary.select(F.max("blocks")).first()[0]
+    if not blocks or star.games.count() > blocks * _MOST_GAMES_PER_BLOCK:
+        return summarize_games(star)
+    return _merged(summary.unionByName(_bits_of(replace(star, games=added), blocks)))
 
 
 def screen_records(records: DataFrame, summary: DataFrame) -> DataFrame:
@@ -37,6 +47,15 @@ def screen_records(records: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def _bits_of(star: Star, blocks: int) -> DataFrame:
+    games = _hashed(scored(enriched_games(star)), F.lit(blocks))
+    return games.selectExpr("block", f"{blocks}L AS blocks", *(f"{_bit(word)} AS word_{word}" for word in _WORDS))
+
+
+def _merged(bits: DataFrame) -> DataFrame:
+    return bits.groupBy("block", "blocks").agg(*(F.bit_or(f"word_{word}").alias(f"word_{word}") for word in _WORDS))
+
+
 def _hashed(games: DataFrame, blocks: Column) -> DataFrame:
     fingerprint = F.xxhash64(*_IDENTITY)
     return games.withColumns({"block": F.pmod(fingerprint, blocks), "bits": F.xxhash64(fingerprint)})

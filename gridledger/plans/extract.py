@@ -13,18 +13,22 @@ from gridledger.operators.sequences import assign_ids
 from gridledger.session import concurrently
 from gridledger.sources.bundles import write_bundles
 from gridledger.sources.files import Location
-from gridledger.sources.landing import land_scoreboards, read_landing, read_saved_documents
+from gridledger.sources.landing import land_scoreboards, not_landed, read_landing, read_saved_documents
 from gridledger.sources.scratch import scratch_scope
 
 REJECTED_DOCUMENTS = "rejected_documents"
 
 
+@scratch_scope()
 def land_documents(spark: SparkSession, documents_folder: str, landing_folder: str) -> None:
-    """Land scoreboard documents that were saved one per file, in order of year and file name."""
+    """Land scoreboard documents that were saved one per file, in order of year and file name.
+
+    A file that has landed already, and has not been saved anew since, is passed over.
+    """
     landed = read_landing(spark, landing_folder) if Location(spark, landing_folder).exists() else None
-    documents = read_saved_documents(spark, documents_folder)
-    numbered = assign_ids(documents, "payload_id", ["calendar_year", "file_name"], above=landed)
-    land_scoreboards(numbered.drop("file_name"), landing_folder)
+    file = ["calendar_year", "file_name"]
+    documents = not_landed(read_saved_documents(spark, documents_folder), landing_folder, [*file, "fetched_at"])
+    land_scoreboards(assign_ids(documents, "payload_id", file, above=landed), landing_folder)
 
 
 def extract_landing(

@@ -2,17 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.domain import Bundles, Star
+from gridledger.domain import Bundles
 from gridledger.functions.labels import first_label
 from gridledger.operators import loading
 from gridledger.operators.bundles import parse_seasons, season_list_rules, team_list_rules
 from gridledger.operators.extract import team_names
 from gridledger.operators.sequences import split_by_range
-from gridledger.plans.summaries import updated_counts
+from gridledger.plans.summaries import update_summaries
+from gridledger.session import concurrently
 from gridledger.sources.bundles import read_bundles
 from gridledger.sources.scratch import materialize, materialize_measured, scratch_scope
 from gridledger.sources.store import Store
@@ -28,22 +30,23 @@ class _CheckedBundles:
     bundles: Bundles
     games: DataFrame
     outcomes: DataFrame
+    baseline: Store
 
     @classmethod
-    def against(cls, bundles: Bundles, star: Star) -> "_CheckedBundles":
-        games = materialize(loading.check_bundle_games(bundles, star))
-        return cls(bundles, games, materialize(loading.bundle_outcomes(bundles, games)))
+    def against(cls, bundles: Bundles, baseline: Store) -> "_CheckedBundles":
+        games = materialize(loading.check_bundle_games(bundles, baseline.star()))
+        return cls(bundles, games, materialize(loading.bundle_outcomes(bundles, games)), baseline)
 
     def add_dimensions(self, store: Store) -> None:
-        store.append(
-            teams=loading.new_teams(self._committed(self.bundles.teams), store.read("teams")),
-            seasons=loading.new_seasons(parse_seasons(self._committed(self.bundles.seasons)), store.read("seasons")),
-        )
+        add_dimensions(store, self._committed(self.bundles.teams), parse_seasons(self._committed(self.bundles.seasons)))
 
     def add_games(self, store: Store) -> None:
         games = self._committed(self.games)
         logs = {"load_log": self.outcomes, "skipped_games": loading.skipped_games(games)}
-        _add_games(store, games.where("NOT skipped"), **logs)
+        # The games carry the ids of the baseline's teams already, so only later teams are joined to them.
+        later_teams = store.read("teams").join(self.baseline.read("teams"), "team_id", "left_anti")
+        rows = loading.new_games(games.where("NOT skipped"), replace(store.star(), teams=later_teams))
+        _add_games(store, rows, **logs)
 
     def _committed(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.outcomes.where(F.col("status") == loading.COMMITTED), "bundle_id", "left_semi")
@@ -62,7 +65,7 @@ def load_bundles(bundles: Bundles, store_folder: str) -> None:
     not resolve to `skipped_games`. Games have no natural key, so loading a bundle again repeats them.
     """
     store = Store.open_or_create(bundles.games.sparkSession, store_folder)
-    checked = _CheckedBundles.against(bundles, store.star())
+    checked = _CheckedBundles.against(bundles, store.newest())
     checked.add_dimensions(store)
     checked.add_games(store)
     store.commit()
@@ -88,7 +91,7 @@ def load_in_waves(bundles: Bundles, store_folder: str, waves: int) -> Iterator[s
     """
     store = Store.open_or_create(bundles.games.sparkSession, store_folder)
     baseline = Store(store.spark, store_folder, store.marks.setdefault(_BASELINE_MARK, store.version))
-    checked = _CheckedBundles.against(_not_logged(bundles, store), baseline.star())
+    checked = _CheckedBundles.against(_not_logged(bundles, store), baseline)
     scheduled, found = materialize_measured(
         split_by_range(checked.outcomes, "bundle_id", waves, "wave"), waves="sort_array(collect_set(wave))"
     )
@@ -105,10 +108,25 @@ def load_in_waves(bundles: Bundles, store_folder: str, waves: int) -> Iterator[s
 
 
 def load_report(spark: SparkSession, store_folder: str) -> DataFrame:
-    """The store's `load_log`, with the number of each bundle's games that the store holds now."""
+    """One row per logged bundle, summed over its `attempts`, with the number of its games that the store holds now.
+
+    A bundle counts as committed if any attempt was.
+    """
     store = Store(spark, store_folder)
     stored = store.read("games").groupBy("bundle_id").agg(F.count("*").alias("games_loaded"))
-    return store.read("load_log").join(stored, "bundle_id", "left").fillna(0, ["games_loaded"])
+    return (
+        store.read("load_log")
+        .join(stored, "bundle_id", "left")
+        .groupBy("bundle_id")
+        .agg(
+            F.max_by("status", F.col("status") == loading.COMMITTED).alias("status"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(faults)))) AS faults"),
+            F.sum("games_read").alias("games_read"),
+            F.sum("games_skipped").alias("games_skipped"),
+            F.expr("nvl(max(games_loaded), 0) AS games_loaded"),
+            F.count("*").alias("attempts"),
+        )
+    )
 
 
 def load_records(records: DataFrame, store_folder: str) -> None:
@@ -126,14 +144,20 @@ def add_records(store: Store, records: DataFrame) -> None:
     """
     checked = materialize(loading.check_records(records))
     accepted = checked.where("reason IS NULL")
-    store.append(
-        teams=loading.new_teams(team_names(accepted), store.read("teams")),
-        seasons=loading.new_seasons(accepted, store.read("seasons")),
-        quarantined_records=checked.where("reason IS NOT NULL").select(*loading.LOAD_ORDER, "reason", "record.*"),
-    )
-    _add_games(store, accepted)
+    add_dimensions(store, team_names(accepted), accepted)
+    rejected = checked.where("reason IS NOT NULL").select(*loading.LOAD_ORDER, "reason", "record.*")
+    _add_games(store, loading.new_games(accepted, store.star()), quarantined_records=rejected)
+
+
+def add_dimensions(store: Store, teams: DataFrame, seasons: DataFrame) -> None:
+    """Add those of the team names and seasons that the store lacks, once each. The caller commits."""
+    star = store.star()
+    numberings = [partial(loading.new_teams, teams, star.teams), partial(loading.new_seasons, seasons, star.seasons)]
+    new_teams, new_seasons = concurrently(store.spark, numberings)
+    store.append(teams=new_teams, seasons=new_seasons)
 
 
+@scratch_scope()
 def upsert_teams(listed: DataFrame, store_folder: str) -> None:
     """Add the listed names that the store lacks. This run's null names go to `rejected_teams`."""
     store = Store.open_or_create(listed.sparkSession, store_folder)
@@ -143,6 +167,7 @@ def upsert_teams(listed: DataFrame, store_folder: str) -> None:
     store.commit()
 
 
+@scratch_scope()
 def upsert_seasons(listed: DataFrame, store_folder: str) -> None:
     """Add the listed seasons that the store lacks. This run's malformed rows go to `rejected_seasons`."""
     store = Store.open_or_create(listed.sparkSession, store_folder)
@@ -152,9 +177,9 @@ def upsert_seasons(listed: DataFrame, store_folder: str) -> None:
     store.commit()
 
 
-def _add_games(store: Store, records: DataFrame, **logs: DataFrame) -> None:
-    store.append(games=loading.new_games(records, store.star()), **logs)
-    store.replace(**updated_counts(store, added=records))
+def _add_games(store: Store, games: DataFrame, **logs: DataFrame) -> None:
+    store.append(games=games, **logs)
+    update_summaries(store, added=store.read("games", first_part=-1))
 
 
 def _not_logged(bundles: Bundles, store: Store) -> Bundles:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import constraints, corrections
-from gridledger.operators.scorelines import scoreline_counts
-from gridledger.plans.summaries import SCORELINE_COUNTS, updated_counts
+from gridledger.operators import consolidation, constraints, corrections
+from gridledger.operators.audit import double_loads
+from gridledger.plans.summaries import rebuild_summaries, update_summaries
 from gridledger.sources.scratch import materialize, scratch_scope
 from gridledger.sources.store import Store
 
@@ -23,23 +23,43 @@ def merge_staged_games(staged: DataFrame, store_folder: str) -> None:
         game_changes=corrections.game_changes(checked.where("size(violations) = 0"), star.games),
         quarantined_edits=checked.where("size(violations) > 0"),
     )
-    changes = store.read("game_changes")
-    if not changes.isEmpty():
-        counts = updated_counts(store, added=changes.select("after.*"), removed=changes.select("before.*"))
-        store.replace(games=corrections.apply_changes(star.games, changes), **counts)
+    change_games(store, store.read("game_changes"))
     store.commit()
 
 
+def change_games(store: Store, changes: DataFrame) -> None:
+    """Apply written `game_changes`, rewriting only the parts that hold a changed game. The caller commits."""
+    if changes.isEmpty():
+        return
+    touched = store.parts_holding("games", changes.where("before IS NOT NULL").select("game_id"))
+    store.rewrite("games", touched, lambda games: corrections.apply_changes(games, changes))
+    update_summaries(store, added=changes.select("after.*"), removed=changes.select("before.*"))
+
+
 def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
     """Delete the requested teams and seasons with all their games, and verify that no game is orphaned."""
     store = Store(removals.sparkSession, store_folder)
     kept = corrections.cascade_delete(store.star(), removals)
     store.replace(games=kept.games, teams=kept.teams, seasons=kept.seasons)
-    written = store.star()
-    constraints.verify_store(written, {"games": constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)})
-    if store.has(SCORELINE_COUNTS):
-        store.replace(**{SCORELINE_COUNTS: scoreline_counts(written.games)})
-    store.commit()
+    _commit_rewritten(store)
+
+
+@scratch_scope()
+def consolidate_store(spark: SparkSession, store_folder: str) -> None:
+    """Merge teams whose names differ only in how they were typed, then keep one of each set of equal games.
+
+    This run's `merged_teams` and `merged_games` list every removed row with the id that replaces it.
+    """
+    store = Store(spark, store_folder)
+    star = store.star()
+    store.replace(merged_teams=consolidation.team_merges(star.teams, star.games))
+    games = consolidation.move_games(star.games, store.read("merged_teams"))
+    store.replace(merged_games=double_loads(games))
+    store.replace(
+        teams=star.teams.join(store.read("merged_teams"), "team_id", "left_anti"),
+        games=games.join(store.read("merged_games"), "game_id", "left_anti"),
+    )
+    _commit_rewritten(store)
 
 
 def compact_store(spark: SparkSession, store_folder: str) -> None:
@@ -48,3 +68,10 @@ def compact_store(spark: SparkSession, store_folder: str) -> None:
     scattered = [table for table in store.tables() if len(store.parts(table)) > 1]
     store.replace(**{table: store.read(table).hint("rebalance") for table in scattered})
     store.commit()
+
+
+def _commit_rewritten(store: Store) -> None:
+    references = constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)
+    constraints.verify_store(store.star(), {"games": references})
+    rebuild_summaries(store)
+    store.commit()

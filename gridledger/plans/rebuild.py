@@ -30,6 +30,7 @@ def rebuild_store(
     store = Store(spark, store_folder)
     store.reset()
     extract_scoreboards(scoreboards, bundle_folder, years)
-    add_records(store, read_bundles(spark, bundle_folder).games)
+    # The extract has numbered the records in load order, and the store is empty, so they need no second sort.
+    add_records(store, read_bundles(spark, bundle_folder).games.selectExpr("*", "record_id AS game_id"))
     verify_store(store.star())
     store.commit()

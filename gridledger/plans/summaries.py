@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators.scorelines import adjust_counts, scoreline_counts
-from gridledger.operators.screening import screen_records, summarize_games
+from gridledger.operators.screening import extend_summary, screen_records, summarize_games
 from gridledger.sources.store import Store
 
 SCORELINE_COUNTS = "scoreline_counts"
@@ -17,17 +17,24 @@ def start_scoreline_counts(spark: SparkSession, store_folder: str) -> None:
     store.commit()
 
 
-def updated_counts(
-    store: Store, added: DataFrame | None = None, removed: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """The table to pass to `Store.replace` along with a change of games; nothing if no counts are kept."""
-    if not store.has(SCORELINE_COUNTS):
-        return {}
-    return {SCORELINE_COUNTS: adjust_counts(store.read(SCORELINE_COUNTS), added, removed)}
+def update_summaries(store: Store, added: DataFrame, removed: DataFrame | None = None) -> None:
+    """Bring whichever summaries the store keeps in line with a change just made to its games. The caller commits."""
+    if store.has(SCORELINE_COUNTS):
+        store.replace(**{SCORELINE_COUNTS: adjust_counts(store.read(SCORELINE_COUNTS), added, removed)})
+    if store.has(GAME_FILTER):
+        store.replace(**{GAME_FILTER: extend_summary(store.read(GAME_FILTER), store.star(), added)})
+
+
+def rebuild_summaries(store: Store) -> None:
+    """Compute whichever summaries the store keeps anew, after its games were rewritten. The caller commits."""
+    if store.has(SCORELINE_COUNTS):
+        store.replace(**{SCORELINE_COUNTS: scoreline_counts(store.read("games"))})
+    if store.has(GAME_FILTER):
+        store.replace(**{GAME_FILTER: summarize_games(store.star())})
 
 
 def save_game_filter(spark: SparkSession, store_folder: str) -> None:
-    """Save a compact filter of the games stored now. Save it again after a load."""
+    """Save a compact filter of the stored games. From then on, every job that changes games updates it too."""
     store = Store(spark, store_folder)
     store.replace(**{GAME_FILTER: summarize_games(store.star())})
     store.commit()

@@ -14,6 +14,13 @@ def franchise_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return franchises.directory(star.teams, aliases)
 
 
+def find_games_by_franchise(spark: SparkSession, data_dir: str, franchise: str | None = None) -> DataFrame:
+    """All games of one franchise; by default, of the menu's first and of the one with most stored names."""
+    star, aliases = _star_and_aliases(spark, data_dir)
+    chosen = franchises.featured(star.teams, aliases) if franchise is None else [franchise]
+    return franchises.games_of(star, aliases, *chosen)
+
+
 def franchise_summary(spark: SparkSession, data_dir: str, franchise: str | None = None) -> DataFrame:
     """Every franchise's card: games, wins, best regular season, and its Super Bowls with their years."""
     return franchises.summary(*_star_and_aliases(spark, data_dir), franchise)

@@ -12,6 +12,7 @@ from importlib.resources import files
 FREE_IDS = {
     "load_bundles": ["game_id"],
     "rebuild_store_from_feed": ["game_id"],
+    "stream_finals_into_store": ["game_id"],
     "stream_load_games": ["game_id"],
     "upsert_seasons": ["season_id"],
     "upsert_teams": ["team_id"],

@@ -1,5 +1,5 @@
 polls AS (
-    SELECT DISTINCT poll_id, event_id, polled_at, arrived_at, season_year, season_type, completed,
+    SELECT DISTINCT poll_id, event_id, polled_at, arrived_at, season_year, season_type, week_number, completed,
            competitors[1].team_name AS home_team, competitors[2].team_name AS away_team,
            try_cast(regexp_extract(competitors[1].score, '^ *[+-]?[0-9]+ *$') AS INT) AS home_score,
            try_cast(regexp_extract(competitors[2].score, '^ *[+-]?[0-9]+ *$') AS INT) AS away_score

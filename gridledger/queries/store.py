@@ -1,16 +1,21 @@
 """Queries that load, change, publish and export the store."""
 
+from dataclasses import replace
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.domain import GAME_VALUES, NAMED_GAME_VALUES, RECORD_VALUES, SEASON
-from gridledger.operators.constraints import PRIMARY_KEYS
+from gridledger.domain import FIXTURE, GAME_VALUES, NAMED_GAME_VALUES, RECORD_VALUES, SCORELINE, SEASON
+from gridledger.operators.constraints import KEPT, PRIMARY_KEYS
 from gridledger.operators.enrich import enriched_games
+from gridledger.operators.sequences import split_by_range
 from gridledger.plans import load, maintenance, publish, sync
 from gridledger.plans.rebuild import rebuild_store
+from gridledger.plans.restore import restore_store
+from gridledger.plans.update import update_store
 from gridledger.sources.bundles import read_bundles, read_documents, write_bundles, write_documents
 from gridledger.sources.database import trial_database
+from gridledger.sources.landing import land_scoreboards
 from gridledger.sources.scratch import new_folder
 from gridledger.sources.store import Store
 from gridledger.sources.tables import Tables
@@ -43,6 +48,44 @@ def rebuild_store_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_games(Store(spark, f"{folder}/store").star()).select("game_id", *NAMED_GAME_VALUES)
 
 
+def update_store_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the store up to date from the landed feed, and return the games that were inserted or corrected."""
+    tables, landing_folder = Tables(spark, data_dir), new_folder(spark, "landing")
+    store = Store.trial_copy(tables)
+    land_scoreboards(tables.read("scoreboards"), landing_folder)
+    update_store(spark, landing_folder, store.root)
+    updated = store.newest()
+    changed = updated.read("games").join(updated.read("game_changes"), "game_id")
+    return enriched_games(replace(updated.star(), games=changed)).select(
+        "game_id", *FIXTURE, *SCORELINE, "round_name", "outcome"
+    )
+
+
+def restore_store_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore a store from the unchecked dump, and return for every dumped row whether it was kept, or why not."""
+    dump, folder = Tables(spark, data_dir), new_folder(spark, "store")
+    restore_store(spark, data_dir, folder)
+    restored = Store(spark, folder)
+    games, teams, seasons = (
+        dump.read(f"dump_{table}")
+        .join(restored.read(f"quarantined_{table}"), "row_id", "left")
+        .selectExpr(f"'{table}' AS table_name", "row_id", f"nvl(outcome, '{KEPT}') AS outcome")
+        for table in PRIMARY_KEYS
+    )
+    return games.union(teams).union(seasons)
+
+
+def consolidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge respelt teams and double-loaded games, and return the games left with how many each stands for."""
+    store = Store.trial_copy(Tables(spark, data_dir))
+    maintenance.consolidate_store(spark, store.root)
+    cleaned = store.newest()
+    copies = cleaned.read("merged_games").selectExpr("kept_game_id AS game_id", "copies").distinct()
+    sides = ("home_team_id", "away_team_id", "home_team", "away_team", *SCORELINE)
+    games = enriched_games(cleaned.star()).join(copies, "game_id", "left")
+    return games.selectExpr("game_id", "season_year", *sides, "nvl(copies, 1) AS copies")
+
+
 def upsert_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the bundles' team names that the store lacks, and return all teams with the ids they had."""
     tables = Tables(spark, data_dir)
@@ -106,11 +149,13 @@ def publish_enriched_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_store_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Push the store to an empty database in one transaction, pull it back in parallel, and return its games."""
-    folder = new_folder(spark, "store")
+    """Write the newest games as a load on top of a database of the older ones, then read all back in parallel."""
+    star, folder = Tables(spark, data_dir).star(), new_folder(spark, "store")
+    older = split_by_range(star.games, "game_id", 10, "tenth").where("tenth < 9").drop("tenth")
     with trial_database(spark) as database:
         database.create_tables()
-        sync.push_to_database(Tables(spark, data_dir).star(), database)
+        database.insert(replace(star, games=older))
+        sync.push_to_database(star, database)
         sync.pull_from_database(database, folder)
     return enriched_games(Store(spark, folder).star()).select("game_id", *NAMED_GAME_VALUES)
 

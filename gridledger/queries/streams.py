@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridledger.domain import NAMED_GAME_VALUES
+from gridledger.domain import FIXTURE, NAMED_GAME_VALUES, SCORELINE
 from gridledger.operators.enrich import enriched_games
 from gridledger.operators.scorelines import seen_scorelines
 from gridledger.sources.scratch import materialize, new_folder
@@ -33,6 +33,15 @@ def stream_load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("record_id", "game_id", *NAMED_GAME_VALUES)
 
 
+def stream_finals_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that the live season adds to the store as they finish, with revised finals corrected in place."""
+    store = Store.trial_copy(Tables(spark, data_dir))
+    replay(_polls(spark, data_dir), "poll_id", lambda stream: ingest.load_finals(stream, store.root))
+    loaded = store.newest()
+    games = ingest.LIVE_GAMES.read(loaded).join(enriched_games(loaded.star(appended_since=store)), "game_id")
+    return games.select("event_id", "game_id", *FIXTURE, *SCORELINE, "round_name")
+
+
 def stream_scoreline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every scoreline, kept current as games are appended."""
     games = Tables(spark, data_dir).read("games")

@@ -6,13 +6,21 @@ A line holds the raw body next to its status, so a failed or broken response is
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import schemas
+from gridledger.sources.files import Location
 
 
 def land_scoreboards(scoreboards: DataFrame, folder: str) -> None:
-    """Add responses to the landing area."""
-    scoreboards.write.mode("append").partitionBy("calendar_year").option(
-        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    ).json(folder)
+    """Add the responses whose `payload_id` the landing area lacks."""
+    writer = not_landed(scoreboards, folder, ["payload_id"]).write.mode("append").partitionBy("calendar_year")
+    writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+
+
+def not_landed(responses: DataFrame, folder: str, identity: list[str]) -> DataFrame:
+    """The responses that equal no landed one in the `identity` columns."""
+    if not Location(responses.sparkSession, folder).exists():
+        return responses
+    landed = responses.sparkSession.read.schema(f"{schemas.SCOREBOARDS}, file_name string").json(folder)
+    return responses.join(landed, identity, "left_anti")
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

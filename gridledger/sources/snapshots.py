@@ -7,7 +7,9 @@ parts that nobody reads, and every earlier version stays readable. One writer at
 """
 
 import json
+import posixpath
 import uuid
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,22 @@ class Snapshot:
         for table, part in self._write_parts(tables).items():
             self._tables[table] = {"schema": tables[table].schema.jsonValue(), "parts": [part]}
 
+    def rewrite(self, table: str, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some `parts` of a table by one that holds `change` of their rows. The others are not read."""
+        entry = self._tables[table]
+        rows = change(read_parts(self.spark, StructType.fromJson(entry["schema"]), list(parts)))
+        entry["parts"] = [listed for listed, path in zip(entry["parts"], self.parts(table)) if path not in parts]
+        self.append(**{table: rows})
+
+    def parts_holding(self, table: str, keys: DataFrame) -> list[str]:
+        """The parts with a row that matches one of `keys`. Parts that are read in place count as one."""
+        located = self.read(table).selectExpr(*keys.columns, "split_part(_metadata.file_path, '/', -2) AS folder")
+        matching = located.join(keys, keys.columns, "left_semi")
+        folders = {row.folder for row in matching.select("folder").distinct().collect()}
+        own = {posixpath.basename(part): part for part in self.parts(table) if part.startswith(f"{self.root}/{table}/")}
+        in_place = [part for part in self.parts(table) if part not in own.values()] if folders - own.keys() else []
+        return [*in_place, *(part for folder, part in own.items() if folder in folders)]
+
     def clear(self) -> None:
         """Start the next version without any table or mark."""
         self._tables, self.marks = {}, {}

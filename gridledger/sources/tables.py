@@ -36,9 +36,10 @@ class Tables:
         return Star(self.read("games"), self.read("teams"), self.read("seasons"))
 
     def aliases(self) -> DataFrame:
-        """The folder's own `team_aliases`, or the default ones if it has none."""
-        present = all(Location(self.spark, path).exists() for path in self.paths("team_aliases"))
-        return self.read("team_aliases") if present else default_aliases(self.spark)
+        """The folder's `team_aliases`. It must exist, because figures without it would look right and be wrong."""
+        if not all(Location(self.spark, path).exists() for path in self.paths("team_aliases")):
+            raise FileNotFoundError(f"{self.folder} has no team_aliases; `gridledger init-aliases` starts a list")
+        return self.read("team_aliases")
 
     def bundles(self) -> Bundles:
         return Bundles(self.read("bundle_games"), self.read("bundle_teams"), self.read("bundle_seasons"))

@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.domain import RECORD_VALUES
-from gridledger.operators.extract import classify_events
+from gridledger.operators.corrections import game_changes
+from gridledger.operators.extract import classify_events, team_names
 from gridledger.operators.feed import FEED_ORDER, flatten_feed, rejected_documents
-from gridledger.plans.load import add_records
+from gridledger.operators.loading import with_missing_ids
+from gridledger.operators.polls import POLL_ORDER, storable_finals, superseding
+from gridledger.operators.sequences import assign_ids
+from gridledger.plans.load import add_dimensions, add_records
+from gridledger.plans.maintenance import change_games
+from gridledger.sources.scratch import materialize
 from gridledger.sources.store import Store
-from gridledger.streaming.sinks import commit_batches
+from gridledger.streaming.sinks import LiveTable, commit_batches
 
+LIVE_GAMES = LiveTable("live_games", ["event_id"])
+
+_LIVE_GAME = "event_id bigint, game_id bigint, polled_at timestamp, poll_id bigint, _version int"
 _EXTRACTED = (
     "calendar_year int, payload_id bigint, event_index int, http_status int, season_type string, "
     "home_team string, away_team string, home_score string, away_score string, week_number int, "
@@ -48,5 +57,30 @@ def load_records(records: DataFrame, store_folder: str) -> DataStreamWriter:
     return commit_batches(records, store_folder, "loaded_records", add_records, Store.open_or_create)
 
 
+def load_finals(polls: DataFrame, store_folder: str) -> DataStreamWriter:
+    """Add each live game to the store when it finishes, and correct it under the same id if its final is revised.
+
+    `LIVE_GAMES` remembers which game an event became and from which poll, so a late older poll changes nothing.
+    """
+    return commit_batches(storable_finals(polls), store_folder, LIVE_GAMES.name, _store_finals, Store.open_or_create)
+
+
+def _store_finals(store: Store, batch: DataFrame) -> None:
+    if not store.has(LIVE_GAMES.name):
+        store.declare(LIVE_GAMES.name, _LIVE_GAME)
+    polls = materialize(batch, reader=store.spark)
+    known = LIVE_GAMES.read(store, among=polls.select("event_id").distinct())
+    news = materialize(superseding(polls, known).join(known.select("event_id", "game_id"), "event_id", "left"))
+    if news.isEmpty():
+        return
+    add_dimensions(store, team_names(news), news)
+    star = store.star()
+    added = assign_ids(news.where("game_id IS NULL").drop("game_id"), "game_id", POLL_ORDER, above=star.games)
+    games = materialize(with_missing_ids(news.where("game_id IS NOT NULL").unionByName(added), star))
+    LIVE_GAMES.upsert(store, games.select("event_id", "game_id", *POLL_ORDER))
+    edits = games.selectExpr("*", "polled_at AS changed_at", "poll_id AS stage_id")
+    change_games(store, materialize(game_changes(edits, star.games)))
+
+
 def _read_extracted(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_EXTRACTED).parquet(f"{folder}/extracted")

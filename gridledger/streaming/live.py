@@ -1,5 +1,7 @@
 """Tables that follow the polls of games in progress."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,8 +16,10 @@ from gridledger.operators.polls import (
     poll_scores,
     polling_sessions,
     polling_stretches,
+    superseding,
 )
 from gridledger.operators.sides import contested, game_sides
+from gridledger.sources.scratch import materialize
 from gridledger.sources.snapshots import Snapshot
 from gridledger.streaming.sinks import LiveTable, commit_batches
 
@@ -25,6 +29,7 @@ LEAD_CHANGES = LiveTable("lead_changes", ["event_id"])
 SESSIONS = LiveTable("polling_sessions", ["event_id"])
 
 _COUNTED_FINALS = LiveTable("counted_finals", ["event_id"])
+_RESULT = ["season_year", "home_franchise", "away_franchise", *SCORELINE]
 
 
 def keep_latest_scores(polls: DataFrame, folder: str) -> DataStreamWriter:
@@ -41,10 +46,8 @@ def keep_latest_scores(polls: DataFrame, folder: str) -> DataStreamWriter:
 
 def keep_standings(polls: DataFrame, aliases: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `STANDINGS` from the newest final of every game, taking back what a corrected one had added."""
-    results = with_named_franchises(finals(polls).where("season_year IS NOT NULL"), aliases)
-    fields = F.struct("season_year", "home_franchise", "away_franchise", *SCORELINE)
-    newest = contested(results).groupBy("event_id").agg(F.max_by(fields, F.struct(*POLL_ORDER)).alias("final"))
-    return commit_batches(newest.select("event_id", "final.*"), folder, STANDINGS.name, _update_standings)
+    results = finals(polls).where("season_year IS NOT NULL")
+    return commit_batches(results, folder, STANDINGS.name, partial(_update_standings, aliases))
 
 
 def keep_lead_changes(polls: DataFrame, folder: str) -> DataStreamWriter:
@@ -61,12 +64,17 @@ def keep_polling_sessions(polls: DataFrame, folder: str) -> DataStreamWriter:
     return SESSIONS.rollup_writer(polling_stretches(polls), ["period"], polling_sessions, folder)
 
 
-def _update_standings(snapshot: Snapshot, batch: DataFrame) -> None:
+def _update_standings(aliases: DataFrame, snapshot: Snapshot, batch: DataFrame) -> None:
     def records(games: DataFrame, sign: int) -> DataFrame:
         terms = (f"{sign} * {term} AS {name}" for name, term in RECORD_TERMS.items())
         return game_sides(games).selectExpr(*STANDINGS.keys, *terms)
 
-    counted = _COUNTED_FINALS.upsert(snapshot, batch)
+    # Outside the stream's own session, adaptive execution can split the polls of a hot team in the alias joins.
+    named = with_named_franchises(materialize(batch, reader=snapshot.spark), aliases)
+    results = materialize(contested(named).select("event_id", *POLL_ORDER, *_RESULT))
+    events = results.select("event_id").distinct()
+    known = _COUNTED_FINALS.read(snapshot, among=events) if snapshot.has(_COUNTED_FINALS.name) else None
+    counted = _COUNTED_FINALS.upsert(snapshot, superseding(results, known))
     rows = records(counted, 1).union(records(_COUNTED_FINALS.replaced_by(snapshot, counted), -1))
     if snapshot.has(STANDINGS.name):
         rows = rows.unionByName(STANDINGS.read(snapshot, among=rows.select(*STANDINGS.keys).distinct()))

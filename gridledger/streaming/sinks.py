@@ -2,19 +2,25 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.operators.joins import attach
+from gridledger.operators.sequences import split_by_range
+from gridledger.session import keep_stream_state_on_disk
+from gridledger.sources.files import Location
 from gridledger.sources.scratch import scratch_scope
 from gridledger.sources.snapshots import Snapshot
 
 S = TypeVar("S", bound=Snapshot)
 
 _PARTS_BEFORE_COMPACTION = 32
+_RANGES_PER_LOOKUP = 64
 
 
 def commit_batches(
@@ -29,6 +35,7 @@ def commit_batches(
     The batch id is committed with the data, so a batch that Spark repeats after a stop is not applied twice.
     """
     spark = stream.sparkSession
+    keep_stream_state_on_disk(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot = open_snapshot(spark, folder)
@@ -52,9 +59,9 @@ def commit_batches(
 class LiveTable:
     """A table in which each batch replaces the rows of the keys that it brings.
 
-    A batch writes only those rows, so its cost does not grow with the table. Reading takes the newest
-    rows of each key, and compaction drops the others from time to time. A row that fails the SQL
-    condition `exists` deletes its key.
+    A batch writes only those rows, and reading takes the newest rows of each key. Files are sorted by
+    key, so a batch that looks up a few keys skips the stretches in which none of them lies. From time
+    to time the newest parts are merged. A row that fails the SQL condition `exists` deletes its key.
     """
 
     name: str
@@ -84,8 +91,9 @@ class LiveTable:
     def upsert(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """Write the new rows of some keys, and return them as written."""
         if len(snapshot.parts(self.name)) >= _PARTS_BEFORE_COMPACTION:
-            self._compact(snapshot)
-        snapshot.append(**{self.name: rows.withColumn("_version", F.lit(snapshot.version + 1))})
+            self._merge_newest_parts(snapshot)
+        versioned = rows.withColumn("_version", F.lit(snapshot.version + 1))
+        snapshot.append(**{self.name: versioned.sortWithinPartitions(*self.keys)})
         return snapshot.read(self.name, first_part=-1).drop("_version")
 
     def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
@@ -99,16 +107,30 @@ class LiveTable:
     def settle(self, spark: SparkSession, folder: str) -> DataFrame:
         """While the job is stopped, rewrite the table to hold only its current rows, and return them."""
         snapshot = Snapshot(spark, folder)
-        self._compact(snapshot)
+        snapshot.replace(**{self.name: self._generation(snapshot, 1, None).orderBy(*self.keys)})
         snapshot.commit()
         return snapshot.read(self.name).drop("_version")
 
-    def _compact(self, snapshot: Snapshot) -> None:
-        snapshot.replace(**{self.name: self._generation(snapshot, 1, None)})
+    def _merge_newest_parts(self, snapshot: Snapshot) -> None:
+        """A part is rewritten only once the later ones together are as large, so a large old part seldom is."""
+        parts = snapshot.parts(self.name)
+        sizes = [Location(snapshot.spark, part).size() for part in parts]
+        first = next((index for index in range(len(parts) - 2) if sizes[index] <= sum(sizes[index + 1 :])), -2)
+        snapshot.rewrite(self.name, parts[first:], lambda rows: self._of_age(rows, 1).orderBy(*self.keys))
 
     def _generation(self, snapshot: Snapshot, age: int, among: DataFrame | None) -> DataFrame:
         rows = snapshot.read(self.name)
         if among is not None:
-            rows = attach(rows, among, among.columns, "left_semi")
+            rows = attach(rows.where(_near_any(among, self.keys[0])), among, among.columns, "left_semi")
+        return self._of_age(rows, age).where(self.exists)
+
+    def _of_age(self, rows: DataFrame, age: int) -> DataFrame:
         rank = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)")
-        return rows.withColumn("_age", rank).where(f"_age = {age} AND {self.exists}").drop("_age")
+        return rows.withColumn("_age", rank).where(f"_age = {age}").drop("_age")
+
+
+def _near_any(keys: DataFrame, column: str) -> Column:
+    """A few ranges that cover a numeric or time `column` of `keys`, as a filter that Parquet statistics can answer."""
+    cells = split_by_range(keys.dropna(subset=column), column, _RANGES_PER_LOOKUP, "_cell").groupBy("_cell")
+    ranges = cells.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
+    return reduce(or_, (F.col(column).between(each["low"], each["high"]) for each in ranges), F.isnull(column))

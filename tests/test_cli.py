@@ -26,11 +26,16 @@ def test_from_saved_documents_to_answers(run, tmp_path):
         folder.mkdir(parents=True)
         (folder / "scoreboard.json").write_text(json.dumps({"events": [listed]}, indent=2))
     run("land @saved @landing")
+    run("land @saved @landing")
     run("extract @landing @bundle --seasons 2020-2024")
     run("reset @store")
     assert "committed" in run("load @bundle @store --waves 2")
     run("verify @store")
     assert "2022: San Diego Chargers 20 - 17 Bees" in run("find @store 20 17")
+    with pytest.raises(FileNotFoundError, match="team_aliases"):
+        run("franchise @store")
+    run("init-aliases @store")
+    assert "|Auks     |2 " in run("franchise @store --view games --name Auks")
     assert "|Los Angeles Chargers|1 " in run("franchise @store --name", "Los Angeles Chargers")
     assert "|Los Angeles Chargers|" in run("query franchise_season_series @store")
     run("summarize @store")
@@ -39,6 +44,9 @@ def test_from_saved_documents_to_answers(run, tmp_path):
     assert "31 - 17: 1 occurrences" in run("query top_scorelines @store")
     run("load-records @bundle @store")
     assert run("find @store 31 17").count("2022: Auks 31 - 17 Bees") == 2
+    run("consolidate @store")
+    run("update @landing @store")
+    assert run("find @store 31 17").count("2022: Auks 31 - 17 Bees") == 1
     run("report @landing @reports --seasons 2022 --era-aware --since 2000-01-01")
     (report,) = tmp_path.glob("reports/*/*.json")
     assert json.loads(report.read_text())["Playoffs"]["Super Bowl"] == ["Auks 31 - 17 Bees"]
@@ -65,8 +73,8 @@ def test_maintaining_and_moving_a_store(spark, run, make_tables, tmp_path):
     with trial_database(spark) as database:
         run(f"push @first {database.url} --create")
         run(f"pull {database.url} @second")
-    run("export @second @document --document")
-    run("load @document @third --document")
+    run("export @second @bundle")
+    run("load @bundle @third")
     run("publish @third @published")
     run("find @third 9 6 --output @found")
     assert values(spark.read.parquet(f"{tmp_path}/found"), "line") == ["2020: Auks 9 - 6 Bees"]

@@ -1,26 +1,32 @@
+import hashlib
 import json
+import re
 from pathlib import Path
 
 import pytest
 
-from gridledger.operators.feed import flatten_feed
-from gridledger.operators.reports import numbered_lines, report_pages
+from gridledger.domain import POST_SEASON_ROUNDS
+from gridledger.operators.feed import latest_events, parse_documents
 from gridledger.plans.extract import extract_landing
 from gridledger.plans.rebuild import rebuild_store
 from gridledger.plans.reports import refresh_season_reports, write_season_reports
-from gridledger.queries.sql import statements
+from gridledger.plans.update import update_store
 from gridledger.sources.landing import land_scoreboards, read_landing
-from gridledger.sources.reports import read_reports, write_reports
+from gridledger.sources.reports import read_reports
 from gridledger.sources.store import Store
 from gridledger.sources.tables import Tables
-from tests.comparing import assert_matches_sql
-from tests.rows import REGULAR, at, event, response, values
+from tests.rows import REGULAR, at, event, game, response, seasons, teams, values
 
 
 def json_lines(folder: Path) -> list[dict]:
     return [json.loads(line) for file in sorted(folder.glob("*.json")) for line in file.read_text().splitlines()]
 
 
+def report_of(folder: Path, year: int) -> dict:
+    (file,) = folder.glob(f"season_year={year}/[!.]*")
+    return json.loads(file.read_text())
+
+
 @pytest.fixture
 def scoreboards(make_tables):
     responses = [
@@ -73,18 +79,62 @@ def test_refresh_leaves_the_files_of_other_seasons_alone(spark, scoreboards, tmp
     assert refresh_season_reports(scoreboards, str(folder), at(days=1), years) == [2022]
     assert files_of_2020() == before
     write_season_reports(scoreboards, f"{tmp_path}/at_once", years)
-    assert json_lines(folder / "season_year=2022") == json_lines(tmp_path / "at_once" / "season_year=2022")
+    assert report_of(folder, 2022) == report_of(tmp_path / "at_once", 2022)
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("lines_per_page", [1, 7])
-def test_a_report_in_pages_keeps_every_line_and_its_number(spark, unruly_dir, tmp_path, lines_per_page):
-    feed = flatten_feed(Tables(spark, unruly_dir).read("scoreboards"))
-    write_reports(report_pages(feed, range(2022, 2025), lines_per_page=lines_per_page), str(tmp_path))
-    sizes = [
-        sum(len(lines) for section in ("Regular Season", "Playoffs") for lines in page[section].values())
-        for page in json_lines(tmp_path / "season_year=2024")
+def test_a_very_large_season_is_still_one_ordered_document(spark, configure, make_tables, tmp_path):
+    responses = [
+        response(number, 2020, *(event(week=10 - place % 2, home_score=number * 1000 + place) for place in range(1000)))
+        for number in range(101)
+    ]
+    configure({"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.files.maxRecordsPerFile": "50000"})
+    write_season_reports(make_tables(scoreboards=responses[::-1]).read("scoreboards"), str(tmp_path), [2020])
+    lines = [f"Auks {score} - 17 Bees" for score in range(101_000)]
+    assert [(title, list(buckets.items())) for title, buckets in report_of(tmp_path, 2020).items()] == [
+        ("Regular Season", [("9", lines[1::2]), ("10", lines[::2])]),
+        ("Playoffs", [(name, []) for name in POST_SEASON_ROUNDS]),
     ]
-    assert len(sizes) > 2
-    assert max(sizes) == lines_per_page
-    assert_matches_sql(numbered_lines(read_reports(spark, str(tmp_path))), statements()["season_report"], unruly_dir)
+    read_back = read_reports(spark, str(tmp_path)).where("bucket = '10' AND bucket_no = 2")
+    assert values(read_back, "line_no", "line") == list(enumerate(lines[::2], 1))
+
+
+def test_bare_numbers_keep_their_text(make_tables):
+    numbers = ["24.50", "1e2", "-0", "1E+02", "0.0", "-7", "123456789012345678901234567890"]
+    quoted = json.dumps({"events": [event(home='1.50, \\"', home_score=text) | {"id": text} for text in numbers]})
+    bare = re.sub(r'"score": "([^"]*)"', r'"score": \1', quoted)
+    responses = make_tables(scoreboards=[response(1, 2020, body=quoted), response(2, 2020, body=bare)])
+    latest = latest_events(responses.read("scoreboards"))
+    assert values(latest, "home_score", "home_team", "payload_id", "score_revised") == [
+        (text, '1.50, \\"', 2, False) for text in sorted(numbers)
+    ]
+
+
+def test_no_broken_body_passes_as_usable(make_tables):
+    # Bodies corrupted on purpose for this test.
+    tails = ['],"closed":true}<html>', '],"seal":"' + hashlib.md5(b"{}").hexdigest() + '"}']
+    bodies = [*("{}" + tail for tail in tails), "{1.5: 2}", '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.2}', '{"a": 1 2.0}']
+    responses = make_tables(scoreboards=[response(number, 2020, body=body) for number, body in enumerate(bodies)])
+    assert values(parse_documents(responses.read("scoreboards")), "state") == ["unreadable"] * len(bodies)
+
+
+def test_an_update_inserts_corrects_and_is_safe_to_repeat(spark, make_tables, tmp_path):
+    newer = [event(home_score="21"), event(week=None, home="Crows"), event(week=2, home_score=None), event(week=3)]
+    tables = make_tables(
+        games=[game(4), game(5), game(6, week_number=2), game(7, week_number=3), game(8, score=(0, 0), week_number=3)],
+        teams=teams("Auks", "Bees"),
+        seasons=seasons(2020),
+        scoreboards=[
+            response(1, 2020, *newer, event(home_score="PPD"), fetched_at=at(days=1)),
+            response(2, 2020, event(home_score="3"), event(week=9, home_score=None)),
+        ],
+    )
+    store = Store.copy_of(tables, f"{tmp_path}/store")
+    for changed in ([4, 5, 9, 10], []):
+        land_scoreboards(tables.read("scoreboards"), f"{tmp_path}/landing")
+        update_store(spark, f"{tmp_path}/landing", store.root)
+        updated = store.newest()
+        assert values(updated.read("game_changes"), "game_id") == changed
+        scores = values(updated.read("games"), "game_id", "home_score")
+        assert scores == [(4, 21), (5, 21), (6, 20), (7, 20), (8, 0), (9, 20), (10, None)]
+        assert values(updated.read("quarantined_feed_records"), "event_index", "reason") == [(4, "bad_score")]

@@ -49,8 +49,8 @@ def assert_loaded_once(store):
     assert values(star.teams)[:2] == [(1, "Auks"), (2, "Bees")]
     assert values(star.seasons, "season_year") == [2020, 2020, 2025]
     games = values(enriched_games(star), "game_id", "record_id", "home_team")
-    assert [row[1:] for row in games] == [(None, "Auks"), (8, "Auks"), (9, "Newts"), (4, "Pikes")]
-    assert values(load.load_report(store.spark, store.root)) == [
+    assert games == [(50, None, "Auks"), (51, 8, "Auks"), (52, 9, "Newts"), (53, 4, "Pikes")]
+    assert values(load.load_report(store.spark, store.root).where("attempts = 1").drop("attempts")) == [
         (1, "committed", [], 2, 0, 2),
         (2, "rolled_back", ["bad_score"], 2, 0, 0),
         (3, "committed", [], 2, 1, 1),
@@ -73,6 +73,8 @@ def test_loading_again_repeats_games_but_not_teams_or_seasons(tables, store):
     twice = store.newest().star()
     assert (values(twice.teams), values(twice.seasons)) == (values(once.teams), values(once.seasons))
     assert values(twice.games.where("bundle_id = 1"), "record_id") == [8, 8, 9, 9]
+    report = load.load_report(store.spark, store.root).where("bundle_id = 1")
+    assert values(report, "attempts", "games_read", "games_loaded") == [(2, 4, 4)]
 
 
 @pytest.mark.parametrize("steps", range(5))

@@ -1,9 +1,17 @@
 import pytest
 
-from gridledger.operators.constraints import IntegrityError, integrity_report, store_violations, verify_store
+from gridledger.operators.constraints import (
+    PRIMARY_KEYS,
+    IntegrityError,
+    integrity_report,
+    store_violations,
+    verify_store,
+)
 from gridledger.operators.scorelines import scoreline_counts
 from gridledger.plans import load, maintenance, summaries
 from gridledger.plans.rebuild import reset_store
+from gridledger.plans.restore import restore_store
+from gridledger.queries import store as queries
 from gridledger.sources.store import Store
 from tests.rows import at, game, record, seasons, teams, values
 
@@ -110,3 +118,67 @@ def test_every_kind_of_violation_is_found(make_tables):
     ]
     with pytest.raises(IntegrityError, match="Playoffs"):
         verify_store(star)
+
+
+@pytest.mark.parametrize("loaded", [5, 300])
+def test_the_double_load_screen_follows_loads_and_merges(spark, tables, make_tables, store, loaded):
+    def records(*rows):
+        return make_tables(bundle_games=rows).read("bundle_games")
+
+    summaries.save_game_filter(spark, store.root)
+    fresh = records(*(record(number, home="Newts", home_score=str(number)) for number in range(loaded)))
+    load.load_records(fresh, store.root)
+    maintenance.merge_staged_games(tables.read("staged_games"), store.root)
+    stored = fresh.union(records(record(-1), record(-2, home_score="6", away_score="0")))
+    assert all(values(summaries.screen_for_double_loads(stored, store.root), "maybe_stored"))
+    others = records(*(record(number, home="Owls", home_score=str(number)) for number in range(300)))
+    assert sum(values(summaries.screen_for_double_loads(others, store.root), "maybe_stored")) <= 6
+
+
+def test_consolidating_merges_spellings_and_then_copies(spark, make_tables, tmp_path):
+    undecided = {"score": (None, 3), "week_number": None}
+    tables = make_tables(
+        teams=teams("St. Auks", "ST AUKS", "Bées", "bees", "...", "-"),
+        seasons=seasons(2020),
+        games=[
+            game(1, 1, 3, **undecided),
+            game(2, 2, 4, **undecided),
+            game(3, 4, 2, **undecided),
+            game(4, 3, 3),
+            game(5, 5, 6),
+        ],
+    )
+    assert values(queries.consolidate_store(spark, tables.folder).drop("season_year")) == [
+        (1, 2, 3, "ST AUKS", "Bées", None, 3, 2),
+        (3, 3, 2, "Bées", "ST AUKS", None, 3, 1),
+        (4, 3, 3, "Bées", "Bées", 20, 17, 1),
+        (5, 5, 6, "...", "-", 20, 17, 1),
+    ]
+    store = Store.copy_of(tables, str(tmp_path))
+    for merged_teams, merged_games in [([(1, "St. Auks", 2), (4, "bees", 3)], [(2, 1, 2)]), ([], [])]:
+        maintenance.consolidate_store(spark, store.root)
+        cleaned = store.newest()
+        assert values(cleaned.read("teams"), "team_id") == [2, 3, 5, 6]
+        assert values(cleaned.read("merged_teams")) == merged_teams
+        assert values(cleaned.read("merged_games")) == merged_games
+
+
+def test_restoring_keeps_the_first_sound_row_of_each_key(spark, make_tables, tmp_path):
+    def dumped(*rows):
+        return [row | {"row_id": number} for number, row in enumerate(rows)]
+
+    named = [(1, None), (1, "Auks"), (1, "Bees"), (2, "Bees"), (3, "Crows")]
+    dump = make_tables(
+        dump_teams=dumped(*({"team_id": team_id, "team_name": name} for team_id, name in named)),
+        dump_seasons=dumped(seasons(2020)[0] | {"season_type": "preseason"}, *seasons(2020)),
+        dump_games=dumped(game(7, away=2), game(7, away=3), game(7, away=3), game(8, away=9, round_name="Final")),
+    )
+    restore_store(spark, dump.folder, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    assert values(store.read("teams")) == [(1, "Auks"), (3, "Crows")]
+    assert values(store.read("games"), "game_id", "away_team_id") == [(7, 3)]
+    assert {table: values(store.read(f"quarantined_{table}"), "row_id", "outcome") for table in PRIMARY_KEYS} == {
+        "games": [(0, "reference"), (2, "unique"), (3, "domain")],
+        "teams": [(0, "not_null"), (2, "unique"), (3, "unique")],
+        "seasons": [(0, "domain")],
+    }

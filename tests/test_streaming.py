@@ -1,14 +1,17 @@
 """Streams with hand-cut batches. `test_named_queries` replays whole tables through the same jobs."""
 
+from functools import partial
+
 import pytest
 
 from gridledger import schemas
 from gridledger.operators.constraints import verify_store
+from gridledger.operators.enrich import enriched_games
 from gridledger.sources.snapshots import Snapshot
 from gridledger.sources.store import Store
 from gridledger.streaming import ingest, live, scorelines, sinks
 from gridledger.streaming.inbox import drain, read_inbox
-from tests.rows import event, game, poll, record, response, values, write_table
+from tests.rows import event, game, poll, record, response, seasons, teams, values, write_table
 
 
 @pytest.fixture
@@ -117,3 +120,53 @@ def test_a_late_poll_unites_sessions_across_a_compaction(deliver, monkeypatch):
     united = deliver(job, "score_polls", [poll(3, 60, (0, 0))])
     assert values(live.SESSIONS.read(united), "event_id", "polls") == [(1, 3), (2, 1)]
     assert len(united.parts(live.SESSIONS.name)) == 2
+
+
+def test_a_plain_session_gets_its_state_on_disk(spark, tmp_path, out):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox" / "0.parquet", "score_polls", [poll(1, 0, (0, 0))])
+    writer = live.keep_latest_scores(read_inbox(plain, f"{tmp_path}/inbox", schemas.SCORE_POLLS), out)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    operators = query.recentProgress[0].stateOperators
+    assert operators and all("rocksdbPutCount" in operator.customMetrics for operator in operators)
+
+
+def test_a_late_poll_reads_only_its_own_range_of_the_details(spark, configure, out):
+    configure({"spark.sql.files.maxRecordsPerFile": "1000", "spark.sql.adaptive.enabled": "false"})
+    details, snapshot = sinks.LiveTable("details", ["event_id", "poll_id"]), Snapshot(spark, out)
+    details.upsert(snapshot, spark.range(20_000, numPartitions=1).selectExpr("id % 2000 AS event_id", "id AS poll_id"))
+    found = details.read(snapshot, among=spark.sql("VALUES (7L), (1998L), (1999L) AS touched(event_id)"))
+    assert len(found.collect()) == 30
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2000
+
+
+def test_compaction_leaves_a_large_old_part_alone_and_keeps_deletions(spark, out, monkeypatch):
+    monkeypatch.setattr(sinks, "_PARTS_BEFORE_COMPACTION", 3)
+    table, snapshot = sinks.LiveTable("table", ["id"], exists="alive"), Snapshot(spark, out)
+    for keys, alive in [((0, 50_000), True), ((0, 1), False), ((1, 2), False), ((2, 3), False)]:
+        table.upsert(snapshot, spark.range(*keys).selectExpr("id", f"{alive} AS alive"))
+        snapshot.commit()
+    assert snapshot.parts("table")[:-2] == Snapshot(spark, out, version=1).parts("table")
+    assert table.read(snapshot).count() == 50_000 - 3
+
+
+def test_a_revised_final_is_corrected_under_its_id(spark, deliver, out, make_tables, monkeypatch):
+    stored = Store.copy_of(make_tables(games=[game(50)], teams=teams("Auks", "Bees"), seasons=seasons(2020)), out)
+    job, final = ingest.load_finals, partial(poll, completed=True)
+    deliver(job, "score_polls", [final(1, 10, (7, 3)), final(2, 11, (0, 2), event_id=2), poll(3, 12, (9, 9))])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crash made up"):
+        crash_on_commit(patch, committed=False)
+        deliver(job, "score_polls", [final(4, 20, (7, 6), away="Crows"), final(5, 5, (1, 1), event_id=2)])
+    deliver(job, "score_polls", [])
+    store = stored.newest()
+    verify_store(store.star())
+    assert values(enriched_games(store.star()), "game_id", "away_team", "home_score", "away_score") == [
+        (50, "Bees", 20, 17),
+        (51, "Crows", 7, 6),
+        (52, "Bees", 0, 2),
+    ]
+    assert store.parts("games")[:1] == stored.parts("games")

@@ -50,6 +50,7 @@ def unruly_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "score_polls": _polls(dice),
         "score_lookups": _lookups(dice),
+        **_dump(dice, games),
     }
 
 
@@ -189,3 +190,17 @@ def _lookups(dice: random.Random) -> list[dict]:
         for number in range(1000)
     ]
     return lookups + dice.choices(lookups, k=40)
+
+
+def _dump(dice: random.Random, games: list[dict]) -> dict[str, list[dict]]:
+    def damaged(sound: list[dict], *faults: dict) -> list[dict]:
+        mixed_up = [row | {key: dice.choice(sound).get(key)} for row in sound[::4] for key in dice.sample(list(row), 1)]
+        emptied = [row | {dice.choice(list(row)): None} for row in sound[::5]]
+        every = sound + sound[::7] + mixed_up + emptied + [dice.choice(sound) | fault for fault in faults]
+        return [row | {"row_id": number} for number, row in enumerate(dice.sample(every, len(every)))]
+
+    return {
+        "dump_games": damaged(games[:300], {"round_name": "Playoffs"}, {"season_id": 1}, {"away_team_id": 999}),
+        "dump_teams": damaged(rows.teams(*NAMES)),
+        "dump_seasons": damaged(rows.seasons(*YEARS), {"season_type": "preseason"}),
+    }
