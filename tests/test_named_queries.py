@@ -6,11 +6,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.queries import catalogue
 from gridledger.queries.sql import FREE_IDS, statements
 from tests.comparing import assert_matches_sql
+from tests.plans import before_each_write, first_plan
 from tests.rows import write_tables
 
 QUERIES = catalogue()
@@ -30,9 +31,13 @@ def check_against_sql(spark: SparkSession, data_dir: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir, FREE_IDS.get(name, ()))
 
 
+def check_plan(rows: DataFrame) -> None:
+    assert not QUADRATIC_OR_PER_ROW.search(first_plan(rows))
+
+
 def check_without_data(spark: SparkSession, data_dir: str, name: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    assert not QUADRATIC_OR_PER_ROW.search(result._jdf.queryExecution().sparkPlan().toString())
+    check_plan(result)
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
@@ -58,7 +63,10 @@ def unruly_checks(request, spark, unruly_dir):
 
 @pytest.fixture(scope="module")
 def empty_checks(request, spark, tmp_path_factory):
-    return side_by_side(request, partial(check_without_data, spark, write_tables(tmp_path_factory.mktemp("empty"), {})))
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        before_each_write(monkeypatch, check_plan)
+        return side_by_side(request, partial(check_without_data, spark, empty_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
