@@ -14,9 +14,10 @@ from gridledger.sources.scratch import materialize
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the number and places of the secrets in it."""
-    found = secrets.scan_history(read_table(spark, data_dir, "documents").select("doc_id", "text"), output="found")
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Every document with the number and places of its secrets. A `ledger_dir` spares later runs the same texts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.scan_history(docs, ledger_dir, output="found")
     return _span_report(found, [rule.kind for rule in secrets.BASE_RULES])
 
 

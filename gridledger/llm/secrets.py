@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm import spans
@@ -21,6 +21,7 @@ from gridledger.llm.frames import or_empty, spare_name
 from gridledger.operators.joins import attach
 from gridledger.sources.files import Location
 from gridledger.sources.scratch import materialize
+from gridledger.sources.snapshots import read_parts
 
 LEDGER_SCHEMA = (
     "blob_id binary, rule_versions array<string>, findings array<struct<rule_version string, start int, end int>>"
@@ -65,15 +66,16 @@ def scan_history(
 ) -> DataFrame:
     """Set column `output` of every row to the (kind, start, end) of its `text`'s secrets, by start and rule.
 
-    The ledger in `ledger_dir` is read and extended; without one, every distinct blob is scanned once.
+    The ledger in `ledger_dir` is read and extended; without one, a new ledger lasts for this run only.
     Each entry is complete by itself and may be there twice, so an interrupted run is simply repeated.
     """
+    spark = versions.sparkSession
     if ledger_dir is None:
-        return with_findings(versions, materialize(scan_unseen(versions, None, rules)), rules, output)
-    reader = versions.sparkSession.read.schema(LEDGER_SCHEMA)
-    Location(versions.sparkSession, ledger_dir).make_folder()
-    scan_unseen(versions, reader.parquet(ledger_dir), rules).write.parquet(ledger_dir, mode="append")
-    return with_findings(versions, reader.parquet(ledger_dir), rules, output)
+        ledger = materialize(scan_unseen(versions, read_ledger(spark, None), rules))
+    else:
+        scan_unseen(versions, read_ledger(spark, ledger_dir), rules).write.parquet(ledger_dir, mode="append")
+        ledger = read_ledger(spark, ledger_dir)
+    return with_findings(versions, ledger, rules, output)
 
 
 def redact_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -83,16 +85,19 @@ def redact_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: Sequen
     return scan_history(docs, ledger_dir, rules, found).withColumn("text", redacted).drop(found)
 
 
-def scan_unseen(versions: DataFrame, ledger: DataFrame | None, rules: Sequence[Rule]) -> DataFrame:
+def read_ledger(spark: SparkSession, ledger_dir: str | None) -> DataFrame:
+    """The entries in `ledger_dir`; none if there is no such folder yet."""
+    exists = ledger_dir is not None and Location(spark, ledger_dir).exists()
+    return read_parts(spark, LEDGER_SCHEMA, [ledger_dir] if exists else [])
+
+
+def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The entries that `ledger` lacks: one per blob, for those of `rules` that have not seen it."""
     blobs = versions.select(_blob_id().alias("blob_id"), or_empty("text").alias("text")).dropDuplicates(["blob_id"])
-    due = F.lit([rule.version for rule in rules])
-    if ledger is not None:
-        seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-        blobs = blobs.join(seen, "blob_id", "left")
-        due = F.array_except(due, F.coalesce("seen", F.array()))
+    seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
+    due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
     scans = (F.when(F.array_contains("rule_versions", rule.version), _scan(rule)) for rule in rules)
-    unseen = blobs.withColumn("rule_versions", due).where(F.size("rule_versions") > 0)
+    unseen = blobs.join(seen, "blob_id", "left").withColumn("rule_versions", due).where(F.size("rule_versions") > 0)
     return unseen.select("blob_id", "rule_versions", F.flatten(F.array_compact(F.array(*scans))).alias("findings"))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.plans import first_plan
+
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "vas", "é", "po", "shi", "dar", "ne", "qu"]
 
 
@@ -30,5 +32,5 @@ def prose(rng: random.Random, sentences: int) -> str:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = first_plan(rows)
     return any(node in plan for node in ("EvalPython", "InPandas", "InArrow"))
