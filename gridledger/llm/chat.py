@@ -5,8 +5,8 @@ text under the loss mask. A turn is written as `<|im_start|>role\\ntext<|im_end|
 gains a backslash between its characters, as does any that has some there already, so no text can pose as a
 marker and each is restored exactly. Roles are percent-encoded.
 
-A null text or role is empty. Turns go by `turn`, nulls last, and ties by role and text. Repeated rows are
-repeated turns. Rows with a null `conv_id` form one conversation. No text is shortened.
+A null text or role is empty. Turns go by `turn`, nulls last, and ties by role and wording. Repeated rows
+are repeated turns. Rows with a null `conv_id` form one conversation. No text is shortened.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,14 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 ASSISTANT = "assistant"
 _REPLY_HEADER = f"{START}{ASSISTANT}\n"
 _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
+# Sort keys are sampled to cut the rows into ranges, so they are kept short. The last lets copies of a row be cut apart.
+_ORDER = {
+    "unnumbered": "turn IS NULL",
+    "turn": "turn",
+    "role": "role",
+    "wording": "left(text, 32) || md5(text)",
+    "origin": "spark_partition_id()",
+}
 
 
 def escape(text: Column) -> Column:
@@ -94,8 +102,8 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Each run of `turns_per_part` turns as formatted text, with the place of every reply in it."""
     said = (or_empty(column).alias(column) for column in ("role", "text"))
-    cleaned = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said)
-    numbered = look_back(cleaned, ["conv_id"], ["unnumbered", "turn", "role", "text"], turns_before=Total())
+    cleaned = turns.select("conv_id", "turn", *said).withColumns({key: F.expr(sql) for key, sql in _ORDER.items()})
+    numbered = look_back(cleaned, ["conv_id"], list(_ORDER), turns_before=Total())
     formatted = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(END))
     turn = F.struct((F.col("turns_before") + 1).alias("number"), formatted.alias("text"))
     runs = numbered.groupBy("conv_id", F.expr(f"turns_before DIV {turns_per_part} AS part")).agg(
