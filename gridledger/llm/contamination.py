@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.frames import expose_library, or_empty, spare_name
 from gridledger.llm.words import Words, as_lists, chunks, scramble, word_list
 from gridledger.operators.joins import attach
-from gridledger.sources.scratch import materialize
+from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 # Hashes that a sketch holds beyond those that may be absent. A candidate must have at least so many.
 _SPARE_HASHES = 4
@@ -51,6 +51,7 @@ def drop_contaminated(
     return attach(docs.withColumn(key, _text_key()), leaking, [key], "left_anti").drop(key)
 
 
+@leaving_only_the_result
 def _contained_pairs(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")

@@ -21,7 +21,7 @@ from gridledger.llm.frames import literal_table, or_empty
 from gridledger.llm.license_templates import DEFAULT_TEMPLATES, RESERVED
 from gridledger.llm.spans import bind
 from gridledger.operators.joins import attach
-from gridledger.sources.scratch import materialize
+from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 UNKNOWN = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][\w.-]+|\.(txt|md|rst|lesser))?\z"
@@ -33,6 +33,7 @@ _LEGAL_WORDS = (*_NOTICE_WORDS, "software", "distribut", "condition", "commons",
 _FILLERS = r"\b(a|an|the|this|is|are|work|file|code|project|content|licensed|released|available|under)\b"
 
 
+@leaving_only_the_result
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = DEFAULT_TEMPLATES, min_similarity: float = 0.5
 ) -> DataFrame:

@@ -16,12 +16,13 @@ from gridledger.graphs.components import with_roots
 from gridledger.llm import golay
 from gridledger.llm.frames import expose_library, or_empty, spare_name
 from gridledger.operators.joins import attach
-from gridledger.sources.scratch import materialize
+from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 
 
+@leaving_only_the_result
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, fingerprint and component_id.
 

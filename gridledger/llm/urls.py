@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridledger.graphs.components import with_roots
 from gridledger.llm.frames import or_empty
 from gridledger.operators.joins import attach
-from gridledger.sources.scratch import materialize
+from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -24,6 +24,7 @@ _CANONICAL = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["'
 _REFRESH = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s]+)"""
 
 
+@leaving_only_the_result
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """For `pages` (page_id, url, html): page_id, host, path, rule, verdict and blocked_alias.
 

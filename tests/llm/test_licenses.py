@@ -9,7 +9,9 @@ import pytest
 
 from gridledger.llm import licenses
 from gridledger.llm.license_templates import DEFAULT_TEMPLATES, RESERVED
-from tests.llm.corpus import prose, runs_python, table
+from tests.llm.corpus import prose, table
+
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
 
 FILES = "doc_id long, repo string, path string, text string, license string"
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
@@ -17,9 +19,7 @@ MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache Lice
 
 def scanned(spark, files, **options):
     rows = [(number, *file, "clash") for number, file in enumerate(files)]
-    result = licenses.scan_licenses(table(spark, FILES, rows), **options)
-    assert not runs_python(result)
-    return result.orderBy("doc_id").collect()
+    return licenses.scan_licenses(table(spark, FILES, rows), **options).orderBy("doc_id").collect()
 
 
 def test_notices_are_recognised_wherever_and_however_they_are_set(spark):

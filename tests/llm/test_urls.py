@@ -1,7 +1,11 @@
 """Every site and page here is made up for the tests."""
 
+import pytest
+
 from gridledger.llm import urls
-from tests.llm.corpus import runs_python, table
+from tests.llm.corpus import table
+
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
 
 PAGES = "page_id long, url string, html string, host string"
 RULES = [
@@ -21,7 +25,6 @@ def judged(spark, pages, redirects=()):
     rules = table(spark, "verdict string, host string, path string", RULES)
     rows = table(spark, PAGES, [(number, url, html, "clash") for number, (url, html) in enumerate(pages)])
     result = urls.judge_urls(rows, rules, table(spark, "url string, target string", redirects))
-    assert not runs_python(result)
     return [row[1:] for row in result.orderBy("page_id").collect()]
 
 
