@@ -8,6 +8,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridledger.domain import PLAYOFF_SECTION, REGULAR_SECTION
 from gridledger.operators.feed import FEED_ORDER
@@ -51,7 +52,7 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     starts_section, starts_bucket, is_line = (
         f"startswith(value, '{indent}\"')" for indent in (_SECTION_INDENT, _BUCKET_INDENT, _LINE_INDENT)
     )
-    text = spark.read.schema("value string, season_year int").text(folder)
+    text = spark.read.text(folder).to(StructType.fromDDL("value string, season_year int"))
     placed = text.selectExpr("*", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
     counts = {"section_no": starts_section, "buckets_before": starts_bucket, "lines_before": is_line}
     totals = {name: Total(f"int({counted})") for name, counted in counts.items()}
