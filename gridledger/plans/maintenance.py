@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import consolidation, constraints, corrections
 from gridledger.operators.audit import double_loads
+from gridledger.operators.sequences import near_any
 from gridledger.plans.summaries import rebuild_summaries, update_summaries
 from gridledger.sources.scratch import materialize, scratch_scope
 from gridledger.sources.store import Store
@@ -31,7 +32,9 @@ def change_games(store: Store, changes: DataFrame) -> None:
     """Apply written `game_changes`, rewriting only the parts that hold a changed game. The caller commits."""
     if changes.isEmpty():
         return
-    touched = store.parts_holding("games", changes.where("before IS NOT NULL").select("game_id"))
+    edited = changes.where("before IS NOT NULL").select("game_id")
+    nearby = near_any(edited, "game_id")
+    touched = store.parts_holding("games", lambda games: games.where(nearby).join(edited, "game_id", "left_semi"))
     store.rewrite("games", touched, lambda games: corrections.apply_changes(games, changes))
     update_summaries(store, added=changes.select("after.*"), removed=changes.select("before.*"))
 

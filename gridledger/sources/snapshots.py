@@ -82,10 +82,11 @@ class Snapshot:
         entry["parts"] = [listed for listed, path in zip(entry["parts"], self.parts(table)) if path not in parts]
         self.append(**{table: rows})
 
-    def parts_holding(self, table: str, keys: DataFrame) -> list[str]:
-        """The parts with a row that matches one of `keys`. Parts that are read in place count as one."""
-        located = self.read(table).selectExpr(*keys.columns, "split_part(_metadata.file_path, '/', -2) AS folder")
-        matching = located.join(keys, keys.columns, "left_semi")
+    def parts_holding(self, table: str, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The parts with a row that `pick` keeps. Parts that are read in place count as one."""
+        if not self.parts(table):
+            return []
+        matching = pick(self.read(table).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS folder"))
         folders = {row.folder for row in matching.select("folder").distinct().collect()}
         own = {posixpath.basename(part): part for part in self.parts(table) if part.startswith(f"{self.root}/{table}/")}
         in_place = [part for part in self.parts(table) if part not in own.values()] if folders - own.keys() else []

@@ -9,7 +9,7 @@ from gridledger.operators.extract import classify_events, team_names
 from gridledger.operators.feed import FEED_ORDER, flatten_feed, rejected_documents
 from gridledger.operators.loading import with_missing_ids
 from gridledger.operators.polls import POLL_ORDER, storable_finals, superseding
-from gridledger.operators.sequences import assign_ids
+from gridledger.operators.sequences import assign_ids, near_any
 from gridledger.plans.load import add_dimensions, add_records
 from gridledger.plans.maintenance import change_games
 from gridledger.sources.scratch import materialize
@@ -79,7 +79,7 @@ def _store_finals(store: Store, batch: DataFrame) -> None:
     games = materialize(with_missing_ids(news.where("game_id IS NOT NULL").unionByName(added), star))
     LIVE_GAMES.upsert(store, games.select("event_id", "game_id", *POLL_ORDER))
     edits = games.selectExpr("*", "polled_at AS changed_at", "poll_id AS stage_id")
-    change_games(store, materialize(game_changes(edits, star.games)))
+    change_games(store, materialize(game_changes(edits, star.games.where(near_any(edits, "game_id")))))
 
 
 def _read_extracted(spark: SparkSession, folder: str) -> DataFrame:

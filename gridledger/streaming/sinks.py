@@ -2,16 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.operators.joins import attach
-from gridledger.operators.sequences import split_by_range
+from gridledger.operators.sequences import near_any
 from gridledger.session import keep_stream_state_on_disk
 from gridledger.sources.files import Location
 from gridledger.sources.scratch import scratch_scope
@@ -20,7 +18,6 @@ from gridledger.sources.snapshots import Snapshot
 S = TypeVar("S", bound=Snapshot)
 
 _PARTS_BEFORE_COMPACTION = 32
-_RANGES_PER_LOOKUP = 64
 
 
 def commit_batches(
@@ -121,16 +118,9 @@ class LiveTable:
     def _generation(self, snapshot: Snapshot, age: int, among: DataFrame | None) -> DataFrame:
         rows = snapshot.read(self.name)
         if among is not None:
-            rows = attach(rows.where(_near_any(among, self.keys[0])), among, among.columns, "left_semi")
+            rows = attach(rows.where(near_any(among, self.keys[0])), among, among.columns, "left_semi")
         return self._of_age(rows, age).where(self.exists)
 
     def _of_age(self, rows: DataFrame, age: int) -> DataFrame:
         rank = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)")
         return rows.withColumn("_age", rank).where(f"_age = {age}").drop("_age")
-
-
-def _near_any(keys: DataFrame, column: str) -> Column:
-    """A few ranges that cover a numeric or time `column` of `keys`, as a filter that Parquet statistics can answer."""
-    cells = split_by_range(keys.dropna(subset=column), column, _RANGES_PER_LOOKUP, "_cell").groupBy("_cell")
-    ranges = cells.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
-    return reduce(or_, (F.col(column).between(each["low"], each["high"]) for each in ranges), F.isnull(column))
