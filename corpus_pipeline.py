@@ -6,6 +6,8 @@ An empty table passes through every stage, and no stage shortens a text. A null
 clean, all such texts are copies of one another, and the one that stays is packed as a lone end token.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from gridledger.llm import contamination, packing, secrets, simhash, toxicity
 from gridledger.llm.frames import read_table, spare_name
 from gridledger.llm.queries import toxicity_model
 from gridledger.llm.tokens import Vocabulary
+from gridledger.session import build_session
 from gridledger.sources.scratch import leaving_only_the_result
 
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(spark, docs, sf_dir)
 
     return after(len(STAGES))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for one Parquet row per window")
+    options = parser.parse_args()
+    packing.assemble(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
