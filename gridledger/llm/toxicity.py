@@ -3,7 +3,8 @@
 A sentence is toxic with a logistic chance that depends on its cues: words and word stems. A document is
 toxic if any sentence is (noisy-or), so one insult is not diluted by a long text, and the fitted model
 can point at the sentences to blame although none was ever labelled. Scores leave out the small chance that
-a sentence has without any cue, or length alone would convict.
+a sentence has without any cue, and count only the strongest of those with a faint one, or length alone
+would convict.
 
 Only the text enters a score, and all of it does. A null or wordless text scores 0. Every row, repeated
 or not and whatever its other columns hold, is scored by itself.
@@ -26,6 +27,7 @@ from gridledger.sources.scratch import materialize, scratch_scope
 _STEM_LENGTHS = range(3, 8)
 # A cue must be in this many toxic documents, and this many times as frequent among them as among clean ones.
 _MIN_SUPPORT, _MIN_LIFT = 2, 3
+_FAINT_CHANCE = 0.05
 _FILTER_BITS = 20
 _PRIOR_BIAS, _BIAS_PENALTY, _CUE_PENALTY = -8.0, 0.5, 20.0
 # The chance that a document is labelled toxic although no sentence of it is.
@@ -132,7 +134,9 @@ def _assess(text: Column, model: ToxicityModel, sentence_threshold: float) -> Co
         blamed = chance >= sentence_threshold
         places = [offsets[blamed].astype(np.int32) for offsets in (sentences.starts, sentences.ends)]
         offending = pa.StructArray.from_arrays([*places, chance[blamed]], ["start", "end", "score"])
-        score = 1.0 - np.exp(-np.bincount(sentences.text_of, hazard, len(texts)))
+        faint, strongest_faint = chance < _FAINT_CHANCE, np.zeros(len(texts))
+        np.maximum.at(strongest_faint, sentences.text_of[faint], hazard[faint])
+        score = 1.0 - np.exp(-strongest_faint - np.bincount(sentences.text_of, hazard * ~faint, len(texts)))
         by_text = as_lists(offending, sentences.text_of[blamed], len(texts))
         return pa.StructArray.from_arrays([score, by_text], ["score", "sentences"])
 
