@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -13,7 +14,9 @@ from tokenizers import Tokenizer
 
 from gridledger.llm.words import as_lists, chunks
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 100
+# A worker keeps the words of its first batches, up to this size, and their ids for the batches to come.
+_REMEMBERED_BYTES = 2**24
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -37,6 +40,7 @@ class Vocabulary:
         self._splits_at_words = _splits_at_words(settings)
         highest = max(end_id, *Tokenizer.from_buffer(self._definition).get_vocab().values())
         self.id_type = np.dtype("<u2" if highest < 2**16 else "<u4")
+        self._known = pa.array([], pa.binary()), pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -48,9 +52,12 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each of `texts`, which hold no nulls, its ids and then `end_id`, as bytes of `id_type`."""
         cut = [self._cut(texts[rows]) for rows in chunks(texts)]
-        words = pc.dictionary_encode(pa.chunked_array([words for words, _ in cut])).combine_chunks()
-        ids_of_word = self._encode_words(words.dictionary)
-        end, encoded, done = np.array(self.end_id, self.id_type).tobytes(), [], 0
+        known_words, known_ids = self._known
+        words = pc.dictionary_encode(pa.chunked_array([known_words, *(words for words, _ in cut)])).combine_chunks()
+        ids_of_word = pa.concat_arrays([known_ids, *self._encode_words(words.dictionary[len(known_words) :])])
+        if words.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._known = words.dictionary, ids_of_word
+        end, encoded, done = np.array(self.end_id, self.id_type).tobytes(), [], len(known_words)
         for chunk, first_words in cut:
             by_word = ids_of_word.take(words.indices[done : done + len(chunk)])
             ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words].tolist()
@@ -74,13 +81,11 @@ class Vocabulary:
         parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return parts, np.searchsorted(cuts, text_bounds)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))]
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL].to_pylist()]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lists.append(as_lists(np.array(encoding.ids, self.id_type), np.array(encoding.word_ids), len(some)))
-        return pa.concat_arrays(lists)
+            yield as_lists(np.array(encoding.ids, self.id_type), np.array(encoding.word_ids), len(some))
 
 
 def _splits_at_words(settings: dict) -> bool:

@@ -49,7 +49,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(file):
     path = f"{os.environ['TOKENIZER_DIR']}/{file}"
     vocabulary = Vocabulary(path, end_id=7)
     whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    encoded = [ids for batch in (texts[:900], texts[900:]) for ids in vocabulary.encode(pa.array(batch)).to_pylist()]
     assert [np.frombuffer(ids, vocabulary.id_type).tolist() for ids in encoded] == [each.ids + [7] for each in whole]
 
 
