@@ -22,6 +22,7 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 ASSISTANT = "assistant"
 _REPLY_HEADER = f"{START}{ASSISTANT}\n"
 _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
+_EXAMPLE = ("conv_id", "conversation_turns", "example_turns", "part", "text")
 # Sort keys are sampled to cut the rows into ranges, so they are kept short. The last lets copies of a row be cut apart.
 _ORDER = {
     "unnumbered": "turn IS NULL",
@@ -41,29 +42,20 @@ def unescape(text: Column) -> Column:
 
 
 def expand_examples(turns: DataFrame, keep_unanswered: bool = False, turns_per_part: int = 128) -> DataFrame:
-    """Examples from `turns` (conv_id, turn, role, text): conv_id, example_turns, part, text, loss_start, loss_end.
+    """The examples of `turns` (conv_id, turn, role, text), each with its `text`, `loss_start` and `loss_end`.
 
-    An example is named by its conversation and its number of turns. Its text takes one row, or one `part` for
-    every `turns_per_part` turns, so that no task holds a long conversation whole. The loss range is empty in
-    all parts but the last. With `keep_unanswered`, a conversation that does not end in a reply gets a closing
-    example with nothing to train on, so that the output holds all its turns.
+    An example is named by its `conv_id` and its `example_turns`, out of `conversation_turns`. Its text takes one
+    row, or one `part` for every `turns_per_part` turns, so that no task holds a long conversation whole. The loss
+    range is empty in all parts but the last. With `keep_unanswered`, a conversation that does not end in a reply
+    gets a closing example with nothing to train on, so that the output holds all its turns.
     """
-    parts = materialize(_parts(turns, turns_per_part))
-    endings = parts.select("conv_id", "part", "text", F.inline("replies")).withColumn(
-        "text", F.left("text", F.col("loss_end") + len(END))
-    )
-    nothing_to_train = {"loss_start": F.lit(0), "loss_end": F.lit(0)}
-    if keep_unanswered:
-        last_parts = parts.groupBy("conv_id").agg(F.max("part").alias("part"))
-        unanswered = attach(parts.where("NOT ends_in_reply"), last_parts, ["conv_id", "part"], "left_semi")
-        closing = unanswered.selectExpr("conv_id", "part", "text", "turns_so_far AS example_turns")
-        endings = endings.unionByName(closing.withColumns(nothing_to_train))
-
-    continued = endings.where("part > 0")
-    earlier = continued.selectExpr("conv_id", "example_turns", "explode(sequence(0L, part - 1)) AS part")
-    context = attach(earlier, parts.select("conv_id", "part", "text"), ["conv_id", "part"])
-    examples = endings.unionByName(context.withColumns(nothing_to_train))
-    return examples.select("conv_id", "example_turns", "part", "text", "loss_start", "loss_end")
+    parts = materialize(_parts(turns, turns_per_part, keep_unanswered))
+    endings = parts.select("*", F.inline("endings")).withColumn("text", F.left("text", "text_end"))
+    earlier_parts = "explode(sequence(0L, part - 1)) AS part"
+    earlier = endings.where("part > 0").selectExpr("conv_id", "example_turns", earlier_parts)
+    continued = parts.where(F.col("conversation_turns") > turns_per_part).drop("endings")
+    context = attach(earlier, continued, ["conv_id", "part"]).selectExpr(*_EXAMPLE, "0", "0")
+    return endings.select(*_EXAMPLE, "loss_start", "loss_end").union(context)
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -72,7 +64,6 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     The turns are parsed from its longest example, and the trainable text is cut from all of its examples in
     order. A digest cannot be computed in pieces, so this holds one copy of a conversation in a row.
     """
-    longest = examples.groupBy("conv_id").agg(F.max("example_turns").alias("longest"))
     roles, texts = (F.regexp_extract_all("text", F.lit(_TURN), group) for group in (1, 2))
     turns = F.zip_with(roles, texts, lambda role, text: F.format_string("%s\n%s\n", F.url_decode(role), unescape(text)))
     trained = unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
@@ -80,14 +71,10 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     def in_order(wanted: str, order: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.expr(wanted), F.struct(order, value.alias("value"))))).value
 
-    read_back = (
-        attach(examples, longest, ["conv_id"])
-        .groupBy("conv_id")
-        .agg(
-            F.flatten(in_order("example_turns = longest", "part", turns)).alias("turns"),
-            F.array_join(in_order("loss_end > loss_start", "example_turns", trained), "").alias("trained"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
+    read_back = examples.groupBy("conv_id").agg(
+        F.flatten(in_order("example_turns = conversation_turns", "part", turns)).alias("turns"),
+        F.array_join(in_order("loss_end > loss_start", "example_turns", trained), "").alias("trained"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
     return read_back.selectExpr(
         "conv_id",
@@ -99,29 +86,39 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each run of `turns_per_part` turns as formatted text, with the place of every reply in it."""
-    said = (or_empty(column).alias(column) for column in ("role", "text"))
-    cleaned = turns.select("conv_id", "turn", *said).withColumns({key: F.expr(sql) for key, sql in _ORDER.items()})
-    numbered = look_back(cleaned, ["conv_id"], list(_ORDER), turns_before=Total())
+def _parts(turns: DataFrame, turns_per_part: int, keep_unanswered: bool) -> DataFrame:
+    """Each run of `turns_per_part` turns as formatted text, with the `endings` of the examples that stop in it."""
     formatted = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(END))
-    turn = F.struct((F.col("turns_before") + 1).alias("number"), formatted.alias("text"))
-    runs = numbered.groupBy("conv_id", F.expr(f"turns_before DIV {turns_per_part} AS part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    runs = (
+        _with_part(turns, turns_per_part)
+        .groupBy("conv_id", "part", "count")
+        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, formatted.alias("text")))).text.alias("turns"))
+        .withColumn("conversation_turns", F.coalesce("count", F.size("turns")))
     )
 
-    def reply(turn: Column, end: Column) -> Column:
-        start = (end - F.length(turn.text) + len(_REPLY_HEADER)).alias("loss_start")
-        place = F.struct(turn.number.alias("example_turns"), start, (end - len(END)).alias("loss_end"))
-        return F.when(turn.text.startswith(_REPLY_HEADER), place)
-
-    ends = spans.running_totals(F.transform("turns.text", lambda text: F.length(text)))
-    last_turn = F.element_at("turns", -1)
-    return runs.select(
-        "conv_id",
-        "part",
-        F.array_join("turns.text", "").alias("text"),
-        F.array_compact(F.zip_with("turns", ends, reply)).alias("replies"),
-        last_turn.number.alias("turns_so_far"),
-        last_turn.text.startswith(_REPLY_HEADER).alias("ends_in_reply"),
-    )
+    def ending(end: Column, index: Column) -> Column:
+        turn, number = F.get("turns", index), F.col("part") * turns_per_part + index + 1
+        is_reply = turn.startswith(_REPLY_HEADER)
+        fields = {
+            "example_turns": number,
+            "text_end": end,
+            "loss_start": F.when(is_reply, end - F.length(turn) + len(_REPLY_HEADER)).otherwise(0),
+            "loss_end": F.when(is_reply, end - len(END)).otherwise(0),
+        }
+        closes = (number == F.col("conversation_turns")) & F.lit(keep_unanswered)
+        return F.when(is_reply | closes, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    ends = spans.running_totals(F.transform("turns", lambda turn: F.length(turn)))
+    text, endings = F.array_join("turns", ""), F.array_compact(F.transform(ends, ending))
+    return runs.select("conv_id", "conversation_turns", "part", text.alias("text"), endings.alias("endings"))
+
+
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give every turn its `part`. Only conversations of several parts, which get their `count` too, are numbered."""
+    said = (or_empty(column).alias(column) for column in ("role", "text"))
+    cleaned = turns.select("conv_id", "turn", *said).withColumns({key: F.expr(sql) for key, sql in _ORDER.items()})
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    numbered = look_back(attach(cleaned, long, ["conv_id"]), ["conv_id"], list(_ORDER), turns_before=Total())
+    in_one_part = attach(cleaned, long, ["conv_id"], "left_anti").selectExpr("*", "0L AS part")
+    in_several = numbered.selectExpr("*", f"turns_before DIV {turns_per_part} AS part")
+    return in_one_part.unionByName(in_several, allowMissingColumns=True)
