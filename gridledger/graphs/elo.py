@@ -46,10 +46,11 @@ def elo_ratings(star: Star, aliases: DataFrame, opponents_per_lane: int = OPPONE
     entries = materialize(
         pairings.groupBy(*_ENTRY, "stint").agg(F.sum("meetings").alias("games"), F.count("*").alias("opponents"))
     )
-    members = materialize(
+    members, busiest = materialize_measured(
         entries.groupBy("franchise", "stint")
         .agg(F.expr(f"int(ceil(max(opponents) / {opponents_per_lane})) AS lanes"))
-        .selectExpr("*", f"lag(stint) {_IN_STINT_ORDER} IS NULL AS debut", f"lead(stint) {_IN_STINT_ORDER} AS due")
+        .selectExpr("*", f"lag(stint) {_IN_STINT_ORDER} IS NULL AS debut", f"lead(stint) {_IN_STINT_ORDER} AS due"),
+        lanes="max(lanes)",
     )
     routes = materialize(_routes(pairings, entries, members, played["years"]), partition_by="season_year")
 
@@ -58,7 +59,7 @@ def elo_ratings(star: Star, aliases: DataFrame, opponents_per_lane: int = OPPONE
     for stint, years in groupby(played["years"], lambda year: year // _SEASONS_PER_STINT):
         query, seasons = "SELECT * FROM {ratings}", []
         for number, year in enumerate(years):
-            query = _play_season(query, number, year)
+            query = _play_season(query, number, year, split=busiest["lanes"] > 1)
             seasons.append(f"{year}, rating_{number}, rating_{number + 1}")
         written = materialize(routes.sparkSession.sql(query, ratings=waiting.where(f"due = {stint}"), routes=routes))
         history = history.union(written.selectExpr("franchise", f"stack({len(seasons)}, {', '.join(seasons)})"))
@@ -95,11 +96,12 @@ def _routes(pairings: DataFrame, entries: DataFrame, members: DataFrame, years:
     return from_opponents.union(from_itself).hint("rebalance", "season_year")
 
 
-def _play_season(ratings: str, number: int, year: int) -> str:
+def _play_season(ratings: str, number: int, year: int, split: bool) -> str:
     """SQL for the working table after the season with this `number` in its stint.
 
     The table before is used only once, or the plan would double with every season. The join is inner and
-    null-safe, so that Spark can split the routes of a hot sender; see `joins.attach`.
+    null-safe, so that Spark can split the routes of a hot sender; see `joins.attach`. Unless some
+    franchise is `split` into lanes, the window and the grouping share one shuffle.
     """
     rating = f"rating_{number}"
     carried = ", ".join(f"max(if(weight = 0, rating_{each}, NULL)) AS rating_{each}" for each in range(number + 1))
@@ -108,7 +110,7 @@ def _play_season(ratings: str, number: int, year: int) -> str:
         SELECT receiver AS franchise, receiver_due AS due, {carried},
                max(own) + sum(weight * ({surprise})) AS rating_{number + 1}
         FROM (
-            SELECT *, max(if(weight = 0, {rating}, NULL)) OVER (PARTITION BY receiver, lane) AS own
+            SELECT *, max(if(weight = 0, {rating}, NULL)) OVER (PARTITION BY receiver{", lane" * split}) AS own
             FROM ({ratings}) JOIN {{routes}} ON franchise <=> sender AND season_year = {year}
         )
         GROUP BY receiver, receiver_due"""
