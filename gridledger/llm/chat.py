@@ -45,17 +45,18 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False, turns_per_p
     """The examples of `turns` (conv_id, turn, role, text), each with its `text`, `loss_start` and `loss_end`.
 
     An example is named by its `conv_id` and its `example_turns`, out of `conversation_turns`. Its text takes one
-    row, or one `part` for every `turns_per_part` turns, so that no task holds a long conversation whole. The loss
-    range is empty in all parts but the last. With `keep_unanswered`, a conversation that does not end in a reply
-    gets a closing example with nothing to train on, so that the output holds all its turns.
+    row, or one `part` for every `turns_per_part` turns, so that no task holds a long conversation whole. The rows
+    of such a conversation are marked as `split`, and the loss range is empty in all parts but the last. With
+    `keep_unanswered`, a conversation that does not end in a reply gets a closing example with nothing to train on,
+    so that the output holds all its turns.
     """
-    parts = materialize(_parts(turns, turns_per_part, keep_unanswered))
-    endings = parts.select("*", F.inline("endings")).withColumn("text", F.left("text", "text_end"))
-    earlier_parts = "explode(sequence(0L, part - 1)) AS part"
-    earlier = endings.where("part > 0").selectExpr("conv_id", "example_turns", earlier_parts)
-    continued = parts.where(F.col("conversation_turns") > turns_per_part).drop("endings")
-    context = attach(earlier, continued, ["conv_id", "part"]).selectExpr(*_EXAMPLE, "0", "0")
-    return endings.select(*_EXAMPLE, "loss_start", "loss_end").union(context)
+    said = (or_empty(column).alias(column) for column in ("role", "text"))
+    cleaned = turns.select("conv_id", "turn", *said).withColumns({key: F.expr(sql) for key, sql in _ORDER.items()})
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("conversation_turns"))
+    long = materialize(sizes.where(F.col("conversation_turns") > turns_per_part))
+    whole = _expand_whole(attach(cleaned, long, ["conv_id"], "left_anti"), keep_unanswered)
+    split = _expand_in_parts(attach(cleaned, long, ["conv_id"]), keep_unanswered, turns_per_part)
+    return whole.withColumn("split", F.lit(False)).union(split.withColumn("split", F.lit(True)))
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -64,17 +65,30 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     The turns are parsed from its longest example, and the trainable text is cut from all of its examples in
     order. A digest cannot be computed in pieces, so this holds one copy of a conversation in a row.
     """
+    # Straight from `expand_examples`, whole conversations already lie together. Grouped apart, they need no shuffle.
+    return _read_back(examples.where("NOT split")).union(_read_back(examples.where("split")))
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
     roles, texts = (F.regexp_extract_all("text", F.lit(_TURN), group) for group in (1, 2))
     turns = F.zip_with(roles, texts, lambda role, text: F.format_string("%s\n%s\n", F.url_decode(role), unescape(text)))
     trained = unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
-    def in_order(wanted: str, order: str, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.expr(wanted), F.struct(order, value.alias("value"))))).value
+    def in_order(pieces: str) -> Column:
+        return F.sort_array(F.collect_list(pieces)).value
 
-    read_back = examples.groupBy("conv_id").agg(
-        F.flatten(in_order("example_turns = conversation_turns", "part", turns)).alias("turns"),
-        F.array_join(in_order("loss_end > loss_start", "example_turns", trained), "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    is_longest, trains = F.expr("example_turns = conversation_turns"), F.expr("loss_end > loss_start")
+    # The repeated context is dropped first, so that the grouping never sorts it.
+    pieces = examples.select(
+        "conv_id",
+        F.when(is_longest, F.struct("part", turns.alias("value"))).alias("turns"),
+        F.when(trains, F.struct("example_turns", trained.alias("value"))).alias("trained"),
+        F.length("text").alias("chars"),
+    )
+    read_back = pieces.groupBy("conv_id").agg(
+        F.flatten(in_order("turns")).alias("turns"),
+        F.array_join(in_order("trained"), "").alias("trained"),
+        F.sum("chars").alias("formatted_chars"),
     )
     return read_back.selectExpr(
         "conv_id",
@@ -86,18 +100,36 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
-def _parts(turns: DataFrame, turns_per_part: int, keep_unanswered: bool) -> DataFrame:
-    """Each run of `turns_per_part` turns as formatted text, with the `endings` of the examples that stop in it."""
+def _expand_whole(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """The examples of conversations that fit one part. Their turns are shuffled once and never written."""
+    runs = turns.groupBy("conv_id").agg(_formatted_turns())
+    placed = runs.selectExpr("*", "bigint(size(turns)) AS conversation_turns", "0L AS part")
+    return _last_parts(_with_endings(placed, F.lit(0).cast("long"), keep_unanswered))
+
+
+def _expand_in_parts(turns: DataFrame, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
+    """The examples of longer conversations: the part in which each ends, and all parts before it."""
+    numbered = look_back(turns, ["conv_id"], list(_ORDER), turns_before=Total())
+    part = F.expr(f"turns_before DIV {turns_per_part} AS part")
+    runs = numbered.groupBy("conv_id", "conversation_turns", part).agg(_formatted_turns())
+    parts = materialize(_with_endings(runs, F.col("part") * turns_per_part, keep_unanswered))
+    last_parts = _last_parts(parts)
+    earlier_parts = "explode(sequence(0L, part - 1)) AS part"
+    earlier = last_parts.where("part > 0").selectExpr("conv_id", "example_turns", earlier_parts)
+    context = attach(earlier, parts.drop("endings"), ["conv_id", "part"]).selectExpr(*_EXAMPLE, "0", "0")
+    return last_parts.union(context)
+
+
+def _formatted_turns() -> Column:
     formatted = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(END))
-    runs = (
-        _with_part(turns, turns_per_part)
-        .groupBy("conv_id", "part", "count")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, formatted.alias("text")))).text.alias("turns"))
-        .withColumn("conversation_turns", F.coalesce("count", F.size("turns")))
-    )
+    return F.sort_array(F.collect_list(F.struct(*_ORDER, formatted.alias("text")))).text.alias("turns")
+
+
+def _with_endings(runs: DataFrame, turns_before: Column, keep_unanswered: bool) -> DataFrame:
+    """Each run of formatted `turns` as one text, with the `endings` of the examples that stop in it."""
 
     def ending(end: Column, index: Column) -> Column:
-        turn, number = F.get("turns", index), F.col("part") * turns_per_part + index + 1
+        turn, number = F.get("turns", index), turns_before + index + 1
         is_reply = turn.startswith(_REPLY_HEADER)
         fields = {
             "example_turns": number,
@@ -113,12 +145,8 @@ def _parts(turns: DataFrame, turns_per_part: int, keep_unanswered: bool) -> Data
     return runs.select("conv_id", "conversation_turns", "part", text.alias("text"), endings.alias("endings"))
 
 
-def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give every turn its `part`. Only conversations of several parts, which get their `count` too, are numbered."""
-    said = (or_empty(column).alias(column) for column in ("role", "text"))
-    cleaned = turns.select("conv_id", "turn", *said).withColumns({key: F.expr(sql) for key, sql in _ORDER.items()})
-    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
-    numbered = look_back(attach(cleaned, long, ["conv_id"]), ["conv_id"], list(_ORDER), turns_before=Total())
-    in_one_part = attach(cleaned, long, ["conv_id"], "left_anti").selectExpr("*", "0L AS part")
-    in_several = numbered.selectExpr("*", f"turns_before DIV {turns_per_part} AS part")
-    return in_one_part.unionByName(in_several, allowMissingColumns=True)
+def _last_parts(parts: DataFrame) -> DataFrame:
+    """One row per example: the part in which it stops, cut off there."""
+    # A plain `inline` makes Spark add a filter that computes the endings a second time.
+    endings = parts.select("*", F.inline_outer("endings")).where("text_end IS NOT NULL")
+    return endings.withColumn("text", F.left("text", "text_end")).select(*_EXAMPLE, "loss_start", "loss_end")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm import chat
 from tests.llm.corpus import documents, runs_python, table
+from tests.plans import final_plan
 
 pytestmark = pytest.mark.usefixtures("built_in_functions_only")
 
@@ -62,5 +63,12 @@ def test_odd_conversations_are_read_back_exactly(spark, many_partitions):
         assert audited[conv_id] == (len(turns), sha256(whole), len(replies), sha256(replies))
 
 
+def test_examples_of_whole_conversations_can_be_grouped_without_a_second_shuffle(spark):
+    turns = table(spark, TURNS, [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "assistant", "b")])
+    counts = chat.expand_examples(turns).where("NOT split").groupBy("conv_id").count()
+    assert final_plan(counts).count("Exchange hashpartitioning") == 1
+    assert dict(counts.collect()) == {1: 1, 2: 1}
+
+
 def test_no_turns_give_no_examples(spark):
     assert chat.audit_examples(chat.expand_examples(table(spark, TURNS, []), keep_unanswered=True)).collect() == []
