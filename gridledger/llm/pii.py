@@ -17,6 +17,14 @@ CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.3
 # Words that mark a number as something other than personal data.
 _DOUBTS = ("version", "build", "order", "invoice", "serial", "isbn", "tracking", "dummy", "placeholder")
+# The countries whose IBANs end on a full group of four, by length (ISO 13616).
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -50,6 +58,13 @@ def _is_card(value: Column) -> Column:
     return F.length(_digits(value)).between(13, 19) & passes_luhn(_digits(value))
 
 
+def _iban_pattern() -> str:
+    """Groups of four end at a shorter one, or at their country's length, so that a following `BIC` is left out."""
+    counted = (f"(?<={codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+    bodies = "|".join([*counted, "[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return rf"[A-Z](?<![A-Za-z0-9].)[A-Z](?=[0-9])(?:{bodies})\b"
+
+
 def _is_iban(value: Column) -> Column:
     account = F.replace(value, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -92,13 +107,7 @@ BASE_RECOGNIZERS = (
 )
 DEFAULT_RECOGNIZERS = (
     *BASE_RECOGNIZERS,
-    Recognizer(
-        "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        0.8,
-        ("iban", "account", "bank", "transfer"),
-        _is_iban,
-    ),
+    Recognizer("iban", _iban_pattern(), 0.8, ("iban", "account", "bank", "transfer"), _is_iban),
     Recognizer("ssn", r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, ("ssn", "social"), _is_ssn),
     Recognizer(
         "local_phone",

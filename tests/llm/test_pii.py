@@ -90,3 +90,13 @@ def test_very_long_runs_neither_stall_nor_overflow_the_stack(spark):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 200_000, "a@" + "b." * 200_000 + "c", "a@b.c é " * 20_000]
     found = pii.find_pii(documents(spark, [f"{run}, 10.0.0.1" for run in runs]))
     assert [row[0] for row in found.selectExpr("size(pii)").collect()] == [1, 1, 1, 2, 20_001]
+
+
+def test_an_iban_ends_before_the_capitals_or_digits_that_follow_it(spark):
+    # Textbook examples of the format, not real accounts.
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    endings = ["", " BIC", " EUR 20", " 2024"]
+    docs = documents(spark, [f"pay {account}{ending}" for account in accounts for ending in endings])
+    ibans = [recognizer for recognizer in pii.DEFAULT_RECOGNIZERS if recognizer.kind == "iban"]
+    redacted = [row.text for row in pii.redact_pii(docs, ibans).orderBy("doc_id").collect()]
+    assert redacted == [f"pay [IBAN]{ending}" for ending in endings] * len(accounts)
