@@ -3,7 +3,7 @@
 Every version of every file is addressed by the SHA-256 of its text: its blob. The ledger records which
 rule versions have seen each blob and where they matched, but never the secrets themselves. A run
 scans only the pairs of blob and rule version that the ledger lacks, so unchanged files, copies and
-reverted edits cost nothing, and a new or edited rule runs alone. Only built-in functions are used.
+reverted edits are merely hashed, and a new or edited rule runs alone. Only built-in functions are used.
 
 A null text is the empty text and has no findings. Texts are scanned whole. Every row, repeated or
 not and whatever its other columns hold, comes back once with the findings of its blob.
@@ -92,13 +92,17 @@ def read_ledger(spark: SparkSession, ledger_dir: str | None) -> DataFrame:
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The entries that `ledger` lacks: one per blob, for those of `rules` that have not seen it."""
-    blobs = versions.select(_blob_id().alias("blob_id"), or_empty("text").alias("text")).dropDuplicates(["blob_id"])
-    seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
+    """The entries that `ledger` lacks: one per blob, for those of `rules` that have not seen it.
+
+    What is due is settled on the addresses alone and written down, so that Spark knows its size. If little is
+    due, Spark then filters the texts as it reads them, and those seen before are not even shuffled.
+    """
+    blobs = versions.select(_blob_id().alias("blob_id"), or_empty("text").alias("text"))
+    due = materialize(_due_rules(blobs.select("blob_id"), ledger, rules))
+    unseen = blobs.dropDuplicates(["blob_id"]).join(due.select("blob_id"), "blob_id", "left_semi")
     scans = (F.when(F.array_contains("rule_versions", rule.version), _scan(rule)) for rule in rules)
-    unseen = blobs.join(seen, "blob_id", "left").withColumn("rule_versions", due).where(F.size("rule_versions") > 0)
-    return unseen.select("blob_id", "rule_versions", F.flatten(F.array_compact(F.array(*scans))).alias("findings"))
+    findings = F.flatten(F.array_compact(F.array(*scans)))
+    return unseen.join(due, "blob_id").select("blob_id", "rule_versions", findings.alias("findings"))
 
 
 def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule], output: str) -> DataFrame:
@@ -128,6 +132,14 @@ def _blob_id() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
+def _due_rules(blob_ids: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each blob that some of `rules` have not seen, with their `rule_versions`."""
+    seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
+    lacking = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
+    compared = blob_ids.distinct().join(seen, "blob_id", "left").select("blob_id", lacking.alias("rule_versions"))
+    return compared.where(F.size("rule_versions") > 0)
+
+
 def _scan(rule: Rule) -> Column:
     def long_enough(match: Column) -> Column:
         secret = F.regexp_extract(match.value, rule.pattern, rule.secret_group) if rule.secret_group else match.value
