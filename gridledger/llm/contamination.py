@@ -29,6 +29,8 @@ _SPARE_HASHES = 4
 _SCREEN_WORDS = 2**21
 _BIT_SHIFTS = (24, 30, 36)
 _WORD_STEP = 0xD1342543DE82EF95
+# A document is read once for up to this many of its candidates, as it may quote a whole benchmark.
+_ITEMS_PER_READING = 512
 
 
 def find_contamination(
@@ -63,7 +65,8 @@ def _contained_pairs(docs: DataFrame, benchmark: DataFrame, shingle_words: int,
     hits = attach(suspects.select("doc_key", F.explode("hashes").alias("hash")).distinct(), sketches, ["hash"])
     candidates = hits.groupBy("doc_key", "item_key", "needed").count().where("count >= needed")
     texts = suspects.select("doc_key", "text").dropDuplicates(["doc_key"])
-    verified = _verify(attach(attach(candidates, items, ["item_key"]), texts, ["doc_key"]), shingle_words, threshold)
+    readings = attach(_readings(attach(candidates, items, ["item_key"])), texts, ["doc_key"])
+    verified = _verify(readings, shingle_words, threshold)
     return attach(suspects.select("doc_id", "doc_key").distinct(), verified, ["doc_key"])
 
 
@@ -123,21 +126,32 @@ def _screen(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFra
     return texts.mapInArrow(screen, f"{texts.schema.toDDL()}, hashes array<long>")
 
 
-def _verify(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _readings(candidates: DataFrame) -> DataFrame:
+    """The candidate `items` of each document, in lists of bounded length."""
+    number = F.row_number().over(Window.partitionBy("doc_key").orderBy("item_key", "item_id"))
+    dealt = candidates.withColumn("reading", F.ceil(number / _ITEMS_PER_READING))
+    return dealt.groupBy("doc_key", "reading").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
+
+
+def _verify(readings: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     def shingles(text: bytes) -> Iterator[tuple[str, ...]]:
         words = word_list(text.decode(errors="replace"))
         return zip(*(words[skip:] for skip in range(shingle_words)))
 
-    @F.arrow_udf("shared_shingles long, item_shingles long")
-    def overlap(texts: pa.Array, item_texts: pa.Array) -> pa.Array:
-        pairs = ((set(shingles(item.as_py())), text.as_py()) for item, text in zip(item_texts, texts))
-        counts = [(len(item.intersection(shingles(text))), len(item)) for item, text in pairs]
-        return pa.array(counts, pa.struct({"shared_shingles": pa.int64(), "item_shingles": pa.int64()}))
+    def count_shared(text: bytes, item_texts: list[bytes]) -> list[tuple[int, int]]:
+        items = [set(shingles(item_text)) for item_text in item_texts]
+        quoted = set().union(*items).intersection(shingles(text))
+        return [(len(item & quoted), len(item)) for item in items]
+
+    @F.arrow_udf("array<struct<shared_shingles long, item_shingles long>>")
+    def overlaps(texts: pa.Array, item_texts: pa.Array) -> pa.Array:
+        counts = [count_shared(text.as_py(), items.as_py()) for text, items in zip(texts, item_texts)]
+        return pa.array(counts, pa.list_(pa.struct({"shared_shingles": pa.int64(), "item_shingles": pa.int64()})))
 
-    # Unless it is marked so, the function runs once for the filter and again for the result.
-    counts = overlap.asNondeterministic()(F.col("text").cast("binary"), F.col("item_text").cast("binary"))
+    counts = overlaps(F.col("text").cast("binary"), F.col("items.item_text").cast("array<binary>"))
     return (
-        candidates.select("doc_key", "item_id", counts.alias("counts"))
+        readings.select("doc_key", "items.item_id", counts.alias("counts"))
+        .select("doc_key", F.inline(F.arrays_zip("item_id", "counts")))
         .selectExpr("doc_key", "item_id", "counts.*", "counts.shared_shingles / counts.item_shingles AS containment")
         .where(F.col("containment") >= threshold)
     )

@@ -50,3 +50,12 @@ def test_only_leaking_rows_go(spark):
     assert Counter(contamination.drop_contaminated(docs, benchmark).collect()) == Counter(clean)
     assert contamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert contamination.find_contamination(docs.limit(0), benchmark).collect() == []
+
+
+def test_a_document_that_quotes_a_whole_benchmark_is_paired_with_every_item(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, 30)) for _ in range(5000)]
+    benchmark = table(spark, "item_id long, text string", enumerate(texts))
+    found = contamination.find_contamination(documents(spark, ["\n".join(texts), texts[7]]), benchmark)
+    pairs = sorted(found.select("doc_id", "item_id", "containment").collect())
+    assert pairs == [*((0, item_id, 1.0) for item_id in range(len(texts))), (1, 7, 1.0)]
