@@ -23,14 +23,6 @@ ASSISTANT = "assistant"
 _REPLY_HEADER = f"{START}{ASSISTANT}\n"
 _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 _EXAMPLE = ("conv_id", "conversation_turns", "example_turns", "part", "text")
-# Sort keys are sampled to cut the rows into ranges, so they are kept short. The last lets copies of a row be cut apart.
-_ORDER = {
-    "unnumbered": "turn IS NULL",
-    "turn": "turn",
-    "role": "role",
-    "wording": "left(text, 32) || md5(text)",
-    "origin": "spark_partition_id()",
-}
 
 
 def escape(text: Column) -> Column:
@@ -51,7 +43,7 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False, turns_per_p
     so that the output holds all its turns.
     """
     said = (or_empty(column).alias(column) for column in ("role", "text"))
-    cleaned = turns.select("conv_id", "turn", *said).withColumns({key: F.expr(sql) for key, sql in _ORDER.items()})
+    cleaned = turns.select("conv_id", "turn", *said)
     sizes = turns.groupBy("conv_id").agg(F.count("*").alias("conversation_turns"))
     long = materialize(sizes.where(F.col("conversation_turns") > turns_per_part))
     whole = _expand_whole(attach(cleaned, long, ["conv_id"], "left_anti"), keep_unanswered)
@@ -109,7 +101,9 @@ def _expand_whole(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
 
 def _expand_in_parts(turns: DataFrame, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
     """The examples of longer conversations: the part in which each ends, and all parts before it."""
-    numbered = look_back(turns, ["conv_id"], list(_ORDER), turns_before=Total())
+    # The last key lets copies of a row be cut apart.
+    order = {**_sort_keys(F.col("turn"), F.col("role"), F.col("text")), "origin": F.spark_partition_id()}
+    numbered = look_back(turns.withColumns(order), ["conv_id"], list(order), turns_before=Total())
     part = F.expr(f"turns_before DIV {turns_per_part} AS part")
     runs = numbered.groupBy("conv_id", "conversation_turns", part).agg(_formatted_turns())
     parts = materialize(_with_endings(runs, F.col("part") * turns_per_part, keep_unanswered))
@@ -120,9 +114,21 @@ def _expand_in_parts(turns: DataFrame, keep_unanswered: bool, turns_per_part: in
     return last_parts.union(context)
 
 
+def _sort_keys(turn: Column, role: Column, text: Column) -> dict[str, Column]:
+    """The order of turns. Sort keys are sampled to cut the rows into ranges, so they are kept short."""
+    wording = F.concat(F.substring(text, 1, 32), F.md5(text))
+    return {"unnumbered": F.isnull(turn), "turn": turn, "role": role, "wording": wording}
+
+
 def _formatted_turns() -> Column:
-    formatted = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(END))
-    return F.sort_array(F.collect_list(F.struct(*_ORDER, formatted.alias("text")))).text.alias("turns")
+    """The turns of a group, in order. They are shuffled bare, and get their sort keys and markers afterwards."""
+
+    def sortable(said: Column) -> Column:
+        keys = (key.alias(name) for name, key in _sort_keys(said.turn, said.role, said.text).items())
+        formatted = F.concat(F.lit(START), F.url_encode(said.role), F.lit("\n"), escape(said.text), F.lit(END))
+        return F.struct(*keys, formatted.alias("text"))
+
+    return F.sort_array(F.transform(F.collect_list(F.struct("turn", "role", "text")), sortable)).text.alias("turns")
 
 
 def _with_endings(runs: DataFrame, turns_before: Column, keep_unanswered: bool) -> DataFrame:
