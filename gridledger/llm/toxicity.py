@@ -30,6 +30,9 @@ _MIN_SUPPORT, _MIN_LIFT = 2, 3
 _FAINT_CHANCE = 0.05
 _FILTER_BITS = 20
 _PRIOR_BIAS, _BIAS_PENALTY, _CUE_PENALTY = -8.0, 0.5, 20.0
+# Evidence is about the log of the odds against coincidence. A cue with this much goes unpenalised: insults come in
+# company, so a sparse fit would keep the few that explain the labels and forget the others.
+_BEYOND_CHANCE = 20.0
 # The chance that a document is labelled toxic although no sentence of it is.
 _LABEL_NOISE = 0.03
 _STEPS, _STEP_SIZE = 600, 0.2
@@ -103,7 +106,8 @@ def fit_toxicity(
     with scratch_scope():
         examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         cues, evidence = _select_cues(examples, max_cues)
-        weights, bias = _fit_noisy_or(_bags(examples, cues, max_cue_hits), _CUE_PENALTY / evidence**2)
+        penalties = np.where(evidence < _BEYOND_CHANCE, _CUE_PENALTY / evidence**2, 0)
+        weights, bias = _fit_noisy_or(_bags(examples, cues, max_cue_hits), penalties)
     return ToxicityModel(_Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)
 
 

@@ -56,6 +56,27 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert toxicity.score_toxicity(docs, blank).first().toxicity == (0.0, [])
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    rng = random.Random(10)
+    rant = f"{prose(rng, 20)} {insult(rng)}"
+    toxic = [*(f"{prose(rng, 10)} {insult(rng)}" for _ in range(60)), *(f"{rant} {prose(rng, 1)}" for _ in range(200))]
+    texts = [*toxic, *(prose(rng, 12) for _ in range(340))]
+    labels = table(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    flooded = toxicity.fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [insult(rng), *(prose(rng, 12) for _ in range(300))])
+    kept = {row.doc_id for row in toxicity.drop_toxic(unseen, flooded).collect()}
+    assert 0 not in kept and len(kept) >= 297
+
+
+def test_a_few_hundred_labels_catch_most_toxic_texts_of_another_corpus(spark, medium_dir):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs.join(labels, "doc_id"), queries.toxicity_model(spark, medium_dir))
+    verdicts = scored.selectExpr("toxic", "int(toxicity.score >= 0.5) AS accused")
+    accused = dict(verdicts.groupBy("toxic").avg("accused").collect())
+    assert accused[1] > 0.65 and accused[0] < 0.01
+
+
 def test_held_out_accuracy_on_the_labelled_corpus(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
