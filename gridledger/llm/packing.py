@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.frames import expose_library, or_empty
-from gridledger.llm.round_robin import RoundRobin
+from gridledger.llm.round_robin import Fork, RoundRobin
 from gridledger.llm.tokens import Vocabulary
+from gridledger.operators.joins import attach
 from gridledger.sources.scratch import materialize
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
+_FORKS = "array<struct<total long, own long, second boolean>>"
 _TOKENS_AT_ONCE = 2**21
 
 
@@ -41,9 +43,10 @@ def pack(
     `sequence_id` and `offset`, and its `token_ids` as little-endian 32-bit numbers.
 
     `shares` gives the part of a window that each named source gets while it lasts. The other sources split
-    the rest by their sizes, so by default every window mirrors the corpus. The `max_queues` of them with the
-    most documents have a queue each, and any others share one. More `windows_per_round` give longer pieces,
-    and keep the proportions over that many windows instead of in each.
+    the rest by their sizes, so by default every window mirrors the corpus. Every source has its own quantum and
+    deficit, however many there are. `max_queues` only bounds the schedule that all tasks hold: further sources are
+    lanes of its last queue, and their totals stay in a table. More `windows_per_round` give longer pieces, and keep
+    the proportions over that many windows instead of in each.
     """
     shares = dict(shares or {})
     if min(window, windows_per_round) < 1 or min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
@@ -55,13 +58,20 @@ def pack(
     docs = docs.withColumn("queue", F.coalesce(*numbers, F.lit(len(sources))))
     queued = materialize(_tokenize_in_order(docs, vocabulary))
 
-    # Slices hold ranges of the queues, so there are fewer stretches than slices and queues together.
-    stretches = materialize(queued.groupBy("queue", "slice").agg(F.sum("doc_tokens").alias("tokens")))
+    # Slices hold ranges of the sources, so there are fewer stretches than slices and sources together.
+    stretches = materialize(queued.groupBy("queue", "source", "slice").agg(F.sum("doc_tokens").alias("tokens")))
     totals = dict(stretches.groupBy("queue").sum("tokens").collect())
     lengths = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
     order, id_type = RoundRobin(lengths, _weights(shares, lengths), window * windows_per_round), vocabulary.id_type
-    ahead = stretches.selectExpr("*", "sum(tokens) OVER (PARTITION BY queue ORDER BY slice) - tokens AS ahead")
-    placed = queued.join(F.broadcast(ahead), ["queue", "slice"]).withColumn("place", F.expr("ahead + place_in_slice"))
+    ahead = stretches.selectExpr(
+        "source", "slice", "sum(tokens) OVER (PARTITION BY source ORDER BY slice) - tokens AS ahead"
+    )
+    if lengths[-1]:
+        ahead = attach(ahead, _lanes(stretches.where(F.col("queue") == len(sources))), ["source"], "left")
+    else:
+        ahead = ahead.selectExpr("*", "0L AS lane", f"CAST(NULL AS {_FORKS}) AS forks")
+    placed = attach(queued, materialize(ahead.fillna(0, "lane")), ["source", "slice"])
+    placed = placed.withColumn("place", F.expr("ahead + place_in_slice"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(run, order, window, id_type) for batch in batches for run in _runs(batch))
@@ -103,8 +113,27 @@ def _weights(shares: dict[str, float], lengths: list[int]) -> list[float]:
     return [*shares.values(), *(length * per_token for length in others)]
 
 
+def _lanes(stretches: DataFrame) -> DataFrame:
+    """The `lane` of each source of one queue, numbered by name, and the `forks` that lead to it from the top."""
+    sources = materialize(stretches.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.min("slice").alias("at")))
+    earlier = sources.groupBy("at").count().selectExpr("at", "sum(count) OVER (ORDER BY at) - count AS earlier")
+    lane = F.expr("earlier + row_number() OVER (PARTITION BY at ORDER BY source) - 1")
+    steps = (
+        sources.join(F.broadcast(earlier), "at")
+        .withColumn("lane", lane)
+        .withColumn("level", F.explode(F.lit(list(range(sources.count().bit_length())))))
+        .selectExpr("*", "shiftright(lane, level + 1) AS fork", "getbit(lane, level) = 1 AS second")
+    )
+    halves = steps.groupBy("level", "fork").agg(
+        F.expr("sum(tokens) AS total"), F.expr("sum(if(second, 0, tokens)) AS in_first")
+    )
+    fork = "struct(total, if(second, total - in_first, in_first) AS own, second)"
+    forks = F.expr(f"sort_array(collect_list({fork}) FILTER (WHERE in_first < total), false) AS forks")
+    return attach(steps, halves, ["level", "fork"]).groupBy("source", "lane").agg(forks)
+
+
 def _tokenize_in_order(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Cut the queues into slices of similar size, and count the tokens ahead of each document in its slice."""
+    """Cut the queues into slices of similar size, and count each source's tokens ahead of a document in its slice."""
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +142,14 @@ def _tokenize_in_order(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = shipped.value.encode(batch["text"])
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // shipped.value.id_type.itemsize
             places = []
-            for queue, count in zip(batch["queue"].to_pylist(), counts.tolist()):
-                places.append(ahead[queue])
-                ahead[queue] += count
+            for source, count in zip(batch["source"].cast(pa.large_binary()).to_pylist(), counts.tolist()):
+                places.append(ahead[source])
+                ahead[source] += count
             kept = {name: batch[name] for name in batch.column_names if name != "text"}
             yield pa.record_batch({**kept, "place_in_slice": places, "doc_tokens": counts, "ids": ids})
 
-    in_order = docs.repartitionByRange("queue", "doc_id").sortWithinPartitions("queue", "doc_id", "source", "text")
+    keys = ["queue", "source", "doc_id"]
+    in_order = docs.repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
     sliced = in_order.withColumn("slice", F.spark_partition_id())
     return sliced.mapInArrow(
         tokenize, f"{sliced.drop('text').schema.toDDL()}, place_in_slice long, doc_tokens long, ids binary"
@@ -127,9 +157,10 @@ def _tokenize_in_order(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Stretches of a batch, of bounded size, whose documents follow one another in one queue."""
-    queue, place, tokens = (batch[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
-    breaks = (np.diff(queue) != 0) | (np.diff(place) != tokens[:-1]) | (np.diff(place // _TOKENS_AT_ONCE) != 0)
+    """Stretches of a batch, of bounded size, whose documents follow one another in one source."""
+    queue, lane, place, tokens = (batch[name].to_numpy() for name in ("queue", "lane", "place", "doc_tokens"))
+    other_source = (np.diff(queue) != 0) | (np.diff(lane) != 0)
+    breaks = other_source | (np.diff(place) != tokens[:-1]) | (np.diff(place // _TOKENS_AT_ONCE) != 0)
     cuts = [0, *(np.flatnonzero(breaks) + 1).tolist(), len(batch)]
     return (batch[first:last] for first, last in zip(cuts, cuts[1:]))
 
@@ -139,7 +170,8 @@ def _cut(run: pa.RecordBatch, order: RoundRobin, window: int, id_type: np.dtype)
     places = run["place"].to_numpy()
     ids = np.frombuffer(b"".join(run["ids"].to_pylist()), id_type).astype("<u4")
     first, last = int(places[0]), int(places[0]) + len(ids)
-    in_queue, in_stream = order.turns(run["queue"][0].as_py(), first, last)
+    forks = [Fork(**fork) for fork in run["forks"][0].as_py() or ()]
+    in_queue, in_stream = order.turns(run["queue"][0].as_py(), first, last, forks)
 
     to_edge = -in_stream % window
     edge_counts = (np.diff(in_queue, append=last) - to_edge + window - 1) // window

@@ -3,11 +3,16 @@
 In every round, each queue adds its quantum to its deficit, sends as many whole tokens as that covers and
 keeps the fraction. When a queue runs dry, the others share its part from the next round on. Quanta are
 constant between such moments, so any task can work out every queue's deficit at any round by itself.
+
+A queue may stand for any number of lanes. They are halved again and again, and at each fork the halves share
+every turn in the same way, with their parts of the tokens as quanta. So every lane has a quantum and a deficit of
+its own, which follow from the forks above it alone.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +29,27 @@ def quanta(weights: Sequence[float], left: Sequence[int], round_tokens: int) ->
     return [ceil(round_tokens * TOKEN * weight / total) for weight in active]
 
 
+class Fork(NamedTuple):
+    """One of two halves that share their turns: it holds `own` of their `total` tokens, and goes first or `second`."""
+
+    own: int
+    total: int
+    second: bool
+
+    def sent(self, by_both: np.ndarray) -> np.ndarray:
+        """How many of the tokens that both halves have sent are this half's."""
+        return _scale(by_both, self.own, self._first_deficit, self.total)
+
+    def places_in_both(self, places: np.ndarray) -> np.ndarray:
+        """How many tokens of both halves fall due before each of these tokens of this half."""
+        return _scale(places + 1, self.total, -self._first_deficit - 1, self.own)
+
+    @property
+    def _first_deficit(self) -> int:
+        """The two deficits start just short of one token in sum, so the halves fill every turn exactly."""
+        return (self.total - self.second) // 2
+
+
 class RoundRobin:
     """The order in which queues of the given `lengths` send their tokens into one stream."""
 
@@ -43,20 +69,33 @@ class RoundRobin:
             self._rounds += until_dry
         self._first_rounds, self._phases = np.array(first_rounds, np.int64), np.array(phases, np.int64)
 
-    def turns(self, queue: int, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each turn that sends the tokens `first` to `last` of a queue begins, in it and in the stream."""
-        rounds = np.unique(self._rounds_sending(queue, first, last))
+    def turns(self, queue: int, first: int, last: int, forks: Sequence[Fork] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """Where each turn that sends the tokens `first` to `last` of a queue begins, in it and in the stream.
+
+        With `forks`, from the top down, the same for the lane of the queue that they lead to.
+        """
+        rounds = np.unique(self._rounds_spanning(queue, first, last, forks))
+        sent, ahead = np.stack([self._sent(queue, rounds), self._sent(queue, rounds + 1)]), np.zeros_like(rounds)
+        for fork in forks:
+            by_both, sent = sent, fork.sent(sent)
+            if fork.second:
+                ahead += (by_both[1] - by_both[0]) - (sent[1] - sent[0])
+        sending = sent[1] > sent[0]
+        rounds = rounds[sending]
         # Queues before this one have already had their turn in the same round.
         in_stream = sum(self._sent(other, rounds + (other < queue)) for other in range(len(self._lengths)))
-        return self._sent(queue, rounds), in_stream
+        return sent[0, sending], in_stream + ahead[sending]
+
+    def _rounds_spanning(self, queue: int, first: int, last: int, forks: Sequence[Fork]) -> np.ndarray:
+        """The rounds in which these tokens may leave, found by round or by token, whichever are fewer."""
 
-    def _rounds_sending(self, queue: int, first: int, last: int) -> np.ndarray:
-        """The rounds in which these tokens leave, found by round or by token, whichever are fewer."""
-        earliest, latest = self._round_of(queue, np.array([first, last - 1]))
-        if latest - earliest > last - first:
-            return self._round_of(queue, np.arange(first, last))
-        rounds = np.arange(earliest, latest + 1)
-        return rounds[self._sent(queue, rounds + 1) > self._sent(queue, rounds)]
+        def round_of(places: np.ndarray) -> np.ndarray:
+            for fork in reversed(forks):
+                places = fork.places_in_both(places)
+            return self._round_of(queue, places)
+
+        earliest, latest = round_of(np.array([first, last - 1]))
+        return round_of(np.arange(first, last)) if latest - earliest > last - first else np.arange(earliest, latest + 1)
 
     def _round_of(self, queue: int, places: np.ndarray) -> np.ndarray:
         rounds = np.zeros_like(places)
@@ -72,3 +111,9 @@ class RoundRobin:
         elapsed = rounds - self._first_rounds[phase]
         covered = sent + elapsed * whole_quantum + (deficit + elapsed * part_quantum) // TOKEN
         return np.minimum(covered, self._lengths[queue])
+
+
+def _scale(values: np.ndarray, factor: int, offset: int, divisor: int) -> np.ndarray:
+    """`(values * factor + offset) // divisor`. The product may overflow, but what an estimate leaves of it does not."""
+    estimate = (values * (factor / divisor)).astype(np.int64)
+    return estimate + (values * factor - estimate * divisor + offset) // divisor

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridledger.llm import packing
-from gridledger.llm.round_robin import TOKEN, RoundRobin, quanta
+from gridledger.llm.round_robin import TOKEN, Fork, RoundRobin, quanta
 from gridledger.llm.tokens import Vocabulary
 from tests.llm.corpus import prose, table
 
@@ -101,6 +101,41 @@ def test_windows_keep_the_mix_however_rows_are_partitioned(spark, configure, voc
         assert abs(sum(by_window) - 200 * 100 * share) <= 2
 
 
+def test_each_of_many_sources_keeps_its_part_of_every_window(spark, configure, vocabulary, plain_ids):
+    rng = random.Random(15)
+    rows = [(number, f"s{number // 2}" if number > 1 else None, prose(rng, 4)) for number in range(400)]
+    rows += [(400, "one long text", prose(rng, 600)), (401, "one token", "")]
+    docs = table(spark, DOCS, rows)
+    pieces = sorted(packing.pack(docs, vocabulary).collect())
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert sorted(packing.pack(docs.repartition(5), vocabulary).collect()) == pieces
+
+    total = sum(piece.length for piece in pieces)
+    rebuilt, places = defaultdict(list), defaultdict(list)
+    for piece in pieces:
+        rebuilt[piece.doc_id] += ids_of(piece)
+        places[piece.source] += [piece.sequence_id * 1024 + piece.offset + nth for nth in range(piece.length)]
+    assert rebuilt == {doc_id: plain_ids(text) for doc_id, _, text in rows}
+    assert sorted(np.concatenate(list(places.values()))) == list(range(total))
+    for own in places.values():
+        by_window = np.bincount(np.array(own) // 1024, minlength=total // 1024)[: total // 1024]
+        quantum = 1024 * len(own) / total
+        errors = by_window - quantum
+        assert own == sorted(own)
+        # Besides rounding, the edge of a window may fall on either side of one turn.
+        assert max(abs(errors).max(), abs(errors.cumsum()).max()) <= quantum + 2
+
+
+@pytest.mark.parametrize("own, total", [(1, 2), (3, 10), (7, 10**13), (3 * 10**12 + 1, 10**13 + 7)])
+def test_the_halves_of_a_fork_fill_every_turn_exactly(own, total):
+    halves, both = [Fork(own, total, False), Fork(total - own, total, True)], np.arange(101) * total // 100
+    assert (sum(half.sent(both) for half in halves) == both).all()
+    for half in halves:
+        places = np.arange(100) * half.own // 100
+        due = half.places_in_both(places)
+        assert (half.sent(due) == places).all() and (half.sent(due + 1) == places + 1).all()
+
+
 @pytest.mark.parametrize("count, last_size", [(0, None), (11, 8), (12, 4)])
 def test_repeated_rows_are_packed_and_the_last_window_is_padded(spark, vocabulary, count, last_size):
     pieces = packing.pack(table(spark, DOCS, [(1, "a", "", "clash")] * count), vocabulary, window=8)
