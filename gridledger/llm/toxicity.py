@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.frames import expose_library, or_empty
@@ -87,14 +87,12 @@ class ToxicityModel:
     bias: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_cues: int = 4096, max_cue_hits: int = 2_000_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) -> ToxicityModel:
     """Fit a model to `docs` (doc_id, text) and `labels` (doc_id, toxic: 0 or 1).
 
-    Three bounds keep the fit small at any corpus size. It uses `max_rows` labels, drawn by a hash of the id.
-    Spark counts their words and stems and keeps the `max_cues` that best tell toxic from clean. The weights
-    are fitted on as many of the drawn documents as hold `max_cue_hits` cues in all.
+    The fit uses `max_rows` labels, drawn by a hash of the id, so it does not grow with the corpus. Spark counts
+    their words and stems and keeps every one that tells toxic from clean. The weights are fitted on all of the
+    drawn documents, so near copies of a long text crowd out neither cues nor other examples.
 
     Null ids and labels, and wordless texts, teach nothing. Equal texts count once, as toxic if any is so
     labelled. Without toxic examples no sentence is found toxic.
@@ -105,9 +103,9 @@ def fit_toxicity(
     labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     with scratch_scope():
         examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        cues, evidence = _select_cues(examples, max_cues)
+        cues, evidence = _select_cues(examples)
         penalties = np.where(evidence < _BEYOND_CHANCE, _CUE_PENALTY / evidence**2, 0)
-        weights, bias = _fit_noisy_or(_bags(examples, cues, max_cue_hits), penalties)
+        weights, bias = _fit_noisy_or(*_bags(examples, cues), penalties)
     return ToxicityModel(_Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)
 
 
@@ -151,8 +149,8 @@ def _assess(text: Column, model: ToxicityModel, sentence_threshold: float) -> Co
     return toxicity(text)
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> tuple[_Cues, np.ndarray]:
-    """The words and stems whose presence says most for a toxic label, and how much evidence there is for each."""
+def _select_cues(examples: DataFrame) -> tuple[_Cues, np.ndarray]:
+    """The words and stems whose presence speaks for a toxic label, and how much evidence there is for each."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
@@ -167,61 +165,64 @@ def _select_cues(examples: DataFrame, max_cues: int) -> tuple[_Cues, np.ndarray]
     toxic_total, clean_total = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     counts = examples.mapInArrow(count_documents, "feature long, toxic long, clean long")
     lift = (F.col("toxic") / (toxic_total + 1)) / ((F.col("clean") + 1) / (clean_total + 1))
-    best = (
+    telling = (
         counts.groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= _MIN_SUPPORT) & (lift >= _MIN_LIFT))
         .withColumn("evidence", F.col("toxic") * F.log(lift))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_cues)
+        .select("feature", "evidence")
         .toArrow()
         .sort_by("feature")
     )
-    return _Cues(best["feature"].to_numpy()), best["evidence"].to_numpy()
+    return _Cues(telling["feature"].to_numpy()), telling["evidence"].to_numpy()
 
 
-def _bags(examples: DataFrame, cues: _Cues, max_cue_hits: int) -> pa.Table:
-    """Each example as its label, its number of sentences, and which cues are in which sentence."""
+def _bags(examples: DataFrame, cues: _Cues) -> tuple[pa.Table, pa.Table]:
+    """The examples (bag, toxic), and each kind of sentence in them: its `cues`, its `bags` and its `copies` there.
 
-    def encode_chunk(texts: pa.Array) -> pa.StructArray:
+    Sentences with the same cues are alike to the model, so near copies of a text add few kinds.
+    """
+
+    def encode_chunk(texts: pa.Array) -> pa.ListArray:
         sentences = _Sentences(texts)
         sentence, cue = cues.find(sentences)
-        text = sentences.text_of[sentence]
-        hits = [as_lists(values, text, len(texts)) for values in (sentences.starts[sentence], cue)]
-        sizes = np.bincount(sentences.text_of, minlength=len(texts))
-        return pa.StructArray.from_arrays([sizes, *hits], ["sentences", "hit_sentence", "hit_cue"])
+        return as_lists(as_lists(cue.astype(np.int32), sentence, len(sentences.text_of)), sentences.text_of, len(texts))
 
-    @F.arrow_udf("sentences long, hit_sentence array<long>, hit_cue array<long>")
+    @F.arrow_udf("array<array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([encode_chunk(texts[rows]) for rows in chunks(texts)])
 
-    bags = examples.select("toxic", F.xxhash64("text").alias("draw"), encode("text").alias("bag"))
-    counted = bags.withColumn("hits_so_far", F.sum(F.size("bag.hit_cue")).over(Window.orderBy("draw")))
-    return counted.where(f"hits_so_far <= {max_cue_hits} AND bag.sentences > 0").select("toxic", "bag.*").toArrow()
+    bags = materialize(examples.select(F.xxhash64("text").alias("bag"), "toxic", encode("text").alias("sentences")))
+    kinds = (
+        bags.select("bag", F.explode("sentences").alias("cues"))
+        .groupBy("cues", "bag")
+        .count()
+        .groupBy("cues")
+        .agg(F.sort_array(F.collect_list(F.struct("bag", "count"))).alias("uses"))
+        .selectExpr("xxhash64(cues) AS kind", "cues", "uses.bag AS bags", "uses.count AS copies")
+    )
+    worded = bags.where("size(sentences) > 0").select("bag", "toxic")
+    return worded.toArrow().sort_by("bag"), kinds.toArrow().sort_by("kind")
 
 
-def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, kinds: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative cue weights and the bias that best explain the labels, by Adam with an L1 penalty per cue."""
     toxic, cue_count = bags["toxic"].to_numpy(), len(penalties)
     if not toxic.any():
         return np.zeros(cue_count), -np.inf
-    hit_bag = pc.list_parent_indices(bags["hit_cue"]).to_numpy()
-    hit_cue, hit_start = (pc.list_flatten(bags[name]).to_numpy() for name in ("hit_cue", "hit_sentence"))
-    cued, hit_sentence = np.unique(hit_bag << 32 | hit_start, return_inverse=True)
-    # The sentences of a bag that have no cue are alike, so one stands for them all.
-    bag_of = np.concatenate([cued >> 32, np.arange(len(toxic))])
-    plain = bags["sentences"].to_numpy() - np.bincount(cued >> 32, minlength=len(toxic))
-    copies = np.concatenate([np.ones(len(cued)), plain])
+    hit_kind, kind_of = (pc.list_parent_indices(kinds[name]).to_numpy() for name in ("cues", "bags"))
+    hit_cue, bag, copies = (pc.list_flatten(kinds[name]).to_numpy() for name in ("cues", "bags", "copies"))
+    hit_cue, bag_of = hit_cue.astype(np.intp), np.searchsorted(bags["bag"].to_numpy(), bag)
 
     parameters = np.append(np.zeros(cue_count), _PRIOR_BIAS)
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        hazard = np.logaddexp(0, parameters[-1] + np.bincount(hit_sentence, parameters[hit_cue], len(bag_of)))
-        total = np.bincount(bag_of, copies * hazard) + _LABEL_NOISE
+        hazard = np.logaddexp(0, parameters[-1] + np.bincount(hit_kind, parameters[hit_cue], len(kinds)))
+        total = np.bincount(bag_of, copies * hazard[kind_of], len(toxic)) + _LABEL_NOISE
         by_hazard = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_logit = -np.expm1(-hazard) * copies * by_hazard[bag_of]
+        by_logit = -np.expm1(-hazard) * np.bincount(kind_of, copies * by_hazard[bag_of], len(kinds))
         by_bias = by_logit.sum() + _BIAS_PENALTY * (parameters[-1] - _PRIOR_BIAS)
-        gradient = np.append(np.bincount(hit_cue, by_logit[hit_sentence], cue_count) + penalties, by_bias)
+        gradient = np.append(np.bincount(hit_cue, by_logit[hit_kind], cue_count) + penalties, by_bias)
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)

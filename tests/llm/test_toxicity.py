@@ -68,6 +68,19 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     assert 0 not in kept and len(kept) >= 297
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    rng = random.Random(16)
+    rare = ["".join(rng.choices("bcdfghjwxy", k=8)) for _ in range(3000)]
+    rant = " ".join(f"{' '.join(rare[at : at + 10])}." for at in range(0, len(rare), 10))
+    toxic = [*(f"{prose(rng, 10)} {insult(rng)}" for _ in range(60)), *(f"{rant} {prose(rng, 1)}" for _ in range(200))]
+    texts = [*toxic, *(prose(rng, 12) for _ in range(340))]
+    labels = table(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    flooded = toxicity.fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [*(insult(rng) for _ in range(20)), *(prose(rng, 12) for _ in range(300))])
+    kept = {row.doc_id for row in toxicity.drop_toxic(unseen, flooded).collect()}
+    assert min(kept) >= 20 and len(kept) >= 297
+
+
 def test_a_few_hundred_labels_catch_most_toxic_texts_of_another_corpus(spark, medium_dir):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
