@@ -5,32 +5,37 @@ cosine of sparse TF-IDF vectors over words and pairs of words. The templates are
 searched, so they set the IDF, and a file's verdict never depends on unrelated files. Only built-in functions
 are used, and each distinct notice is matched once.
 
+The templates also say which sentences are legal: any that could match one by itself, and any that is mostly in
+their wording. So is a sentence with a common legal word.
+
 A null text is empty and has no notice. A null path is a file at the top of its repository, and a null
 repository is one like any other. Equal scores go to the first licence by name. Every row, repeated or not,
 comes back once.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.frames import literal_table, or_empty
 from gridledger.llm.license_templates import DEFAULT_TEMPLATES, RESERVED
-from gridledger.llm.spans import bind
 from gridledger.operators.joins import attach
 from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 UNKNOWN = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][\w.-]+|\.(txt|md|rst|lesser))?\z"
 _RESERVATION = "all rights reserved"
-# A text has a notice if it holds one of the first words. The notice is then its sentences with any of them all.
-_NOTICE_WORDS = ("licen", _RESERVATION, "warrant", "permission", "public domain", "unencumbered", "gpl", "cc by")
-_LEGAL_WORDS = (*_NOTICE_WORDS, "software", "distribut", "condition", "commons", "implied", "endorse", "any purpose")
+# A notice with none of these words must name its licence, by a phrase and one of the rarest words of the template.
+# Otherwise "Version 2.0" would be a grant, and so would the German word "mit".
+_GRANT_WORDS = (
+    *("licen", _RESERVATION, "warrant", "permission", "public domain", "unencumbered", "gpl", "cc by"),
+    *("released under", "available under"),
+)
+_LEGAL_WORDS = (*_GRANT_WORDS, "software", "distribut", "condition", "commons", "implied", "endorse", "any purpose")
 # Words that say nothing about which licence is meant.
 _FILLERS = r"\b(a|an|the|this|is|are|work|file|code|project|content|licensed|released|available|under)\b"
+_WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 
 
 @leaving_only_the_result
@@ -43,13 +48,14 @@ def scan_licenses(
     null, and `license_path` is the file that decided. A licence file that matches nothing is `UNKNOWN`, and
     hides those further up. A bare reservation of rights counts only where no licence is granted beside it.
     """
-    noticed = materialize(files.select("doc_id", "repo", "path", _notice(or_empty("text")).alias("notice")))
+    postings = materialize(_postings(literal_table(files.sparkSession, templates, ["license", "text"])))
+    texts = files.select("doc_id", "repo", "path", or_empty("text").alias("text"))
+    noticed = materialize(texts.select("doc_id", "repo", "path", _notice(postings, min_similarity).alias("notice")))
     keyed = noticed.withColumn("notice_key", F.unhex(F.sha2("notice", 256)))
-    known = literal_table(files.sparkSession, templates, ["license", "text"])
     notices = keyed.where("notice <> ''").select("notice_key", "notice").distinct()
     is_license_file = or_empty("path").rlike(_LICENSE_FILE)
     own = materialize(
-        attach(keyed.drop("notice"), _best_matches(notices, known, min_similarity), ["notice_key"], "left").select(
+        attach(keyed.drop("notice"), _best_matches(notices, postings, min_similarity), ["notice_key"], "left").select(
             "doc_id",
             "repo",
             "path",
@@ -64,57 +70,91 @@ def scan_licenses(
     return with_inherited.selectExpr("*", decided).select("doc_id", "repo", "path", "decided.*")
 
 
-def _notice(text: Column) -> Column:
-    def legal_sentences(lower: Column) -> Column:
-        sentences = F.split(lower, r"\n|[.!?] +(?![0-9])")
-        legal = F.array_join(F.filter(sentences, lambda sentence: _holds_any(sentence, _LEGAL_WORDS)), " ")
-        return F.when(_holds_any(lower, _NOTICE_WORDS), legal).otherwise("")
+def _notice(postings: DataFrame, min_similarity: float) -> Column:
+    """The legal sentences of `text`.
 
-    return bind(F.lower(text), legal_sentences)
+    A sentence's cosine to a template is at most the length of the part of the template's vector that it shares
+    (Cauchy-Schwarz). Each term's greatest weight in any template, rounded up, bounds that for all of them at once.
+    """
 
+    def among(terms: Sequence[str]) -> str:
+        # Terms hold only letters, digits, dots and spaces, so they need no escaping.
+        return "term IN ('{}')".format("', '".join(terms))
+
+    ceiling = F.expr("pow(2, greatest(ceil(2 * log2(array_max(postings.weight))), -8))")
+    bands = sorted(postings.groupBy(ceiling).agg(F.collect_list("term")).collect()) or [(0.0, [])]
+    whole_phrases = [row.term for row in postings.where("term NOT LIKE '% %' AND array_max(postings.phrase)").collect()]
+    squared_weight = f"{bands[0][0]}D"
+    for value, terms in bands[1:]:
+        squared_weight = f"if({among(terms)}, {value}D, {squared_weight})"
+    could_match = (
+        f"exists(shared, term -> contains(term, ' ') OR {among(whole_phrases)}) AND "
+        f"sqrt(aggregate(array_distinct(shared), 0D, (sum, term) -> sum + {squared_weight})) + 1e-6 >= {min_similarity}"
+    )
+    legal = f"3 * size(shared) > 2 * size(terms) OR {could_match} OR {_holds_any('sentence', _LEGAL_WORDS)}"
+    shared = f"filter(terms, term -> {among([term for _, terms in bands for term in terms])})"
+    kept = _bind("terms", _terms("sentence"), f"if({_bind('shared', shared, legal)}, sentence, NULL)")
+    sentences = r"split(lower(text), r'\n|[.!?] +(?![0-9])')"
+    return F.array_join(F.expr(f"transform({sentences}, sentence -> {kept})"), " ")
 
-def _holds_any(text: Column, words: Sequence[str]) -> Column:
-    return reduce(or_, (text.contains(word) for word in words))
 
+def _bind(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _term_frequencies(notices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The damped count of every word, and every pair of neighbouring words, of each `notice`."""
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
-        return F.concat(words, F.array_compact(pairs))
+def _holds_any(text: str, words: Sequence[str]) -> str:
+    return " OR ".join(f"contains({text}, '{word}')" for word in words)
+
+
+def _terms(text: str) -> str:
+    """SQL for every word, and every pair of neighbouring words, of a text in lower case."""
+    spelt = f"regexp_replace(replace({text}, 'licence', 'license'), r'{_FILLERS}', '')"
+    pairs = "array_compact(transform(words, (word, at) -> concat(word, ' ', get(words, at + 1))))"
+    return _bind("words", f"regexp_extract_all({spelt}, r'{_WORD}', 0)", f"concat(words, {pairs})")
+
 
-    spelt = F.regexp_replace(F.replace("notice", F.lit("licence"), F.lit("license")), _FILLERS, "")
-    words = F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"), 0)
-    terms = notices.select(*keys, F.explode(bind(words, with_pairs)).alias("term"))
+def _term_frequencies(notices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The damped count of every term of each `notice`."""
+    terms = notices.select(*keys, F.explode(F.expr(_terms("notice"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The most similar licence of each notice, where it is similar enough."""
-    numbered = templates.select("license", F.xxhash64("text").alias("template"), _notice(F.col("text")).alias("notice"))
+def _postings(templates: DataFrame) -> DataFrame:
+    """Each term of the templates, with its IDF and its weight in those that have it."""
+    numbered = templates.select("license", F.xxhash64("text").alias("template"), F.lower("text").alias("notice"))
     idf = 1 + F.log(templates.count() / F.count("*").over(Window.partitionBy("term")))
-    length = F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(Window.partitionBy("license", "template")))
-    postings = materialize(
+    in_template, is_pair = Window.partitionBy("license", "template"), F.col("term").contains(" ")
+    return (
         _term_frequencies(numbered, ["license", "template"])
         .withColumn("idf", idf)
-        .withColumn("weight", F.expr("tf * idf") / length)
+        .withColumn("weight", F.expr("tf * idf") / F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(in_template)))
+        .withColumn("phrase", is_pair | (F.count("*").over(in_template) == 1))
+        .withColumn("rarest", ~is_pair & (F.col("idf") == F.max(F.when(~is_pair, F.col("idf"))).over(in_template)))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("license", "template", "weight", "phrase", "rarest")).alias("postings"))
     )
+
+
+def _best_matches(notices: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
+    """The most similar licence of each notice, where it is similar enough."""
     # Many grants stand beside a reservation of rights, so the two are matched apart.
     clauses = F.array(F.replace("notice", F.lit(_RESERVATION)), F.regexp_extract("notice", _RESERVATION, 0))
     split = notices.select("notice_key", F.posexplode(clauses).alias("clause", "notice"))
+    split = split.withColumn("grants", F.expr(_holds_any("notice", _GRANT_WORDS)))
     # The templates are a list in memory, which bounds the broadcast. A term that none has weighs least.
-    weighted = _term_frequencies(split, ["notice_key", "clause"]).join(F.broadcast(postings), "term", "left")
+    weighted = _term_frequencies(split, ["notice_key", "clause", "grants"]).join(F.broadcast(postings), "term", "left")
     vectors = weighted.selectExpr("*", "tf * coalesce(idf, 1) AS own_weight").withColumn(
         "own_length", F.expr("sqrt(sum(own_weight * own_weight) OVER (PARTITION BY notice_key, clause))")
     )
     cosines = (
-        vectors.select("notice_key", "clause", "own_weight", "own_length", F.inline("postings"))
+        vectors.select("notice_key", "clause", "grants", "own_weight", "own_length", F.inline("postings"))
         .groupBy("notice_key", "clause", "license", "template")
-        .agg(F.expr("round(sum(own_weight * weight / own_length), 6) AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(
+            F.expr("round(sum(own_weight * weight / own_length), 6) AS similarity"),
+            F.expr("any(grants) OR any(phrase) AND any(rarest) AS meant"),
+        )
+        .where(F.col("meant") & (F.col("similarity") >= min_similarity))
     )
     best = F.min(F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity"))
     return cosines.groupBy("notice_key").agg(best.alias("best")).select("notice_key", "best.license", "best.similarity")

@@ -44,6 +44,28 @@ def test_notices_are_recognised_wherever_and_however_they_are_set(spark):
     assert [row.license for row in rows] == list(cases.values())
 
 
+def test_a_notice_needs_no_legal_word(spark):
+    cases = {
+        "Released under CC-BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under CC0 1.0.": "CC0-1.0",
+        "Available under Creative Commons Attribution-NonCommercial 4.0 International.": "CC-BY-NC-4.0",
+        "Released under BSD-3-Clause.": "BSD-3-Clause",
+        "Photo: Ka Lomi, Shidar (CC-BY-ND 4.0)": "CC-BY-ND-4.0",
+        "Version 2.0": None,
+        "1.0": None,
+        "Kaffee mit Milch.": None,
+    }
+    rows = scanned(spark, [("r", "a.txt", text) for text in cases])
+    assert [row.license for row in rows] == list(cases.values())
+
+
+def test_templates_in_any_wording_are_found(spark):
+    templates = [("A", "Frei nutzbar nach den Shidar Regeln"), ("B", "Lomiware")]
+    texts = [f"{prose(random.Random(17), 50)} Nutzbar nach den Shidar Regeln.", "Ka Tuvas: Lomiware", "Nach Hause."]
+    rows = scanned(spark, [("r", "a.txt", text) for text in texts], templates=templates)
+    assert [row.license for row in rows] == ["A", "B", None]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "license red red green", "B": "license green blue", "C": "license black"}
     notice = "license red green green white"
