@@ -1,4 +1,6 @@
-"""The default licence templates: short notices and the distinctive clauses of common licences, by SPDX name."""
+"""The default licence templates: short notices, distinctive clauses and whole texts of licences, by SPDX name."""
+
+from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -69,9 +71,29 @@ modify, publish, use, compile, sell, or distribute this software, either in sour
 for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+_WHOLE_TEXTS = {
+    licence: (files("gridledger.llm") / "license_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+    for licence in ("Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0")
+}
+
+_NETWORK_CLAUSE = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other
+provision of this License, if you modify the Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to
+receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server
+at no charge, through some standard or customary means of facilitating copying of software."""
+
+# The AGPL repeats the terms of the GPL under its own name, and adds a clause. Without this it would pass for the GPL.
+_AFFERO_TERMS = (
+    " ".join(_WHOLE_TEXTS["GPL-3.0"].partition("TERMS AND CONDITIONS")[2].split())
+    .replace("GNU General", "GNU Affero General")
+    .replace("13. Use with the GNU Affero General Public License.", _NETWORK_CLAUSE)
+)
+
 DEFAULT_TEMPLATES = (
     *((licence, f"Licensed under the {name}") for licence, names in _NAMES.items() for name in names),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *_WHOLE_TEXTS.items(),
+    ("AGPL-3.0", _AFFERO_TERMS),
     *_CLAUSES.items(),
     (RESERVED, "All rights reserved."),
 )

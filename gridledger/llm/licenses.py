@@ -6,7 +6,9 @@ searched, so they set the IDF, and a file's verdict never depends on unrelated f
 are used, and each distinct notice is matched once.
 
 The templates also say which sentences are legal: any that could match one by itself, and any that is mostly in
-their wording. So is a sentence with a common legal word.
+their wording. So is a sentence with a common legal word. A notice is scored whole, by each run of neighbouring
+sentences and by each sentence, and the best score counts, so the rest of a long text cannot dilute a header.
+Whole licence texts are a collection of their own, or their everyday words would weigh against short notices.
 
 A null text is empty and has no notice. A null path is a file at the top of its repository, and a null
 repository is one like any other. Equal scores go to the first licence by name. Every row, repeated or not,
@@ -33,6 +35,10 @@ _GRANT_WORDS = (
     *("released under", "available under"),
 )
 _LEGAL_WORDS = (*_GRANT_WORDS, "software", "distribut", "condition", "commons", "implied", "endorse", "any purpose")
+# A template of more characters than this is a whole licence text.
+_WHOLE_TEXT_CHARS = 2000
+# Licences mention and borrow from one another, so a mere part of a licence file decides only if it is this similar.
+_NEARLY_VERBATIM = 0.9
 # Words that say nothing about which licence is meant.
 _FILLERS = r"\b(a|an|the|this|is|are|work|file|code|project|content|licensed|released|available|under)\b"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
@@ -49,13 +55,16 @@ def scan_licenses(
     hides those further up. A bare reservation of rights counts only where no licence is granted beside it.
     """
     postings = materialize(_postings(literal_table(files.sparkSession, templates, ["license", "text"])))
-    texts = files.select("doc_id", "repo", "path", or_empty("text").alias("text"))
+    # Without `explode`, Spark reads a table in memory while planning, before it has made sets of the lists of terms.
+    texts = files.select("doc_id", "repo", "path", F.explode(F.array(or_empty("text"))).alias("text"))
     noticed = materialize(texts.select("doc_id", "repo", "path", _notice(postings, min_similarity).alias("notice")))
     keyed = noticed.withColumn("notice_key", F.unhex(F.sha2("notice", 256)))
     notices = keyed.where("notice <> ''").select("notice_key", "notice").distinct()
     is_license_file = or_empty("path").rlike(_LICENSE_FILE)
+    marked = keyed.drop("notice").withColumn("in_license_file", is_license_file)
+    matches = _best_matches(notices, postings, min_similarity)
     own = materialize(
-        attach(keyed.drop("notice"), _best_matches(notices, postings, min_similarity), ["notice_key"], "left").select(
+        attach(marked, matches, ["notice_key", "in_license_file"], "left").select(
             "doc_id",
             "repo",
             "path",
@@ -71,7 +80,7 @@ def scan_licenses(
 
 
 def _notice(postings: DataFrame, min_similarity: float) -> Column:
-    """The legal sentences of `text`.
+    """The legal sentences of `text`, one to a line, with an empty line wherever other words stood between them.
 
     A sentence's cosine to a template is at most the length of the part of the template's vector that it shares
     (Cauchy-Schwarz). Each term's greatest weight in any template, rounded up, bounds that for all of them at once.
@@ -93,9 +102,10 @@ def _notice(postings: DataFrame, min_similarity: float) -> Column:
     )
     legal = f"3 * size(shared) > 2 * size(terms) OR {could_match} OR {_holds_any('sentence', _LEGAL_WORDS)}"
     shared = f"filter(terms, term -> {among([term for _, terms in bands for term in terms])})"
-    kept = _bind("terms", _terms("sentence"), f"if({_bind('shared', shared, legal)}, sentence, NULL)")
+    kept = f"CASE WHEN size(terms) = 0 THEN NULL WHEN {_bind('shared', shared, legal)} THEN sentence ELSE '' END"
     sentences = r"split(lower(text), r'\n|[.!?] +(?![0-9])')"
-    return F.array_join(F.expr(f"transform({sentences}, sentence -> {kept})"), " ")
+    lines = F.expr(f"transform({sentences}, sentence -> {_bind('terms', _terms('sentence'), kept)})")
+    return F.btrim(F.regexp_replace(F.array_join(lines, "\n"), r"\n{3,}", "\n\n"), F.lit("\n"))
 
 
 def _bind(name: str, value: str, body: str) -> str:
@@ -121,43 +131,53 @@ def _term_frequencies(notices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _postings(templates: DataFrame) -> DataFrame:
-    """Each term of the templates, with its IDF and its weight in those that have it."""
-    numbered = templates.select("license", F.xxhash64("text").alias("template"), F.lower("text").alias("notice"))
-    idf = 1 + F.log(templates.count() / F.count("*").over(Window.partitionBy("term")))
+    """Each term of each collection of templates, with its IDF and its weight in those that have it."""
+    numbered = templates.selectExpr(
+        "license", "xxhash64(text) AS template", "lower(text) AS notice", f"length(text) > {_WHOLE_TEXT_CHARS} AS whole"
+    ).withColumn("templates", F.count("*").over(Window.partitionBy("whole")))
+    idf = 1 + F.log(F.col("templates") / F.count("*").over(Window.partitionBy("whole", "term")))
     in_template, is_pair = Window.partitionBy("license", "template"), F.col("term").contains(" ")
     return (
-        _term_frequencies(numbered, ["license", "template"])
+        _term_frequencies(numbered, ["license", "template", "whole", "templates"])
         .withColumn("idf", idf)
         .withColumn("weight", F.expr("tf * idf") / F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(in_template)))
         .withColumn("phrase", is_pair | (F.count("*").over(in_template) == 1))
         .withColumn("rarest", ~is_pair & (F.col("idf") == F.max(F.when(~is_pair, F.col("idf"))).over(in_template)))
-        .groupBy("term", "idf")
+        .groupBy("whole", "term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "weight", "phrase", "rarest")).alias("postings"))
     )
 
 
 def _best_matches(notices: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
-    """The most similar licence of each notice, where it is similar enough."""
+    """The most similar licence of each notice, in a licence file and elsewhere, where it is similar enough."""
     # Many grants stand beside a reservation of rights, so the two are matched apart.
-    clauses = F.array(F.replace("notice", F.lit(_RESERVATION)), F.regexp_extract("notice", _RESERVATION, 0))
-    split = notices.select("notice_key", F.posexplode(clauses).alias("clause", "notice"))
-    split = split.withColumn("grants", F.expr(_holds_any("notice", _GRANT_WORDS)))
+    granted, reserved = F.replace("notice", F.lit(_RESERVATION)), F.regexp_extract("notice", _RESERVATION, 0)
+    parts = F.array_distinct(F.concat(F.array(reserved, granted), F.split(granted, "\n\n"), F.split(granted, "\n")))
+    passages = notices.select("notice_key", F.posexplode(parts).alias("passage", "notice"))
+    passages = passages.withColumn("grants", F.expr(_holds_any("notice", _GRANT_WORDS)))
+    # Dealt out by passage while it is still text, the far larger table of terms needs no shuffle.
+    terms = _term_frequencies(passages.repartition("notice_key", "passage"), ["notice_key", "passage", "grants"])
+    in_each_collection = terms.withColumn("whole", F.explode(F.lit([False, True])))
     # The templates are a list in memory, which bounds the broadcast. A term that none has weighs least.
-    weighted = _term_frequencies(split, ["notice_key", "clause", "grants"]).join(F.broadcast(postings), "term", "left")
+    weighted = in_each_collection.join(F.broadcast(postings), ["whole", "term"], "left")
     vectors = weighted.selectExpr("*", "tf * coalesce(idf, 1) AS own_weight").withColumn(
-        "own_length", F.expr("sqrt(sum(own_weight * own_weight) OVER (PARTITION BY notice_key, clause))")
+        "own_length", F.expr("sqrt(sum(own_weight * own_weight) OVER (PARTITION BY notice_key, passage, whole))")
     )
     cosines = (
-        vectors.select("notice_key", "clause", "grants", "own_weight", "own_length", F.inline("postings"))
-        .groupBy("notice_key", "clause", "license", "template")
+        vectors.select("notice_key", "passage", "grants", "own_weight", "own_length", F.inline("postings"))
+        .groupBy("notice_key", "passage", "license", "template")
         .agg(
             F.expr("round(sum(own_weight * weight / own_length), 6) AS similarity"),
             F.expr("any(grants) OR any(phrase) AND any(rarest) AS meant"),
         )
         .where(F.col("meant") & (F.col("similarity") >= min_similarity))
+        .withColumn("in_license_file", F.explode(F.lit([False, True])))
+        # The first two passages are the reservation and the whole notice.
+        .where(f"NOT in_license_file OR passage < 2 OR similarity >= {_NEARLY_VERBATIM}")
     )
     best = F.min(F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity"))
-    return cosines.groupBy("notice_key").agg(best.alias("best")).select("notice_key", "best.license", "best.similarity")
+    keys = ["notice_key", "in_license_file"]
+    return cosines.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.license", "best.similarity")
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import random
 import textwrap
 from collections import Counter
+from importlib.resources import files as package_files
 
 import pytest
 
@@ -66,6 +67,27 @@ def test_templates_in_any_wording_are_found(spark):
     assert [row.license for row in rows] == ["A", "B", None]
 
 
+def test_whole_licence_files_are_recognised_however_they_are_wrapped(spark):
+    cases = {}
+    for licence in ("Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0"):
+        text = (package_files("gridledger.llm") / "license_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+        cases[text] = cases[f"Copyright 2001 Ren Tuvas\n\n{textwrap.fill(' '.join(text.split()), 55)}"] = licence
+    # A licence made up for the test, which only mentions a known one.
+    terms = " ".join(f"You may distribute {prose(random.Random(number), 1)}" for number in range(60))
+    cases[f"Shidar Community License\n{terms} It complements the GNU General Public License."] = licenses.UNKNOWN
+    rows = scanned(spark, [(str(number), "LICENSE", text) for number, text in enumerate(cases)])
+    assert [row.license for row in rows] == list(cases.values())
+
+
+def test_a_long_english_text_does_not_dilute_its_header(spark):
+    rng = random.Random(18)
+    openings = ["The software reads", "On this condition we call", "Rows are distributed by", "It then returns"]
+    manual = " ".join(f"{openings[number % 4]} {prose(rng, 1)}" for number in range(1500))
+    headers = {MIT: "MIT", APACHE: "Apache-2.0", f"{dict(DEFAULT_TEMPLATES)['BSD-3-Clause']}\nUsage": "BSD-3-Clause"}
+    rows = scanned(spark, [("r", "a.txt", f"{header}\n{manual}") for header in [*headers, ""]])
+    assert [(row.license, row.similarity) for row in rows] == [*((name, 1) for name in headers.values()), (None, None)]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "license red red green", "B": "license green blue", "C": "license black"}
     notice = "license red green green white"
