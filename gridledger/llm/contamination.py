@@ -7,11 +7,12 @@ against all shingles of a document (containment MinHash; Koslicki and Zabeti, 20
 k exceeds the shingles that a contained item can lack, so no contained item is ever missed. Candidates
 are then verified on the words themselves.
 
-Words are compared without case or punctuation. Texts are searched whole. A null text, or one shorter
-than a shingle, neither contains nor is contained. Repeated rows count once; a null id is an id like any other.
+Words are compared without case or punctuation. Texts are searched whole. An item shorter than a shingle is one
+shingle of its own length. A null or wordless text neither contains nor is contained. Repeated rows count once;
+a null id is an id like any other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -81,13 +82,15 @@ def _sketches(items: DataFrame, shingle_words: int, threshold: float) -> DataFra
     would make every document with that phrase meet all of those items.
     """
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("width long, hashes array<long>")
     def shingle_hashes(texts: pa.Array) -> pa.Array:
         parts = (texts[rows] for rows in chunks(texts))
-        return pa.concat_arrays([as_lists(*_shingles(part, shingle_words), len(part)) for part in parts])
+        return pa.concat_arrays([_item_shingles(part, shingle_words) for part in parts])
 
-    hashed = items.select("item_key", F.array_distinct(shingle_hashes("item_text")).alias("hashes"))
-    shingles = materialize(hashed.select("item_key", F.size("hashes").alias("size"), F.explode("hashes").alias("hash")))
+    hashed = items.select("item_key", shingle_hashes("item_text").alias("item")).select(
+        "item_key", "item.width", F.array_distinct("item.hashes").alias("hashes")
+    )
+    shingles = materialize(hashed.selectExpr("item_key", "width", "size(hashes) AS size", "explode(hashes) AS hash"))
     sharing = shingles.groupBy("hash").agg(F.count("*").alias("items"))
     rank = F.row_number().over(Window.partitionBy("item_key").orderBy("items", "hash"))
     upper_size = F.pow(2, F.ceil(F.log2("size")))
@@ -97,7 +100,7 @@ def _sketches(items: DataFrame, shingle_words: int, threshold: float) -> DataFra
         attach(shingles, sharing, ["hash"])
         .withColumn("rank", rank)
         .where(F.col("rank") <= sketch_size)
-        .select("hash", "item_key", (sketch_size - may_lack).alias("needed"))
+        .select("hash", "item_key", "width", (sketch_size - may_lack).alias("needed"))
     )
 
 
@@ -110,12 +113,13 @@ def _screen(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFra
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
     filled = sketches.groupBy(F.col("hash").bitwiseAND(_SCREEN_WORDS - 1)).agg(F.expr(f"bit_or({bits})"))
     shipped = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in filled.toArrow().columns])
+    widths = [row.width for row in sketches.select("width").distinct().collect()] or [shingle_words]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bloom = np.zeros(_SCREEN_WORDS, np.int64)
         bloom.put(*shipped.value)
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            hashes, text_of = _shingles(chunk["text"], shingle_words)
+            hashes, text_of = _shingles(Words(chunk["text"]), widths)
             for shift in _BIT_SHIFTS:
                 passed = np.flatnonzero(bloom.take(hashes & (_SCREEN_WORDS - 1)) >> (hashes >> shift & 63) & 1)
                 hashes, text_of = hashes[passed], text_of[passed]
@@ -134,13 +138,15 @@ def _readings(candidates: DataFrame) -> DataFrame:
 
 
 def _verify(readings: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    def shingles(text: bytes) -> Iterator[tuple[str, ...]]:
-        words = word_list(text.decode(errors="replace"))
-        return zip(*(words[skip:] for skip in range(shingle_words)))
+    def shingles(words: list[str], width: int) -> Iterator[tuple[str, ...]]:
+        return zip(*(words[skip:] for skip in range(width)))
 
     def count_shared(text: bytes, item_texts: list[bytes]) -> list[tuple[int, int]]:
-        items = [set(shingles(item_text)) for item_text in item_texts]
-        quoted = set().union(*items).intersection(shingles(text))
+        words, *item_words = (word_list(each.decode(errors="replace")) for each in (text, *item_texts))
+        widths = [min(len(item), shingle_words) for item in item_words]
+        items = [set(shingles(item, width)) for item, width in zip(item_words, widths)]
+        wanted = set().union(*items)
+        quoted = set().union(*(wanted.intersection(shingles(words, width)) for width in set(widths)))
         return [(len(item & quoted), len(item)) for item in items]
 
     @F.arrow_udf("array<struct<shared_shingles long, item_shingles long>>")
@@ -157,13 +163,29 @@ def _verify(readings: DataFrame, shingle_words: int, threshold: float) -> DataFr
     )
 
 
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of `shingle_words` words, and the number of the text that it is in."""
+def _item_shingles(texts: pa.Array, shingle_words: int) -> pa.StructArray:
+    """For each text, the `width` of its shingles in words, and their `hashes`."""
     words = Words(texts)
-    word_hashes = words.hashes()
-    count = max(len(word_hashes) - shingle_words + 1, 0)
-    hashes = word_hashes[:count]
-    for skip in range(1, shingle_words):
-        hashes = hashes * _WORD_STEP + word_hashes[skip : skip + count]
-    in_one_text = words.text_of[:count] == words.text_of[shingle_words - 1 : shingle_words - 1 + count]
-    return scramble(hashes[in_one_text]).view(np.int64), words.text_of[:count][in_one_text]
+    widths = np.bincount(words.text_of, minlength=len(texts)).clip(1, shingle_words)
+    hashes, text_of = _shingles(words, np.unique(widths).tolist(), only=widths)
+    return pa.StructArray.from_arrays([widths, as_lists(hashes, text_of, len(texts))], ["width", "hashes"])
+
+
+def _shingles(words: Words, widths: Sequence[int], only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of words of these `widths`, and the rising number of the text that it is in.
+
+    `only`, if given, holds the one width that is wanted of each text.
+    """
+    word_hashes, found = words.hashes(), []
+    for width in widths:
+        count = max(len(word_hashes) - width + 1, 0)
+        hashes, text_of = word_hashes[:count], words.text_of[:count]
+        for skip in range(1, width):
+            hashes = hashes * _WORD_STEP + word_hashes[skip : skip + count]
+        wanted = text_of == words.text_of[width - 1 : width - 1 + count]
+        if only is not None:
+            wanted &= only[text_of] == width
+        found.append((scramble(hashes[wanted]).view(np.int64), text_of[wanted]))
+    hashes, text_of = map(np.concatenate, zip(*found))
+    by_text = np.argsort(text_of, kind="stable")
+    return hashes[by_text], text_of[by_text]

@@ -41,6 +41,15 @@ def test_pairs_equal_brute_force(spark, threshold):
     assert any(row[-1] == 0.8 for row in expected) and any(row[0] == 3 for row in expected)
 
 
+def test_an_item_shorter_than_a_shingle_is_found_where_it_is_quoted_whole(spark):
+    items = ["Shidar", "ka lo", "mi ren tu", "who won the cup", "name the six made up rivers", "?!", None]
+    texts = ["SHIDAR", "Po ka, lo! Mi ren tu ne qu.", f"Who won the cup? {items[4]}", "lo ka", "lo who won the", "?!"]
+    docs, benchmark = documents(spark, texts), table(spark, ITEMS, enumerate(items))
+    found = contamination.find_contamination(docs, benchmark).select("doc_id", "item_id", "item_shingles")
+    assert sorted(found.collect()) == [(0, 0, 1), (1, 1, 1), (1, 2, 1), (2, 3, 1), (2, 4, 2)]
+    assert {row.doc_id for row in contamination.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5}
+
+
 def test_only_leaking_rows_go(spark):
     item = "what is the tallest made up mountain"
     clean = [(1, None, 0), (2, "", 0), *[(3, "what is the tallest", 1)] * 2, (None, "made up", 2)]
