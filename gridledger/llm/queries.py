@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import contamination, packing, pii, secrets, simhash, spans, top_k, toxicity
+from gridledger.llm import contamination, packing, pii, quality, secrets, simhash, spans, top_k, toxicity, whitening
 from gridledger.llm.frames import read_table
 from gridledger.llm.tokens import Vocabulary
 from gridledger.sources.scratch import materialize
 
-# One document in five is never learned from, so that the toxicity model can be measured on it.
+# One document in five is never learned from, so that the models can be measured on it.
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
@@ -73,6 +73,55 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in whole 256ths, whitened along each of the first four components of the distinct ones."""
+    usable = read_table(spark, data_dir, "embeddings").where(whitening.is_usable("embedding"))
+    rows = usable.selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS embedding")
+    fit_list = materialize(rows.select("embedding").distinct())
+    model = whitening.fit_whitening(fit_list, components=4)
+    measured = whitening.whiten(rows, model).withColumn("deviation", _exact_deviation(fit_list, model.count))
+    by_component = measured.select("vec_id", "deviation", F.posexplode_outer("whitened")).dropna(subset="pos")
+    return by_component.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained), "pos").alias("explained"),
+        F.lit(whitening.identity_error(fit_list, model)).alias("identity_error"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its chance of being of good quality, and the passage that weighed most in that."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}"))
+    attention = "quality.passages.attention"
+    return quality.score_quality(docs, model).selectExpr(
+        "doc_id",
+        f"{_HELD_OUT} AS held_out",
+        "quality.score",
+        "int(quality.score >= 0.3) AS predicted",
+        f"quality.passages[int(array_position({attention}, array_max({attention}))) - 1] AS key_passage",
+    )
+
+
+def _exact_deviation(fit_list: DataFrame, count: int) -> Column:
+    """The squared distance of `count` times a whole `embedding` from the sum of `fit_list`; null beyond 64 bits."""
+    entries = fit_list.selectExpr("posexplode(embedding)")
+    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)"))).collect())
+    # Each sum is taken as a whole mean and a remainder, so that no step overflows unless the result does.
+    means, remainders = (F.lit([divmod(int(total), count)[part] for _, total in sums]) for part in (0, 1))
+    shares = F.arrays_zip(means.cast("array<long>").alias("mean"), remainders.cast("array<long>").alias("remainder"))
+
+    def gap(entry: Column, share: Column) -> Column:
+        from_mean = F.try_subtract(F.coalesce(entry, F.lit(0)), share["mean"])
+        return F.try_subtract(F.try_multiply(from_mean, F.lit(count)), share["remainder"])
+
+    gaps, zero = F.zip_with("embedding", shares, gap), F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+
+
 def _span_report(docs: DataFrame, base_kinds: Sequence[str], *more: Column) -> DataFrame:
     """From the spans `found`: a count per base kind, a digest of those spans, and the list of all."""
 
