@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import attach
-from gridledger.session import shuffle_partitions
+from gridledger.sources.ordered_files import ordered_file_writer
 from gridledger.sources.scratch import materialize
 
 
@@ -17,8 +17,8 @@ def document_writer(arrays: DataFrame, items: DataFrame, key: str) -> DataFrameW
     """A text writer that puts each document in one file, under `<key>=<value>/`.
 
     A document is a series of JSON arrays. `arrays` has (key, array_no, opening, closing): the text before and
-    after the items. `items` has (key, array_no, place, json). All text, commas included, is made in parallel.
-    Only the last step is one task per document, which streams the sorted lines into the file.
+    after the items. `items` has (key, array_no, place, json). All text, commas included, is made and sorted
+    in parallel. Only copying the sorted bytes into the file is one task per document.
     """
     array = [key, "array_no"]
     items = materialize(items.selectExpr(*array, "struct(place, monotonically_increasing_id()) AS place", "json"))
@@ -28,6 +28,4 @@ def document_writer(arrays: DataFrame, items: DataFrame, key: str) -> DataFrameW
     )
     brackets = arrays.selectExpr(*array, "stack(2, 0, opening, 2, closing) AS (step, text)")
     lines = body.unionByName(brackets, allowMissingColumns=True)
-    by_document = lines.repartition(shuffle_partitions(lines.sparkSession), key)
-    in_order = by_document.sortWithinPartitions(*array, "step", "place").select(key, "text")
-    return in_order.write.partitionBy(key).option("maxRecordsPerFile", 0)
+    return ordered_file_writer(lines, key, ["array_no", "step", "place"])
