@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and helpers for running work on any session."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,6 +51,18 @@ def keep_stream_state_on_disk(spark: SparkSession) -> None:
     _set_unless_given(spark, _STATE_ON_DISK)
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers that share the driver's disks import this library from where it lies.
+
+    On a cluster without such disks, install the library or ship it with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

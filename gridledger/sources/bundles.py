@@ -2,8 +2,7 @@
 
 The folder form has JSON Lines under `games/`, `teams/` and `seasons/`, and can be any size. The
 document form is one indented JSON file per bundle, for exchange with tools that expect a single
-file. It is written as a stream. Other tools lay JSON out as they like, so a document cannot be split
-for reading and has to fit in one task there.
+file. It can be any size too: many tasks sort its lines, and many read it, however it is laid out.
 """
 
 import hashlib
@@ -15,9 +14,12 @@ from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.domain import RECORD_VALUES, SEASON, Bundles
+from gridledger.operators.joins import attach
+from gridledger.operators.sequences import Total, look_back
 from gridledger.session import concurrently
 from gridledger.sources.json_documents import document_writer, json_text
-from gridledger.sources.scratch import scratch_scope
+from gridledger.sources.json_splits import read_in_pieces
+from gridledger.sources.scratch import materialize, scratch_scope
 
 _GAME_FIELDS = [*RECORD_VALUES, "game_date"]
 # Documents from other tools may use these shorter keys.
@@ -92,30 +94,36 @@ def read_documents(spark: SparkSession, path: str) -> Bundles:
     A game's `record_id` is its place in its document. Games also carry the lengths of the document's
     other two lists as `listed_teams` and `listed_seasons`.
     """
-    file_id = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    documents = (
-        spark.read.schema(_DOCUMENT)
-        .options(multiLine=True, mode="FAILFAST", encoding="UTF-8", recursiveFileLookup=True)
-        .json(path)
-        .withColumn("bundle_id", F.coalesce("bundle_id", file_id))
-    )
+    pieces = read_in_pieces(spark, path, _DOCUMENT).select("file_id", "piece_no", "piece.*")
+    documents = pieces.drop("bundle_id").join(_places_in_bundle(pieces), ["file_id", "piece_no"])
     fields = (
         f"nvl(game.{name}, game.{_SHORT_KEYS[name]}) AS {name}" if name in _SHORT_KEYS else f"game.{name}"
         for name in _GAME_FIELDS
     )
-    games = documents.selectExpr(
-        "bundle_id",
-        "games",
-        "nvl(array_size(teams), 0) AS listed_teams",
-        "nvl(array_size(seasons), 0) AS listed_seasons",
-    ).selectExpr("*", "posexplode(games) AS (place, game)")
+    games = documents.selectExpr("*", "posexplode(games) AS (place, game)").selectExpr(
+        "games_before + place AS record_id", "bundle_id", *fields, "listed_teams", "listed_seasons"
+    )
     return Bundles(
-        games=games.selectExpr("bigint(place) AS record_id", "bundle_id", *fields, "listed_teams", "listed_seasons"),
+        games=games,
         teams=documents.selectExpr("bundle_id", "explode(teams) AS team_name"),
         seasons=documents.selectExpr("bundle_id", "inline(seasons) AS (season_year, season_type)"),
     )
 
 
+def _places_in_bundle(pieces: DataFrame) -> DataFrame:
+    """What each piece needs to know of the others: the number of games before it, and its bundle's id and totals."""
+    lengths = (f"nvl(array_size({name}), 0) AS {name}" for name in ("teams", "seasons", "games"))
+    sizes = materialize(pieces.selectExpr("file_id", "piece_no", "bundle_id", *lengths))
+    bundles = sizes.groupBy("file_id").agg(
+        F.expr("nvl(max(bundle_id), file_id) AS bundle_id"),
+        F.expr("int(sum(teams)) AS listed_teams"),
+        F.expr("int(sum(seasons)) AS listed_seasons"),
+    )
+    counted = sizes.select("file_id", "piece_no", "games")
+    placed = look_back(counted, ["file_id"], ["piece_no"], games_before=Total("games")).drop("games")
+    return materialize(attach(placed, bundles, ["file_id"]))
+
+
 def _game_object() -> Column:
     """A game as its document shows it: a plain week as a JSON number, and no key for a missing date."""
     values = {name: json_text(F.col(name)) for name in _GAME_FIELDS}
