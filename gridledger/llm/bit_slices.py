@@ -38,7 +38,7 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
         shifted = [addends[place - shift][pick] for shift, pick in enumerate(picks) if 0 <= place - shift < bits]
         digit, carries = _add_column(np.concatenate(carries + shifted))
         total.append(digit)
-    return np.stack(total), np.minimum(weights, 0).sum(axis=1) * (2**bits - 1)
+    return np.stack(total), np.minimum(weights, 0).astype(object).sum(axis=1) * (2**bits - 1)
 
 
 def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +57,9 @@ def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray
 
 
 def values_at(sums: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Read single sums back from their slices, modulo 2^64."""
-    digits = sums[:64, query, row // 64].view(np.int64) >> row % 64 & 1
-    return (digits << np.arange(len(digits))[:, None]).sum(axis=0)
+    """Read single sums back from their slices, as integers of any size."""
+    digits = sums[:, query, row // 64].view(np.int64) >> row % 64 & 1
+    return 2 ** np.arange(len(digits), dtype=object) @ digits
 
 
 def _add_column(bitmaps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -3,13 +3,13 @@
 The index and the queries are both cut into blocks of bounded size. Each pair of blocks is one unit of
 work that yields k rows per query, and Spark merges those. Nothing is broadcast or gathered on one machine.
 
-A vector takes no part if it or its id is null, if it holds a null or non-finite component, or if it is so
-large that a score could exceed 64 bits. Shorter vectors, empty ones too, are filled with zeros. Ties go to
-the smaller id, and repeated rows count once.
+A vector takes no part if it or its id is null, or if a component is null or not finite once scaled. Any other does,
+however large: it only needs more slices. The search raises if a score that it would return does not fit 64 bits.
+Shorter vectors, empty ones too, are filled with zeros. Ties go to the smaller id, and repeated rows count once.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +18,24 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm import bit_slices
-from gridledger.llm.frames import expose_library
-from gridledger.session import shuffle_partitions
+from gridledger.session import expose_library, shuffle_partitions
 
-_INDEX_SCHEMA = "block long, vec_ids array<long>, lowest array<long>, slices binary"
+_INDEX_SCHEMA = "block long, vec_ids array<long>, lowest array<double>, slices binary"
+# A score beyond 64 bits is clipped, and `overflow` says in which direction.
+_FOUND = ("query_id", "vec_id", "score", "overflow")
 _CELL = ("block", "query_block")
 # Queries are added up side by side until their slices have this many words.
 _WORDS_AT_ONCE = 1024
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """The usable `embeddings` (vec_id, embedding) as (vec_id, vector), with floor(`scale` * x) for each component."""
+    """The usable `embeddings` (vec_id, embedding) as (vec_id, vector), with floor(`scale` * x) for each component.
+
+    The whole numbers are kept as doubles, which hold them exactly even beyond 64 bits.
+    """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = embeddings.where(F.isnotnull("vec_id") & (squared_length < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    usable = embeddings.where(F.isnotnull("vec_id") & F.forall(scaled, lambda x: F.abs(x) < inf))
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector")).distinct()
 
 
@@ -43,8 +46,8 @@ def build_index(vectors: DataFrame, rows_per_block: int = 8192) -> DataFrame:
     def index_block(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         values = _matrix(rows["vector"], max(pc.max(pc.list_value_length(rows["vector"])).as_py(), 1))
-        lowest = values.min(axis=0)
-        slices = bit_slices.slice_up(values - lowest).tobytes()
+        slices = bit_slices.slice_up(values - values.min(axis=0)).tobytes()
+        lowest = values.min(axis=0).astype(float)
         return pa.table(
             {"block": rows["block"][:1], "vec_ids": [rows["vec_id"].to_numpy()], "lowest": [lowest], "slices": [slices]}
         )
@@ -65,14 +68,15 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, queries_per_block:
         return copies.repartition(shuffle_partitions(rows.sparkSession), *_CELL).groupBy(*_CELL)
 
     def search_cell(block: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64), *(_search_block(block, asked, k) if len(block) else ())]
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        found = [np.empty((len(_FOUND), 0), np.int64), *(_search_block(block, asked, k) if len(block) else ())]
+        return pa.table(list(np.hstack(found)), list(_FOUND))
 
     blocks = cells(index, "query_block", query_blocks - 1)
     asked = cells(queries.select("vec_id", "vector", _deal(query_blocks).alias("query_block")), "block", last_block)
-    best = blocks.cogroup(asked).applyInArrow(search_cell, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = blocks.cogroup(asked).applyInArrow(search_cell, ", ".join(f"{name} long" for name in _FOUND))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
+    score = "if(overflow = 0, score, raise_error('a score of query ' || query_id || ' does not fit 64 bits')) AS score"
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _deal(blocks: int) -> Column:
@@ -80,7 +84,7 @@ def _deal(blocks: int) -> Column:
 
 
 def _search_block(block: pa.Table, queries: pa.Table, k: int) -> Iterator[np.ndarray]:
-    """The query ids, vector ids and scores of the best rows of one block."""
+    """The best rows of one block, as the columns `_FOUND`."""
     vec_ids, lowest = (block[name][0].values.to_numpy() for name in ("vec_ids", "lowest"))
     words = ceil(len(vec_ids) / 64)
     slices = np.frombuffer(block["slices"][0].as_py(), "<u8").reshape(len(lowest), -1, words)
@@ -88,11 +92,18 @@ def _search_block(block: pa.Table, queries: pa.Table, k: int) -> Iterator[np.nda
         query_ids, weights = some["vec_id"].to_numpy(), _matrix(some["vector"], len(lowest))
         sums, constant = bit_slices.weighted_sums(slices, weights)
         query, row = bit_slices.top_rows(sums, bit_slices.to_bitmaps(vec_ids != query_ids[:, None]), k)
-        scores = bit_slices.values_at(sums, query, row) + (constant + weights @ lowest)[query]
-        yield np.stack([query_ids[query], vec_ids[row], scores])
+        scores = bit_slices.values_at(sums, query, row) + (constant + weights @ _unbounded(lowest))[query]
+        clipped = scores.clip(-(2**63), 2**63 - 1)
+        yield np.stack([query_ids[query], vec_ids[row], clipped, np.sign(scores - clipped)]).astype(np.int64)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows, cut or filled with zeros to `width`."""
+    """The vectors as rows of integers, cut or filled with zeros to `width`."""
     even = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return pc.list_flatten(even).fill_null(0).to_numpy().reshape(-1, width)
+    values = pc.list_flatten(even).fill_null(0).to_numpy().reshape(-1, width)
+    return values.astype(np.int64) if np.abs(values).max() < 2**62 else _unbounded(values)
+
+
+def _unbounded(values: np.ndarray) -> np.ndarray:
+    """Whole doubles as Python's integers, which never overflow."""
+    return np.frompyfunc(int, 1, 1)(values)

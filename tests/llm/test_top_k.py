@@ -39,11 +39,27 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     usable = [(number, rng.normal(size=6).tolist()) for number in range(-20, 180)]
     usable += [(number, [1.5] * 6) for number in range(180, 280)]
     usable += [(280, []), (290, [0.0] * 6), (300, [3.0, -2.0]), (310, [0.1] * 9), (320, [1e6, -1e6, 0.0])]
-    unusable = [(400, None), (410, [None, 1.0]), (420, [math.nan]), (430, [-math.inf]), (440, [1e30]), (None, [9.0])]
+    unusable = [(400, None), (410, [None, 1.0]), (420, [math.nan]), (430, [-math.inf]), (None, [9.0])]
     found = searched(spark, usable + usable[:30] + unusable, "vec_id % 10 = 0", k=7)
     assert found == brute_force(usable, [number for number, _ in usable if number % 10 == 0], k=7)
 
 
+def test_large_vectors_take_part_and_are_scored_exactly(spark):
+    rng = np.random.default_rng(2)
+    rows = [(0, [1.0, 0.0]), (1, [1e9, 0.5]), (2, [1.0, 0.0, 1e30, 1e30])]
+    rows += [(10, [3e6, 0.0]), (11, [-1e9, 1.0]), (12, [2.5, 0.0, 1e35, -1e35]), (13, [-1e300, 7.0])]
+    rows += [(number, rng.normal(size=2).tolist()) for number in range(20, 200)]
+    for query_id, beyond_64_bits in [(0, []), (1, [10]), (2, [])]:
+        others = [row for row in rows if row[0] not in beyond_64_bits]
+        assert searched(spark, others, f"vec_id = {query_id}", k=7) == brute_force(others, [query_id], k=7)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_returned_score_beyond_64_bits_raises(spark, sign):
+    with pytest.raises(Exception, match="query 0 does not fit"):
+        searched(spark, [(0, [1e9]), (1, [sign * 1e9]), (2, [1.0])], "vec_id = 0", k=2)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, count):
     rows = [(number, [number - 1.0]) for number in range(count)]
