@@ -2,9 +2,9 @@
 
 A sentence is toxic with a logistic chance that depends on its cues: words and word stems. A document is
 toxic if any sentence is (noisy-or), so one insult is not diluted by a long text, and the fitted model
-can point at the sentences to blame although none was ever labelled. Scores leave out the small chance that
-a sentence has without any cue, and count only the strongest of those with a faint one, or length alone
-would convict.
+can point at the sentences to blame although none was ever labelled. Every sentence counts in full, however faint.
+Two things keep length alone from convicting: the small chance that a sentence has without any cue is noise in the
+labels and no part of a score, and the fit strikes out cues that mostly stand in harmless sentences.
 
 Only the text enters a score, and all of it does. A null or wordless text scores 0. Every row, repeated
 or not and whatever its other columns hold, is scored by itself.
@@ -20,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.frames import expose_library, or_empty
+from gridledger.llm.frames import or_empty
 from gridledger.llm.words import Words, as_lists, chunks
+from gridledger.session import expose_library
 from gridledger.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = range(3, 8)
 # A cue must be in this many toxic documents, and this many times as frequent among them as among clean ones.
 _MIN_SUPPORT, _MIN_LIFT = 2, 3
-_FAINT_CHANCE = 0.05
+# The sentences that hold a cue must on average have this chance of being toxic.
+_LEAST_MEAN_CHANCE = 0.1
 _FILTER_BITS = 20
 _PRIOR_BIAS, _BIAS_PENALTY, _CUE_PENALTY = -8.0, 0.5, 20.0
 # Evidence is about the log of the odds against coincidence. A cue with this much goes unpenalised: insults come in
@@ -87,6 +89,26 @@ class ToxicityModel:
     bias: float
 
 
+@dataclass(frozen=True, eq=False)
+class _Bags:
+    """Labelled texts as bags of sentences. Those with the same cues are of one kind, so near copies add few kinds.
+
+    A hit is a cue in a kind of sentence. A use is some `copies` of a kind of sentence in a bag.
+    """
+
+    toxic: np.ndarray
+    kinds: int
+    hit_kind: np.ndarray
+    hit_cue: np.ndarray
+    use_kind: np.ndarray
+    use_bag: np.ndarray
+    copies: np.ndarray
+
+    def hazards(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """For each kind of sentence, minus the log of its chance of being harmless."""
+        return np.logaddexp(0, bias + np.bincount(self.hit_kind, weights[self.hit_cue], self.kinds))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) -> ToxicityModel:
     """Fit a model to `docs` (doc_id, text) and `labels` (doc_id, toxic: 0 or 1).
 
@@ -105,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) ->
         examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         cues, evidence = _select_cues(examples)
         penalties = np.where(evidence < _BEYOND_CHANCE, _CUE_PENALTY / evidence**2, 0)
-        weights, bias = _fit_noisy_or(*_bags(examples, cues), penalties)
+        weights, bias = _fit_without_harmless_cues(_bags(examples, cues), penalties)
     return ToxicityModel(_Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)
 
 
@@ -136,9 +158,7 @@ def _assess(text: Column, model: ToxicityModel, sentence_threshold: float) -> Co
         blamed = chance >= sentence_threshold
         places = [offsets[blamed].astype(np.int32) for offsets in (sentences.starts, sentences.ends)]
         offending = pa.StructArray.from_arrays([*places, chance[blamed]], ["start", "end", "score"])
-        faint, strongest_faint = chance < _FAINT_CHANCE, np.zeros(len(texts))
-        np.maximum.at(strongest_faint, sentences.text_of[faint], hazard[faint])
-        score = 1.0 - np.exp(-strongest_faint - np.bincount(sentences.text_of, hazard * ~faint, len(texts)))
+        score = 1.0 - np.exp(-np.bincount(sentences.text_of, hazard, len(texts)))
         by_text = as_lists(offending, sentences.text_of[blamed], len(texts))
         return pa.StructArray.from_arrays([score, by_text], ["score", "sentences"])
 
@@ -177,12 +197,7 @@ def _select_cues(examples: DataFrame) -> tuple[_Cues, np.ndarray]:
     return _Cues(telling["feature"].to_numpy()), telling["evidence"].to_numpy()
 
 
-def _bags(examples: DataFrame, cues: _Cues) -> tuple[pa.Table, pa.Table]:
-    """The examples (bag, toxic), and each kind of sentence in them: its `cues`, its `bags` and its `copies` there.
-
-    Sentences with the same cues are alike to the model, so near copies of a text add few kinds.
-    """
-
+def _bags(examples: DataFrame, cues: _Cues) -> _Bags:
     def encode_chunk(texts: pa.Array) -> pa.ListArray:
         sentences = _Sentences(texts)
         sentence, cue = cues.find(sentences)
@@ -193,39 +208,54 @@ def _bags(examples: DataFrame, cues: _Cues) -> tuple[pa.Table, pa.Table]:
         return pa.concat_arrays([encode_chunk(texts[rows]) for rows in chunks(texts)])
 
     bags = materialize(examples.select(F.xxhash64("text").alias("bag"), "toxic", encode("text").alias("sentences")))
-    kinds = (
-        bags.select("bag", F.explode("sentences").alias("cues"))
-        .groupBy("cues", "bag")
-        .count()
-        .groupBy("cues")
-        .agg(F.sort_array(F.collect_list(F.struct("bag", "count"))).alias("uses"))
-        .selectExpr("xxhash64(cues) AS kind", "cues", "uses.bag AS bags", "uses.count AS copies")
+    sentences = bags.select("bag", F.explode("sentences").alias("cues")).withColumn("kind", F.xxhash64("cues"))
+    kinds = sentences.select("kind", "cues").distinct().toArrow().sort_by("kind")
+    uses = sentences.groupBy("kind", "bag").count().toArrow().sort_by([("kind", "ascending"), ("bag", "ascending")])
+    worded = bags.where("size(sentences) > 0").select("bag", "toxic").toArrow().sort_by("bag")
+    return _Bags(
+        toxic=worded["toxic"].to_numpy(),
+        kinds=len(kinds),
+        hit_kind=pc.list_parent_indices(kinds["cues"]).to_numpy(),
+        hit_cue=pc.list_flatten(kinds["cues"]).to_numpy().astype(np.intp),
+        use_kind=np.searchsorted(kinds["kind"], uses["kind"]),
+        use_bag=np.searchsorted(worded["bag"], uses["bag"]),
+        copies=uses["count"].to_numpy(),
     )
-    worded = bags.where("size(sentences) > 0").select("bag", "toxic")
-    return worded.toArrow().sort_by("bag"), kinds.toArrow().sort_by("kind")
 
 
-def _fit_noisy_or(bags: pa.Table, kinds: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and the bias that best explain the labels, by Adam with an L1 penalty per cue."""
-    toxic, cue_count = bags["toxic"].to_numpy(), len(penalties)
-    if not toxic.any():
-        return np.zeros(cue_count), -np.inf
-    hit_kind, kind_of = (pc.list_parent_indices(kinds[name]).to_numpy() for name in ("cues", "bags"))
-    hit_cue, bag, copies = (pc.list_flatten(kinds[name]).to_numpy() for name in ("cues", "bags", "copies"))
-    hit_cue, bag_of = hit_cue.astype(np.intp), np.searchsorted(bags["bag"].to_numpy(), bag)
+def _fit_without_harmless_cues(bags: _Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Fit, strike out the cues whose sentences are mostly harmless, and fit again until none such has a weight.
 
+    In texts of ordinary length such a cue costs little, but over a long clean one it would add up to a verdict.
+    """
+    allowed = np.ones(len(penalties), bool)
+    if not bags.toxic.any():
+        return np.zeros(len(penalties)), -np.inf
+    sentences = np.bincount(bags.use_kind, bags.copies, bags.kinds)
+    while True:
+        weights, bias = _fit_noisy_or(bags, penalties, allowed)
+        excess = sentences * (-np.expm1(-bags.hazards(weights, bias)) - _LEAST_MEAN_CHANCE)
+        harmless = np.bincount(bags.hit_cue, excess[bags.hit_kind], len(penalties)) < 0
+        if not weights[harmless].any():
+            return weights, bias
+        allowed &= ~harmless
+
+
+def _fit_noisy_or(bags: _Bags, penalties: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, float]:
+    """The non-negative weights of the `allowed` cues and the bias that best explain the labels, by Adam with L1."""
+    cue_count = len(penalties)
     parameters = np.append(np.zeros(cue_count), _PRIOR_BIAS)
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        hazard = np.logaddexp(0, parameters[-1] + np.bincount(hit_kind, parameters[hit_cue], len(kinds)))
-        total = np.bincount(bag_of, copies * hazard[kind_of], len(toxic)) + _LABEL_NOISE
-        by_hazard = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_logit = -np.expm1(-hazard) * np.bincount(kind_of, copies * by_hazard[bag_of], len(kinds))
+        hazard = bags.hazards(parameters[:-1], parameters[-1])
+        total = np.bincount(bags.use_bag, bags.copies * hazard[bags.use_kind], len(bags.toxic)) + _LABEL_NOISE
+        by_hazard = np.where(bags.toxic, np.exp(-total) / np.expm1(-total), 1.0)
+        by_logit = -np.expm1(-hazard) * np.bincount(bags.use_kind, bags.copies * by_hazard[bags.use_bag], bags.kinds)
         by_bias = by_logit.sum() + _BIAS_PENALTY * (parameters[-1] - _PRIOR_BIAS)
-        gradient = np.append(np.bincount(hit_cue, by_logit[hit_kind], cue_count) + penalties, by_bias)
+        gradient = np.append(np.bincount(bags.hit_cue, by_logit[bags.hit_kind], cue_count) + penalties, by_bias)
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 4 * (1 - step / _STEPS)) * direction
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
+        parameters[:-1] = np.maximum(parameters[:-1], 0) * allowed
     return parameters[:-1], float(parameters[-1])

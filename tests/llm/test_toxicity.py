@@ -3,10 +3,14 @@
 import math
 import os
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridledger.llm import queries, toxicity
+from gridledger.llm.words import Words
 from tests.llm.corpus import documents, prose, table
 
 LABELS = "doc_id long, toxic int"
@@ -40,6 +44,25 @@ def test_the_score_is_the_noisy_or_of_all_sentences(spark, model):
     assert score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in sentences))
 
 
+def test_scores_equal_a_plain_noisy_or_however_faint_the_sentences(spark):
+    weights, bias = {"meh": 5.0, "pfft": 1.5, "zork": 9.0}, -8.0
+    hashes = Words(pa.array(weights.keys())).hashes().view(np.int64)
+    by_hash = np.array(list(weights.values()))[hashes.argsort()]
+    given = toxicity.ToxicityModel(toxicity._Cues(np.sort(hashes)), by_hash, bias)
+
+    def plain_score(text):
+        sentences = (set(re.findall(r"\w+", sentence)) for sentence in re.split(r"[.!?]\s|\n", text.lower()))
+        log_odds = (bias + sum(weights.get(word, 0) for word in sentence) for sentence in sentences)
+        return 1 - math.prod((1 + math.exp(bias)) / (1 + math.exp(each)) for each in log_odds)
+
+    rng = random.Random(9)
+    bits = ["Meh", "pfft", "pfft", *["ka", "lo.", "mi!", "tu\n"] * 5]
+    texts = ["Ka meh. " * 100, "Pfft! " * 3000, "Zork", *(" ".join(rng.choices(bits, k=size)) for size in range(300))]
+    rows = toxicity.score_toxicity(documents(spark, texts), given).orderBy("doc_id").collect()
+    assert [row.toxicity.score for row in rows] == pytest.approx([plain_score(text) for text in texts])
+    assert rows[0].toxicity == (pytest.approx(0.992, abs=0.001), [])
+
+
 def test_clean_and_odd_rows_stay(spark, model):
     rng = random.Random(8)
     clean = [(None, None, 1), (1, "", 2), (1, "", 2), (2, "?!", 3), (3, prose(rng, 10), 4), (4, prose(rng, 60_000), 5)]
