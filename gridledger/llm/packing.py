@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.frames import expose_library, or_empty
+from gridledger.llm.frames import or_empty
 from gridledger.llm.round_robin import Fork, RoundRobin
 from gridledger.llm.tokens import Vocabulary
 from gridledger.operators.joins import attach
+from gridledger.session import expose_library
 from gridledger.sources.scratch import materialize
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -35,7 +36,6 @@ def pack(
     window: int = 1024,
     shares: Mapping[str, float] | None = None,
     windows_per_round: int = 1,
-    max_queues: int = 64,
 ) -> DataFrame:
     """Cut `docs` (doc_id, source, text) into pieces, and place each piece in a window.
 
@@ -44,30 +44,29 @@ def pack(
 
     `shares` gives the part of a window that each named source gets while it lasts. The other sources split
     the rest by their sizes, so by default every window mirrors the corpus. Every source has its own quantum and
-    deficit, however many there are. `max_queues` only bounds the schedule that all tasks hold: further sources are
-    lanes of its last queue, and their totals stay in a table. More `windows_per_round` give longer pieces, and keep
-    the proportions over that many windows instead of in each.
+    deficit, by one schedule for any number of sources: the unnamed ones are lanes of its last queue, and their totals
+    stay in a table. More `windows_per_round` give longer pieces, and keep the proportions over that many windows
+    instead of in each.
     """
     shares = dict(shares or {})
     if min(window, windows_per_round) < 1 or min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("window and windows_per_round must be positive, and shares must be parts of a whole")
     expose_library(docs.sparkSession)
     docs = docs.select("doc_id", F.col("source").cast("string"), or_empty("text").alias("text"))
-    sources = [*shares, *_largest_sources(docs, list(shares), max_queues)]
-    numbers = (F.when(F.col("source").eqNullSafe(source), number) for number, source in enumerate(sources))
-    docs = docs.withColumn("queue", F.coalesce(*numbers, F.lit(len(sources))))
+    numbers = (F.when(F.col("source").eqNullSafe(source), number) for number, source in enumerate(shares))
+    docs = docs.withColumn("queue", F.coalesce(*numbers, F.lit(len(shares))))
     queued = materialize(_tokenize_in_order(docs, vocabulary))
 
     # Slices hold ranges of the sources, so there are fewer stretches than slices and sources together.
     stretches = materialize(queued.groupBy("queue", "source", "slice").agg(F.sum("doc_tokens").alias("tokens")))
     totals = dict(stretches.groupBy("queue").sum("tokens").collect())
-    lengths = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
+    lengths = [totals.get(queue, 0) for queue in range(len(shares) + 1)]
     order, id_type = RoundRobin(lengths, _weights(shares, lengths), window * windows_per_round), vocabulary.id_type
     ahead = stretches.selectExpr(
         "source", "slice", "sum(tokens) OVER (PARTITION BY source ORDER BY slice) - tokens AS ahead"
     )
     if lengths[-1]:
-        ahead = attach(ahead, _lanes(stretches.where(F.col("queue") == len(sources))), ["source"], "left")
+        ahead = attach(ahead, _lanes(stretches.where(F.col("queue") == len(shares))), ["source"], "left")
     else:
         ahead = ahead.selectExpr("*", "0L AS lane", f"CAST(NULL AS {_FORKS}) AS forks")
     placed = attach(queued, materialize(ahead.fillna(0, "lane")), ["source", "slice"])
@@ -101,11 +100,6 @@ def assemble(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFram
     return windows.select("sequence_id", input_ids.alias("input_ids"), "n_tokens", offsets.alias("piece_offsets"))
 
 
-def _largest_sources(docs: DataFrame, named: list[str], count: int) -> list[str | None]:
-    others = docs.where(F.isnull("source") | ~F.col("source").isin(named))
-    return [row.source for row in others.groupBy("source").count().orderBy(F.desc("count"), "source").take(count)]
-
-
 def _weights(shares: dict[str, float], lengths: list[int]) -> list[float]:
     """The named sources' shares, then what is left of the whole, split by the lengths of the other queues."""
     others = lengths[len(shares) :]
@@ -148,8 +142,10 @@ def _tokenize_in_order(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             kept = {name: batch[name] for name in batch.column_names if name != "text"}
             yield pa.record_batch({**kept, "place_in_slice": places, "doc_tokens": counts, "ids": ids})
 
-    keys = ["queue", "source", "doc_id"]
-    in_order = docs.repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
+    # The last two keys let rows that share an id, and even copies of one row, be cut apart.
+    keys = ["queue", "source", "doc_id", F.xxhash64("text"), "origin"]
+    spread = docs.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys)
+    in_order = spread.sortWithinPartitions(*keys).drop("origin")
     sliced = in_order.withColumn("slice", F.spark_partition_id())
     return sliced.mapInArrow(
         tokenize, f"{sliced.drop('text').schema.toDDL()}, place_in_slice long, doc_tokens long, ids binary"

@@ -1,13 +1,15 @@
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from gridledger.llm import packing
+from gridledger.llm import packing, queries
 from gridledger.llm.round_robin import TOKEN, Fork, RoundRobin, quanta
 from gridledger.llm.tokens import Vocabulary
 from tests.llm.corpus import prose, table
@@ -37,6 +39,26 @@ def one_round_at_a_time(lengths, weights, round_tokens):
     return np.array(stream)
 
 
+class Lanes:
+    """Sources that share their turns in a plain loop: two halves, each with a quantum and a running deficit."""
+
+    def __init__(self, lengths):
+        self.sources, self.tokens = list(lengths), sum(lengths.values())
+        if len(lengths) > 1:
+            items, middle = list(lengths.items()), 2 ** (len(lengths) - 1).bit_length() // 2
+            self.halves = [Lanes(dict(items[:middle])), Lanes(dict(items[middle:]))]
+            self.deficits = [self.tokens // 2, (self.tokens - 1) // 2]
+
+    def take_turn(self, tokens):
+        if len(self.sources) == 1:
+            return self.sources * tokens
+        stream = []
+        for side, half in enumerate(self.halves):
+            covered, self.deficits[side] = divmod(self.deficits[side] + tokens * half.tokens, self.tokens)
+            stream += half.take_turn(covered)
+        return stream
+
+
 def ids_of(piece):
     return np.frombuffer(piece.token_ids, "<u4").tolist()
 
@@ -66,7 +88,7 @@ def test_the_closed_form_equals_the_loop(seed):
         assert (in_stream[turn] + places - in_queue[turn]).tolist() == np.flatnonzero(stream == queue)[places].tolist()
 
 
-@pytest.mark.parametrize("options", [{}, {"windows_per_round": 5, "max_queues": 2, "shares": {"a": 0.1, "gone": 0.2}}])
+@pytest.mark.parametrize("options", [{}, {"windows_per_round": 5, "shares": {"a": 0.1, "gone": 0.2}}])
 def test_every_token_lies_in_one_piece_and_windows_are_full(spark, many_partitions, vocabulary, plain_ids, options):
     rng = random.Random(12)
     texts = [None, "", prose(rng, 3000), *(prose(rng, rng.randrange(8)) for _ in range(200))]
@@ -126,6 +148,30 @@ def test_each_of_many_sources_keeps_its_part_of_every_window(spark, configure, v
         assert max(abs(errors).max(), abs(errors.cumsum()).max()) <= quantum + 2
 
 
+@pytest.mark.parametrize("sources", [3, 64, 65, 200])
+def test_any_number_of_sources_is_packed_as_by_one_plain_loop(spark, many_partitions, vocabulary, plain_ids, sources):
+    rng = random.Random(sources)
+    rows = [(number, f"s{number % sources:03}", prose(rng, rng.randrange(6))) for number in range(400)]
+    waiting = defaultdict(list)
+    for _, source, text in rows:
+        waiting[source] += plain_ids(text)
+    lanes = Lanes({source: len(ids) for source, ids in waiting.items()})
+    turns = (lanes.take_turn(min(256, left)) for left in range(lanes.tokens, 0, -256))
+    expected = [[waiting[source].pop(0) for source in turn] for turn in turns]
+    windows = packing.assemble(packing.pack(table(spark, DOCS, rows), vocabulary, window=256), window=256)
+    assert [row.input_ids[: row.n_tokens] for row in sorted(windows.collect())] == expected
+
+
+def test_the_query_gives_the_checksum_of_every_piece(spark, small_dir, plain_ids):
+    ids = {row["doc_id"]: plain_ids(row["text"]) for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
+    covered = Counter()
+    for piece in sorted(queries.packed_pieces(spark, small_dir).collect()):
+        own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert piece[1:5] == (covered[piece.doc_id], len(own), zlib.crc32(own), len(ids[piece.doc_id]))
+        covered[piece.doc_id] += piece.length
+    assert covered == {doc_id: len(each) for doc_id, each in ids.items()}
+
+
 @pytest.mark.parametrize("own, total", [(1, 2), (3, 10), (7, 10**13), (3 * 10**12 + 1, 10**13 + 7)])
 def test_the_halves_of_a_fork_fill_every_turn_exactly(own, total):
     halves, both = [Fork(own, total, False), Fork(total - own, total, True)], np.arange(101) * total // 100
