@@ -9,6 +9,8 @@ A null text or role is empty. Turns go by `turn`, nulls last, and ties by role a
 are repeated turns. Rows with a null `conv_id` form one conversation. No text is shortened.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from gridledger.sources.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 ASSISTANT = "assistant"
+TURNS_PER_PART = 128
+_LOSS_RANGE = ("loss_start", "loss_end")
 _REPLY_HEADER = f"{START}{ASSISTANT}\n"
 _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 _EXAMPLE = ("conv_id", "conversation_turns", "example_turns", "part", "text")
@@ -33,22 +37,33 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def expand_examples(turns: DataFrame, keep_unanswered: bool = False, turns_per_part: int = 128) -> DataFrame:
+def expand_examples(turns: DataFrame, keep_unanswered: bool = False, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The examples of `turns` (conv_id, turn, role, text), each with its `text`, `loss_start` and `loss_end`.
 
-    An example is named by its `conv_id` and its `example_turns`, out of `conversation_turns`. Its text takes one
-    row, or one `part` for every `turns_per_part` turns, so that no task holds a long conversation whole. The rows
-    of such a conversation are marked as `split`, and the loss range is empty in all parts but the last. With
-    `keep_unanswered`, a conversation that does not end in a reply gets a closing example with nothing to train on,
-    so that the output holds all its turns.
+    An example is named by its `conv_id` and its `example_turns`, out of `conversation_turns`. It has `parts` rows,
+    one `part` for every `turns_per_part` turns, so that no task holds a long conversation whole. The loss range is
+    empty in all but the last, and `assemble_examples` joins them. With `keep_unanswered`, a conversation that does
+    not end in a reply gets a closing example with nothing to train on, so that the output holds all its turns.
     """
-    said = (or_empty(column).alias(column) for column in ("role", "text"))
-    cleaned = turns.select("conv_id", "turn", *said)
-    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("conversation_turns"))
-    long = materialize(sizes.where(F.col("conversation_turns") > turns_per_part))
-    whole = _expand_whole(attach(cleaned, long, ["conv_id"], "left_anti"), keep_unanswered)
-    split = _expand_in_parts(attach(cleaned, long, ["conv_id"]), keep_unanswered, turns_per_part)
-    return whole.withColumn("split", F.lit(False)).union(split.withColumn("split", F.lit(True)))
+    return reduce(DataFrame.union, _short_and_long_examples(turns, keep_unanswered, turns_per_part))
+
+
+def assemble_examples(examples: DataFrame) -> DataFrame:
+    """One row per example of `expand_examples`, with its whole text. The result is the same for any size of part."""
+    name = ["conv_id", "conversation_turns", "example_turns"]
+    chars_before = "sum(if(part < parts - 1, length(text), 0))"
+    losses = (f"int(if(max(loss_end) > 0, {chars_before} + max({end}), 0)) AS {end}" for end in _LOSS_RANGE)
+    text = "array_join(sort_array(collect_list(struct(part, text))).text, '') AS text"
+    joined = examples.where("parts > 1").groupBy(*name).agg(*map(F.expr, (text, *losses)))
+    return examples.where("parts = 1").select(joined.columns).union(joined)
+
+
+def expand_and_audit(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """`audit_examples` of all that `expand_examples` makes of `turns`, unanswered endings included.
+
+    The examples of a short conversation are made together, so audited apart they need no second shuffle.
+    """
+    return reduce(DataFrame.union, map(audit_examples, _short_and_long_examples(turns, True, turns_per_part)))
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -57,11 +72,6 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     The turns are parsed from its longest example, and the trainable text is cut from all of its examples in
     order. A digest cannot be computed in pieces, so this holds one copy of a conversation in a row.
     """
-    # Straight from `expand_examples`, whole conversations already lie together. Grouped apart, they need no shuffle.
-    return _read_back(examples.where("NOT split")).union(_read_back(examples.where("split")))
-
-
-def _read_back(examples: DataFrame) -> DataFrame:
     roles, texts = (F.regexp_extract_all("text", F.lit(_TURN), group) for group in (1, 2))
     turns = F.zip_with(roles, texts, lambda role, text: F.format_string("%s\n%s\n", F.url_decode(role), unescape(text)))
     trained = unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
@@ -92,6 +102,17 @@ def _read_back(examples: DataFrame) -> DataFrame:
     )
 
 
+def _short_and_long_examples(turns: DataFrame, keep_unanswered: bool, turns_per_part: int) -> list[DataFrame]:
+    said = (or_empty(column).alias(column) for column in ("role", "text"))
+    cleaned = turns.select("conv_id", "turn", *said)
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("conversation_turns"))
+    long = materialize(sizes.where(F.col("conversation_turns") > turns_per_part))
+    whole = _expand_whole(attach(cleaned, long, ["conv_id"], "left_anti"), keep_unanswered)
+    in_parts = _expand_in_parts(attach(cleaned, long, ["conv_id"]), keep_unanswered, turns_per_part)
+    parts = F.expr(f"(example_turns - 1) DIV {turns_per_part} + 1")
+    return [examples.withColumn("parts", parts) for examples in (whole, in_parts)]
+
+
 def _expand_whole(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     """The examples of conversations that fit one part. Their turns are shuffled once and never written."""
     runs = turns.groupBy("conv_id").agg(_formatted_turns())

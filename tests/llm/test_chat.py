@@ -63,11 +63,27 @@ def test_odd_conversations_are_read_back_exactly(spark, many_partitions):
         assert audited[conv_id] == (len(turns), sha256(whole), len(replies), sha256(replies))
 
 
-def test_examples_of_whole_conversations_can_be_grouped_without_a_second_shuffle(spark):
+@pytest.mark.parametrize("turns_per_part", [50, 128, 1000])
+def test_assembled_examples_are_alike_however_long_and_however_parted(spark, turns_per_part):
+    said = [(("user", "assistant")[number % 2], f"😀 {number}") for number in range(1001)]
+    lengths = (2, 128, 130, 1000, 1001)
+    turns = table(spark, TURNS, [(length, number, *said[number]) for length in lengths for number in range(length)])
+    examples = chat.expand_examples(turns, keep_unanswered=True, turns_per_part=turns_per_part)
+    assert examples.groupBy("conv_id", "example_turns", "parts").count().where("count <> parts").isEmpty()
+    rows = sorted(chat.assemble_examples(examples).collect())
+    formatted = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said]
+    assert [(row.conv_id, row.text, row.text[row.loss_start : row.loss_end]) for row in rows] == [
+        (length, "".join(formatted[:end]), "" if end % 2 else said[end - 1][1])
+        for length in lengths
+        for end in [*range(2, length, 2), length]
+    ]
+
+
+def test_short_conversations_are_audited_without_a_second_shuffle(spark):
     turns = table(spark, TURNS, [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "assistant", "b")])
-    counts = chat.expand_examples(turns).where("NOT split").groupBy("conv_id").count()
-    assert final_plan(counts).count("Exchange hashpartitioning") == 1
-    assert dict(counts.collect()) == {1: 1, 2: 1}
+    audited = chat.expand_and_audit(turns)
+    assert final_plan(audited).count("Exchange hashpartitioning") == 1
+    assert sorted(audited.collect()) == sorted(chat.audit_examples(chat.expand_examples(turns)).collect())
 
 
 def test_no_turns_give_no_examples(spark):
