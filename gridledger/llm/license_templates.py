@@ -97,3 +97,17 @@ DEFAULT_TEMPLATES = (
     *_CLAUSES.items(),
     (RESERVED, "All rights reserved."),
 )
+
+# The words by which the licences that are quoted in full can be told without a title.
+_KEY_PHRASES = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining"],
+    "ISC": ["Permission to use, copy, modify"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms"],
+    "BSD-3-Clause": ["endorse or promote"],
+    "Unlicense": ["free and unencumbered software"],
+}
+
+DEFAULT_NAMES = {
+    **{licence: (licence, *names, *_KEY_PHRASES.get(licence, ())) for licence, names in _NAMES.items()},
+    RESERVED: ("All rights reserved",),
+}

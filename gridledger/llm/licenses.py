@@ -3,26 +3,32 @@
 A notice is the legal sentences of a text, wherever in the text they stand. It is matched to templates by the
 cosine of sparse TF-IDF vectors over words and pairs of words. The templates are the collection that is
 searched, so they set the IDF, and a file's verdict never depends on unrelated files. Only built-in functions
-are used, and each distinct notice is matched once.
+are used, and each distinct passage is matched once.
 
 The templates also say which sentences are legal: any that could match one by itself, and any that is mostly in
-their wording. So is a sentence with a common legal word. A notice is scored whole, by each run of neighbouring
-sentences and by each sentence, and the best score counts, so the rest of a long text cannot dilute a header.
+their wording. So is a sentence with a common legal word. A notice is scored in passages: whole, by each run of
+neighbouring sentences, by sentence and by clause, so the rest of a long text cannot dilute a header.
 Whole licence texts are a collection of their own, or their everyday words would weigh against short notices.
 
+Licences share most of their wording, so likeness alone names none: a passage must also spell one of the licence's
+names in full. A text that declares a licence but matches none is `UNKNOWN`, and inherits nothing.
+
 A null text is empty and has no notice. A null path is a file at the top of its repository, and a null
 repository is one like any other. Equal scores go to the first licence by name. Every row, repeated or not,
 comes back once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.frames import literal_table, or_empty
-from gridledger.llm.license_templates import DEFAULT_TEMPLATES, RESERVED
+from gridledger.llm.license_templates import DEFAULT_NAMES, DEFAULT_TEMPLATES, RESERVED
 from gridledger.operators.joins import attach
+from gridledger.session import shuffle_partitions
 from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 UNKNOWN = "NOASSERTION"
@@ -38,21 +44,41 @@ _LEGAL_WORDS = (*_GRANT_WORDS, "software", "distribut", "condition", "commons",
 # A template of more characters than this is a whole licence text.
 _WHOLE_TEXT_CHARS = 2000
 # Licences mention and borrow from one another, so a mere part of a licence file decides only if it is this similar.
+# In a file as long as a whole licence text, it must be a quotation too.
 _NEARLY_VERBATIM = 0.9
 # Words that say nothing about which licence is meant.
 _FILLERS = r"\b(a|an|the|this|is|are|work|file|code|project|content|licensed|released|available|under)\b"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
+# What may differ between two spellings of one name.
+_NO_PART_OF_A_NAME = (
+    rf"{_FILLERS}|\b(licen[cs]e|version|either|international|v)\b|v(?=[0-9])|(?<=[0-9])\.0\b(?!\.[0-9])"
+    r"|\bas\W+published\W+by\W+the\W+free\W+software\W+foundation\b"
+)
+# Words that announce a licence, with what follows up to the word "license" and a version, or else to the line's end.
+_UP_TO_A_VERSION = r"(?:[^\n]|\n(?!\n)){0,80}?licen[cs]e\b(?:\W{0,8}(?:version|v)?\W{0,8}[0-9][0-9.]*)?"
+_DECLARATION = (
+    rf"\b(?:released|available|distributed) under{_UP_TO_A_VERSION}|spdx-license-identifier:[^\n]*"
+    rf"|\b(?:licen[cs]ed under|cc[- ]by|creative commons|gnu (?:\w+ )?general public)\b(?:{_UP_TO_A_VERSION}|[^\n]*)"
+)
+# A passage that shares this many terms with a template quotes it, rather than only mentioning its name.
+_TERMS_OF_A_QUOTATION = 20
 
 
 @leaving_only_the_result
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = DEFAULT_TEMPLATES, min_similarity: float = 0.5
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = DEFAULT_TEMPLATES,
+    min_similarity: float = 0.5,
+    names: Mapping[str, Sequence[str]] = DEFAULT_NAMES,
 ) -> DataFrame:
-    """For `files` (doc_id, repo, path, text): doc_id, repo, path, license, similarity, basis and license_path.
+    """Each of `files` (doc_id, repo, path, text) with license, similarity, basis, license_path and other_licenses.
 
-    `templates` are pairs of a licence's name and a text. `basis` is `license_file`, `header`, `inherited` or
-    null, and `license_path` is the file that decided. A licence file that matches nothing is `UNKNOWN`, and
-    hides those further up. A bare reservation of rights counts only where no licence is granted beside it.
+    `templates` are pairs of a licence and a text, and `names` has the ways to spell a licence; one that it lacks is
+    matched by likeness alone. `basis` is `license_file`, `header`, `inherited` or null, and `license_path` is the
+    file that decided. A licence file that matches nothing is `UNKNOWN`, and hides those further up.
+
+    Of several licences in one file, a grant beats a mere mention and a longer match beats a shorter one. The rest
+    are its `other_licenses`. A bare reservation of rights counts only where nothing else does.
     """
     postings = materialize(_postings(literal_table(files.sparkSession, templates, ["license", "text"])))
     # Without `explode`, Spark reads a table in memory while planning, before it has made sets of the lists of terms.
@@ -62,7 +88,7 @@ def scan_licenses(
     notices = keyed.where("notice <> ''").select("notice_key", "notice").distinct()
     is_license_file = or_empty("path").rlike(_LICENSE_FILE)
     marked = keyed.drop("notice").withColumn("in_license_file", is_license_file)
-    matches = _best_matches(notices, postings, min_similarity)
+    matches = _best_matches(materialize(_passages(notices, list(dict(templates)), names)), postings, min_similarity)
     own = materialize(
         attach(marked, matches, ["notice_key", "in_license_file"], "left").select(
             "doc_id",
@@ -71,12 +97,13 @@ def scan_licenses(
             F.regexp_extract(or_empty("path"), r"(?s)^.*/", 0).alias("folder"),
             F.coalesce("license", F.when(is_license_file, UNKNOWN)).alias("license"),
             "similarity",
+            F.expr("nvl(other_licenses, array()) AS other_licenses"),
             F.when(is_license_file, "license_file").when(F.isnotnull("license"), "header").alias("basis"),
         )
     )
     decided = "if(basis IS NULL, inherited, struct(license, similarity, basis, path AS license_path)) AS decided"
     with_inherited = attach(own, _inherited(own), ["repo", "folder"], "left")
-    return with_inherited.selectExpr("*", decided).select("doc_id", "repo", "path", "decided.*")
+    return with_inherited.selectExpr("*", decided).select("doc_id", "repo", "path", "decided.*", "other_licenses")
 
 
 def _notice(postings: DataFrame, min_similarity: float) -> Column:
@@ -143,41 +170,96 @@ def _postings(templates: DataFrame) -> DataFrame:
         .withColumn("weight", F.expr("tf * idf") / F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(in_template)))
         .withColumn("phrase", is_pair | (F.count("*").over(in_template) == 1))
         .withColumn("rarest", ~is_pair & (F.col("idf") == F.max(F.when(~is_pair, F.col("idf"))).over(in_template)))
-        .groupBy("whole", "term", "idf")
+        .groupBy("whole", "templates", "term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "weight", "phrase", "rarest")).alias("postings"))
     )
 
 
-def _best_matches(notices: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
-    """The most similar licence of each notice, in a licence file and elsewhere, where it is similar enough."""
+def _spelling(text: Column) -> Column:
+    """A text with only the words that can belong to a name, each between spaces."""
+    words = F.regexp_extract_all(F.regexp_replace(F.lower(text), _NO_PART_OF_A_NAME, " "), F.lit(_WORD), 0)
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _passages(notices: DataFrame, licences: Sequence[str], names: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The passages of each notice that declare a licence or could be given one: those that they have `named`."""
     # Many grants stand beside a reservation of rights, so the two are matched apart.
     granted, reserved = F.replace("notice", F.lit(_RESERVATION)), F.regexp_extract("notice", _RESERVATION, 0)
-    parts = F.array_distinct(F.concat(F.array(reserved, granted), F.split(granted, "\n\n"), F.split(granted, "\n")))
-    passages = notices.select("notice_key", F.posexplode(parts).alias("passage", "notice"))
-    passages = passages.withColumn("grants", F.expr(_holds_any("notice", _GRANT_WORDS)))
-    # Dealt out by passage while it is still text, the far larger table of terms needs no shuffle.
-    terms = _term_frequencies(passages.repartition("notice_key", "passage"), ["notice_key", "passage", "grants"])
-    in_each_collection = terms.withColumn("whole", F.explode(F.lit([False, True])))
-    # The templates are a list in memory, which bounds the broadcast. A term that none has weighs least.
-    weighted = in_each_collection.join(F.broadcast(postings), ["whole", "term"], "left")
-    vectors = weighted.selectExpr("*", "tf * coalesce(idf, 1) AS own_weight").withColumn(
-        "own_length", F.expr("sqrt(sum(own_weight * own_weight) OVER (PARTITION BY notice_key, passage, whole))")
+    by_kind = {
+        "entire": F.array(reserved, granted),
+        "part": F.concat(*(F.split(granted, border) for border in (r"\n\n", r"\n", r"[\n,;:|()]"))),
+        "declaration": F.regexp_extract_all(granted, F.lit(_DECLARATION), 0),
+    }
+    kinds = F.map_from_arrays(F.lit(list(by_kind)), F.array(*map(F.array_distinct, by_kind.values())))
+    listed = notices.select("notice_key", F.length("notice").alias("chars"), F.explode(kinds).alias("kind", "texts"))
+    passages = listed.select("notice_key", "chars", "kind", F.explode("texts").alias("notice"))
+
+    def named(spelt: Column) -> Column:
+        def is_spelt(licence: str) -> Column:
+            found = (spelt.contains(_spelling(F.lit(name))) for name in names.get(licence, ()))
+            return reduce(or_, found, F.lit(licence not in names))
+
+        return F.array_compact(F.array(*(F.when(is_spelt(licence), licence) for licence in licences)))
+
+    # Behind a generator, the spelling is not worked out again for the filter.
+    with_names = passages.withColumn("named", F.explode_outer(F.transform(F.array(_spelling(F.col("notice"))), named)))
+    relevant = with_names.where("size(named) > 0 OR kind = 'declaration'")
+    return relevant.withColumn("passage", F.unhex(F.sha2("notice", 256)))
+
+
+def _most_similar(passages: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
+    """The most similar licence that each distinct passage names, if similar enough, and their `shared` terms."""
+    distinct = passages.where("size(named) > 0").select("passage", "notice", "named").distinct()
+    # Dealt out while it is still text, the far larger table of terms needs no shuffle. Nor must it be merged by size.
+    dealt = distinct.repartition(shuffle_partitions(passages.sparkSession), "passage")
+    about = ["passage", "named", "grants"]
+    terms = _term_frequencies(dealt.withColumn("grants", F.expr(_holds_any("notice", _GRANT_WORDS))), about)
+    # The templates are a list in memory, which bounds both broadcasts. A term that none has weighs most.
+    sizes = dict(postings.select("whole", "templates").distinct().collect())
+    collections = F.map_from_arrays(F.lit([False, True]), F.lit([sizes.get(False, 1), sizes.get(True, 1)]))
+    vectors = (
+        terms.select("*", F.explode(collections).alias("whole", "templates"))
+        .join(F.broadcast(postings.select("whole", "term", "idf")), ["whole", "term"], "left")
+        .selectExpr(*about, "whole", "term", "tf * coalesce(idf, 1 + ln(templates)) AS own_weight")
+        .withColumn("own_length", F.expr("sqrt(sum(own_weight * own_weight) OVER (PARTITION BY passage, whole))"))
     )
     cosines = (
-        vectors.select("notice_key", "passage", "grants", "own_weight", "own_length", F.inline("postings"))
-        .groupBy("notice_key", "passage", "license", "template")
+        vectors.join(F.broadcast(postings), ["whole", "term"])
+        .select(*about, "own_weight", "own_length", F.inline("postings"))
+        .where("array_contains(named, license)")
+        .groupBy("passage", "license", "template")
         .agg(
             F.expr("round(sum(own_weight * weight / own_length), 6) AS similarity"),
             F.expr("any(grants) OR any(phrase) AND any(rarest) AS meant"),
+            F.count("*").alias("shared"),
         )
         .where(F.col("meant") & (F.col("similarity") >= min_similarity))
-        .withColumn("in_license_file", F.explode(F.lit([False, True])))
-        # The first two passages are the reservation and the whole notice.
-        .where(f"NOT in_license_file OR passage < 2 OR similarity >= {_NEARLY_VERBATIM}")
     )
-    best = F.min(F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity"))
+    best = cosines.groupBy("passage").agg(F.expr("min(struct(-similarity, license, similarity, shared)) AS best"))
+    return best.select("passage", "best.license", "best.similarity", "best.shared")
+
+
+def _best_matches(passages: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
+    """The licence of each notice that has any, in a licence file and elsewhere, and its other licences."""
     keys = ["notice_key", "in_license_file"]
-    return cosines.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.license", "best.similarity")
+    quotes = f"shared >= {_TERMS_OF_A_QUOTATION}"
+    speaks_for_the_file = f"nvl(similarity, 1) >= {_NEARLY_VERBATIM} AND ({quotes} OR chars <= {_WHOLE_TEXT_CHARS})"
+    claims = (
+        attach(passages, _most_similar(passages, postings, min_similarity), ["passage"], "left")
+        .where("license IS NOT NULL OR kind = 'declaration'")
+        .withColumn("in_license_file", F.explode(F.lit([False, True])))
+        .where(f"NOT in_license_file OR kind = 'entire' OR {speaks_for_the_file}")
+        .groupBy(*keys, F.coalesce("license", F.lit(UNKNOWN)).alias("license"))
+        .agg(
+            F.expr(f"any(kind = 'declaration' OR {quotes}) AS is_grant"),
+            F.expr(f"max(nvl(shared, size({_terms('notice')}))) AS length"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
+    rank = f"struct(license = '{RESERVED}', NOT is_grant, -length, -similarity, license, similarity)"
+    ranked = claims.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({rank})) AS ranked"))
+    others = f"array_except(ranked.license, array(ranked[0].license, '{UNKNOWN}')) AS other_licenses"
+    return ranked.selectExpr(*keys, "ranked[0].license AS license", "ranked[0].similarity AS similarity", others)
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import textwrap
 from collections import Counter
 from importlib.resources import files as package_files
@@ -34,7 +35,7 @@ def test_notices_are_recognised_wherever_and_however_they_are_set(spark):
         "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
         "Copyright (c) 1999 Ka Lomi and the Shidar authors.\nAll rights reserved.": RESERVED,
         "She lost her driving license on the way to the public library.": None,
-        "Licensed under the Shidar Community License": None,
+        "Licensed under the Shidar Community License": licenses.UNKNOWN,
         "": None,
         None: None,
     }
@@ -60,6 +61,81 @@ def test_a_notice_needs_no_legal_word(spark):
     assert [row.license for row in rows] == list(cases.values())
 
 
+def test_a_licence_is_named_only_by_a_text_that_spells_it(spark):
+    unknown = [
+        *(f"// SPDX-License-Identifier: {name}" for name in ("SSPL-1.0", "BUSL-1.1", "Elastic-2.0", "MPL-1.1")),
+        "Licensed under the Eclipse Public License, Version 2.0.",
+        "Released under the GNU General Public License, version 1.",
+        "Photo: Ka Lomi (CC BY-NC-SA 4.0)",
+    ]
+    cases = {
+        **dict.fromkeys(unknown, (licenses.UNKNOWN, "header")),
+        "Copyright 2001 Ka Lomi, Ren Tuvas and the Shidar authors, licensed under the MIT License": ("MIT", "header"),
+        "# This work is licensed under the GNU Lesser General\n# Public License v3.0": ("LGPL-3.0", "header"),
+        "Shidar 3.1 | (c) Ka Lomi | MIT License": ("MIT", "header"),
+        "Kalo are by nd sttionan.": ("ISC", "inherited"),
+        "We compared the MIT License with others.": ("ISC", "inherited"),
+    }
+    rows = scanned(spark, [*(("r", "a.c", text) for text in cases), ("r", "LICENSE", "ISC License")])
+    assert [(row.license, row.basis) for row in rows[:-1]] == list(cases.values())
+
+
+def test_a_grant_beats_a_mention_and_a_longer_grant_a_shorter_one(spark):
+    header = dict(DEFAULT_TEMPLATES)["GPL-3.0"]
+    cases = {
+        f"{header}\nint main;\n// MIT License.": ("GPL-3.0", ["MIT"]),
+        f"{MIT}\nint main;\n{header}": ("GPL-3.0", ["MIT"]),
+        f"{MIT}\nint main;\nMozilla Public License, Version 2.0\nAll rights reserved.": ("MIT", ["MPL-2.0", RESERVED]),
+        "SPDX-License-Identifier: SSPL-1.0\nint main;\n// MIT License.": (licenses.UNKNOWN, ["MIT"]),
+        "int main;": (None, []),
+    }
+    rows = scanned(spark, [("r", "a.c", text) for text in cases])
+    assert [(row.license, row.other_licenses) for row in rows] == list(cases.values())
+
+
+def test_the_whole_scan_equals_a_plain_one_on_a_random_tree(spark):
+    rng, colours = random.Random(20), "red green blue black white grey pink teal".split()
+    names = {"A": ["red"], "B": ["green blue"], "C": ["black", "white"]}
+    templates = [("A", "license red red green"), ("B", "license green blue grey"), ("C", "license black white pink")]
+
+    def terms(text):
+        words = text.split()
+        return Counter([*words, *zip(words, words[1:])])
+
+    def vector(text):
+        holders = {term: sum(term in terms(template) for _, template in templates) or 1 for term in terms(text)}
+        weights = {term: (1 + math.log(n)) * (1 + math.log(3 / holders[term])) for term, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def own_licence(path, text):
+        notice = "\n".join(line if line.startswith("license") else "" for line in text.split("\n"))
+        claims = {}
+        for passage in [notice, *re.split("\n\n+", notice), *notice.split("\n")]:
+            weights = vector(passage)
+            matches = [
+                (-round(sum(weight * weights.get(term, 0) for term, weight in vector(template).items()), 6), licence)
+                for licence, template in templates
+                if any(name in " ".join(passage.split()) for name in names[licence])
+            ]
+            least = 0.9 if path.endswith("LICENSE") and passage != notice else 0.5
+            if matches and -(best := min(matches))[0] >= least:
+                shared = len(terms(passage).keys() & terms(dict(templates)[best[1]]))
+                claims[best[1]] = tuple(map(min, claims.get(best[1], (0, 0)), (-shared, best[0])))
+        fallback = licenses.UNKNOWN if path.endswith("LICENSE") else None
+        return min(sorted(claims), key=claims.get, default=fallback)
+
+    def line():
+        return rng.choice([f"license {' '.join(rng.choices(colours, k=3))}", rng.choice(templates)[1], prose(rng, 2)])
+
+    paths = {f"{''.join(rng.choices(['x/', 'y/', 'xy/'], k=rng.randrange(5)))}{rng.choice('abcd')}" for _ in range(400)}
+    files = {path.replace("d", "LICENSE"): "\n".join(line() for _ in range(rng.randrange(4))) for path in sorted(paths)}
+    own = {path: own_licence(path, text) for path, text in files.items()}
+    above = {path: [each for each in own if path.startswith(each.removesuffix("LICENSE"))] for path in own}
+    expected = [own[path] or own[max(above[path], key=lambda each: (own[each] is not None, len(each)))] for path in own]
+    rows = scanned(spark, [("r", *file) for file in files.items()], templates=templates, names=names)
+    assert [row.license for row in rows] == expected
+
+
 def test_templates_in_any_wording_are_found(spark):
     templates = [("A", "Frei nutzbar nach den Shidar Regeln"), ("B", "Lomiware")]
     texts = [f"{prose(random.Random(17), 50)} Nutzbar nach den Shidar Regeln.", "Ka Tuvas: Lomiware", "Nach Hause."]
@@ -75,6 +151,7 @@ def test_whole_licence_files_are_recognised_however_they_are_wrapped(spark):
     # A licence made up for the test, which only mentions a known one.
     terms = " ".join(f"You may distribute {prose(random.Random(number), 1)}" for number in range(60))
     cases[f"Shidar Community License\n{terms} It complements the GNU General Public License."] = licenses.UNKNOWN
+    cases[f"Shidar Community License\n{terms} Its manual is released under the MIT License."] = licenses.UNKNOWN
     rows = scanned(spark, [(str(number), "LICENSE", text) for number, text in enumerate(cases)])
     assert [row.license for row in rows] == list(cases.values())
 
@@ -98,7 +175,7 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 
     def vector(text):
         found_in = {term: sum(term in terms(template) for template in templates.values()) for term in terms(text)}
-        idf = {term: 1 + math.log(len(templates) / count) if count else 1 for term, count in found_in.items()}
+        idf = {term: 1 + math.log(len(templates) / max(count, 1)) for term, count in found_in.items()}
         weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
