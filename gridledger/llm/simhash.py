@@ -8,14 +8,15 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gridledger.graphs.components import with_roots
 from gridledger.llm import golay
-from gridledger.llm.frames import expose_library, or_empty, spare_name
+from gridledger.llm.frames import or_empty, spare_name
 from gridledger.operators.joins import attach
+from gridledger.session import expose_library
 from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 _SEED = 42
@@ -29,29 +30,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link at `max_distance` differing bits or fewer, and `component_id` is the smallest id that
     links lead to. Repeated rows stay repeated. A null id is linked too, but names a group only if it has no other.
     """
-    expose_library(docs.sparkSession)
-    hashed = materialize(docs.select("doc_id", fingerprint(or_empty("text"), shingle_words).alias("fingerprint")))
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    rooted = materialize(with_roots(distinct, "fingerprint", links(distinct.select("fingerprint"), max_distance)))
+    hashed = _hashed(docs, shingle_words)
+    rooted = _rooted(hashed, max_distance, F.min("doc_id").alias("first_id"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = attach(rooted, names, ["root"]).select("fingerprint", "component_id")
     return attach(hashed, groups, ["fingerprint"])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The document with the smallest id of each group.
+    """Exactly one row of each group: that with the smallest id, or with a null id if the group has no other.
+
+    Rows are told apart by id and text together, so different texts that share an id, null included, each stand for
+    themselves. Among near duplicates with one id, the text's digest decides. Of repeated rows, one stays.
 
-    Rows that share an id, null included, are one document: the row with the greatest text stands for it.
+    The choice is made on narrow keys and written down, so no text is shuffled while few enough rows go.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept_id, place = spare_name(docs, "kept_id"), spare_name(docs, "place")
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias(kept_id))
-    by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    once = docs.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
-    # A plain equality lets the join reuse the window's partitioning, so that the texts are shuffled once.
-    named = once.join(kept, F.col("doc_id") == F.col(kept_id), "left_semi")
-    unnamed = once.where(F.isnull("doc_id") & kept.where(F.isnull(kept_id)).exists())
-    return named.union(unnamed)
+    digest = spare_name(docs, "digest")
+    keyed, key = docs.withColumn(digest, _digest()), ["doc_id", digest]
+    surplus = _surplus(docs, shingle_words, max_distance).withColumnRenamed("digest", digest)
+    kept = attach(keyed, surplus, key, "left_anti")
+    if not (repeated := surplus.where("one_stays")).isEmpty():
+        kept = kept.union(attach(keyed, repeated, key, "left_semi").dropDuplicates(key))
+    return kept.drop(digest)
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
@@ -91,6 +91,32 @@ def links(fingerprints: DataFrame, max_distance: int, crowd: int = 64) -> DataFr
     return verified.union(_links_through_midpoints(crowded, max_distance))
 
 
+def _hashed(docs: DataFrame, shingle_words: int, *more: Column) -> DataFrame:
+    expose_library(docs.sparkSession)
+    return materialize(docs.select("doc_id", fingerprint(or_empty("text"), shingle_words).alias("fingerprint"), *more))
+
+
+def _rooted(hashed: DataFrame, max_distance: int, summary: Column) -> DataFrame:
+    """Each distinct fingerprint with a `summary` of its rows, and the `root` that stands for its group."""
+    distinct = materialize(hashed.groupBy("fingerprint").agg(summary))
+    return materialize(with_roots(distinct, "fingerprint", links(distinct.select("fingerprint"), max_distance)))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(or_empty("text"), 256))
+
+
+@leaving_only_the_result
+def _surplus(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each (doc_id, digest) that has rows to lose: all of them, or all but one if `one_stays`."""
+    hashed = _hashed(docs, shingle_words, _digest().alias("digest"))
+    claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+    rooted = _rooted(hashed, max_distance, F.min(claim).alias("claim"))
+    chosen = rooted.groupBy("root").agg(F.min("claim").alias("claim")).select("root", "claim.doc_id", "claim.digest")
+    counted = attach(hashed.groupBy("doc_id", "digest").count(), chosen, ["doc_id", "digest"], "left")
+    return counted.where("root IS NULL OR count > 1").selectExpr("doc_id", "digest", "root IS NOT NULL AS one_stays")
+
+
 def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Link the at most 65 fingerprints within one bit of the same point to the one nearest to that point."""
     flips = "array_append(transform(sequence(0, 63), place -> shiftleft(1L, place)), 0L)"

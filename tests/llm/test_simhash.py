@@ -2,10 +2,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
-from gridledger.llm import golay, simhash
+from gridledger.llm import golay, queries, simhash
 from tests.llm.corpus import documents, table, words
 
 
@@ -82,6 +83,26 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_no_text_is_lost_to_repeated_or_null_ids(spark, configure, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    rows = [(1, "a"), (1, "z"), (2, "a"), (None, "p"), (None, "q"), (None, "q"), (None, "Q"), (None, "Z"), (3, "z")]
+    docs = table(spark, "doc_id long, text string, digest int, one_stays int", rows)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted((row.text.lower(), row.doc_id) for row in kept.collect())
+    assert found == [("a", 1), ("p", None), ("q", None), ("z", 1)]
+
+
+def test_the_query_equals_brute_force(spark, small_dir):
+    given = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in given}
+    near = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    groups = smallest_reachable(prints, near)
+    expected = sorted((doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items())
+    assert sorted(queries.near_duplicates(spark, small_dir).collect()) == expected
+
+
 def test_a_distance_that_the_keys_cannot_guarantee_is_refused(spark):
     with pytest.raises(ValueError):
         simhash.links(table(spark, "fingerprint long", []), max_distance=3)
