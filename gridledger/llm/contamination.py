@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.llm.frames import expose_library, or_empty, spare_name
+from gridledger.llm.frames import or_empty, spare_name
 from gridledger.llm.words import Words, as_lists, chunks, scramble, word_list
 from gridledger.operators.joins import attach
+from gridledger.session import expose_library
 from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 # Hashes that a sketch holds beyond those that may be absent. A candidate must have at least so many.
@@ -47,13 +48,21 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The rows of `docs` whose text contains no benchmark item."""
+    """The rows of `docs` whose text contains no benchmark item.
+
+    An item that is a common word or phrase removes every row that holds it. `hits_per_item` shows such items.
+    """
     key = spare_name(docs, "doc_key")
     pairs = _contained_pairs(docs, benchmark, shingle_words, threshold)
     leaking = materialize(pairs.select(F.col("doc_key").alias(key)).distinct())
     return attach(docs.withColumn(key, _text_key()), leaking, [key], "left_anti").drop(key)
 
 
+def hits_per_item(leaks: DataFrame) -> DataFrame:
+    """Each item in the result of `find_contamination`, with the number of `documents` that contain it."""
+    return leaks.groupBy("item_id").agg(F.count("*").alias("documents"))
+
+
 @leaving_only_the_result
 def _contained_pairs(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:

@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from gridledger.llm import contamination
+from gridledger.llm import contamination, queries
 from tests.llm.corpus import documents, prose, table, words
 
 ITEMS = "item_id long, text string"
@@ -68,3 +69,19 @@ def test_a_document_that_quotes_a_whole_benchmark_is_paired_with_every_item(spar
     found = contamination.find_contamination(documents(spark, ["\n".join(texts), texts[7]]), benchmark)
     pairs = sorted(found.select("doc_id", "item_id", "containment").collect())
     assert pairs == [*((0, item_id, 1.0) for item_id in range(len(texts))), (1, 7, 1.0)]
+
+
+def test_the_query_and_its_hits_per_item_equal_brute_force(spark, small_dir):
+    docs, items = (
+        {row[key]: shingles(row["text"]) for row in pq.read_table(f"{small_dir}/{name}.parquet").to_pylist()}
+        for name, key in (("documents", "doc_id"), ("benchmark", "item_id"))
+    )
+    expected = sorted(
+        (doc_id, item_id)
+        for doc_id, doc in docs.items()
+        for item_id, item in items.items()
+        if len(item & doc) / len(item) >= 0.8
+    )
+    leaks = queries.benchmark_leaks(spark, small_dir)
+    assert sorted(row[:2] for row in leaks.collect()) == expected != []
+    assert dict(contamination.hits_per_item(leaks).collect()) == Counter(item_id for _, item_id in expected)
