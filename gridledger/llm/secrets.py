@@ -106,7 +106,10 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -
 
 
 def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule], output: str) -> DataFrame:
-    """Join what the ledger holds for the present `rules` back to every row that has the same blob."""
+    """Join what the ledger holds for the present `rules` back to every row that has the same blob.
+
+    The blobs with findings are written down first. While they are few, Spark then joins them without moving a text.
+    """
     blob, found = spare_name(versions, "blob_id"), spare_name(versions, "blob_findings")
     rule_versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
 
@@ -124,7 +127,7 @@ def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule],
         .groupBy(F.col("blob_id").alias(blob))
         .agg(F.transform(spans.bind(F.sort_array(F.flatten(F.collect_set(current))), _once_each), named).alias(found))
     )
-    joined = attach(versions.withColumn(blob, _blob_id()), by_blob, [blob], "left")
+    joined = attach(versions.withColumn(blob, _blob_id()), materialize(by_blob), [blob], "left")
     return joined.withColumn(output, F.coalesce(found, F.array())).drop(blob, found)
 
 
