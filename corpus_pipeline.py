@@ -7,6 +7,8 @@ clean, all such texts are copies of one another, and the one that stays is packe
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,26 +27,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates and repeated rows."""
+    """Keep one row, that with the smallest id, of each group of near duplicates and repeated rows.
+
+    Different texts that share an id, or have none, each stand for themselves.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold at least 80% of the five-word shingles of a benchmark item."""
+    """Drop the rows that hold at least 80% of the five-word shingles of a benchmark item.
+
+    A shorter item is one shingle, so an item that is a common word drops every row with that word.
+    `contamination.hits_per_item` shows whether a benchmark has such items.
+    """
     return contamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked. Where that changes the length of a text, `n_chars` follows."""
+    """Keep every row, with its secrets masked. Where that changes the length of a text, any `n_chars` follows."""
+    if "n_chars" not in docs.columns:
+        return secrets.redact_secrets(docs)
     before = spare_name(docs, "chars_before")
     redacted = secrets.redact_secrets(docs.withColumn(before, F.length("text")))
     n_chars = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, windows_per_round: int = 1) -> DataFrame:
     """Cut every row into pieces that fill windows of 1,024 tokens with the corpus's own mix of sources."""
-    return packing.pack(docs, Vocabulary(), window=1024).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = packing.pack(docs, Vocabulary(), window=1024, windows_per_round=windows_per_round)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -56,7 +68,7 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to the folder's documents.
 
     Each result is written to the shared folder as Parquet, read again, and removed once the next is written.
@@ -65,18 +77,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     @leaving_only_the_result
     def after(count: int) -> DataFrame:
         docs = after(count - 1) if count > 1 else read_table(spark, sf_dir, "documents")
-        _, stage = STAGES[count - 1]
+        _, stage = stages[count - 1]
         return stage(spark, docs, sf_dir)
 
-    return after(len(STAGES))
+    return after(len(stages))
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training tokens.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for one Parquet row per window")
+    parser.add_argument(
+        "--windows-per-round", type=int, default=1, help="hold the mix over this many windows, for longer pieces"
+    )
     options = parser.parse_args()
-    packing.assemble(run(build_session(), options.tables)).write.parquet(options.output)
+    stages = [*STAGES[:-1], ("packing", partial(pack, windows_per_round=options.windows_per_round))]
+    packing.assemble(run(build_session(), options.tables, stages)).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,6 @@
 """Small DataFrame helpers that the corpus operators share."""
 
-import os
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +27,3 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: Sequen
     """A few fixed rows as a table that needs no Python worker and whose size Spark knows."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row))) for row in rows)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
-
-
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where it lies, if it is neither installed nor shipped."""
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    home = str(Path(__file__).resolve().parents[2])
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

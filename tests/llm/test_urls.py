@@ -1,5 +1,7 @@
 """Every site and page here is made up for the tests."""
 
+import random
+
 import pytest
 
 from gridledger.llm import urls
@@ -70,5 +72,22 @@ def test_blocks_reach_aliases_but_not_past_an_explicit_allow(spark):
     assert [row[4] for row in rows[3:6]] == ["bad.test/x?a=1&b=2", None, "bad.test/"]
 
 
+def test_blocks_spread_as_far_as_a_plain_search_reaches(spark):
+    rng = random.Random(19)
+    rulings = {"bad.test": "block", "good.org": "allow", "a.test": None, "b.test": None}
+    hosts = rng.choices(list(rulings), weights=[1, 4, 10, 10], k=400)
+    addresses = [f"http://{host}/{number}" for number, host in enumerate(hosts)]
+    links = [(number, (number + rng.randint(-5, 5)) % 400) for number in rng.choices(range(400), k=330)]
+    reached = {number for number, host in enumerate(hosts) if rulings[host] == "block"}
+    while further := {end for link in links if reached & set(link) for end in link} - reached:
+        reached |= further
+    crawled = range(0, 400, 2)
+    redirects = [(addresses[source], addresses[target]) for source, target in links]
+    rows = judged(spark, [(addresses[number], None) for number in crawled], redirects)
+    expected = [rulings[hosts[number]] or ("block" if number in reached else "allow") for number in crawled]
+    assert [row[3] for row in rows] == expected
+    assert sum(row[4] is not None for row in rows) > 20
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judged(spark, []) == []
