@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import Star
-from gridledger.operators import competition, franchises
+from gridledger.operators import brackets, competition, franchises
 from gridledger.operators.enrich import franchise_games
 from gridledger.sources.tables import Tables
 
@@ -76,6 +76,11 @@ def super_bowl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.super_bowl_history(_games(spark, data_dir))
 
 
+def playoff_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every playoff game linked to its winner's next one, with its bracket's final and champion."""
+    return brackets.playoff_brackets(*_star_and_aliases(spark, data_dir))
+
+
 def _star_and_aliases(spark: SparkSession, data_dir: str) -> tuple[Star, DataFrame]:
     tables = Tables(spark, data_dir)
     return tables.star(), tables.aliases()

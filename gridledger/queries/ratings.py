@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.graphs import components, elo, margins, win_chains, win_rank
+from gridledger.graphs import components, elo, leagues, margins, win_chains, win_rank
 from gridledger.sources.tables import Tables
 
 
@@ -12,6 +12,12 @@ def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.schedule_components(tables.read("games"), tables.read("teams"))
 
 
+def infer_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's league, recovered from who mostly plays whom in the regular season."""
+    tables = Tables(spark, data_dir)
+    return leagues.infer_leagues(tables.read("games"), tables.read("seasons"))
+
+
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """An all-time ranking of franchises in which beating strong opponents counts for more."""
     tables = Tables(spark, data_dir)
