@@ -12,8 +12,7 @@ from gridledger.operators.feed import parsed_feed, rejected_documents
 from gridledger.operators.sequences import assign_ids
 from gridledger.session import concurrently
 from gridledger.sources.bundles import write_bundles
-from gridledger.sources.files import Location
-from gridledger.sources.landing import land_scoreboards, not_landed, read_landing, read_saved_documents
+from gridledger.sources.landing import add_responses, landed, read_landing, read_saved_documents
 from gridledger.sources.scratch import scratch_scope
 
 REJECTED_DOCUMENTS = "rejected_documents"
@@ -25,10 +24,9 @@ def land_documents(spark: SparkSession, documents_folder: str, landing_folder: s
 
     A file that has landed already, and has not been saved anew since, is passed over.
     """
-    landed = read_landing(spark, landing_folder) if Location(spark, landing_folder).exists() else None
-    file = ["calendar_year", "file_name"]
-    documents = not_landed(read_saved_documents(spark, documents_folder), landing_folder, [*file, "fetched_at"])
-    land_scoreboards(assign_ids(documents, "payload_id", file, above=landed), landing_folder)
+    known, file = landed(spark, landing_folder), ["calendar_year", "file_name"]
+    documents = read_saved_documents(spark, documents_folder).join(known, [*file, "fetched_at"], "left_anti")
+    add_responses(assign_ids(documents, "payload_id", file, above=known), landing_folder)
 
 
 def extract_landing(

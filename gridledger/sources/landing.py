@@ -1,26 +1,41 @@
 """The landing area: responses of the results feed as JSON Lines, one folder per calendar year.
 
 A line holds the raw body next to its status, so a failed or broken response is just another row.
+
+Beside the years lies a narrow Parquet index of what has landed, so that landing more need not read the old bodies.
+The JSON files remain the truth: the index takes in any file that it lacks, and forgets those that are gone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.sources.files import Location
+from gridledger.sources.snapshots import read_parts
+
+_RESPONSE = "payload_id bigint, fetched_at timestamp, http_status int, file_name string, calendar_year int"
+_LANDED_FILE = ["calendar_year", "landed_in"]
 
 
 def land_scoreboards(scoreboards: DataFrame, folder: str) -> None:
     """Add the responses whose `payload_id` the landing area lacks."""
-    writer = not_landed(scoreboards, folder, ["payload_id"]).write.mode("append").partitionBy("calendar_year")
+    add_responses(scoreboards.join(landed(scoreboards.sparkSession, folder), "payload_id", "left_anti"), folder)
+
+
+def add_responses(responses: DataFrame, folder: str) -> None:
+    """Add responses that are known to be new. If the job stops before they are indexed, the next one does that."""
+    writer = responses.write.mode("append").partitionBy("calendar_year")
     writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+    _index_new_files(_files(responses.sparkSession, folder), folder)
 
 
-def not_landed(responses: DataFrame, folder: str, identity: list[str]) -> DataFrame:
-    """The responses that equal no landed one in the `identity` columns."""
-    if not Location(responses.sparkSession, folder).exists():
-        return responses
-    landed = responses.sparkSession.read.schema(f"{schemas.SCOREBOARDS}, file_name string").json(folder)
-    return responses.join(landed, identity, "left_anti")
+def landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed response without its body, with the `file_name` it was saved under and the file it `landed_in`."""
+    if not Location(spark, folder).exists():
+        return _index(spark, folder)
+    files = _files(spark, folder)
+    _index_new_files(files, folder)
+    return _index(spark, folder).join(files, _LANDED_FILE, "left_semi")
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +52,25 @@ def read_saved_documents(spark: SparkSession, folder: str) -> DataFrame:
         "200 AS http_status",
         "value AS body",
     )
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files by year and name. None is opened."""
+    year = "try_cast(regexp_extract(path, 'calendar_year=([^/]*)/[^/]*$') AS int) AS calendar_year"
+    return spark.read.load(folder, "binaryFile").selectExpr(year, "_metadata.file_name AS landed_in")
+
+
+def _index(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/_index/responses"
+    return read_parts(spark, f"{_RESPONSE}, landed_in string", [path] if Location(spark, path).exists() else [])
+
+
+def _index_new_files(files: DataFrame, folder: str) -> None:
+    spark = files.sparkSession
+    unindexed = files.join(_index(spark, folder).select(*_LANDED_FILE).distinct(), _LANDED_FILE, "left_anti")
+    # A task gives its files the same name in every year, so there is one name per task of the last landing.
+    if names := [row.landed_in for row in unindexed.select("landed_in").distinct().collect()]:
+        responses = spark.read.schema(_RESPONSE).option("mode", "FAILFAST").json(folder)
+        named = responses.withColumn("landed_in", F.col("_metadata.file_name")).where(F.col("landed_in").isin(names))
+        entries = named.join(unindexed, _LANDED_FILE, "left_semi").hint("rebalance")
+        entries.write.parquet(f"{folder}/_index/responses", mode="append")
