@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gridledger.domain import EXTRACTED_SEASONS, RECORD_VALUES, REPORTED_SEASONS
 from gridledger.functions.parsing import parse_integer
 from gridledger.functions.seasons import year_in
-from gridledger.operators import extract, feed, reports
+from gridledger.operators import extract, feed, feed_fields, reports
 from gridledger.plans import reports as report_jobs
 from gridledger.plans.extract import extract_landing
 from gridledger.sources.bundles import read_extracted_games
-from gridledger.sources.landing import land_scoreboards, read_landing
+from gridledger.sources.landing import land_scoreboards, landed, read_landing
 from gridledger.sources.reports import read_reports
 from gridledger.sources.scratch import materialize, new_folder
 from gridledger.sources.tables import Tables
@@ -20,6 +20,14 @@ from gridledger.sources.tables import Tables
 LAST_REPORT_RUN = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 
+def land_feed(spark: SparkSession, data_dir: str, since: datetime = LAST_REPORT_RUN) -> DataFrame:
+    """Land the fetches before `since`, then offer all of them, and return the index of what has landed."""
+    folder, scoreboards = new_folder(spark, "landing"), _scoreboards(spark, data_dir)
+    land_scoreboards(scoreboards.where(F.col("fetched_at") < since), folder)
+    land_scoreboards(scoreboards, folder)
+    return landed(spark, folder).select("payload_id", "calendar_year", "fetched_at", "http_status")
+
+
 def extract_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as files, extract it to a bundle, and return the bundle's game records."""
     folder = new_folder(spark, "extract")
@@ -44,6 +52,11 @@ def rejected_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.rejected_documents(feed.parse_documents(_scoreboards(spark, data_dir)))
 
 
+def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and value types that the feed really has in each year, and the keys that it lacks."""
+    return feed_fields.profile_fields(_scoreboards(spark, data_dir))
+
+
 def feed_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that the extract discards, and why."""
     return extract.dropped_events(_parsed_feed(spark, data_dir))
