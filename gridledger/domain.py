@@ -51,6 +51,7 @@ DEFAULT_ALIASES = {
 
 # Column groups. A scoreline is ordered: 20-17 is not 17-20.
 SCORELINE = ["home_score", "away_score"]
+TEAM_IDS = ["home_team_id", "away_team_id"]
 SEASON = ["season_year", "season_type"]
 GAME_VALUES = [
     "season_id",

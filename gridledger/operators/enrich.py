@@ -2,7 +2,7 @@
 
 Seasons have at most two rows per year and are always broadcast. Teams grow with the data and get no
 such hint: Spark broadcasts them while they are measurably small, and otherwise shuffles and splits
-the games of a hot team.
+the games of a hot team. Games that are bucketed by home team are shuffled only to meet the away team.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridledger.domain import Star
 from gridledger.functions.seasons import matchday
+from gridledger.operators.joins import is_bucketed_by, join_bucketed
 
 SIDES = ("home", "away")
 
@@ -73,6 +74,7 @@ def franchise_games(star: Star, aliases: DataFrame) -> DataFrame:
 
 def _with_both_sides(games: DataFrame, teams: DataFrame, column: str, suffix: str) -> DataFrame:
     for side in SIDES:
-        in_role = teams.selectExpr(f"team_id AS {side}_team_id", f"{column} AS {side}_{suffix}")
-        games = games.join(in_role, f"{side}_team_id", "left")
+        key = f"{side}_team_id"
+        join = join_bucketed if is_bucketed_by(games, [key]) else DataFrame.join
+        games = join(games, teams.selectExpr(f"team_id AS {key}", f"{column} AS {side}_{suffix}"), [key], "left")
     return games

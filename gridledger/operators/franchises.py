@@ -17,13 +17,14 @@ from gridledger.domain import (
     REGULAR_ROUND,
     SCORELINE,
     SUPER_BOWL,
+    TEAM_IDS,
     WILD_CARD_ROUND,
     Star,
 )
 from gridledger.functions.lines import years_line
 from gridledger.operators.enrich import scored, team_franchises, with_franchises, with_season
 from gridledger.operators.history import first_games
-from gridledger.operators.joins import attach
+from gridledger.operators.joins import any_among, attach
 from gridledger.operators.sequences import number_rows
 from gridledger.operators.sides import game_sides
 
@@ -207,5 +208,4 @@ def name_eras(star: Star, aliases: DataFrame) -> DataFrame:
 
 def _played_by(games: DataFrame, teams: DataFrame, chosen: Sequence[str]) -> DataFrame:
     """The games that have a team of one of the `chosen` franchises on either side."""
-    team_ids = teams.where(F.col("franchise").isin(*chosen)).select("team_id")
-    return games.where(F.col("home_team_id").isin(team_ids) | F.col("away_team_id").isin(team_ids))
+    return games.where(any_among(TEAM_IDS, teams.where(F.col("franchise").isin(*chosen)).select("team_id")))

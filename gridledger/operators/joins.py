@@ -1,10 +1,15 @@
-"""A join for keys that may be hot."""
+"""Joins for keys that may be hot, and a semi-join that reaches the scan."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEYS = "hot_keys"
+_MOST_KEYS_IN_A_FILTER = 1000
+
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `table` onto `rows` by `keys`, with two nulls equal, so that Spark can split a hot key.
@@ -21,3 +26,34 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hidden = {key: f"_attached_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in hidden.items()))
     return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
+
+
+def lane_of(key: str) -> str:
+    """The column that deals the rows of a hot `key` over the buckets of a table from `sources.buckets`."""
+    return f"_{key}_lane"
+
+
+def is_bucketed_by(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return len(keys) == 1 and lane_of(keys[0]) in rows.columns
+
+
+def join_bucketed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `table` onto rows that are bucketed by the one key. Only `table` is shuffled, and nulls match nothing."""
+    (key,), lane = keys, lane_of(keys[0])
+    listing = f"array<struct<{key} {rows.schema[key].dataType.simpleString()}, lanes int>>"
+    hot = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(rows.schema[lane].metadata[HOT_KEYS]), listing)))
+    for_each_lane = table.join(F.broadcast(hot), key, "left").selectExpr(
+        *table.columns, f"explode(sequence(0, nvl(lanes, 1) - 1)) AS {lane}"
+    )
+    return rows.join(for_each_lane, [key, lane], how).drop(lane)
+
+
+def any_among(columns: Sequence[str], keys: DataFrame) -> Column:
+    """Whether any of `columns` holds a value of the one-column table `keys`.
+
+    A few keys are spelt out, so that the filter is pushed into the scan and skips files and row groups. More are
+    joined, with the same result.
+    """
+    some = keys.dropna().distinct().take(_MOST_KEYS_IN_A_FILTER + 1)
+    wanted = sorted(key for (key,) in some) if len(some) <= _MOST_KEYS_IN_A_FILTER else keys.dropna()
+    return reduce(or_, (F.col(column).isin(wanted) for column in columns))

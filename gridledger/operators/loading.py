@@ -8,7 +8,7 @@ from gridledger.functions.labels import first_label
 from gridledger.functions.rounds import storable_round
 from gridledger.operators.bundles import RECORD_RULES, count_violations, parse_records, parse_seasons
 from gridledger.operators.enrich import SIDES
-from gridledger.operators.joins import attach
+from gridledger.operators.joins import attach, is_bucketed_by, join_bucketed
 from gridledger.operators.sequences import assign_ids
 
 COMMITTED = "committed"
@@ -24,12 +24,11 @@ def check_bundle_games(bundles: Bundles, star: Star) -> DataFrame:
     A value resolves if the store has it, in which case its id is added, or if the game's own bundle lists it.
     Nulls never do.
     """
-    games = _flag_missing(
-        parse_records(bundles.games), "season_missing", _season_ids(star), parse_seasons(bundles.seasons)
-    )
+    games = parse_records(bundles.games)
     for side in SIDES:
         listed = bundles.teams.withColumnRenamed("team_name", f"{side}_team")
         games = _flag_missing(games, f"{side}_missing", _team_ids(star, side), listed)
+    games = _flag_missing(games, "season_missing", _season_ids(star), parse_seasons(bundles.seasons))
     return games.selectExpr("*", f"{' OR '.join(_MISSING)} AS skipped")
 
 
@@ -92,7 +91,7 @@ def with_stored_ids(records: DataFrame, teams: DataFrame, seasons: DataFrame) ->
     resolved = records.join(F.broadcast(seasons), SEASON)
     for side in SIDES:
         ids = teams.selectExpr(f"team_name AS {side}_team", f"team_id AS {side}_team_id")
-        resolved = attach(resolved, ids, [f"{side}_team"])
+        resolved = _look_up(resolved, ids, [f"{side}_team"], "inner")
     return resolved
 
 
@@ -106,13 +105,18 @@ def with_missing_ids(records: DataFrame, star: Star) -> DataFrame:
     return records
 
 
-def new_games(records: DataFrame, star: Star) -> DataFrame:
-    """Rows for the games table. Records that carry no `game_id` are numbered in load order."""
+def new_games(records: DataFrame, star: Star, highest_id: int) -> DataFrame:
+    """Rows for the games table. Records that carry no `game_id` are numbered in load order, above `highest_id`."""
     if "game_id" not in records.columns:
-        records = assign_ids(records, "game_id", LOAD_ORDER, above=star.games)
+        records = assign_ids(records, "game_id", LOAD_ORDER, above=highest_id)
     return with_missing_ids(records, star).select("game_id", *GAME_VALUES, *LOAD_ORDER)
 
 
+def _look_up(records: DataFrame, ids: DataFrame, keys: list[str], how: str) -> DataFrame:
+    join = join_bucketed if is_bucketed_by(records, keys) else attach
+    return join(records, ids.dropna(), keys, how)
+
+
 def _team_ids(star: Star, side: str) -> DataFrame:
     """Should adopted tables hold a name twice, its lowest id is used, so that no record loads twice."""
     return star.teams.groupBy(F.col("team_name").alias(f"{side}_team")).agg(F.min("team_id").alias(f"{side}_team_id"))
@@ -131,6 +135,6 @@ def _flag_missing(games: DataFrame, flag: str, stored_ids: DataFrame, listed: Da
     *keys, id_column = stored_ids.columns
     # Most listed values are stored already. Without them the lists are usually small enough to broadcast.
     only_listed = listed.selectExpr("bundle_id", *keys, "true AS _listed").dropna().join(stored_ids, keys, "left_anti")
-    games = attach(games, stored_ids.dropna(), keys, "left")
+    games = _look_up(games, stored_ids, keys, "left")
     games = attach(games, only_listed.distinct(), ["bundle_id", *keys], "left")
     return games.withColumn(flag, F.isnull(id_column) & F.isnull("_listed")).drop("_listed")

@@ -144,9 +144,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return slices.join(F.broadcast(starts), "_slice").selectExpr(*rows.columns, f"_start + _rows_before + 1 AS {name}")
 
 
-def assign_ids(rows: DataFrame, name: str, order: Sequence[str], above: DataFrame | None = None) -> DataFrame:
-    """Add positive ids in the unique `order`, which continue from column `name` of `above` without gaps."""
-    highest = F.lit(0) if above is None else above.selectExpr(f"greatest(max({name}), 0)").scalar()
+def assign_ids(rows: DataFrame, name: str, order: Sequence[str], above: DataFrame | int = 0) -> DataFrame:
+    """Add positive ids in the unique `order`, which continue without gaps from a number or a table's column `name`."""
+    highest = F.lit(above) if isinstance(above, int) else above.selectExpr(f"greatest(max({name}), 0)").scalar()
     return number_rows(rows, order, name).withColumn(name, F.col(name) + highest)
 
 

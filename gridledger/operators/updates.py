@@ -20,8 +20,8 @@ def newest_per_fixture(records: DataFrame) -> DataFrame:
     return newest.select(*FIXTURE, "newest.*")
 
 
-def fixture_changes(records: DataFrame, star: Star) -> DataFrame:
-    """Insert each record of `newest_per_fixture` whose fixture is not stored, in landing order.
+def fixture_changes(records: DataFrame, star: Star, highest_id: int) -> DataFrame:
+    """Insert each record of `newest_per_fixture` whose fixture is not stored, in landing order above `highest_id`.
 
     If it is stored but never with the record's full score, all of its games are corrected to that score.
     The result has the form of `corrections.game_changes`.
@@ -33,7 +33,7 @@ def fixture_changes(records: DataFrame, star: Star) -> DataFrame:
         return attach(rows, stored.select(*columns).distinct(), columns, "left_anti")
 
     values = F.struct(*GAME_VALUES)
-    absent = assign_ids(not_stored(offered, STORED_FIXTURE), "game_id", _LANDING_ORDER, above=star.games)
+    absent = assign_ids(not_stored(offered, STORED_FIXTURE), "game_id", _LANDING_ORDER, above=highest_id)
     inserted = absent.select("game_id", values.alias("after"), F.lit("inserted").alias("outcome"))
     revised = not_stored(scored(offered), [*STORED_FIXTURE, *SCORELINE]).select(*STORED_FIXTURE, *SCORELINE)
     corrected = attach(stored.withColumn("before", values).drop(*SCORELINE), revised, STORED_FIXTURE).select(

@@ -45,8 +45,8 @@ class _CheckedBundles:
         logs = {"load_log": self.outcomes, "skipped_games": loading.skipped_games(games)}
         # The games carry the ids of the baseline's teams already, so only later teams are joined to them.
         later_teams = store.read("teams").join(self.baseline.read("teams"), "team_id", "left_anti")
-        rows = loading.new_games(games.where("NOT skipped"), replace(store.star(), teams=later_teams))
-        _add_games(store, rows, **logs)
+        star = replace(store.star(), teams=later_teams)
+        _add_games(store, loading.new_games(games.where("NOT skipped"), star, store.highest_game_id()), **logs)
 
     def _committed(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.outcomes.where(F.col("status") == loading.COMMITTED), "bundle_id", "left_semi")
@@ -146,7 +146,7 @@ def add_records(store: Store, records: DataFrame) -> None:
     accepted = checked.where("reason IS NULL")
     add_dimensions(store, team_names(accepted), accepted)
     rejected = checked.where("reason IS NOT NULL").select(*loading.LOAD_ORDER, "reason", "record.*")
-    _add_games(store, loading.new_games(accepted, store.star()), quarantined_records=rejected)
+    _add_games(store, loading.new_games(accepted, store.star(), store.highest_game_id()), quarantined_records=rejected)
 
 
 def add_dimensions(store: Store, teams: DataFrame, seasons: DataFrame) -> None:

@@ -1,11 +1,17 @@
 """Correct, remove and tidy up stored rows. Each job is one commit, so a stop leaves the old tables in force."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridledger.domain import TEAM_IDS
 from gridledger.operators import consolidation, constraints, corrections
 from gridledger.operators.audit import double_loads
+from gridledger.operators.joins import any_among
 from gridledger.operators.sequences import near_any
 from gridledger.plans.summaries import rebuild_summaries, update_summaries
+from gridledger.sources.layout import is_laid_out
 from gridledger.sources.scratch import materialize, scratch_scope
 from gridledger.sources.store import Store
 
@@ -29,22 +35,42 @@ def merge_staged_games(staged: DataFrame, store_folder: str) -> None:
 
 
 def change_games(store: Store, changes: DataFrame) -> None:
-    """Apply written `game_changes`, rewriting only the parts that hold a changed game. The caller commits."""
+    """Apply written `game_changes`, rewriting only the season folders that hold a changed game. The caller commits."""
     if changes.isEmpty():
         return
     edited = changes.where("before IS NOT NULL").select("game_id")
     nearby = near_any(edited, "game_id")
-    touched = store.parts_holding("games", lambda games: games.where(nearby).join(edited, "game_id", "left_semi"))
-    store.rewrite("games", touched, lambda games: corrections.apply_changes(games, changes))
+    touched = store.take_out_games(lambda games: games.where(nearby).join(edited, "game_id", "left_semi"))
+    store.append(games=corrections.apply_changes(touched, changes))
     update_summaries(store, added=changes.select("after.*"), removed=changes.select("before.*"))
 
 
 def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
-    """Delete the requested teams and seasons with all their games, and verify that no game is orphaned."""
+    """Delete the requested teams and seasons with all their games, and verify that no game is orphaned.
+
+    A season goes with its folders, so no other season's file is even opened. For a team, only the season folders
+    that hold one of its games are rewritten.
+    """
     store = Store(removals.sparkSession, store_folder)
-    kept = corrections.cascade_delete(store.star(), removals)
-    store.replace(games=kept.games, teams=kept.teams, seasons=kept.seasons)
-    _commit_rewritten(store)
+    star = store.star()
+    season_ids = [row.season_id for row in star.seasons.join(removals, "season_id", "left_semi").collect()]
+    is_orphaned = F.col("season_id").isin(season_ids) | any_among(TEAM_IDS, removals.select("team_id"))
+    store.take_out_seasons(season_ids)
+    touched = store.take_out_games(lambda games: games.where(is_orphaned))
+    kept = corrections.cascade_delete(replace(star, games=touched), removals)
+    if not touched.isEmpty():
+        store.append(games=kept.games)
+    store.replace(teams=kept.teams, seasons=kept.seasons)
+    if orphan := store.read("games").where(is_orphaned).first():
+        raise constraints.IntegrityError(f"a game still refers to a deleted row: {orphan.asDict()}")
+    rebuild_summaries(store)
+    store.commit()
+
+
+def retire_seasons(spark: SparkSession, store_folder: str, first_kept_year: int) -> None:
+    """Delete all seasons before a year, with their games."""
+    old = Store(spark, store_folder).read("seasons").where(F.col("season_year") < first_kept_year)
+    remove_teams_and_seasons(old.selectExpr("season_id", "bigint(NULL) AS team_id"), store_folder)
 
 
 @scratch_scope()
@@ -62,19 +88,20 @@ def consolidate_store(spark: SparkSession, store_folder: str) -> None:
         teams=star.teams.join(store.read("merged_teams"), "team_id", "left_anti"),
         games=games.join(store.read("merged_games"), "game_id", "left_anti"),
     )
-    _commit_rewritten(store)
+    references = constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)
+    constraints.verify_store(store.star(), {"games": references})
+    rebuild_summaries(store)
+    store.commit()
 
 
 def compact_store(spark: SparkSession, store_folder: str) -> None:
-    """Rewrite each table that loads have split into several parts as one part of well-sized files."""
-    store = Store(spark, store_folder)
-    scattered = [table for table in store.tables() if len(store.parts(table)) > 1]
-    store.replace(**{table: store.read(table).hint("rebalance") for table in scattered})
-    store.commit()
-
+    """Rewrite each table that loads have split into several parts as one part of well-sized files.
 
-def _commit_rewritten(store: Store) -> None:
-    references = constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)
-    constraints.verify_store(store.star(), {"games": references})
-    rebuild_summaries(store)
+    Adopted games are rewritten too, which gives them the store's own layout.
+    """
+    store = Store(spark, store_folder)
+    scattered = {table: store.read(table).hint("rebalance") for table in store.tables() if len(store.parts(table)) > 1}
+    if "games" in scattered or not all(map(is_laid_out, store.parts("games"))):
+        scattered["games"] = store.read("games")
+    store.replace(**scattered)
     store.commit()

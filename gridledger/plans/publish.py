@@ -1,17 +1,23 @@
-"""Hand the stored games to others: as a table for dashboards, or as a bundle for backup and transfer."""
+"""Hand the stored games to others: as a table for dashboards, bucketed for analysts, or as a bundle for backup."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import NAMED_GAME_VALUES, Star
 from gridledger.operators.bundles import bundle_of_star
 from gridledger.operators.enrich import enriched_games
+from gridledger.session import shuffle_partitions
+from gridledger.sources.buckets import write_bucketed
 from gridledger.sources.bundles import write_bundles
+from gridledger.sources.tables import Tables
 
 _TABLE = "enriched_games"
 _SCHEMA = (
     "game_id bigint, season_year int, season_type string, home_team string, away_team string, "
     "home_score int, away_score int, game_date timestamp, week_number int, round_name string"
 )
+# The tables that are joined to teams twice, each with its home team and its id; and those that they are joined to.
+_BUCKETED = {"games": ("home_team_id", "game_id"), "bundle_games": ("home_team", "record_id")}
+_BESIDE_BUCKETS = ("teams", "seasons", "team_aliases", "bundle_teams", "bundle_seasons")
 
 
 def publish_games(star: Star, folder: str) -> None:
@@ -30,6 +36,19 @@ def read_published_games(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(f"{folder}/{_TABLE}").select("game_id", *NAMED_GAME_VALUES)
 
 
+def publish_bucketed(tables: Tables, folder: str, buckets: int | None = None) -> None:
+    """Copy the stored tables and any waiting bundles to a new folder, with their games bucketed by home team.
+
+    This pays once teams are too many to broadcast: every query on the copy then shuffles the games once to name
+    both sides, instead of twice. There is one bucket per shuffle partition unless `buckets` is given.
+    """
+    buckets = shuffle_partitions(tables.spark) if buckets is None else buckets
+    for table in filter(tables.has, _BUCKETED):
+        write_bucketed(tables.read(table), f"{folder}/{table}.parquet", *_BUCKETED[table], buckets)
+    for table in filter(tables.has, _BESIDE_BUCKETS):
+        tables.read(table).write.parquet(f"{folder}/{table}.parquet")
+
+
 def export_bundle(star: Star, bundle_folder: str) -> None:
     """Overwrite a bundle with everything stored, in the form that `load.load_bundle_folder` accepts.
 

@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing a folder per season or year is quicker done directly than by a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

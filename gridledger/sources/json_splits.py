@@ -144,12 +144,12 @@ def _cuts(chunks: DataFrame) -> DataFrame:
 
     quoted = carry(chunks, after_value=Latest("ends_value"), quotes_before=Total("quotes"))
     read = quoted.selectExpr("file_id", *_PLACE, "after_value", "inline(array(readings[int(quotes_before % 2)]))")
+    between_items = "comma -> depth + comma.depth IN (1, 2) AND (comma.at > 0 OR after_value)"
     nested = carry(read, depth=Total("depth_change")).selectExpr(
         "file_id",
         *_PLACE,
         "depth",
-        """if(after_value IS NULL, struct(0L AS depth, 0 AS at),
-              get(filter(commas, comma -> depth + comma.depth IN (1, 2) AND (comma.at > 0 OR after_value)), 0)) AS cut""",
+        f"if(after_value IS NULL, struct(0L AS depth, 0 AS at), get(filter(commas, {between_items}), 0)) AS cut",
         "get(filter(left_open, bracket -> depth + bracket.depth = 2), 0).opening AS opened",
     )
     level = "CASE depth + cut.depth"

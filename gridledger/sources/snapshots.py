@@ -7,7 +7,6 @@ parts that nobody reads, and every earlier version stays readable. One writer at
 """
 
 import json
-import posixpath
 import uuid
 from collections.abc import Callable, Collection
 from functools import partial
@@ -54,8 +53,7 @@ class Snapshot:
         """A table, or only what was appended to it from the part with index `first_part` on."""
         if not self.has(table):
             raise LookupError(f"{self.root} has no table named {table}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return read_parts(self.spark, schema, self.parts(table)[first_part:])
+        return self._read_parts(table, self.parts(table)[first_part:])
 
     def declare(self, table: str, schema: str, *paths: str) -> None:
         """Define a table as the given Parquet locations, which are read in place, or as empty."""
@@ -78,20 +76,10 @@ class Snapshot:
     def rewrite(self, table: str, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some `parts` of a table by one that holds `change` of their rows. The others are not read."""
         entry = self._tables[table]
-        rows = change(read_parts(self.spark, StructType.fromJson(entry["schema"]), list(parts)))
+        rows = change(self._read_parts(table, list(parts)))
         entry["parts"] = [listed for listed, path in zip(entry["parts"], self.parts(table)) if path not in parts]
         self.append(**{table: rows})
 
-    def parts_holding(self, table: str, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The parts with a row that `pick` keeps. Parts that are read in place count as one."""
-        if not self.parts(table):
-            return []
-        matching = pick(self.read(table).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS folder"))
-        folders = {row.folder for row in matching.select("folder").distinct().collect()}
-        own = {posixpath.basename(part): part for part in self.parts(table) if part.startswith(f"{self.root}/{table}/")}
-        in_place = [part for part in self.parts(table) if part not in own.values()] if folders - own.keys() else []
-        return [*in_place, *(part for folder, part in own.items() if folder in folders)]
-
     def clear(self) -> None:
         """Start the next version without any table or mark."""
         self._tables, self.marks = {}, {}
@@ -102,11 +90,20 @@ class Snapshot:
         self._manifest(self.version + 1).publish_text(manifest)
         self.version += 1
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
+    def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
+        return read_parts(self.spark, self._schema(table), parts)
+
     def _write_parts(self, tables: dict[str, DataFrame]) -> dict[str, str]:
-        parts = {table: f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex}" for table in tables}
-        writes = [partial(tables[table].write.parquet, f"{self.root}/{part}") for table, part in parts.items()]
-        concurrently(self.spark, writes)
-        return parts
+        name = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
+        writes = [partial(self._write_part, table, rows, name) for table, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, writes)))
+
+    def _write_part(self, table: str, rows: DataFrame, name: str) -> str:
+        rows.write.parquet(f"{self.root}/{table}/{name}")
+        return f"{table}/{name}"
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:08d}.json")

@@ -1,9 +1,13 @@
 """The store: games, teams and seasons, with the logs and summaries that jobs keep beside them."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import schemas
 from gridledger.domain import Star
+from gridledger.sources import layout
+from gridledger.sources.footers import highest_id
 from gridledger.sources.scratch import new_folder
 from gridledger.sources.snapshots import Snapshot
 from gridledger.sources.tables import Tables
@@ -18,7 +22,7 @@ _LOAD_LOG = "bundle_id bigint, status string, faults array<string>, games_read b
 
 
 class Store(Snapshot):
-    """A snapshot that holds the star schema."""
+    """A snapshot that holds the star schema, with its games written as `layout` says."""
 
     @classmethod
     def open_or_create(cls, spark: SparkSession, root: str) -> "Store":
@@ -58,3 +62,45 @@ class Store(Snapshot):
         """The three tables; optionally with only the games appended since an earlier version."""
         first_part = len(appended_since.parts("games")) if appended_since else 0
         return Star(self.read("games", first_part), self.read("teams"), self.read("seasons"))
+
+    def highest_game_id(self) -> int:
+        """The id that new games continue from. It comes from the files' footers, so no game is read."""
+        return highest_id(self.spark, self.parts("games"), "game_id")
+
+    def take_out_seasons(self, season_ids: Collection[int]) -> None:
+        """Unlist the folders of these seasons, without opening a file. Games in another layout are not affected."""
+        names = set(map(str, season_ids))
+        self._take_out(lambda folder: layout.season_of(folder) in names)
+
+    def take_out_games(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Unlist the season folders with a game that `pick` keeps, and return all their games, to be appended anew.
+
+        All games in another layout count as one folder.
+        """
+        if not self.parts("games"):
+            return self.read("games")
+        key = layout.folder_key_of_row().alias("folder_key")
+        picked = pick(layout.read_games(self.spark, self._schema("games"), self.parts("games"), key))
+        touched = {row.folder_key for row in picked.select("folder_key").distinct().collect()}
+        return self._read_parts("games", self._take_out(lambda folder: layout.folder_key(folder) in touched))
+
+    def _take_out(self, is_chosen: Callable[[str], bool]) -> list[str]:
+        """A part that loses a folder is listed by its remaining folders from then on."""
+        kept, taken = [], []
+        for part in self.parts("games"):
+            folders = layout.season_folders(self.spark, part)
+            chosen = [folder for folder in folders if is_chosen(folder)]
+            kept += [folder for folder in folders if folder not in chosen] if chosen else [part]
+            taken += chosen
+        self._tables["games"]["parts"] = [path.removeprefix(f"{self.root}/") for path in kept]
+        return taken
+
+    def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
+        if table == "games":
+            return layout.read_games(self.spark, self._schema(table), parts)
+        return super()._read_parts(table, parts)
+
+    def _write_part(self, table: str, rows: DataFrame, name: str) -> str:
+        if table == "games":
+            return f"{table}/{layout.write_games(rows, f'{self.root}/{table}', name)}"
+        return super()._write_part(table, rows, name)

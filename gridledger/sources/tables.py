@@ -5,10 +5,13 @@ The folder may also be a store. Its games, teams and seasons then come from its
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridledger import schemas
 from gridledger.domain import DEFAULT_ALIASES, Bundles, Star
+from gridledger.sources.buckets import is_bucketed, read_bucketed
 from gridledger.sources.files import Location
+from gridledger.sources.layout import read_games
 from gridledger.sources.snapshots import Snapshot, read_parts
 
 
@@ -29,17 +32,28 @@ class Tables:
     def paths(self, table: str) -> list[str]:
         return self._stored.parts(table) if self._stored.has(table) else [f"{self.folder}/{table}.parquet"]
 
+    def has(self, table: str) -> bool:
+        return all(Location(self.spark, path).exists() for path in self.paths(table))
+
     def read(self, table: str) -> DataFrame:
-        return read_parts(self.spark, schemas.BY_TABLE[table], self.paths(table))
+        reader = read_games if table == "games" else read_parts
+        return reader(self.spark, StructType.fromDDL(schemas.BY_TABLE[table]), self.paths(table))
 
     def star(self) -> Star:
-        return Star(self.read("games"), self.read("teams"), self.read("seasons"))
+        return Star(self._read_for_joins("games"), self.read("teams"), self.read("seasons"))
 
     def aliases(self) -> DataFrame:
         """The folder's `team_aliases`. It must exist, because figures without it would look right and be wrong."""
-        if not all(Location(self.spark, path).exists() for path in self.paths("team_aliases")):
+        if not self.has("team_aliases"):
             raise FileNotFoundError(f"{self.folder} has no team_aliases; `gridledger init-aliases` starts a list")
         return self.read("team_aliases")
 
     def bundles(self) -> Bundles:
-        return Bundles(self.read("bundle_games"), self.read("bundle_teams"), self.read("bundle_seasons"))
+        return Bundles(self._read_for_joins("bundle_games"), self.read("bundle_teams"), self.read("bundle_seasons"))
+
+    def _read_for_joins(self, table: str) -> DataFrame:
+        """A table with its buckets and lanes, if it has any."""
+        paths = self.paths(table)
+        if len(paths) == 1 and is_bucketed(self.spark, paths[0]):
+            return read_bucketed(self.spark, paths[0], schemas.BY_TABLE[table])
+        return self.read(table)

@@ -75,7 +75,7 @@ def _store_finals(store: Store, batch: DataFrame) -> None:
         return
     add_dimensions(store, team_names(news), news)
     star = store.star()
-    added = assign_ids(news.where("game_id IS NULL").drop("game_id"), "game_id", POLL_ORDER, above=star.games)
+    added = assign_ids(news.where("game_id IS NULL").drop("game_id"), "game_id", POLL_ORDER, store.highest_game_id())
     games = materialize(with_missing_ids(news.where("game_id IS NOT NULL").unionByName(added), star))
     LIVE_GAMES.upsert(store, games.select("event_id", "game_id", *POLL_ORDER))
     edits = games.selectExpr("*", "polled_at AS changed_at", "poll_id AS stage_id")

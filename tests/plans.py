@@ -1,6 +1,6 @@
 """Look at the plans of a query, including those behind the tables that it writes on the way."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -25,3 +25,28 @@ def before_each_write(monkeypatch: pytest.MonkeyPatch, look: Callable[[DataFrame
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", look_and_write)
+
+
+def rows_scanned(frame: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that come out of its file scans with this column, before any filter."""
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in _steps_with(frame, "Scan", column))
+
+
+def shuffles_with(frame: DataFrame, column: str) -> int:
+    """Run a query, and count the shuffles that this column passes through."""
+    return len(_steps_with(frame, "Exchange", column))
+
+
+def _steps_with(frame: DataFrame, kind: str, column: str) -> list:
+    def below(step) -> Iterator:
+        yield step
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from below(step.plan())
+        for place in range(step.children().size()):
+            yield from below(step.children().apply(place))
+
+    frame.collect()
+    steps = below(frame._jdf.queryExecution().executedPlan())
+    return [step for step in steps if step.nodeName().startswith(kind) and column in step.schema().fieldNames()]
