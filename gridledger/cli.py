@@ -83,6 +83,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "url": {"help": "JDBC URL; GRIDLEDGER_DB_USER and GRIDLEDGER_DB_PASSWORD hold the login"},
     "home_score": {"type": score},
     "away_score": {"type": score},
+    "first_kept_year": {"type": int},
     "query": {"choices": sorted(catalogue()), "metavar": "query", "help": "one of: %(choices)s"},
     "job": {"choices": list(_STREAMS)},
     "--seasons": {"type": season_range, "metavar": "FIRST[-LAST]"},
@@ -90,6 +91,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--era-aware": {"action": "store_true", "help": "file weeks 4 and 5 by the order of the bowls in that era"},
     "--document": {"action": "store_true", "help": "read the form with one JSON document per bundle"},
     "--waves": {"type": int, "help": "load resumably in this many waves, passing over bundles already loaded"},
+    "--buckets": {"type": int, "help": "by default, one per shuffle partition"},
     "--create": {"action": "store_true", "help": "create the tables first"},
     "--aliases": {"help": "Parquet table of (old_name, new_name); by default the tables' own"},
     "--name": {"help": "only this franchise"},
@@ -176,6 +178,13 @@ def _update(spark: SparkSession, options: Options) -> None:
     update.update_store(spark, options.landing, options.store, options.seasons or EXTRACTED_SEASONS)
 
 
+@_command("backfill-dates", "landing", "store", "--seasons", *_RESULT)
+def _backfill_dates(spark: SparkSession, options: Options) -> DataFrame:
+    """Give undated games their day from the feed, and show how many were filled, unmatched or ambiguous."""
+    update.backfill_dates(spark, options.landing, options.store, options.seasons or EXTRACTED_SEASONS)
+    return Store(spark, options.store).read("date_repairs").groupBy("outcome").count()
+
+
 @_command("restore", "dump", "store")
 def _restore(spark: SparkSession, options: Options) -> None:
     """Restore the store from an unchecked backup, setting aside the rows that break a constraint."""
@@ -206,6 +215,12 @@ def _remove(spark: SparkSession, options: Options) -> None:
     maintenance.remove_teams_and_seasons(spark.read.schema(schemas.REMOVALS).parquet(options.removals), options.store)
 
 
+@_command("retire", "store", "first_kept_year")
+def _retire(spark: SparkSession, options: Options) -> None:
+    """Remove all seasons before a year from the store, with their games."""
+    maintenance.retire_seasons(spark, options.store, options.first_kept_year)
+
+
 @_command("summarize", "store")
 def _summarize(spark: SparkSession, options: Options) -> None:
     """Save the scoreline counts and the double-load filter in the store."""
@@ -222,7 +237,7 @@ def _screen(spark: SparkSession, options: Options) -> DataFrame:
 
 @_command("compact", "store")
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Merge the small parts that many loads leave in the store."""
+    """Merge the small parts that many loads leave in the store, and lay out adopted games."""
     maintenance.compact_store(spark, options.store)
 
 
@@ -238,6 +253,12 @@ def _publish(spark: SparkSession, options: Options) -> None:
     publish.publish_games(_star(spark, options), options.folder)
 
 
+@_command("bucket", "tables", "folder", "--buckets")
+def _bucket(spark: SparkSession, options: Options) -> None:
+    """Copy the tables with their games bucketed by home team, for queries on teams too many to broadcast."""
+    publish.publish_bucketed(Tables(spark, options.tables), options.folder, options.buckets)
+
+
 @_command("export", "tables", "bundle")
 def _export(spark: SparkSession, options: Options) -> None:
     """Export the store as a bundle."""

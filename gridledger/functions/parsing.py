@@ -11,6 +11,7 @@ from gridledger.domain import UNKNOWN_WEEK
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_MINUTE = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T(?:[01][0-9]|2[0-3]):[0-5][0-9]Z\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -25,6 +26,11 @@ def parse_day(text: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
 
 
+def parse_day_of_minute(text: Column) -> Column:
+    """A real minute written like 2020-01-05T17:00Z, as the midnight of its day in UTC; otherwise null."""
+    return parse_day(F.regexp_extract(text, _MINUTE, 1))
+
+
 def day_text(instant: Column) -> Column:
     """The UTC day of a timestamp, like 2020-01-05."""
     days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)

@@ -20,6 +20,7 @@ FEED_ORDER = ["calendar_year", "payload_id", "event_index"]
 # The feed quotes some numbers and not others, so every leaf is read as text.
 _EVENT = """struct<
     id: string,
+    date: string,
     season: struct<year: string, slug: string>,
     week: struct<number: string>,
     competitions: array<struct<
@@ -69,6 +70,7 @@ def flatten_feed(scoreboards: DataFrame) -> DataFrame:
         "http_status",
         "state",
         F.col("event.id").alias("event_key"),
+        F.col("event.date").alias("event_date"),
         parse_integer(F.col("event.season.year")).alias("season_year"),
         F.col("event.season.slug").alias("season_type"),
         parse_integer(F.col("event.week.number")).alias("week_number"),

@@ -2,10 +2,11 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.domain import EXTRACTED_SEASONS, RECORD_VALUES
+from gridledger.operators import dates
 from gridledger.operators.extract import classify_events, team_names
 from gridledger.operators.feed import parsed_feed
 from gridledger.operators.loading import check_records
@@ -27,13 +28,35 @@ def update_store(
     and the records that cannot be loaded, with their reasons, as `quarantined_feed_records`.
     """
     store = Store.open_or_create(spark, store_folder)
-    events = classify_events(parsed_feed(read_landing(spark, landing_folder), years), years).where("reason IS NULL")
+    events = _kept_events(spark, landing_folder, years)
     as_text = (F.col(name).cast("string") for name in RECORD_VALUES)
     records = events.select("payload_id", "event_index", "fetched_at", *as_text, F.expr("string(NULL) AS game_date"))
     checked = materialize(check_records(records))
     newest = materialize(newest_per_fixture(checked.where("reason IS NULL")))
     add_dimensions(store, team_names(newest), newest)
     rejected = checked.where("reason IS NOT NULL").select("payload_id", "event_index", "reason", "record.*")
-    store.replace(game_changes=fixture_changes(newest, store.star()), quarantined_feed_records=rejected)
+    changes = fixture_changes(newest, store.star(), store.highest_game_id())
+    store.replace(game_changes=changes, quarantined_feed_records=rejected)
     change_games(store, store.read("game_changes"))
     store.commit()
+
+
+@scratch_scope()
+def backfill_dates(
+    spark: SparkSession, landing_folder: str, store_folder: str, years: Collection[int] = EXTRACTED_SEASONS
+) -> None:
+    """Give undated games the day on which the feed has their fixture, where it has just one, in one commit.
+
+    A second run changes no game. What became of each undated game is kept in the store as `date_repairs`, and the
+    events without a readable date as `undated_events`.
+    """
+    store, events = Store(spark, store_folder), _kept_events(spark, landing_folder, years)
+    store.replace(date_repairs=dates.date_repairs(events, store.star()), undated_events=dates.undated_events(events))
+    if not (filled := store.read("date_repairs").where("day IS NOT NULL")).isEmpty():
+        touched = store.take_out_games(lambda games: games.join(filled, "game_id", "left_semi"))
+        store.append(games=dates.with_repaired_dates(touched, filled))
+    store.commit()
+
+
+def _kept_events(spark: SparkSession, landing_folder: str, years: Collection[int]) -> DataFrame:
+    return classify_events(parsed_feed(read_landing(spark, landing_folder), years), years).where("reason IS NULL")

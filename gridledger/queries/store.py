@@ -1,20 +1,22 @@
 """Queries that load, change, publish and export the store."""
 
 from dataclasses import replace
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import FIXTURE, GAME_VALUES, NAMED_GAME_VALUES, RECORD_VALUES, SCORELINE, SEASON
 from gridledger.operators.constraints import KEPT, PRIMARY_KEYS
-from gridledger.operators.enrich import enriched_games
+from gridledger.operators.enrich import enriched_games, with_season
 from gridledger.operators.sequences import split_by_range
 from gridledger.plans import load, maintenance, publish, sync
 from gridledger.plans.rebuild import rebuild_store
 from gridledger.plans.restore import restore_store
-from gridledger.plans.update import update_store
+from gridledger.plans.update import backfill_dates, update_store
 from gridledger.sources.bundles import read_bundles, read_documents, write_bundles, write_documents
 from gridledger.sources.database import trial_database
+from gridledger.sources.footers import highest_id
 from gridledger.sources.landing import land_scoreboards
 from gridledger.sources.scratch import new_folder
 from gridledger.sources.store import Store
@@ -61,6 +63,17 @@ def update_store_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give undated games their day from the landed feed, and return each with its outcome and its date now."""
+    tables, landing_folder = Tables(spark, data_dir), new_folder(spark, "landing")
+    store = Store.trial_copy(tables)
+    land_scoreboards(tables.read("scoreboards"), landing_folder)
+    backfill_dates(spark, landing_folder, store.root)
+    repaired = store.newest()
+    games = repaired.read("date_repairs").join(repaired.read("games"), "game_id")
+    return games.select("game_id", "feed_days", "outcome", "game_date")
+
+
 def restore_store_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a store from the unchecked dump, and return for every dumped row whether it was kept, or why not."""
     dump, folder = Tables(spark, data_dir), new_folder(spark, "store")
@@ -125,6 +138,32 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.union(teams).union(seasons)
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the games out by season and scoreline, with filters of their teams, and return them read back."""
+    store = Store.trial_copy(Tables(spark, data_dir))
+    maintenance.compact_store(spark, store.root)
+    return Tables(spark, store.root).read("games")
+
+
+def retire_old_seasons(spark: SparkSession, data_dir: str, first_kept_year: int = 1970) -> DataFrame:
+    """Lay the games out by season, drop the folders of those before a year, and count the games left in each."""
+    store = Store.trial_copy(Tables(spark, data_dir))
+    maintenance.compact_store(spark, store.root)
+    maintenance.retire_seasons(spark, store.root, first_kept_year)
+    left = store.newest().star()
+    return with_season(left.games.groupBy("season_id").count(), left.seasons).selectExpr(*SEASON, "count AS games")
+
+
+def next_free_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that the next game, team and season would get, from the files' footers alone."""
+    tables = Tables(spark, data_dir)
+    rows = (
+        spark.sql(f"SELECT '{table}' AS table_name, {highest_id(spark, tables.paths(table), key)}L + 1 AS next_id")
+        for table, key in PRIMARY_KEYS.items()
+    )
+    return reduce(DataFrame.union, rows)
+
+
 def export_store_as_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as a JSON bundle that the loader accepts, and return the games read back."""
     folder = new_folder(spark, "export")
@@ -148,6 +187,13 @@ def publish_enriched_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_published_games(spark, folder)
 
 
+def publish_bucketed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the games bucketed by home team, and return them with both teams' names joined on from there."""
+    folder = new_folder(spark, "bucketed")
+    publish.publish_bucketed(Tables(spark, data_dir), folder)
+    return enriched_games(Tables(spark, folder).star()).select("game_id", *SEASON, "home_team", "away_team", *SCORELINE)
+
+
 def sync_store_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest games as a load on top of a database of the older ones, then read all back in parallel."""
     star, folder = Tables(spark, data_dir).star(), new_folder(spark, "store")

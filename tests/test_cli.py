@@ -47,6 +47,10 @@ def test_from_saved_documents_to_answers(run, tmp_path):
     run("consolidate @store")
     run("update @landing @store")
     assert run("find @store 31 17").count("2022: Auks 31 - 17 Bees") == 1
+    assert "|unmatched|2 " in run("backfill-dates @landing @store")
+    run("bucket @store @bucketed --buckets 3")
+    run("retire @store 2023")
+    assert ("Auks" in run("find @bucketed 31 17"), "Auks" in run("find @store 31 17")) == (True, False)
     run("report @landing @reports --seasons 2022 --era-aware --since 2000-01-01")
     (report,) = tmp_path.glob("reports/*/*.json")
     assert json.loads(report.read_text())["Playoffs"]["Super Bowl"] == ["Auks 31 - 17 Bees"]

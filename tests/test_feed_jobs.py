@@ -1,21 +1,26 @@
 import hashlib
 import json
 import re
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridledger.domain import POST_SEASON_ROUNDS
+from gridledger.functions.parsing import day_text
 from gridledger.operators.feed import latest_events, parse_documents
+from gridledger.operators.feed_fields import profile_fields
+from gridledger.plans import load
 from gridledger.plans.extract import extract_landing
 from gridledger.plans.rebuild import rebuild_store
 from gridledger.plans.reports import refresh_season_reports, write_season_reports
-from gridledger.plans.update import update_store
+from gridledger.plans.update import backfill_dates, update_store
 from gridledger.sources.landing import land_scoreboards, read_landing
 from gridledger.sources.reports import read_reports
 from gridledger.sources.store import Store
 from gridledger.sources.tables import Tables
-from tests.rows import REGULAR, at, event, game, response, seasons, teams, values
+from tests.rows import POST, REGULAR, at, event, game, record, response, seasons, teams, values
 
 
 def json_lines(folder: Path) -> list[dict]:
@@ -138,3 +143,74 @@ def test_an_update_inserts_corrects_and_is_safe_to_repeat(spark, make_tables, tm
         scores = values(updated.read("games"), "game_id", "home_score")
         assert scores == [(4, 21), (5, 21), (6, 20), (7, 20), (8, 0), (9, 20), (10, None)]
         assert values(updated.read("quarantined_feed_records"), "event_index", "reason") == [(4, "bad_score")]
+
+
+def test_undated_games_take_the_one_day_that_the_feed_has_for_them(spark, make_tables, tmp_path):
+    days_by_week = {
+        1: ["2020-09-13T23:59Z", "2020-09-13T00:00Z", "2020-09-14"],
+        None: ["2021-01-02T17:00Z"],
+        2: ["2020-09-20T23:59Z", "2020-09-21T00:00Z"],
+        3: [None, "2021-02-30T17:00Z", "2020-09-27T24:00Z", "2020-9-27T17:00Z", "2020-09-27T17:00:00Z"],
+        4: ["2020-10-04T17:00Z"],
+    }
+    events = [event(week=week, home_score=3) | {"date": day} for week, days in days_by_week.items() for day in days]
+    other_fixtures = [event(week=5, home="Bees", away="Auks"), event(week=5, home="auks"), event(slug=POST, week=5)]
+    default = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    tables = make_tables(
+        games=[
+            game(1, game_date=default),
+            game(2, week_number=None),
+            game(3, week_number=2, game_date=default),
+            game(4, week_number=3),
+            game(5, week_number=4, game_date=default.replace(second=1)),
+            game(6, week_number=5),
+        ],
+        bundle_games=[record(70)],
+        teams=teams("Auks", "Bees"),
+        seasons=seasons(2020),
+        scoreboards=[response(1, 2020, *events, *(each | {"date": "2020-10-11T17:00Z"} for each in other_fixtures))],
+    )
+    store = Store.copy_of(tables, f"{tmp_path}/store")
+    load.load_records(tables.read("bundle_games"), store.root)
+    others = values(store.newest().read("games").drop("game_date"))
+    land_scoreboards(tables.read("scoreboards"), f"{tmp_path}/landing")
+    left = [(3, 2, "ambiguous"), (4, 0, "unmatched"), (6, 0, "unmatched")]
+    for outcomes in ([(1, 1, "filled"), (2, 1, "filled"), *left, (7, 1, "filled")], left):
+        backfill_dates(spark, f"{tmp_path}/landing", store.root)
+        repaired = store.newest()
+        assert values(repaired.read("date_repairs").drop("day")) == outcomes
+        days = [day for _, day in values(repaired.read("games").select("game_id", day_text(F.col("game_date"))))]
+        assert days == ["2020-09-13", "2021-01-02", "1970-01-01", None, "1970-01-01", None, "2020-09-13"]
+        assert values(repaired.read("games").drop("game_date")) == others
+        assert values(repaired.read("undated_events"), "event_index") == [2, 6, 7, 8, 9, 10]
+
+
+def test_a_profile_of_fields_worked_out_by_hand(make_tables):
+    bodies = [
+        (2020, '{"e": [{"n": " 007"}, {"n": "2147483648"}, {"n": "-2147483648"}, {}, [null]], "a.b": 1, "a.b": true}'),
+        (2020, '{"e": [{"\\u006e": 1e400}], "a": {}}'),
+        (2021, '{"a": {"b": "24.0"}}'),
+        # Corrupted on purpose for this test.
+        *((2022, body) for body in ['{"x": NaN}', '{"x": 1} 2', '[{"x": 1}]', None]),
+    ]
+    responses = [response(number, year, body=body) for number, (year, body) in enumerate(bodies)]
+    tables = make_tables(scoreboards=[*responses, response(9, 2020, body='{"x": 1}', http_status=503)])
+    assert values(profile_fields(tables.read("scoreboards"))) == [
+        (2020, "$", "object", 2, 2, 0),
+        (2020, "$.a", "absent", 1, 1, 0),
+        (2020, "$.a", "object", 1, 1, 0),
+        (2020, "$.a.b", "absent", 2, 1, 0),
+        (2020, "$.a.b", "boolean", 1, 1, 0),
+        (2020, "$.e", "array", 2, 2, 0),
+        (2020, "$.e[]", "array", 1, 1, 0),
+        (2020, "$.e[]", "object", 5, 2, 0),
+        (2020, "$.e[].n", "absent", 1, 1, 0),
+        (2020, "$.e[].n", "number", 1, 1, 0),
+        (2020, "$.e[].n", "string", 3, 1, 2),
+        (2020, "$.e[][]", "null", 1, 1, 0),
+        (2021, "$", "object", 1, 1, 0),
+        (2021, "$.a", "object", 1, 1, 0),
+        (2021, "$.a.b", "absent", 1, 1, 0),
+        (2021, "$.a.b", "string", 1, 1, 0),
+        (2021, "$.e", "absent", 1, 1, 0),
+    ]

@@ -18,12 +18,13 @@ QUERIES = catalogue()
 STATEMENTS = statements()
 
 QUADRATIC_OR_PER_ROW = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-# Queries that report on a fixed list of years, scores or constraints, whatever the tables hold.
+# Queries that report on a fixed list of years, scores, tables or constraints, whatever the tables hold.
 ROWS_WITHOUT_DATA = {
     "feed_coverage": 80,
     "winner_loser_score_grid": 5151,
     "forecast_scoreline_odds": 10201,
     "store_integrity_report": 20,
+    "next_free_ids": 3,
 }
 
 
