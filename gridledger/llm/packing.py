@@ -27,7 +27,7 @@ from gridledger.sources.scratch import materialize
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 _FORKS = "array<struct<total long, own long, second boolean>>"
-_TOKENS_AT_ONCE = 2**21
+_TOKENS_AT_ONCE = 2**18
 
 
 def pack(
@@ -141,6 +141,8 @@ def _tokenize_in_order(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ahead[source] += count
             kept = {name: batch[name] for name in batch.column_names if name != "text"}
             yield pa.record_batch({**kept, "place_in_slice": places, "doc_tokens": counts, "ids": ids})
+            # Encoding takes several times a batch's size, which Arrow would otherwise keep for the worker's life.
+            pa.default_memory_pool().release_unused()
 
     # The last two keys let rows that share an id, and even copies of one row, be cut apart.
     keys = ["queue", "source", "doc_id", F.xxhash64("text"), "origin"]
