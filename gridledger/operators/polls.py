@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridledger.domain import NAMED_GAME_VALUES, PRO_BOWL, SEASON_TYPES, UNKNOWN_DATE
 from gridledger.functions.parsing import parse_day, parse_integer
 from gridledger.functions.rounds import event_round
+from gridledger.operators.copies import once_each
 from gridledger.operators.enrich import SIDES, scored
 from gridledger.operators.sequences import Latest, look_back
 
@@ -75,8 +76,7 @@ def polling_stretches(polls: DataFrame) -> DataFrame:
     late = f"unix_micros(arrived_at) - unix_micros(polled_at) > {LATE_AFTER_SECONDS * 1_000_000}"
     period = f"unix_micros(polled_at) - pmod(unix_micros(polled_at), {_SESSION_GAP_MICROS})"
     return (
-        polls.select("poll_id", "event_id", "polled_at", "arrived_at")
-        .dropDuplicates(["poll_id"])
+        once_each(polls.select("poll_id", "event_id", "polled_at", "arrived_at"), "poll_id")
         .groupBy("event_id", F.expr(f"{period} AS period"))
         .agg(
             F.min("polled_at").alias("first_poll"),

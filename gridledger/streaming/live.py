@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.domain import SCORELINE
 from gridledger.operators.competition import RECORD_TERMS
+from gridledger.operators.copies import once_each
 from gridledger.operators.enrich import scored, with_named_franchises
 from gridledger.operators.polls import (
     POLL_ORDER,
@@ -36,8 +37,7 @@ def keep_latest_scores(polls: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `LATEST_SCORES`: every game as its newest poll saw it. A late older poll overwrites nothing."""
     fields = F.struct("poll_id", "polled_at", "home_team", "away_team", *SCORELINE, "completed")
     latest = (
-        poll_scores(polls)
-        .dropDuplicates(["poll_id"])
+        once_each(poll_scores(polls), "poll_id")
         .groupBy("event_id")
         .agg(F.max_by(fields, F.struct(*POLL_ORDER)).alias("newest"), F.count("*").alias("polls"))
     )
@@ -52,7 +52,7 @@ def keep_standings(polls: DataFrame, aliases: DataFrame, folder: str) -> DataStr
 
 def keep_lead_changes(polls: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `LEAD_CHANGES`. A late poll can fall anywhere in a game, so the games it touches are recomputed."""
-    scores = scored(poll_scores(polls)).select("event_id", *POLL_ORDER, *SCORELINE).dropDuplicates(["poll_id"])
+    scores = once_each(scored(poll_scores(polls)).select("event_id", *POLL_ORDER, *SCORELINE), "poll_id")
     return LEAD_CHANGES.rollup_writer(scores, ["poll_id"], lead_changes, folder)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.domain import SCORELINE
+from gridledger.operators.copies import once_each
 from gridledger.operators.enrich import scored
 from gridledger.operators.polls import POLL_ORDER, finals
 from gridledger.streaming.sinks import LiveTable
@@ -47,7 +48,7 @@ def alert_new_scorelines(polls: DataFrame, seen: DataFrame, folder: str) -> Data
 def count_lookup_traffic(lookups: DataFrame, seen: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `TRAFFIC`: per UTC hour the lookups, their different scorelines, and how many never happened."""
     hour = F.expr("timestamp_seconds(unix_seconds(asked_at) - pmod(unix_seconds(asked_at), 3600)) AS hour_start")
-    asked = lookups.dropDuplicates(["lookup_id"]).groupBy(hour, *SCORELINE).agg(F.count("*").alias("lookups"))
+    asked = once_each(lookups, "lookup_id").groupBy(hour, *SCORELINE).agg(F.count("*").alias("lookups"))
 
     def hours(rows: DataFrame) -> DataFrame:
         answered = rows.join(seen.selectExpr(*SCORELINE, "true AS happened"), SCORELINE, "left")
