@@ -61,7 +61,9 @@ def elo_ratings(star: Star, aliases: DataFrame, opponents_per_lane: int = OPPONE
         for number, year in enumerate(years):
             query = _play_season(query, number, year, split=busiest["lanes"] > 1)
             seasons.append(f"{year}, rating_{number}, rating_{number + 1}")
-        written = materialize(routes.sparkSession.sql(query, ratings=waiting.where(f"due = {stint}"), routes=routes))
+        rated = routes.sparkSession.sql(query, ratings=waiting.where(f"due = {stint}"), routes=routes)
+        # Every later stint looks here for the ratings that are due, and in this order it can skip the others.
+        written = materialize(rated.sortWithinPartitions("due"))
         history = history.union(written.selectExpr("franchise", f"stack({len(seasons)}, {', '.join(seasons)})"))
         waiting = waiting.union(written.select("franchise", "due", f"rating_{len(seasons)}"))
 

@@ -51,7 +51,7 @@ def season_standings(games: DataFrame) -> DataFrame:
     )
     rates = records.selectExpr("season_year", "franchise AS opponent", "wins / (wins + losses + ties) AS rate")
     schedules = (
-        pairings.join(rates, ["season_year", "opponent"])
+        attach(pairings, rates, ["season_year", "opponent"])
         .groupBy(*entry)
         .agg(F.expr("sum(games * rate) / sum(games) AS opponent_win_rate"))
     )

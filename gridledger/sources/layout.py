@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridledger.domain import SCORELINE, TEAM_IDS
+from gridledger.session import shuffle_partitions
 from gridledger.sources.files import Location
 from gridledger.sources.snapshots import read_parts
 
@@ -28,6 +29,9 @@ ROW_GROUP_SETTING = "spark.gridledger.gamesPerRowGroup"
 
 _CLUSTERING = ["season_id", *SCORELINE, "game_id"]
 _GAMES_PER_ROW_GROUP = 500_000
+# Creating a file for every season takes long in one task, however small the files. So while a session has so few
+# partitions that they add hardly any files, Spark is not allowed to merge them by size.
+_FEW_TASKS = 32
 _BLOOM_FILTERS = {
     # Each filter takes the smallest of several sizes that suits its row group, so small files stay small.
     "parquet.bloom.filter.adaptive.enabled": True,
@@ -41,7 +45,9 @@ _LAID_OUT = re.compile(r"(?P<table>.*)/(?P<folder>part=[^/]+(/season_id=(?P<seas
 def write_games(games: DataFrame, table_folder: str, name: str) -> str:
     """Write a new part of the table, and return its folder's name. A large season is written by many tasks."""
     per_row_group = games.sparkSession.conf.get(ROW_GROUP_SETTING, str(_GAMES_PER_ROW_GROUP))
-    clustered = games.repartitionByRange(*_CLUSTERING).sortWithinPartitions(*_CLUSTERING)
+    tasks = shuffle_partitions(games.sparkSession)
+    ranges = [tasks, *_CLUSTERING] if tasks <= _FEW_TASKS else _CLUSTERING
+    clustered = games.repartitionByRange(*ranges).sortWithinPartitions(*_CLUSTERING)
     writer = clustered.write.options(**_BLOOM_FILTERS).option("parquet.block.row.count.limit", per_row_group)
     writer.parquet(f"{table_folder}/part={name}", partitionBy="season_id")
     return f"part={name}"

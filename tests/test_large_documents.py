@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridledger.domain import RECORD_VALUES
 from gridledger.plans.reports import write_season_reports
+from gridledger.sources import ordered_files
 from gridledger.sources.bundles import read_documents, write_documents
 from gridledger.sources.json_splits import read_in_pieces
 from gridledger.sources.ordered_files import ordered_file_writer, sorted_blocks
@@ -107,6 +108,23 @@ def test_a_report_has_the_same_bytes_when_every_task_sorts_a_line_or_two(make_ta
     assert (tmp_path / "season_year=2020" / "report.json").read_bytes() == REPORT.encode()
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_season_with_most_of_the_results_is_sorted_by_many_tasks(make_tables, monkeypatch, tmp_path):
+    sorters = []
+
+    def note_sorters(*arguments):
+        blocks = sorted_blocks(*arguments)
+        sorters.extend(values(blocks, "season_year", "spark_partition_id()"))
+        return blocks
+
+    monkeypatch.setattr(ordered_files, "sorted_blocks", note_sorters)
+    responses = [response(1, 2020, *(event(home_score=score) for score in range(3000))), response(2, 2022, event(2022))]
+    write_season_reports(make_tables(scoreboards=responses).read("scoreboards"), str(tmp_path), [2020, 2022])
+    assert [task for year, task in sorters if year == 2020] == list(range(13))
+    report = json.loads((tmp_path / "season_year=2020" / "report.json").read_text())
+    assert report["Regular Season"] == {"1": [f"Auks {score} - 17 Bees" for score in range(3000)]}
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(("split_bytes", "chunk_bytes"), [(997, 23), (4001, 150), (10**6, 10**6)])
 def test_pieces_add_up_to_their_documents_in_any_layout(spark, configure, tmp_path, split_bytes, chunk_bytes):
