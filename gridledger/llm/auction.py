@@ -6,7 +6,7 @@ the path contracts. Once the path arrives, the prices solve the dual problem: th
 made of tight arcs, so the preferred one among them can be traced without comparing any more costs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import inf
 from typing import NamedTuple
 
@@ -30,11 +30,7 @@ def cheapest_path(layers: Sequence[Layer], origin: int, destination: int) -> lis
 
     Of several cheapest paths, the one with the lexicographically least places is returned.
     """
-    start, goal = (0, origin), (len(layers), destination)
-    exits = _exits_towards(layers, goal)
-    if start not in exits:
-        return None
-    return _first_tight_path(exits, _auction_prices(exits, start, goal), start, goal)
+    return dict(_paths_to(layers, [origin], destination)).get(origin)
 
 
 def shortcut(layers: Sequence[Layer]) -> list[Arc]:
@@ -42,11 +38,22 @@ def shortcut(layers: Sequence[Layer]) -> list[Arc]:
 
     The arcs are in the order of their paths, so ties are broken alike with and without the shortcut.
     """
-    ends = ((tail, head) for tail in {arc.tail for arc in layers[0]} for head in {arc.head for arc in layers[-1]})
-    paths = sorted((path, tail, head) for tail, head in ends if (path := cheapest_path(layers, tail, head)))
+    tails, heads = {arc.tail for arc in layers[0]}, {arc.head for arc in layers[-1]}
+    paths = sorted((path, tail, head) for head in heads for tail, path in _paths_to(layers, tails, head))
     return [Arc(tail, head, sum(layer[place].cost for layer, place in zip(layers, path))) for path, tail, head in paths]
 
 
+def _paths_to(layers: Sequence[Layer], origins: Iterable[int], destination: int) -> Iterator[tuple[int, list[int]]]:
+    """Each origin that has a path, with that path. Prices hold for any origin, so each auction starts from the last."""
+    goal = len(layers), destination
+    exits = _exits_towards(layers, goal)
+    prices = dict.fromkeys(exits, 0)
+    for origin in origins:
+        if (start := (0, origin)) in exits:
+            _raise_prices(exits, prices, start, goal)
+            yield origin, _first_tight_path(exits, prices, start, goal)
+
+
 def _exits_towards(layers: Sequence[Layer], goal: Node) -> Exits:
     """The lattice without its dead ends, whose prices would rise for ever."""
     exits: Exits = {goal: []}
@@ -57,8 +64,9 @@ def _exits_towards(layers: Sequence[Layer], goal: Node) -> Exits:
     return exits
 
 
-def _auction_prices(exits: Exits, start: Node, goal: Node) -> dict[Node, int]:
-    prices, path = dict.fromkeys(exits, 0), [start]
+def _raise_prices(exits: Exits, prices: dict[Node, int], start: Node, goal: Node) -> None:
+    """Extend and contract a path from `start`, raising prices on the way, until it reaches `goal`."""
+    path = [start]
     while (node := path[-1]) != goal:
         best_offer, best_head = inf, goal
         for _, cost, head in exits[node]:
@@ -69,7 +77,6 @@ def _auction_prices(exits: Exits, start: Node, goal: Node) -> dict[Node, int]:
         else:
             path.pop()
         prices[node] = best_offer
-    return prices
 
 
 def _first_tight_path(exits: Exits, prices: dict[Node, int], start: Node, goal: Node) -> list[int]:

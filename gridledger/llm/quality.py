@@ -27,7 +27,7 @@ from gridledger.sources.scratch import materialize, materialize_measured, scratc
 
 _NETWORK = GatedAttention(FEATURES)
 _STORED = np.dtype(np.float16)
-_BAGS_PER_SHARD, _BAGS_PER_STEP = 4096, 64
+_BAGS_PER_SHARD, _BYTES_PER_SHARD, _BAGS_PER_STEP = 4096, 2**25, 64
 _MIXINGS, _STEPS_PER_MIXING = 4, 300
 _STEP_SIZE = 0.01
 # The precision of a Gaussian prior on the weights. It counts for less as the labels grow in number.
@@ -57,10 +57,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, pass
     known = labels.select("doc_id", (F.col("quality").cast("int") > 0).cast("int").alias("label")).dropna()
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
     labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    bags, found = materialize_measured(_bags(labelled, passage_chars), count="count(*)")
+    bags, found = materialize_measured(_bags(labelled, passage_chars), count="count(*)", bytes="sum(length(features))")
     weights = _NETWORK.initial_weights(seed=0)
     if found["count"]:
-        shards = materialize(_shards(bags, ceil(found["count"] / _BAGS_PER_SHARD)))
+        needed = max(found["count"] / _BAGS_PER_SHARD, found["bytes"] / _BYTES_PER_SHARD)
+        shards = materialize(_shards(bags, ceil(needed)))
         for mixing in range(_MIXINGS):
             weights = _train_and_average(shards, weights, mixing, decay=_PRIOR / found["count"])
     return QualityModel(weights, passage_chars)
