@@ -4,14 +4,15 @@ A sentence is toxic with a logistic chance that depends on its cues: words and w
 toxic if any sentence is (noisy-or), so one insult is not diluted by a long text, and the fitted model
 can point at the sentences to blame although none was ever labelled. Every sentence counts in full, however faint.
 Two things keep length alone from convicting: the small chance that a sentence has without any cue is noise in the
-labels and no part of a score, and the fit strikes out cues that mostly stand in harmless sentences.
+labels and no part of a score, and the fit strikes out cues that mostly stand in harmless sentences. It cannot do
+so for a stem that the labelled texts have only in insults, so they should cover the corpus's languages.
 
 Only the text enters a score, and all of it does. A null or wordless text scores 0. Every row, repeated
 or not and whatever its other columns hold, is scored by itself.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -29,7 +30,7 @@ _STEM_LENGTHS = range(3, 8)
 # A cue must be in this many toxic documents, and this many times as frequent among them as among clean ones.
 _MIN_SUPPORT, _MIN_LIFT = 2, 3
 # The sentences that hold a cue must on average have this chance of being toxic.
-_LEAST_MEAN_CHANCE = 0.1
+_LEAST_MEAN_CHANCE = 0.2
 _FILTER_BITS = 20
 _PRIOR_BIAS, _BIAS_PENALTY, _CUE_PENALTY = -8.0, 0.5, 20.0
 # Evidence is about the log of the odds against coincidence. A cue with this much goes unpenalised: insults come in
@@ -228,21 +229,21 @@ def _fit_without_harmless_cues(bags: _Bags, penalties: np.ndarray) -> tuple[np.n
 
     In texts of ordinary length such a cue costs little, but over a long clean one it would add up to a verdict.
     """
-    allowed = np.ones(len(penalties), bool)
     if not bags.toxic.any():
         return np.zeros(len(penalties)), -np.inf
     sentences = np.bincount(bags.use_kind, bags.copies, bags.kinds)
     while True:
-        weights, bias = _fit_noisy_or(bags, penalties, allowed)
+        weights, bias = _fit_noisy_or(bags, penalties)
         excess = sentences * (-np.expm1(-bags.hazards(weights, bias)) - _LEAST_MEAN_CHANCE)
         harmless = np.bincount(bags.hit_cue, excess[bags.hit_kind], len(penalties)) < 0
         if not weights[harmless].any():
             return weights, bias
-        allowed &= ~harmless
+        kept = ~harmless[bags.hit_cue]
+        bags = replace(bags, hit_kind=bags.hit_kind[kept], hit_cue=bags.hit_cue[kept])
 
 
-def _fit_noisy_or(bags: _Bags, penalties: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, float]:
-    """The non-negative weights of the `allowed` cues and the bias that best explain the labels, by Adam with L1."""
+def _fit_noisy_or(bags: _Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative cue weights and the bias that best explain the labels, by Adam with an L1 penalty per cue."""
     cue_count = len(penalties)
     parameters = np.append(np.zeros(cue_count), _PRIOR_BIAS)
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -257,5 +258,5 @@ def _fit_noisy_or(bags: _Bags, penalties: np.ndarray, allowed: np.ndarray) -> tu
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 4 * (1 - step / _STEPS)) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0) * allowed
+        np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters[:-1], float(parameters[-1])
