@@ -45,7 +45,8 @@ def read_in_pieces(spark: SparkSession, path: str, schema: str, chunk_bytes: int
 
     A `piece` has the given `schema` and holds about `chunk_bytes` of its document, or more if a single item is larger.
     Each top-level list is the pieces' lists one after the other, and each top-level scalar is in one piece.
-    `file_id` is a hash of the file's path, size and time. A file that is not one valid object raises.
+    `file_id` is a hash of the file's path, size and time. An empty file has no piece, and any other that is not one
+    valid object raises.
     """
     chunks = materialize(_chunks(spark, path, chunk_bytes))
     around_cut = chunks.join(_cuts(chunks.drop("bytes")), ["file_id", *_PLACE]).selectExpr(
