@@ -4,9 +4,10 @@ A conversation is a lattice with a layer per turn and a node per state of that g
 cheapest way through it. No task sees more than a stretch of a long conversation: stretches are condensed to single
 layers, level by level, and the states at their borders are handed back down. That changes no edit.
 
-Turns are taken by number, nulls first, then by role and text. Only a role's initial matters, so a null, empty or
-unknown role must be changed or deleted. A null text is blank, and a repeated row is a duplicate. Rows with a null
-`conv_id` form one conversation. Texts of any length are compared whole, and other columns are ignored.
+Turns are taken by number, nulls first. Ties go by role, then by how the text opens, then by its digest. Only a role's
+initial matters, so a null, empty or unknown role must be changed or deleted. A null text is blank, and a repeated row
+is a duplicate. Rows with a null `conv_id` form one conversation. Texts of any length are compared whole, and other
+columns are ignored.
 """
 
 import hashlib
@@ -86,9 +87,9 @@ def plan_repairs(turns: DataFrame, costs: Costs = Costs(), stretch: int = 32) ->
         raise ValueError("stretch must be at least 2")
     expose_library(turns.sparkSession)
     given = turns.select("conv_id", "turn", or_empty("role").alias("given_role"), or_empty("text").alias("text"))
-    # The last key only spreads a large group of identical rows over several tasks.
-    spread = given.withColumn("origin", F.spark_partition_id())
-    numbered = number_rows(spread, spread.columns, "position")
+    # Sort keys are sampled to the driver, so they are kept short. The last lets copies of a row be cut apart.
+    ties = {"opening": F.substring("text", 1, 32), "digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    numbered = number_rows(given.withColumns(ties), ["conv_id", "turn", "given_role", *ties], "position")
     untouched = f"array(struct('{KEEP}' AS edit, string(NULL) AS new_role, 0L AS cost))"
     steps = numbered.join(_changed_turns(numbered, costs, stretch), "position", "left").selectExpr(
         "*", f"posexplode(nvl(edits, {untouched})) AS (step, planned)"
