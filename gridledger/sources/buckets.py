@@ -43,7 +43,8 @@ def write_bucketed(rows: DataFrame, path: str, key: str, row_id: str, buckets: i
 
 
 def is_bucketed(spark: SparkSession, path: str) -> bool:
-    return _description(spark, path).exists()
+    # Some file systems raise when asked about a path below a file.
+    return Location(spark, path).is_folder() and _description(spark, path).exists()
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: str) -> DataFrame:
