@@ -4,8 +4,7 @@
   removed or corrected without touching them.
 - Within a season, games are sorted by scoreline across all its files. The statistics of a row group then cover a
   narrow range of scores, and a lookup reads only the few groups whose range holds its own.
-- A team's games are scattered by that order, so each row group gets Bloom filters of its team ids. Parquet leaves one
-  out where a complete dictionary does the same job.
+- A team's games are scattered by that order, so each row group gets Bloom filters of its home and away team ids.
 
 Tables in any other layout, such as adopted ones, are read beside these as they are.
 """
@@ -37,6 +36,9 @@ _BLOOM_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": True,
     **{f"parquet.bloom.filter.enabled#{column}": True for column in TEAM_IDS},
     **{f"parquet.bloom.filter.candidates.number#{column}": 11 for column in TEAM_IDS},
+    # Parquet writes no filter beside a complete dictionary, and consults the two in separate passes. A row group with
+    # a dictionary of its hosts and a filter of its visitors could never be ruled out for "home or away".
+    **{f"parquet.enable.dictionary#{column}": False for column in TEAM_IDS},
 }
 # A part is named like a partition, which lets one scan find the season folders of all parts.
 _LAID_OUT = re.compile(r"(?P<table>.*)/(?P<folder>part=[^/]+(/season_id=(?P<season>[^/]+))?)")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridledger.domain import TEAM_IDS
 from gridledger.operators import franchises, loading, scorelines
 from gridledger.operators.bundles import parse_records
 from gridledger.operators.enrich import enriched_games, franchise_games
@@ -77,8 +78,6 @@ def league(spark, tmp_path_factory):
 def laid_out(spark, league, tmp_path_factory):
     session = spark.newSession()
     session.conf.set(layout.ROW_GROUP_SETTING, "500")
-    # Dictionaries shrink with the row groups, so that they overflow as they would in full-sized ones.
-    session.conf.set("parquet.dictionary.page.size", "1024")
     store = Store.copy_of(Tables(session, league.folder), str(tmp_path_factory.mktemp("laid_out")))
     maintenance.compact_store(session, store.root)
     return Tables(spark, store.root)
@@ -164,6 +163,18 @@ def test_a_franchise_reads_only_the_row_groups_that_its_filters_admit(configure,
     assert rows_scanned(games_of(laid_out), "game_id") > GAMES / 2
 
 
+@pytest.mark.parametrize("sides", [TEAM_IDS, TEAM_IDS[::-1]], ids=["few hosts", "few visitors"])
+def test_row_groups_are_skipped_although_one_side_has_few_teams(spark, configure, tmp_path, sides):
+    configure({layout.ROW_GROUP_SETTING: "500"})
+    games = spark.range(20_000).selectExpr(
+        "id AS game_id", "1 AS season_id", "7 AS home_score", "3 AS away_score", f"id % 9 AS {sides[0]}"
+    )
+    layout.write_games(games.withColumn(sides[1], F.expr("game_id * 7919 % 20000")), str(tmp_path), "only")
+    its_games = spark.read.parquet(str(tmp_path)).where("home_team_id = 10000 OR away_team_id = 10000")
+    assert its_games.count() == 1
+    assert rows_scanned(its_games, "game_id") <= 3 * 500
+
+
 def test_the_filters_of_small_row_groups_are_small(laid_out):
     files = f"{laid_out.folder}/games/*/*/*.parquet"
     sizes = duckdb.sql(f"SELECT max(bloom_filter_length) FROM parquet_metadata('{files}')")
