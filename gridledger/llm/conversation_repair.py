@@ -11,7 +11,6 @@ columns are ignored.
 """
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -44,7 +43,7 @@ _FOLLOWS = {
     _AFTER_ASSISTANT: {"u": _AFTER_USER},
 }
 _MISSING_AT_END = {_START: (), _AFTER_SYSTEM: ("user", "assistant"), _AFTER_USER: ("assistant",), _AFTER_ASSISTANT: ()}
-_LEGAL_PAIRS = {("s", "u"), ("u", "a"), ("a", "u")}
+_LEGAL_PAIRS = ("su", "ua", "au")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _REPORT = (
     "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
@@ -115,24 +114,29 @@ def repaired_turns(edits: DataFrame) -> DataFrame:
     return attach(numbered, firsts, ["conv_id"]).selectExpr("conv_id", "number - first AS turn", "role", "text")
 
 
-def repair_report(edits: DataFrame) -> DataFrame:
+def repair_report(edits: DataFrame, turns_per_piece: int = 128) -> DataFrame:
     """One row per conversation in the edits of `plan_repairs`: what was wrong, and what was done about it.
 
     `gaps` counts missing turn numbers, and `illegal` the neighbours whose roles may not follow each other. `audit`
-    spells the edits, and `repaired_sha256` is the digest of the repaired `role:text` lines. A digest cannot be
-    computed in parts, so each conversation streams through one task, which keeps only its audit.
+    spells the edits, and `repaired_sha256` is the digest of the repaired `role:text` lines.
+
+    A long conversation is sorted, counted and spelt by many tasks, in pieces of at most `turns_per_piece`, which
+    changes no result. A digest cannot be computed in parts, so its finished pieces then stream through one task.
     """
+    if turns_per_piece < 1:
+        raise ValueError("turns_per_piece must be at least 1")
     expose_library(edits.sparkSession)
     schema = StructType([edits.schema["conv_id"], *StructType.fromDDL(_REPORT)])
     columns = to_arrow_schema(schema)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
-        reports = ({"conv_id": conv_id, **_report(rows)} for conv_id, rows in conversations)
+        reports = ({"conv_id": conv_id, **_report(pieces)} for conv_id, pieces in conversations)
         while some := list(islice(reports, _REPORTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, columns)
 
-    return edits.repartition("conv_id").sortWithinPartitions("position", "step").mapInArrow(report, schema)
+    end_to_end = _pieces(edits, turns_per_piece).repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return end_to_end.mapInArrow(report, schema)
 
 
 @leaving_only_the_result
@@ -252,20 +256,55 @@ def _read(spelt: str) -> Layer:
     return [Arc(*map(int, arc.split())) for arc in spelt.split(",")]
 
 
-def _report(edits: Iterable[dict]) -> dict:
-    counts = Counter(dict.fromkeys(("gaps", *FAULTS, "illegal", "cost"), 0))
-    audit, digest, separator, before = bytearray(), hashlib.sha256(), "", None
-    for row in edits:
-        audit += row["edit"].encode()
-        counts["cost"] += row["cost"]
-        if row["fault"]:
-            counts[row["fault"]] += 1
-        if row["edit"] != DELETE:
-            digest.update(f"{separator}{row['role']}:{row['text']}".encode())
-            separator = "\n"
-        if row["edit"] != INSERT:
-            if before:
-                counts["illegal"] += (before["given_role"][:1], row["given_role"][:1]) not in _LEGAL_PAIRS
-                counts["gaps"] += 0 if before["turn"] is None else max(row["turn"] - before["turn"] - 1, 0)
-            before = row
-    return {**counts, "audit": audit.decode(), "repaired_sha256": digest.hexdigest()}
+def _pieces(edits: DataFrame, size: int) -> DataFrame:
+    """Each conversation's share of the report within each block of `size` positions.
+
+    A conversation that touches neither end of its block is whole. It is digested here, and its text goes no further.
+    """
+    line = f"if(edit = '{DELETE}', NULL, role || ':' || text) AS line"
+    step = f"struct(position, step, edit, rpad(given_role, 1, '-') AS initial, {line})"
+    blocks = edits.withColumn("piece", F.expr(f"position DIV {size}")).repartition("piece")
+    gathered = blocks.groupBy("piece", "conv_id").agg(
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
+        F.sum("cost").alias("cost"),
+        F.expr("sort_array(collect_set(bigint(turn))) AS turns"),
+        F.expr(f"sort_array(collect_list({step})) AS steps"),
+        F.expr(f"every(position % {size} BETWEEN 1 AND {size - 2}) AS whole"),
+    )
+    initials, lines = F.array_join("steps.initial", ""), F.array_join("steps.line", "\n")
+    legal = F.regexp_count(initials, F.lit("|".join(f"{role}(?={following})" for role, following in _LEGAL_PAIRS)))
+    first_turn, last_turn = F.array_min("turns"), F.array_max("turns")
+    return gathered.select(
+        "conv_id",
+        "piece",
+        F.zeroifnull(last_turn - first_turn + 1 - F.size("turns")).alias("gaps"),
+        *FAULTS,
+        (F.length(initials) - 1 - legal).alias("illegal"),
+        "cost",
+        F.array_join("steps.edit", "").alias("audit"),
+        first_turn.alias("first_turn"),
+        last_turn.alias("last_turn"),
+        F.substring(initials, 1, 1).alias("first_initial"),
+        F.substring(initials, -1, 1).alias("last_initial"),
+        F.when(F.col("whole"), F.sha2(lines, 256)).alias("digest"),
+        F.when(~F.col("whole"), lines.cast("binary")).alias("lines"),
+    )
+
+
+def _report(pieces: Iterable[dict]) -> dict:
+    """Join the pieces of one conversation, adding the gaps and illegal neighbours at their seams."""
+    counts = dict.fromkeys(("gaps", *FAULTS, "illegal", "cost"), 0)
+    audits, digest, separator, before = [], hashlib.sha256(), b"", None
+    for piece in pieces:
+        for name in counts:
+            counts[name] += piece[name]
+        audits.append(piece["audit"])
+        if piece["lines"]:
+            digest.update(separator + piece["lines"])
+            separator = b"\n"
+        if before:
+            counts["illegal"] += before["last_initial"] + piece["first_initial"] not in _LEGAL_PAIRS
+            if before["last_turn"] is not None:
+                counts["gaps"] += max(piece["first_turn"] - before["last_turn"] - 1, 0)
+        before = piece
+    return {**counts, "audit": "".join(audits), "repaired_sha256": before["digest"] or digest.hexdigest()}

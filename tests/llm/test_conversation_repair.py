@@ -103,6 +103,16 @@ def test_equals_a_plain_search_however_conversations_are_cut(spark, many_partiti
     assert reports(spark, conversations, stretch=stretch, costs=costs) == expected
 
 
+def test_the_report_is_the_same_in_pieces_of_any_size(spark, many_partitions):
+    rng = random.Random(13)
+    conversations = {number: unruly_conversation(rng, rng.randint(1, 30)) for number in [None, *range(60)]}
+    conversations[-1] = [(3 * turn, "user", " ") for turn in range(9)]
+    expected = {number: plain_repair.report(turns) for number, turns in conversations.items()}
+    edits = plan_repairs(as_table(spark, conversations))
+    for size in (1, 7, 10_000):
+        assert {row.conv_id: row[1:] for row in repair_report(edits, size).collect()} == expected
+
+
 def test_repaired_turns_are_numbered_anew(spark):
     rng = random.Random(12)
     conversations = {number: unruly_conversation(rng, 7) for number in range(30)}
