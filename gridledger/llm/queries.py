@@ -79,7 +79,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable.selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS embedding")
     fit_list = materialize(rows.select("embedding").distinct())
     model = whitening.fit_whitening(fit_list, components=4)
-    measured = whitening.whiten(rows, model).withColumn("deviation", _exact_deviation(fit_list, model.count))
+    measured = whitening.whiten(rows, model).withColumn("deviation", whitening.exact_deviation(fit_list, model.count))
     by_component = measured.select("vec_id", "deviation", F.posexplode_outer("whitened")).dropna(subset="pos")
     return by_component.select(
         "vec_id",
@@ -106,22 +106,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _exact_deviation(fit_list: DataFrame, count: int) -> Column:
-    """The squared distance of `count` times a whole `embedding` from the sum of `fit_list`; null beyond 64 bits."""
-    entries = fit_list.selectExpr("posexplode(embedding)")
-    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)"))).collect())
-    # Each sum is taken as a whole mean and a remainder, so that no step overflows unless the result does.
-    means, remainders = (F.lit([divmod(int(total), count)[part] for _, total in sums]) for part in (0, 1))
-    shares = F.arrays_zip(means.cast("array<long>").alias("mean"), remainders.cast("array<long>").alias("remainder"))
-
-    def gap(entry: Column, share: Column) -> Column:
-        from_mean = F.try_subtract(F.coalesce(entry, F.lit(0)), share["mean"])
-        return F.try_subtract(F.try_multiply(from_mean, F.lit(count)), share["remainder"])
-
-    gaps, zero = F.zip_with("embedding", shares, gap), F.lit(0).cast("long")
-    return F.aggregate(gaps, zero, lambda total, each: F.try_add(total, F.try_multiply(each, each)))
-
-
 def _span_report(docs: DataFrame, base_kinds: Sequence[str], *more: Column) -> DataFrame:
     """From the spans `found`: a count per base kind, a digest of those spans, and the list of all."""
 

@@ -53,7 +53,10 @@ class Whitening:
 
 def is_usable(column: str) -> Column:
     """Whether a vector is there and all its entries are finite."""
-    return F.coalesce(F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    # Unlike `forall`, these searches are compiled. One that finds nothing beside a null entry gives null.
+    vector = F.col(column).cast("array<double>")
+    nan, above, below = (F.array_contains(vector, float(value)) for value in ("nan", "inf", "-inf"))
+    return F.coalesce(~(nan | above | below), F.lit(False))
 
 
 @scratch_scope()
@@ -98,14 +101,41 @@ def identity_error(embeddings: DataFrame, model: Whitening, column: str = "embed
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
+def exact_deviation(fitted: DataFrame, count: int, column: str = "embedding") -> Column:
+    """For vectors of whole numbers, the squared distance of `count` times one from the sum of all `fitted` ones.
+
+    With their number as `count`, that is its square times the squared distance from their mean, without any rounding.
+    It is null for a null vector, and beyond 64 bits.
+    """
+    expose_library(fitted.sparkSession)
+    by_place = fitted.select(F.posexplode(column)).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")))
+    sums = [int(total) for _, total in sorted(by_place.collect())] or [0]
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        entries = _matrix(vectors.fill_null([]), len(sums))
+        widest_gap = count * max(int(entries.max(initial=0)), -int(entries.min(initial=0))) + max(map(abs, sums))
+        wide_enough = np.int64 if len(sums) * widest_gap**2 < 2**63 else object
+        squares = ((count * entries.astype(wide_enough) - np.array(sums, wide_enough)) ** 2).sum(axis=1)
+        unknown = (squares > 2**63 - 1) | vectors.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(np.where(unknown, 0, squares).astype(np.int64), mask=unknown)
+
+    return deviation(F.col(column).cast("array<long>"))
+
+
 def _usable_vectors(embeddings: DataFrame, column: str) -> DataFrame:
     expose_library(embeddings.sparkSession)
     return embeddings.where(is_usable(column)).select(F.col(column).cast("array<double>").alias("vector"))
 
 
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors as rows, cut or filled with zeros to `width`."""
+    even = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
+    return pc.list_flatten(even).fill_null(0).to_numpy().reshape(-1, width)
+
+
 def _relative(vectors: pa.Array, origin: np.ndarray) -> np.ndarray:
-    even = pc.list_slice(vectors, 0, len(origin), return_fixed_size_list=True)
-    return pc.list_flatten(even).fill_null(0).to_numpy().reshape(-1, len(origin)) - origin
+    return _matrix(vectors, len(origin)) - origin
 
 
 def _partition_spectra(vectors: DataFrame, origin: np.ndarray) -> DataFrame:
