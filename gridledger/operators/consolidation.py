@@ -1,8 +1,11 @@
 """Merge the teams that are stored under several spellings of one name."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.domain import TEAM_IDS
 from gridledger.functions.names import match_key
 from gridledger.operators.enrich import SIDES
 from gridledger.operators.joins import attach
@@ -19,6 +22,12 @@ def team_merges(teams: DataFrame, games: DataFrame) -> DataFrame:
     return merges.where("team_id <> kept_team_id").select("team_id", "team_name", "kept_team_id")
 
 
+def affected_games(games: DataFrame, merges: DataFrame, surplus: DataFrame) -> DataFrame:
+    """The games that are `surplus` or have a merged team on a side, once for each such reason."""
+    wanted = {"game_id": surplus.select("game_id"), **dict.fromkeys(TEAM_IDS, merges.select("team_id"))}
+    return reduce(DataFrame.unionByName, (games.join(ids.toDF(key), key, "left_semi") for key, ids in wanted.items()))
+
+
 def move_games(games: DataFrame, merges: DataFrame) -> DataFrame:
     """The games, with every merged team replaced by its survivor."""
     moved = games

@@ -1,6 +1,7 @@
 """Correct, remove and tidy up stored rows. Each job is one commit, so a stop leaves the old tables in force."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from gridledger.operators import consolidation, constraints, corrections
 from gridledger.operators.audit import double_loads
 from gridledger.operators.joins import any_among
 from gridledger.operators.sequences import near_any
-from gridledger.plans.summaries import rebuild_summaries, update_summaries
-from gridledger.sources.layout import is_laid_out
+from gridledger.plans.summaries import forget_in_summaries, update_summaries
 from gridledger.sources.scratch import materialize, scratch_scope
 from gridledger.sources.store import Store
 
@@ -55,7 +55,7 @@ def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
     star = store.star()
     season_ids = [row.season_id for row in star.seasons.join(removals, "season_id", "left_semi").collect()]
     is_orphaned = F.col("season_id").isin(season_ids) | any_among(TEAM_IDS, removals.select("team_id"))
-    store.take_out_seasons(season_ids)
+    whole_seasons = store.take_out_seasons(season_ids)
     touched = store.take_out_games(lambda games: games.where(is_orphaned))
     kept = corrections.cascade_delete(replace(star, games=touched), removals)
     if not touched.isEmpty():
@@ -63,7 +63,7 @@ def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
     store.replace(teams=kept.teams, seasons=kept.seasons)
     if orphan := store.read("games").where(is_orphaned).first():
         raise constraints.IntegrityError(f"a game still refers to a deleted row: {orphan.asDict()}")
-    rebuild_summaries(store)
+    forget_in_summaries(store, whole_seasons.union(touched.where(is_orphaned)))
     store.commit()
 
 
@@ -77,31 +77,36 @@ def retire_seasons(spark: SparkSession, store_folder: str, first_kept_year: int)
 def consolidate_store(spark: SparkSession, store_folder: str) -> None:
     """Merge teams whose names differ only in how they were typed, then keep one of each set of equal games.
 
-    This run's `merged_teams` and `merged_games` list every removed row with the id that replaces it.
+    This run's `merged_teams` and `merged_games` list every removed row with the id that replaces it. Only the season
+    folders that hold a moved or removed game are rewritten, so a store that is clean already keeps all their files.
     """
     store = Store(spark, store_folder)
     star = store.star()
     store.replace(merged_teams=consolidation.team_merges(star.teams, star.games))
-    games = consolidation.move_games(star.games, store.read("merged_teams"))
-    store.replace(merged_games=double_loads(games))
+    merges = store.read("merged_teams")
     store.replace(
-        teams=star.teams.join(store.read("merged_teams"), "team_id", "left_anti"),
-        games=games.join(store.read("merged_games"), "game_id", "left_anti"),
+        teams=star.teams.join(merges, "team_id", "left_anti"),
+        merged_games=double_loads(consolidation.move_games(star.games, merges)),
     )
+    surplus = store.read("merged_games")
+    touched = store.take_out_games(partial(consolidation.affected_games, merges=merges, surplus=surplus))
+    if not touched.isEmpty():
+        store.append(games=consolidation.move_games(touched, merges).join(surplus, "game_id", "left_anti"))
+        forget_in_summaries(store, touched.join(surplus, "game_id", "left_semi"))
     references = constraints.Constraints(foreign_keys=constraints.GAMES.foreign_keys)
     constraints.verify_store(store.star(), {"games": references})
-    rebuild_summaries(store)
     store.commit()
 
 
 def compact_store(spark: SparkSession, store_folder: str) -> None:
     """Rewrite each table that loads have split into several parts as one part of well-sized files.
 
-    Adopted games are rewritten too, which gives them the store's own layout.
+    Of the games, only the seasons that lie in several folders are rewritten, so the cost follows the recent loads and
+    not the whole history. Adopted games are all rewritten once, which gives them the store's own layout.
     """
     store = Store(spark, store_folder)
-    scattered = {table: store.read(table).hint("rebalance") for table in store.tables() if len(store.parts(table)) > 1}
-    if "games" in scattered or not all(map(is_laid_out, store.parts("games"))):
-        scattered["games"] = store.read("games")
-    store.replace(**scattered)
+    split = [table for table in store.tables() if table != "games" and len(store.parts(table)) > 1]
+    store.replace(**{table: store.read(table).hint("rebalance") for table in split})
+    if store.has("games") and not (scattered := store.take_out_scattered_games()).isEmpty():
+        store.append(games=scattered)
     store.commit()

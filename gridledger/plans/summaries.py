@@ -25,10 +25,13 @@ def update_summaries(store: Store, added: DataFrame, removed: DataFrame | None =
         store.replace(**{GAME_FILTER: extend_summary(store.read(GAME_FILTER), store.star(), added)})
 
 
-def rebuild_summaries(store: Store) -> None:
-    """Compute whichever summaries the store keeps anew, after its games were rewritten. The caller commits."""
+def forget_in_summaries(store: Store, removed: DataFrame) -> None:
+    """Take games that were just deleted out of whichever summaries the store keeps. The caller commits.
+
+    The counts need only those games. A Bloom filter cannot forget, so it is built anew from all that are left.
+    """
     if store.has(SCORELINE_COUNTS):
-        store.replace(**{SCORELINE_COUNTS: scoreline_counts(store.read("games"))})
+        store.replace(**{SCORELINE_COUNTS: adjust_counts(store.read(SCORELINE_COUNTS), None, removed)})
     if store.has(GAME_FILTER):
         store.replace(**{GAME_FILTER: summarize_games(store.star())})
 

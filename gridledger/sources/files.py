@@ -31,6 +31,10 @@ class Location:
         """The paths that this one stands for as a glob pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
 
+    def names(self) -> list[str]:
+        """The names of the files and folders directly in this folder, which must exist."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

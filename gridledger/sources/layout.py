@@ -9,7 +9,6 @@
 Tables in any other layout, such as adopted ones, are read beside these as they are.
 """
 
-import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Iterable
@@ -73,7 +72,7 @@ def season_folders(spark: SparkSession, path: str) -> list[str]:
     """The smallest pieces that a location can be replaced in: a part's season folders, or else itself."""
     if not is_laid_out(path) or season_of(path) is not None:
         return [path]
-    return [f"{path}/{posixpath.basename(found)}" for found in Location(spark, f"{path}/season_id=*").matches()]
+    return [f"{path}/{name}" for name in Location(spark, path).names() if name.startswith("season_id=")]
 
 
 def season_of(path: str) -> str | None:

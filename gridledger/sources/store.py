@@ -1,5 +1,6 @@
 """The store: games, teams and seasons, with the logs and summaries that jobs keep beside them."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,10 @@ class Store(Snapshot):
         """The id that new games continue from. It comes from the files' footers, so no game is read."""
         return highest_id(self.spark, self.parts("games"), "game_id")
 
-    def take_out_seasons(self, season_ids: Collection[int]) -> None:
-        """Unlist the folders of these seasons, without opening a file. Games in another layout are not affected."""
+    def take_out_seasons(self, season_ids: Collection[int]) -> DataFrame:
+        """Unlist these seasons' folders, without opening a file, and return their games. Other layouts stay listed."""
         names = set(map(str, season_ids))
-        self._take_out(lambda folder: layout.season_of(folder) in names)
+        return self._take_out(lambda folder: layout.season_of(folder) in names)
 
     def take_out_games(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Unlist the season folders with a game that `pick` keeps, and return all their games, to be appended anew.
@@ -82,18 +83,27 @@ class Store(Snapshot):
         key = layout.folder_key_of_row().alias("folder_key")
         picked = pick(layout.read_games(self.spark, self._schema("games"), self.parts("games"), key))
         touched = {row.folder_key for row in picked.select("folder_key").distinct().collect()}
-        return self._read_parts("games", self._take_out(lambda folder: layout.folder_key(folder) in touched))
+        return self._take_out(lambda folder: layout.folder_key(folder) in touched)
 
-    def _take_out(self, is_chosen: Callable[[str], bool]) -> list[str]:
-        """A part that loses a folder is listed by its remaining folders from then on."""
+    def take_out_scattered_games(self) -> DataFrame:
+        """Unlist the seasons that lie in several folders, and return their games, to be appended anew.
+
+        Games in another layout may belong to any season, so while there are such, all games are taken.
+        """
+        parts = self.parts("games")
+        folders = Counter(layout.season_of(each) for part in parts for each in layout.season_folders(self.spark, part))
+        return self._take_out(lambda folder: None in folders or folders[layout.season_of(folder)] > 1)
+
+    def _take_out(self, is_chosen: Callable[[str], bool]) -> DataFrame:
+        """A part that loses a folder is listed by its remaining folders from then on. Empty parts are unlisted."""
         kept, taken = [], []
         for part in self.parts("games"):
             folders = layout.season_folders(self.spark, part)
             chosen = [folder for folder in folders if is_chosen(folder)]
-            kept += [folder for folder in folders if folder not in chosen] if chosen else [part]
+            kept += [folder for folder in folders if folder not in chosen] if chosen or not folders else [part]
             taken += chosen
         self._tables["games"]["parts"] = [path.removeprefix(f"{self.root}/") for path in kept]
-        return taken
+        return self._read_parts("games", taken)
 
     def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
         if table == "games":

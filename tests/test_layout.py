@@ -15,7 +15,7 @@ from gridledger.domain import TEAM_IDS
 from gridledger.operators import franchises, loading, scorelines
 from gridledger.operators.bundles import parse_records
 from gridledger.operators.enrich import enriched_games, franchise_games
-from gridledger.plans import load, maintenance, publish
+from gridledger.plans import load, maintenance, publish, summaries
 from gridledger.plans.extract import land_documents
 from gridledger.sources import layout
 from gridledger.sources.footers import highest_id
@@ -132,6 +132,47 @@ def test_removing_a_team_or_correcting_a_game_rewrites_only_the_folders_concerne
     assert values(left, "game_id", "season_year") == [(1, 2020), (2, 2019), (3, 2020), (4, 2018), (6, 2020)]
 
 
+def test_scoreline_counts_follow_a_removed_season_without_reading_the_others(spark, store):
+    summaries.start_scoreline_counts(spark, store.root)
+    for year in (2019, 2020):
+        for file in Path(store.root).glob(f"games/*/season_id={season_id(year)}/*.parquet"):
+            ruin_rows(file)
+    maintenance.retire_seasons(spark, store.root, first_kept_year=2019)
+    assert values(store.newest().read(summaries.SCORELINE_COUNTS)) == [(20, 17, 4)]
+
+
+def test_compaction_rewrites_only_the_seasons_that_lie_in_several_folders(spark, store):
+    maintenance.compact_store(spark, store.root)
+    before, grown = files_by_year(store), store.newest()
+    assert len(grown.parts("games")) == 1
+    for added in ("game_id = 6", "false"):
+        grown.append(games=store.read("games").where(added).withColumn("game_id", F.expr("7L")))
+    grown.commit()
+    maintenance.compact_store(spark, store.root)
+    after = files_by_year(store)
+    assert after == before | {2020: after[2020]} and after[2020].isdisjoint(before[2020])
+    assert len(store.newest().parts("games")) == len(YEARS)
+    maintenance.compact_store(spark, store.root)
+    assert files_by_year(store) == after
+    assert values(store.newest().read("games"), "game_id") == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_consolidating_rewrites_only_the_folders_with_a_moved_or_repeated_game(spark, make_tables, store):
+    misspelt = record(1, season_year="2019", home="AUKS", home_score="3")
+    load.load_records(make_tables(bundle_games=[misspelt]).read("bundle_games"), store.root)
+    summaries.start_scoreline_counts(spark, store.root)
+    before = {year: sorted(files) for year, files in files_by_year(store).items()}
+    maintenance.consolidate_store(spark, store.root)
+    after = files_by_year(store)
+    assert (after[2018], after[2020]) == ({before[2018][0]}, {before[2020][0]})
+    assert after[2019] & set(before[2019]) == set(before[2019][:2])
+    maintenance.consolidate_store(spark, store.root)
+    assert files_by_year(store) == after
+    left = enriched_games(store.newest().star())
+    assert values(left, "game_id", "home_team") == [(number, "Auks") for number in (1, 2, 3, 5, 7)]
+    assert values(store.newest().read(summaries.SCORELINE_COUNTS)) == [(3, 17, 1), (20, 17, 4)]
+
+
 def test_one_season_is_read_alone_also_through_a_copy_of_the_store(spark, store, tmp_path):
     copy = Store.copy_of(Tables(spark, store.root), f"{tmp_path}/copy")
     assert rows_scanned(copy.read("games").where(F.col("season_id") == season_id(2019)), "game_id") == 2
