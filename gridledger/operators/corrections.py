@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import GAME_VALUES, Star
+from gridledger.domain import GAME_VALUES, TEAM_IDS, Star
 from gridledger.operators import constraints
+from gridledger.operators.joins import attach
 
 
 def check_staged(staged: DataFrame, star: Star) -> DataFrame:
@@ -40,8 +41,8 @@ def cascade_delete(star: Star, removals: DataFrame) -> Star:
     """What is left once the requested teams and seasons, and all games that use them, are gone."""
     teams, seasons = (removals.select(key).dropna().distinct() for key in ("team_id", "season_id"))
     games = star.games.join(seasons, "season_id", "left_anti")
-    for column in ("home_team_id", "away_team_id"):
-        games = games.join(teams.toDF(column), column, "left_anti")
+    for column in TEAM_IDS:
+        games = attach(games, teams.toDF(column), [column], "left_anti")
     return Star(
         games.select(*star.games.columns),
         star.teams.join(teams, "team_id", "left_anti"),

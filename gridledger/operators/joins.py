@@ -1,6 +1,6 @@
 """Joins for keys that may be hot, and a semi-join that reaches the scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -54,6 +54,32 @@ def any_among(columns: Sequence[str], keys: DataFrame) -> Column:
     A few keys are spelt out, so that the filter is pushed into the scan and skips files and row groups. More are
     joined, with the same result.
     """
+    few = _spelt_out(keys)
+    return _any_in(columns, keys.dropna() if few is None else few)
+
+
+def rows_among(columns: Sequence[str], keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows for which `any_among` holds, for `keys` that grow with the data.
+
+    Spark cannot split a hot key in the join behind a filter, so many keys are met by semi and anti joins instead.
+    """
+    few, distinct = _spelt_out(keys), keys.dropna().distinct()
+
+    def by_joins(rows: DataFrame) -> DataFrame:
+        found = []
+        for column in columns:
+            found.append(attach(rows, distinct.toDF(column), [column], "left_semi"))
+            rows = attach(rows, distinct.toDF(column), [column], "left_anti")
+        return reduce(DataFrame.union, found)
+
+    return by_joins if few is None else lambda rows: rows.where(_any_in(columns, few))
+
+
+def _spelt_out(keys: DataFrame) -> list | None:
+    """The distinct keys, or None if they are too many for a filter."""
     some = keys.dropna().distinct().take(_MOST_KEYS_IN_A_FILTER + 1)
-    wanted = sorted(key for (key,) in some) if len(some) <= _MOST_KEYS_IN_A_FILTER else keys.dropna()
+    return sorted(key for (key,) in some) if len(some) <= _MOST_KEYS_IN_A_FILTER else None
+
+
+def _any_in(columns: Sequence[str], wanted: list | DataFrame) -> Column:
     return reduce(or_, (F.col(column).isin(wanted) for column in columns))

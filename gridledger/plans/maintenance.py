@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridledger.domain import TEAM_IDS
 from gridledger.operators import consolidation, constraints, corrections
 from gridledger.operators.audit import double_loads
-from gridledger.operators.joins import any_among
+from gridledger.operators.joins import rows_among
 from gridledger.operators.sequences import near_any
 from gridledger.plans.summaries import forget_in_summaries, update_summaries
 from gridledger.sources.scratch import materialize, scratch_scope
@@ -54,16 +54,22 @@ def remove_teams_and_seasons(removals: DataFrame, store_folder: str) -> None:
     store = Store(removals.sparkSession, store_folder)
     star = store.star()
     season_ids = [row.season_id for row in star.seasons.join(removals, "season_id", "left_semi").collect()]
-    is_orphaned = F.col("season_id").isin(season_ids) | any_among(TEAM_IDS, removals.select("team_id"))
+    in_removed_season = F.col("season_id").isin(season_ids).eqNullSafe(True)
+    of_removed_teams = rows_among(TEAM_IDS, removals.select("team_id"))
+
+    def orphans(games: DataFrame) -> DataFrame:
+        """Asked apart, seasons prune folders and teams prune row groups. One filter for both would prune nothing."""
+        return games.where(in_removed_season).union(of_removed_teams(games.where(~in_removed_season)))
+
     whole_seasons = store.take_out_seasons(season_ids)
-    touched = store.take_out_games(lambda games: games.where(is_orphaned))
+    touched = store.take_out_games(orphans)
     kept = corrections.cascade_delete(replace(star, games=touched), removals)
     if not touched.isEmpty():
         store.append(games=kept.games)
     store.replace(teams=kept.teams, seasons=kept.seasons)
-    if orphan := store.read("games").where(is_orphaned).first():
+    if orphan := orphans(store.read("games")).first():
         raise constraints.IntegrityError(f"a game still refers to a deleted row: {orphan.asDict()}")
-    forget_in_summaries(store, whole_seasons.union(touched.where(is_orphaned)))
+    forget_in_summaries(store, whole_seasons.union(orphans(touched)))
     store.commit()
 
 

@@ -132,6 +132,15 @@ def test_removing_a_team_or_correcting_a_game_rewrites_only_the_folders_concerne
     assert values(left, "game_id", "season_year") == [(1, 2020), (2, 2019), (3, 2020), (4, 2018), (6, 2020)]
 
 
+def test_more_removed_teams_than_a_filter_holds_rewrite_the_same_folders(spark, make_tables, store):
+    summaries.start_scoreline_counts(spark, store.root)
+    before = files_by_year(store)
+    requests = [{"removal_id": team, "team_id": team, "season_id": season_id(2018)} for team in range(3, 1500)]
+    maintenance.remove_teams_and_seasons(make_tables(removals=requests).read("removals"), store.root)
+    assert files_by_year(store) == before | {2018: set(), 2019: {min(before[2019])}}
+    assert values(store.newest().read(summaries.SCORELINE_COUNTS)) == [(20, 17, 3)]
+
+
 def test_scoreline_counts_follow_a_removed_season_without_reading_the_others(spark, store):
     summaries.start_scoreline_counts(spark, store.root)
     for year in (2019, 2020):
