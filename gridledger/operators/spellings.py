@@ -34,6 +34,9 @@ def one_slip_pairs(teams: DataFrame) -> DataFrame:
     Such names agree before the slip and after it. Each name is therefore filed under every (before,
     after) that it leaves around one character or around no character. Names meet only if they are a
     true pair, hash collisions aside, so the work grows with the answer and not with any block size.
+
+    The joins are sort-merge joins. Spark would size the filings by the compressed names that they come
+    from, and broadcast a table with a row for every character of every name.
     """
     lowered = teams.selectExpr("team_id", "team_name", "lower(team_name) AS text")
     texts = materialize(lowered.groupBy("text").agg(F.min("team_id").alias("text_id")))
@@ -46,15 +49,15 @@ def one_slip_pairs(teams: DataFrame) -> DataFrame:
             f"text_id AS {text_id}", f"xxhash64(left(text, start), substring(text, start + {width + 1})) AS around"
         )
 
-    around_letter = surroundings(1, "text_id_a")
+    around_letter = surroundings(1, "text_id_a").hint("merge")
     replaced = around_letter.join(surroundings(1, "text_id_b"), "around").where("text_id_a < text_id_b")
     deleted = around_letter.join(surroundings(0, "text_id_b"), "around")
     pairs = replaced.union(deleted).drop("around").distinct()
     for side in "ab":
-        members = lowered.join(texts, "text").selectExpr(
+        members = lowered.join(texts.hint("merge"), "text").selectExpr(
             f"text_id AS text_id_{side}", f"text AS text_{side}", f"struct(team_id, team_name) AS {side}"
         )
-        pairs = pairs.join(members, f"text_id_{side}")
+        pairs = pairs.join(members.hint("merge"), f"text_id_{side}")
     return pairs.where("levenshtein(text_a, text_b, 1) = 1").selectExpr(
         "least(a, b).team_id AS team_id_a",
         "greatest(a, b).team_id AS team_id_b",
