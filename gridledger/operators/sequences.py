@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import attach
-from gridledger.session import shuffle_partitions
 from gridledger.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place within its partition in the low 33 bits.
@@ -127,7 +126,9 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **valu
         .where("_slice_before IS NOT NULL")
     )
     # Hashing would put several slices in one task by chance. This keeps them apart and already in order.
-    near = slices.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
+    # There is a partition per written slice and none to spare: Spark may later merge neighbouring partitions
+    # by their count alone, and a long tail of empty ones would then leave all slices to the first task.
+    near = slices.repartitionById(max(len(slices.inputFiles()), 1), "_slice").selectExpr(
         "*", *(f"{value.within_slice(within)} AS _near_{name}" for name, value in values.items())
     )
     return attach(near, F.broadcast(carried), group, "left").selectExpr(

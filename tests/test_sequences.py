@@ -42,3 +42,17 @@ def test_ids_continue_from_the_stored_ones_without_gaps(spark, stored, floor):
 def test_split_by_range_covers_the_widest_ids(spark):
     ids = spark.createDataFrame([(-(2**63),), (0,), (2**63 - 1,)], "id bigint")
     assert values(split_by_range(ids, "id", 3, "part"), "part") == [0, 1, 2]
+
+
+def test_look_back_leaves_no_empty_partitions_that_would_be_merged_in_place_of_full_ones(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "200",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        }
+    )
+    counted = look_back(spark.range(20_000).selectExpr("id", "id % 3 AS key"), ["key"], ["id"], before=Total())
+    sizes = counted.rdd.glom().map(len).collect()
+    assert sum(sizes) == 20_000 and 0 < min(sizes) and max(sizes) < 10_000
