@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from gridledger.domain import REGULAR_ROUND, SUPER_BOWL
 from gridledger.functions.seasons import GAME_ORDER
 from gridledger.operators.joins import attach
+from gridledger.operators.runs import notable_runs
 from gridledger.operators.sequences import Latest, Recent, Total, look_back
 from gridledger.operators.sides import contested, contested_sides
 from gridledger.sources.scratch import materialize
 
+# How many sides of games one task sorts in the search for streaks.
+SIDES_PER_TASK = 500_000
+
 # What one side of a game adds to its franchise's record.
 RECORD_TERMS = {
     "wins": "bigint(margin > 0)",
@@ -105,38 +109,25 @@ def super_bowl_history(games: DataFrame) -> DataFrame:
     )
 
 
-def streaks(games: DataFrame) -> DataFrame:
+def streaks(games: DataFrame, game_count: int | None = None, sides_per_task: int = SIDES_PER_TASK) -> DataFrame:
     """Each franchise's longest winning and losing streaks and its current one, across seasons.
 
-    The games of a streak share their outcome and the number of earlier games with another outcome,
-    so streaks fall out of a grouping.
+    `game_count` only decides how many tasks sort the games. Give it if it is known, to save counting them.
     """
+    sides = 2 * (games.count() if game_count is None else game_count)
+    tasks = max(sides // sides_per_task + 1, games.sparkSession.sparkContext.defaultParallelism)
     outcomes = contested_sides(games).selectExpr(
         "franchise", *GAME_ORDER, "CASE WHEN margin > 0 THEN 'W' WHEN margin < 0 THEN 'L' ELSE 'T' END AS outcome"
     )
-    counted = look_back(
-        outcomes,
-        ["franchise"],
-        GAME_ORDER,
-        played=Total(),
-        won=Total("int(outcome = 'W')"),
-        lost=Total("int(outcome = 'L')"),
-    )
-    other_outcomes = "CASE outcome WHEN 'W' THEN played - won WHEN 'L' THEN played - lost ELSE won + lost END"
-    runs = counted.groupBy("franchise", "outcome", F.expr(other_outcomes)).agg(
-        F.count("*").alias("length"),
-        F.min("played").alias("start"),
-        F.min_by("game_id", "played").alias("first_game_id"),
-        F.max_by("game_id", "played").alias("last_game_id"),
-    )
-    best_run = "min(if(outcome = 'W', (-length, start, first_game_id, last_game_id), NULL))"
+    runs = notable_runs(outcomes, "franchise", GAME_ORDER, "outcome", tasks)
+    best_run = "min(if(outcome = 'W', (-length, run_no, first_game_id, last_game_id), NULL))"
     return runs.groupBy("franchise").agg(
         F.expr("max(if(outcome = 'W', length, 0)) AS longest_wins"),
         F.expr(f"{best_run}.first_game_id AS win_start_game_id"),
         F.expr(f"{best_run}.last_game_id AS win_end_game_id"),
         F.expr("max(if(outcome = 'L', length, 0)) AS longest_losses"),
-        F.max_by("outcome", "start").alias("current_outcome"),
-        F.max_by("length", "start").alias("current_length"),
+        F.max_by("outcome", "run_no").alias("current_outcome"),
+        F.max_by("length", "run_no").alias("current_length"),
     )
 
 

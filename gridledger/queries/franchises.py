@@ -53,7 +53,8 @@ def franchise_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def franchise_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every franchise's longest winning and losing streaks and its current one."""
-    return competition.streaks(_games(spark, data_dir))
+    star, aliases = _star_and_aliases(spark, data_dir)
+    return competition.streaks(franchise_games(star, aliases), star.games.count())
 
 
 def franchise_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
