@@ -2,6 +2,9 @@
 
 A misspelling is a name that is all but equal to one with more games. A rename is a name that stops
 playing just before another starts, where the newcomer meets largely the same opponents.
+
+Tables of names and of opponents meet in sort-merge joins. They compress so well that Spark would take
+them for small, and hold a dozen of them on the driver at once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +41,7 @@ def suggest_aliases(star: Star, aliases: DataFrame) -> DataFrame:
     """
     teams = materialize(
         team_franchises(star.teams, aliases)
-        .join(team_eras(star.games, star.seasons), "team_id", "left")
+        .join(team_eras(star.games, star.seasons).hint("merge"), "team_id", "left")
         .fillna(0, ["games"])
     )
     proposals = _same_key(teams).union(_one_letter_apart(teams)).union(_renames(teams, star))
@@ -54,7 +57,7 @@ def suggest_aliases(star: Star, aliases: DataFrame) -> DataFrame:
             "row_number() OVER (PARTITION BY old.team_id ORDER BY confidence DESC, new.team_id, kind) AS choice",
         )
         .where("choice = 1")
-        .join(aliases, "old_name", "left_anti")
+        .join(aliases.hint("merge"), "old_name", "left_anti")
         .drop("choice")
     )
 
@@ -70,12 +73,14 @@ def shared_schedules(last: DataFrame, first: DataFrame) -> DataFrame:
     owner = ["role", "team_id"]
     both = last.selectExpr("*", "'old' AS role").unionByName(first.selectExpr("*", "'new' AS role"))
     popularity = both.groupBy("year", "opponent").agg((-F.count("*")).alias("rarity"))
-    ranked = look_back(attach(both, popularity, ["year", "opponent"]), owner, ["rarity", "opponent"], commoner=Total())
-    lists = materialize(attach(ranked, both.groupBy(*owner).agg(F.count("*").alias("size")), owner))
+    sizes = both.groupBy(*owner).agg(F.count("*").alias("size"))
+    weighed = attach(both, popularity.hint("merge"), ["year", "opponent"])
+    ranked = look_back(weighed, owner, ["rarity", "opponent"], commoner=Total())
+    lists = materialize(attach(ranked, sizes.hint("merge"), owner))
 
     def in_role(rows: DataFrame, role: str) -> DataFrame:
         columns = (f"team_id AS {role}_id", f"size AS {role}_size", "year", "opponent")
-        return rows.where(F.col("role") == role).selectExpr(*columns)
+        return rows.where(F.col("role") == role).selectExpr(*columns).hint("merge")
 
     rarest = lists.where(f"commoner + 1 >= greatest({LEAST_SHARED_OPPONENTS}, {LEAST_OPPONENT_OVERLAP} * size)")
     candidates = (
@@ -97,7 +102,7 @@ def shared_schedules(last: DataFrame, first: DataFrame) -> DataFrame:
 def _same_key(teams: DataFrame) -> DataFrame:
     """Every spelling is proposed for the most used one with its match key, so large groups form no pairs."""
     keyed = materialize(teams.select("team_id", "games", match_key(F.col("team_name")).alias("key"))).where("key <> ''")
-    most_used = keyed.groupBy("key").agg(F.expr("min_by(team_id, struct(-games, team_id)) AS new_id"))
+    most_used = keyed.groupBy("key").agg(F.expr("min_by(team_id, struct(-games, team_id)) AS new_id")).hint("merge")
     pairs = _with_teams(attach(keyed, most_used, ["key"]).selectExpr("team_id AS old_id", "new_id"), teams)
     return _proposals(pairs, "misspelling", F.lit(_SAME_KEY_WEIGHT), _with_usage("same letters and digits"))
 
@@ -116,7 +121,7 @@ def _with_usage(likeness: str) -> Column:
 def _renames(teams: DataFrame, star: Star) -> DataFrame:
     """The best predecessor of every name that has one, by opponents and by words in common."""
     met = game_sides(with_season(star.games, star.seasons), "team_id").select("team_id", "season_year", "opponent")
-    opponents = teams.selectExpr("team_id AS opponent", "franchise")
+    opponents = teams.selectExpr("team_id AS opponent", "franchise").hint("merge")
     edges = materialize(
         met.join(teams.select("team_id", "first_season", "last_season"), "team_id")
         .where("season_year IN (first_season, last_season)")
@@ -142,7 +147,8 @@ def _renames(teams: DataFrame, star: Star) -> DataFrame:
 
 def _with_teams(pairs: DataFrame, teams: DataFrame) -> DataFrame:
     for role in ("old", "new"):
-        pairs = pairs.join(teams.selectExpr(f"team_id AS {role}_id", f"struct(*) AS {role}"), f"{role}_id")
+        described = teams.selectExpr(f"team_id AS {role}_id", f"struct(*) AS {role}")
+        pairs = pairs.join(described.hint("merge"), f"{role}_id")
     return pairs
 
 
