@@ -1,15 +1,20 @@
 """Season ratings from point margins, corrected for the strength of the opponents.
 
 The strengths x solve (games + prior) * x(f) - sum of x(opponent) = sum of margins, a sparse
-symmetric system. All seasons are solved side by side with preconditioned conjugate gradients in the
-form of Chronopoulos and Gear (1989), which needs one pass per step over the pairings of the seasons
-still open. Plain averaging would all but stall where two franchises have met very often.
+symmetric system for each season. It is solved with preconditioned conjugate gradients in the form of
+Chronopoulos and Gear (1989), which needs one pass per step over the pairings. Plain averaging would all
+but stall where two franchises have met very often.
+
+Seasons are independent. One whose pairings fit in a task is shuffled once and takes all its steps there.
+Larger ones take the same steps side by side as joins, so no task ever holds more than a fixed number.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,30 +23,39 @@ from gridledger.functions.seasons import year_in
 from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.enrich import with_season
 from gridledger.operators.joins import attach
-from gridledger.operators.sides import contested_sides
+from gridledger.operators.sides import from_both_sides, season_pairings
+from gridledger.session import expose_library
 from gridledger.sources.scratch import LoopState, leaving_only_the_result, materialize
 
 AVERAGE_RATING = 100
 # Every franchise also counts as having played this many level games against an average side.
 PRIOR_GAMES = 4
+# A season with more pairings than this, which take 32 bytes each, is spread over the cluster.
+PAIRINGS_PER_TASK = 4_000_000
 
 _ENTRY = ["season_year", "franchise"]
 _KEPT = [*_ENTRY, "games", "mean_margin"]
+_SOLVED = "season_year int, franchise long, games long, mean_margin double, strength double"
 _SCALED_RESIDUAL = f"residual / (games + {PRIOR_GAMES})"
 # A rating of exactly zero allows no relative error, so some absolute error has to be accepted.
 _NEGLIGIBLE_ERROR = 1e-9
 
 
 @leaving_only_the_result
-def adjusted_ratings(star: Star, aliases: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def adjusted_ratings(
+    star: Star, aliases: DataFrame, tolerance: float = 0.001, pairings_per_task: int = PAIRINGS_PER_TASK
+) -> DataFrame:
     """Every franchise's games, mean margin and `rating` per season, within a share `tolerance` of exact."""
     codes = FranchiseCodes.of(star.teams, aliases)
-    pairings = materialize(
-        contested_sides(codes.encode(with_season(star.games, star.seasons)))
-        .groupBy(*_ENTRY, "opponent")
-        .agg(F.count("*").alias("meetings"), F.sum("margin").alias("margin"))
-    )
-    return codes.with_names(_solve(pairings, tolerance)).selectExpr(
+    pairings = materialize(season_pairings(codes.encode(with_season(star.games, star.seasons)), lead="margin"))
+    sizes = pairings.groupBy("season_year").count()
+    large = [season.season_year for season in sizes.where(F.col("count") > pairings_per_task).collect()]
+    is_large = year_in("season_year", large).eqNullSafe(True)
+    solved = _solve_in_tasks(pairings.where(~is_large), tolerance)
+    if large:
+        sides = from_both_sides(pairings.where(is_large)).withColumnRenamed("lead", "margin")
+        solved = solved.union(_solve_by_joins(materialize(sides), tolerance).select(*solved.columns))
+    return codes.with_names(solved.hint("merge")).selectExpr(
         "season_year", "name AS franchise", "games", "mean_margin", f"{AVERAGE_RATING} + strength AS rating"
     )
 
@@ -61,7 +75,41 @@ class _Search:
         self.step, self.norm = norm / curvature, norm
 
 
-def _solve(pairings: DataFrame, tolerance: float) -> DataFrame:
+def _solve_in_tasks(pairings: DataFrame, tolerance: float) -> DataFrame:
+    def solve(season: pa.Table) -> pa.Table:
+        return _solve_season(season, tolerance)
+
+    expose_library(pairings.sparkSession)
+    return pairings.groupBy("season_year").applyInArrow(solve, _SOLVED)
+
+
+def _solve_season(pairings: pa.Table, tolerance: float) -> pa.Table:
+    """One season's strengths, by the steps of `_move` and with the error bound of `_unsolved_seasons`."""
+    first, second, meetings, lead = (pairings[name].to_numpy() for name in ("first", "second", "meetings", "lead"))
+    franchises = np.union1d(np.unique(first), np.unique(second))
+    first, second = franchises.searchsorted(first), franchises.searchsorted(second)
+
+    def totals(for_first: np.ndarray, for_second: np.ndarray) -> np.ndarray:
+        return np.bincount(first, for_first, len(franchises)) + np.bincount(second, for_second, len(franchises))
+
+    games, margins = totals(meetings, meetings), totals(lead, -lead)
+    strength, direction, direction_image = np.zeros((3, len(franchises)))
+    residual, search = margins, _Search()
+    while True:
+        error = np.abs(residual).max() / PRIOR_GAMES
+        if not error > max(tolerance * (np.abs(AVERAGE_RATING + strength).min() - error), _NEGLIGIBLE_ERROR):
+            break
+        scaled = residual / (games + PRIOR_GAMES)
+        residual_image = residual - totals(meetings * scaled[second], meetings * scaled[first])
+        search.update((residual * scaled).sum(), (residual_image * scaled).sum())
+        direction = scaled + search.momentum * direction
+        direction_image = residual_image + search.momentum * direction_image
+        strength, residual = strength + search.step * direction, residual - search.step * direction_image
+    year = pa.repeat(pairings["season_year"][0], len(franchises))
+    return pa.table([year, franchises, games.astype(np.int64), margins / games, strength], [*_KEPT, "strength"])
+
+
+def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
     state = LoopState(
         pairings.groupBy(*_ENTRY).agg(
             F.sum("meetings").alias("games"),

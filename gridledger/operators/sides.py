@@ -1,6 +1,7 @@
 """Games as each participant saw them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.operators.enrich import scored
 
@@ -35,3 +36,25 @@ def contested(games: DataFrame) -> DataFrame:
 def contested_sides(games: DataFrame) -> DataFrame:
     """Both sides of every contested game."""
     return game_sides(contested(games))
+
+
+def season_pairings(games: DataFrame, lead: str) -> DataFrame:
+    """One row per season year and two franchises, `first` < `second`, with their contested `meetings`.
+
+    `lead` is summed over those games. It is SQL on the `margin` of `first`, and must change its sign with it.
+    """
+    seen_from_first = contested(games).selectExpr(
+        "season_year",
+        "least(home_franchise, away_franchise) AS first",
+        "greatest(home_franchise, away_franchise) AS second",
+        "if(home_franchise < away_franchise, 1, -1) * (bigint(home_score) - away_score) AS margin",
+    )
+    return seen_from_first.groupBy("season_year", "first", "second").agg(
+        F.count("*").alias("meetings"), F.expr(f"sum({lead}) AS lead")
+    )
+
+
+def from_both_sides(pairings: DataFrame) -> DataFrame:
+    """`season_pairings` as each `franchise` saw them, with its `lead` over the `opponent`."""
+    sides = "stack(2, first, second, lead, second, first, -lead) AS (franchise, opponent, lead)"
+    return pairings.selectExpr("season_year", "meetings", sides)
