@@ -30,7 +30,7 @@ def win_graph_rank(games: DataFrame, teams: DataFrame, aliases: DataFrame, toler
     )
     # A link to itself, without weight, keeps a winless franchise in the iteration.
     links = materialize(
-        defeats.join(records, "franchise")
+        defeats.join(records.hint("shuffle_hash"), "franchise")
         .selectExpr("franchise", "winner", "count / losses AS share")
         .union(records.selectExpr("franchise", "franchise AS winner", "0D AS share"))
     )
@@ -44,15 +44,16 @@ def win_graph_rank(games: DataFrame, teams: DataFrame, aliases: DataFrame, toler
         measured = state.advance(scores, move="nvl(max(abs(score - previous)), 0)", mean="nvl(avg(score), 1)")
         if measured["move"] <= largest_move:
             break
-    ranked = codes.with_names(records.join(state.rows, "franchise"))
+    ranked = codes.with_names(records.join(state.rows.hint("shuffle_hash"), "franchise").hint("merge"))
     return ranked.select(
         F.col("name").alias("franchise"), "wins", "losses", (F.col("score") / measured["mean"]).alias("score")
     )
 
 
 def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """The join is shuffled at any size, as a broadcast would take all scores through the driver in every step."""
     return (
-        attach(links, scores, ["franchise"])
+        attach(links, scores.hint("shuffle_hash"), ["franchise"])
         .groupBy(F.col("winner").alias("franchise"))
         .agg(
             F.expr(f"1 - {DAMPING}D + {DAMPING}D * sum(share * score) AS score"),
