@@ -2,7 +2,7 @@
 
 Seasons depend on each other, so they run in sequence, each spread over the cluster. Several seasons are
 chained into one query, a stint, before the result is written. Only the franchises that play in a stint
-take part in it. Its working table has a row for each, which gains a column `rating_<n>` with every season.
+take part in it. Its working table has a row for each, which gains `games_<n>` and `rating_<n>` with every season.
 """
 
 from itertools import groupby
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from gridledger.domain import Star
 from gridledger.graphs.codes import FranchiseCodes
 from gridledger.operators.enrich import with_season
-from gridledger.operators.joins import attach
-from gridledger.operators.sides import contested_sides
+from gridledger.operators.sides import from_both_sides, season_pairings
 from gridledger.sources.scratch import leaving_only_the_result, materialize, materialize_measured
 
 FIRST_RATING = 1500
@@ -28,7 +27,6 @@ FULL_SEASON_GAMES = 16
 OPPONENTS_PER_LANE = 100_000
 
 _SEASONS_PER_STINT = 6
-_ENTRY = ["franchise", "season_year"]
 _IN_STINT_ORDER = "OVER (PARTITION BY franchise ORDER BY stint)"
 
 
@@ -36,83 +34,94 @@ _IN_STINT_ORDER = "OVER (PARTITION BY franchise ORDER BY stint)"
 def elo_ratings(star: Star, aliases: DataFrame, opponents_per_lane: int = OPPONENTS_PER_LANE) -> DataFrame:
     """Every franchise's games and its rating before and after each season year that it played."""
     codes = FranchiseCodes.of(star.teams, aliases)
-    pairings, played = materialize_measured(
-        contested_sides(codes.encode(with_season(star.games, star.seasons)))
-        .groupBy(*_ENTRY, "opponent")
-        .agg(F.count("*").alias("meetings"), F.expr("avg(sign(margin) + 1) / 2 AS result"))
-        .withColumn("stint", F.expr(_stint("season_year"))),
-        years="sort_array(collect_set(season_year))",
-    )
-    entries = materialize(
-        pairings.groupBy(*_ENTRY, "stint").agg(F.sum("meetings").alias("games"), F.count("*").alias("opponents"))
-    )
-    members, busiest = materialize_measured(
-        entries.groupBy("franchise", "stint")
-        .agg(F.expr(f"int(ceil(max(opponents) / {opponents_per_lane})) AS lanes"))
-        .selectExpr("*", f"lag(stint) {_IN_STINT_ORDER} IS NULL AS debut", f"lead(stint) {_IN_STINT_ORDER} AS due"),
-        lanes="max(lanes)",
-    )
-    routes = materialize(_routes(pairings, entries, members, played["years"]), partition_by="season_year")
+    dated = codes.encode(with_season(star.games, star.seasons)).where("season_year IS NOT NULL")
+    by_season = season_pairings(dated, lead="bigint(sign(margin))").hint("rebalance", "season_year")
+    pairings = materialize(by_season, partition_by="season_year")
+    played = sorted(row.season_year for row in pairings.select("season_year").distinct().collect())
+    sides = from_both_sides(pairings).selectExpr("*", f"floor(season_year / {_SEASONS_PER_STINT}) AS stint")
+    members, busiest = materialize_measured(_members(sides, opponents_per_lane), lanes="nvl(max(lanes), 1)")
+    split = busiest["lanes"] > 1
+    routes = _routes(sides, members, split)
 
     waiting = members.where("debut").selectExpr("franchise", "stint AS due", f"{FIRST_RATING}D AS rating_0")
-    history = entries.limit(0).selectExpr(*_ENTRY, "0D AS rating_before", "0D AS rating_after")
-    for stint, years in groupby(played["years"], lambda year: year // _SEASONS_PER_STINT):
-        query, seasons = "SELECT * FROM {ratings}", []
+    history = sides.limit(0).selectExpr(
+        "franchise", "season_year", "0L AS games", "0D AS rating_before", "0D AS rating_after"
+    )
+    for stint, years in groupby(played, lambda year: year // _SEASONS_PER_STINT):
+        query, seasons = "SELECT franchise, rating_0 FROM {ratings}", []
         for number, year in enumerate(years):
-            query = _play_season(query, number, year, split=busiest["lanes"] > 1)
-            seasons.append(f"{year}, rating_{number}, rating_{number + 1}")
-        rated = routes.sparkSession.sql(query, ratings=waiting.where(f"due = {stint}"), routes=routes)
+            query = _play_season(query, number, year, split)
+            seasons.append(f"{year}, games_{number + 1}, rating_{number}, rating_{number + 1}")
+        own_routes = _own_routes(members.where(f"stint = {stint}"))
+        rated = routes.sparkSession.sql(query, ratings=waiting.where(f"due = {stint}"), routes=routes, own=own_routes)
         # Every later stint looks here for the ratings that are due, and in this order it can skip the others.
         written = materialize(rated.sortWithinPartitions("due"))
         history = history.union(written.selectExpr("franchise", f"stack({len(seasons)}, {', '.join(seasons)})"))
         waiting = waiting.union(written.select("franchise", "due", f"rating_{len(seasons)}"))
 
-    return codes.with_names(entries.join(history, _ENTRY)).selectExpr(
+    return codes.with_names(history.where("games > 0").hint("merge")).selectExpr(
         "season_year", "name AS franchise", "games", "rating_before", "rating_after"
     )
 
 
-def _stint(year: str) -> str:
-    return f"floor({year} / {_SEASONS_PER_STINT})"
+def _members(sides: DataFrame, opponents_per_lane: int) -> DataFrame:
+    """Who plays in each stint and in how many `lanes`, whether that is its `debut`, and when it is `due` again."""
+    return (
+        sides.groupBy("franchise", "stint", "season_year")
+        .count()
+        .groupBy("franchise", "stint")
+        .agg(F.expr(f"int(ceil(max(count) / {opponents_per_lane})) AS lanes"))
+        .selectExpr("*", f"lag(stint) {_IN_STINT_ORDER} IS NULL AS debut", f"lead(stint) {_IN_STINT_ORDER} AS due")
+        .sortWithinPartitions("stint")
+    )
 
 
-def _routes(pairings: DataFrame, entries: DataFrame, members: DataFrame, years: list[int]) -> DataFrame:
-    """Who needs whose rating in each season.
+def _routes(sides: DataFrame, members: DataFrame, split: bool) -> DataFrame:
+    """A franchise needs each opponent's rating in a season, along with their `meetings` and its `lead` in wins.
 
-    A franchise needs each opponent's, along with the mean `result` and the `weight` of their games. It needs
-    its own, which has no weight, in every lane and in every season of its stints, whether it plays or not.
+    Only a franchise with a full lane of opponents has several, so those are few enough to broadcast.
     """
-    from_opponents = attach(pairings, entries.join(members, ["franchise", "stint"]), [*_ENTRY, "stint"]).selectExpr(
-        "season_year",
-        "opponent AS sender",
-        "franchise AS receiver",
-        "due AS receiver_due",
-        "pmod(hash(opponent), lanes) AS lane",
-        f"{SEASON_SWING} * meetings / greatest({FULL_SEASON_GAMES}, games) AS weight",
-        "result",
-    )
-    lanes = members.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-    from_itself = lanes.withColumn("years", F.lit(years).cast("array<int>")).selectExpr(
-        f"explode(filter(years, year -> {_stint('year')} = stint))", "franchise", "franchise", "due", "lane", "0D", "0D"
+    lane = "0"
+    if split:
+        busy = members.where("lanes > 1").select("franchise", "stint", "lanes")
+        sides = sides.join(F.broadcast(busy), ["franchise", "stint"], "left")
+        lane = "pmod(hash(opponent), nvl(lanes, 1))"
+    return sides.selectExpr(
+        "season_year", "opponent AS sender", "franchise AS receiver", f"{lane} AS lane", "meetings", "lead"
     )
-    return from_opponents.union(from_itself).hint("rebalance", "season_year")
+
+
+def _own_routes(members: DataFrame) -> DataFrame:
+    """A franchise needs its own rating in every lane and in every season of its stints, whether it plays or not."""
+    return members.selectExpr("franchise", "explode(sequence(0, lanes - 1)) AS lane", "due")
 
 
 def _play_season(ratings: str, number: int, year: int, split: bool) -> str:
     """SQL for the working table after the season with this `number` in its stint.
 
-    The table before is used only once, or the plan would double with every season. The join is inner and
-    null-safe, so that Spark can split the routes of a hot sender; see `joins.attach`. Unless some
-    franchise is `split` into lanes, the window and the grouping share one shuffle.
+    The table before is used only once, or the plan would double with every season. Its columns travel on
+    a franchise's route to itself, which has no meetings. The join is inner and null-safe, so that Spark can
+    split the routes of a hot sender; see `joins.attach`. Unless some franchise is `split` into lanes, the
+    window and the grouping share one shuffle.
     """
     rating = f"rating_{number}"
-    carried = ", ".join(f"max(if(weight = 0, rating_{each}, NULL)) AS rating_{each}" for each in range(number + 1))
-    surprise = f"result - 1 / (1 + pow(10, ({rating} - own) / {SCALE}))"
+    past = [column for each in range(number) for column in (f"rating_{each}", f"games_{each + 1}")]
+    sent = "".join(f", if(meetings = 0, {column}, NULL) AS {column}" for column in past)
+    carried = "".join(f", max({column}) AS {column}" for column in past)
+    surprise = f"(meetings + lead) / 2 - meetings / (1 + pow(10, ({rating} - own) / {SCALE}))"
+    change = f"{SEASON_SWING} * sum({surprise}) / greatest({FULL_SEASON_GAMES}, sum(meetings))"
     return f"""
-        SELECT receiver AS franchise, receiver_due AS due, {carried},
-               max(own) + sum(weight * ({surprise})) AS rating_{number + 1}
+        SELECT receiver AS franchise, max(next_due) AS due{carried}, max(own) AS {rating},
+               sum(meetings) AS games_{number + 1}, max(own) + {change} AS rating_{number + 1}
         FROM (
-            SELECT *, max(if(weight = 0, {rating}, NULL)) OVER (PARTITION BY receiver{", lane" * split}) AS own
-            FROM ({ratings}) JOIN {{routes}} ON franchise <=> sender AND season_year = {year}
+            SELECT *, max(if(meetings = 0, {rating}, NULL)) OVER (PARTITION BY receiver{", lane" * split}) AS own
+            FROM (
+                SELECT /*+ SHUFFLE_HASH(rated) */ receiver, lane, meetings, lead, next_due, {rating}{sent}
+                FROM ({ratings}) AS rated JOIN (
+                    SELECT sender, receiver, lane, meetings, lead, NULL AS next_due
+                    FROM {{routes}} WHERE season_year = {year}
+                    UNION ALL SELECT franchise, franchise, lane, 0, 0, due FROM {{own}}
+                ) ON franchise <=> sender
+            )
         )
-        GROUP BY receiver, receiver_due"""
+        GROUP BY receiver"""
