@@ -17,7 +17,7 @@ from gridledger.domain import RECORD_VALUES, SEASON, Bundles
 from gridledger.operators.joins import attach
 from gridledger.operators.sequences import Total, look_back
 from gridledger.session import concurrently
-from gridledger.sources.json_documents import document_writer, json_text
+from gridledger.sources.json_documents import json_string, json_text, write_many_documents
 from gridledger.sources.json_splits import read_in_pieces
 from gridledger.sources.scratch import materialize, scratch_scope
 
@@ -73,7 +73,7 @@ def write_documents(bundles: Bundles, folder: str) -> None:
     """Write the document form into a new folder, each bundle under `document=<bundle_id>/`."""
     season = F.expr("struct(season_year AS year, season_type AS type)")
     lists = [
-        (bundles.teams, F.lit(0), json_text(F.col("team_name"))),
+        (bundles.teams, F.lit(0), json_string(F.col("team_name"))),
         (bundles.seasons, F.lit(0), json_text(season)),
         (bundles.games, F.col("record_id"), _game_object()),
     ]
@@ -85,7 +85,7 @@ def write_documents(bundles: Bundles, folder: str) -> None:
     frames = r"""stack(3, 0, '{\n  "bundle_id": ' || nvl(string(document), 'null') || ',\n  "teams": [', '  ],',
                           1, '  "seasons": [', '  ],',
                           2, '  "games": [', '  ]\n}') AS (array_no, opening, closing)"""
-    document_writer(items.select("document").distinct().selectExpr("*", frames), items, "document").text(folder)
+    write_many_documents(items.select("document").distinct().selectExpr("*", frames), items, "document", folder)
 
 
 def read_documents(spark: SparkSession, path: str) -> Bundles:
@@ -126,7 +126,7 @@ def _places_in_bundle(pieces: DataFrame) -> DataFrame:
 
 def _game_object() -> Column:
     """A game as its document shows it: a plain week as a JSON number, and no key for a missing date."""
-    values = {name: json_text(F.col(name)) for name in _GAME_FIELDS}
+    values = {name: json_string(F.col(name)) for name in _GAME_FIELDS}
     week = F.col("week_number")
     values["week_number"] = F.when(week.rlike(r"\A[1-9][0-9]?\z"), week).otherwise(values["week_number"])
     values["game_date"] = F.when(F.isnotnull("game_date"), values["game_date"])

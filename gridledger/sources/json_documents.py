@@ -4,15 +4,23 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import attach
-from gridledger.sources.ordered_files import ordered_file_writer
+from gridledger.sources.ordered_files import ordered_file_writer, write_ordered_files
 from gridledger.sources.scratch import materialize
 
+_LINE_ORDER = ["array_no", "step", "place"]
+_MAY_NEED_ESCAPING = r"[^ !#-\[\]-~]"
+
 
 def json_text(value: Column) -> Column:
     """Any value, null included, as JSON on one line."""
     return F.regexp_extract(F.to_json(F.array(value), {"ignoreNullFields": "false"}), r"(?s)\[(.*)\]", 1)
 
 
+def json_string(text: Column) -> Column:
+    """`json_text` for a string. Most need only their quotes, which is much cheaper."""
+    return F.when(~text.rlike(_MAY_NEED_ESCAPING), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(json_text(text))
+
+
 def document_writer(arrays: DataFrame, items: DataFrame, key: str) -> DataFrameWriter:
     """A text writer that puts each document in one file, under `<key>=<value>/`.
 
@@ -20,6 +28,15 @@ def document_writer(arrays: DataFrame, items: DataFrame, key: str) -> DataFrameW
     after the items. `items` has (key, array_no, place, json). All text, commas included, is made and sorted
     in parallel. Only copying the sorted bytes into the file is one task per document.
     """
+    return ordered_file_writer(_lines(arrays, items, key), key, _LINE_ORDER)
+
+
+def write_many_documents(arrays: DataFrame, items: DataFrame, key: str, folder: str) -> None:
+    """Put the files of `document_writer` into a new `folder`, where their number grows with the data."""
+    write_ordered_files(_lines(arrays, items, key), key, _LINE_ORDER, folder)
+
+
+def _lines(arrays: DataFrame, items: DataFrame, key: str) -> DataFrame:
     array = [key, "array_no"]
     items = materialize(items.selectExpr(*array, "struct(place, monotonically_increasing_id()) AS place", "json"))
     ends = items.groupBy(*array).agg(F.max("place").alias("last_place"))
@@ -27,5 +44,4 @@ def document_writer(arrays: DataFrame, items: DataFrame, key: str) -> DataFrameW
         *array, "1 AS step", "place", "json || if(place = last_place, '', ',') AS text"
     )
     brackets = arrays.selectExpr(*array, "stack(2, 0, opening, 2, closing) AS (step, text)")
-    lines = body.unionByName(brackets, allowMissingColumns=True)
-    return ordered_file_writer(lines, key, ["array_no", "step", "place"])
+    return body.unionByName(brackets, allowMissingColumns=True)

@@ -20,11 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from gridledger.operators.sequences import Latest, Total, look_back
-from gridledger.session import expose_library
+from gridledger.session import expose_library, sibling_session
 from gridledger.sources.scratch import leaving_only_the_result, materialize
 
 # Spark reads Parquet some thousands of rows at a time, so a row must stay well below a megabyte.
 CHUNK_BYTES = 2**15
+# Spark reckons 4 MB for opening a file, and would start a task for every 32 documents however small they are.
+_OPEN_COST_BYTES = 2**15
+_LISTING_TASKS_PER_CORE = 4
 
 _READING = """struct<
     depth_change long,
@@ -48,7 +51,7 @@ def read_in_pieces(spark: SparkSession, path: str, schema: str, chunk_bytes: int
     `file_id` is a hash of the file's path, size and time. An empty file has no piece, and any other that is not one
     valid object raises.
     """
-    chunks = materialize(_chunks(spark, path, chunk_bytes))
+    chunks = materialize(_chunks(_for_small_files(spark), path, chunk_bytes), reader=spark)
     around_cut = chunks.join(_cuts(chunks.drop("bytes")), ["file_id", *_PLACE]).selectExpr(
         "file_id",
         *_PLACE,
@@ -64,6 +67,16 @@ def read_in_pieces(spark: SparkSession, path: str, schema: str, chunk_bytes: int
     return parsed.selectExpr("file_id", "piece_no", f"{only} AS piece")
 
 
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A session that lists and reads many files in each task."""
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    return sibling_session(spark, settings)
+
+
 def _chunks(spark: SparkSession, path: str, chunk_bytes: int) -> DataFrame:
     """The files in described chunks that each start with a comma; a file's first gets one that the file lacks.
 

@@ -4,27 +4,74 @@ The lines of all files are sorted by range, so a large file is sorted in parts b
 consecutive lines into blocks. The task that writes a file then only lays a few large blocks end to end.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql.types import IntegralType
 
 from gridledger.session import shuffle_partitions
+from gridledger.sources.files import Location, TemporaryFolder
 
 BLOCK_BYTES = 2**20
 
+_NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def ordered_file_writer(lines: DataFrame, key: str, order: Sequence[str]) -> DataFrameWriter:
     """A text writer that puts the `text` of each key's lines in one file under `<key>=<value>/`.
 
     `order` must be unique within a key. A retried task then makes the very same blocks again.
     """
+    return _blocks_by_file(lines, key, order).write.partitionBy(key).option("maxRecordsPerFile", 0)
+
+
+def write_ordered_files(lines: DataFrame, key: str, order: Sequence[str], folder: str) -> None:
+    """Fill a new `folder` as `ordered_file_writer` does, for keys so many that creating the files is most of the work.
+
+    On a mounted file system, Hadoop starts three `chmod` processes per file unless it has its native library, and
+    the driver then moves the files one by one. There, the tasks create the files of numbered keys themselves, in a
+    draft folder that a single rename publishes.
+    """
+    target = Location(lines.sparkSession, folder)
+    mounted = target.mounted_path()
+    if not mounted or target.exists() or not isinstance(lines.schema[key].dataType, IntegralType):
+        ordered_file_writer(lines, key, order).text(folder)
+        return
+    drafts = TemporaryFolder(lines.sparkSession, f"file:{Path(mounted).parent}")
+    unfinished = Path(drafts.mounted_path())
+    finished = unfinished / "finished"
+
+    def write_files(blocks: Iterator[Row]) -> None:
+        """A file gets its name once it is whole, so a retried or duplicated task only replaces it by its equal."""
+        draft = unfinished / uuid.uuid4().hex / "draft"
+        draft.parent.mkdir()
+        for value, own_blocks in groupby(blocks, itemgetter(0)):
+            with draft.open("wb") as file:
+                file.writelines(text + b"\n" for _, text in own_blocks)
+            home = finished / f"{key}={_NULL_KEY if value is None else value}"
+            home.mkdir(exist_ok=True)
+            draft.replace(home / "part-00000.txt")
+
+    try:
+        finished.mkdir(parents=True)
+        _blocks_by_file(lines, key, order).selectExpr(key, "binary(nvl(text, ''))").foreachPartition(write_files)
+        (finished / "_SUCCESS").touch()
+        Location(lines.sparkSession, f"file:{finished}").move_to(target)
+    finally:
+        drafts.remove()
+
+
+def _blocks_by_file(lines: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     # Small files cost more to create than their bytes suggest, so Spark must not merge these partitions by size.
     by_file = sorted_blocks(lines, key, order).repartition(shuffle_partitions(lines.sparkSession), key)
-    end_to_end = by_file.sortWithinPartitions(key, *order).select(key, "text")
-    return end_to_end.write.partitionBy(key).option("maxRecordsPerFile", 0)
+    return by_file.sortWithinPartitions(key, *order).select(key, "text")
 
 
 def sorted_blocks(lines: DataFrame, key: str, order: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
